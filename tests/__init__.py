@@ -1,0 +1,5 @@
+"""Tests of the library. All rows, symbols and corrupted messages in them are made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

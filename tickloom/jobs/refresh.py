@@ -54,8 +54,7 @@ def build_models(trades: DataFrame, metrics: DataFrame, marts_path: str) -> dict
     The trades are read once: both of their marts come from the same hourly totals.
     """
     spark = trades.sparkSession
-    staged = {"stg_trades": stage_trades(trades), "stg_metrics": stage_metrics(metrics)}
-    views = {name: provide_view(rows, name) for name, rows in staged.items()}
+    views = provide_staging(trades, metrics)
 
     def trade_marts() -> list[DataFrame]:
         totals = folders.checkpointed(marts.hourly_totals(views["stg_trades"]))
@@ -81,6 +80,12 @@ def verify_marts(written: dict[str, DataFrame]) -> DataFrame:
     return sizes.drop("key_count")
 
 
+def provide_staging(trades: DataFrame, metrics: DataFrame) -> dict[str, DataFrame]:
+    """Provide the views ``stg_trades`` and ``stg_metrics``, and return them by name."""
+    staged = {"stg_trades": stage_trades(trades), "stg_metrics": stage_metrics(metrics)}
+    return {name: provide_view(rows, name) for name, rows in staged.items()}
+
+
 def provide_view(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` available to the session's SQL as the view ``name``, and return that view."""
     rows.createOrReplaceTempView(name)

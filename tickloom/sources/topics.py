@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.sources import folders
-from tickloom.sources.tables import Batch, replace_table, stream_table
+from tickloom.sources.tables import Batch, read_table, replace_table, stream_table
 
 # Spark's increasing ids keep a row's position within its task in this many low bits.
 _ROW_BITS = 33
@@ -18,8 +18,11 @@ _ROW_BITS = 33
 class Topic(Protocol):
     """A log of keyed records that streams read from and publish to."""
 
-    def subscribe(self, spark: SparkSession, from_newest: bool = False) -> DataFrame:
-        """The records as a stream: all of them, or only those that arrive from now on."""
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """All records, as a stream."""
+
+    def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The records that arrive after the job with this checkpoint first starts, as a stream."""
 
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
         """Send ``record_key`` and ``record_value``; each key's records by the unique number ``order``."""
@@ -37,12 +40,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     """Further connector options, such as credentials or ``maxOffsetsPerTrigger``."""
 
-    def read_options(self, from_newest: bool) -> dict[str, str]:
+    def read_options(self, start: str) -> dict[str, str]:
         """Connector options of a subscriber, which goes on past offsets that the broker has dropped."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "latest" if from_newest else "earliest",
+            "startingOffsets": start,
             "failOnDataLoss": "false",
             **self.options,
         }
@@ -57,9 +60,13 @@ class KafkaTopic:
             **self.options,
         }
 
-    def subscribe(self, spark: SparkSession, from_newest: bool = False) -> DataFrame:
-        """The records as a stream: all that the broker keeps, or only those that arrive from now on."""
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(from_newest)).load())
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """All records that the broker keeps, as a stream."""
+        return from_kafka_rows(spark.readStream.load(format="kafka", **self.read_options("earliest")))
+
+    def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The records from the newest offsets on. The connector itself remembers where a stream began."""
+        return from_kafka_rows(spark.readStream.load(format="kafka", **self.read_options("latest")))
 
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
         """Send one batch, at least once: a replayed batch is sent again."""
@@ -110,14 +117,19 @@ class FolderTopic:
         """The records published so far."""
         return spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def subscribe(self, spark: SparkSession, from_newest: bool = False) -> DataFrame:
-        """The records as a stream, going on past files that were removed before they were read."""
-        records = stream_table(spark, self.path, schemas.RECORD, ignoreMissingFiles="true", **self.options)
-        if not from_newest:
-            return records
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """All records as a stream, which goes on past files that were removed before it read them."""
+        return stream_table(spark, self.path, schemas.RECORD, ignoreMissingFiles="true", **self.options)
+
+    def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        """The records beyond the offsets that were the newest at the first start; a restart skips no more."""
         newest = self.read(spark).groupBy("partition_id").agg(F.max("record_offset").alias("newest"))
+        noted = f"{checkpoint}/starting_offsets"
+        if not folders.exists(spark, f"{noted}/_SUCCESS"):
+            replace_table(newest, noted)
         return (
-            records.join(replace_table(newest, folders.new_run_folder(spark)), "partition_id", "left")
+            self.subscribe(spark)
+            .join(read_table(spark, noted, newest.schema), "partition_id", "left")
             .where("newest is null or record_offset > newest")
             .select(*schemas.RECORD.names)
         )

@@ -68,7 +68,10 @@ class MarketStream:
         return f"{self.checkpoint}/{output}"
 
     def _outputs(self, spark: SparkSession) -> dict[str, tuple[Output, int]]:
-        parsed = parse_trades(self.source.subscribe(spark, self.from_newest))
+        if self.from_newest:
+            parsed = parse_trades(self.source.subscribe_at_end(spark, self.checkpoint))
+        else:
+            parsed = parse_trades(self.source.subscribe(spark))
         windows = live_metrics(parsed, self.windowing)
         outputs = {}
         if self.trades:
