@@ -4,6 +4,8 @@ Left to itself, ``from_json`` accepts single quotes, ``NaN`` and anything after
 reads numbers into string fields, and gives the same answer for ``{}`` as for noise.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -11,25 +13,29 @@ from pyspark.sql.types import ArrayType, StructType
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # What a number, boolean, array or object looks like after it was read into a string field.
-_OTHER_JSON_VALUE = r"\A([\[{]|(true|false|-?\d++(\.\d++)?([eE][-+]?\d++)?)\z)"
+_OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|[-\d][-+.eE\d]*+)\z)"
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Add ``text`` parsed as the struct ``name``, which is null unless it is one complete JSON object.
+def with_decoded(rows: DataFrame, text: Column, schema: StructType, columns: Mapping[str, Column]) -> DataFrame:
+    """Parse ``text`` once, and add ``columns``, which see the result as the struct ``message``.
 
-    Missing fields and mistyped numbers or booleans are null; the other fields are kept.
+    That is null unless the text is one complete JSON object. Missing fields and mistyped numbers or
+    booleans are null in it; the other fields are kept.
     """
     # As the first of two array items, the text is parsed to its very end.
     items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STANDARD_SYNTAX)
+    message = F.expr("if(array_size(message) = 2, get(message, 0), null)")
     # Filters cannot be pushed below a generator, so no later filter makes Spark parse a text again.
-    parsed_once = rows.withColumn(name, F.explode(F.array(items)))
-    return parsed_once.withColumn(name, F.expr(f"if(array_size({name}) = 2, get({name}, 0), null)"))
+    decoded = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumn("message", items).withColumn("message", message).select(*rows.columns, decoded)
 
 
-def only_if_string(value: Column, text: Column, path: str) -> Column:
-    """``value``, which was parsed from ``path`` of ``text``, or null if it was no JSON string there.
+def only_if_string(path: str, text: Column) -> Column:
+    """The string field at ``path`` of the ``message`` parsed from ``text``, or null if it was no JSON string.
 
     Only the rare values that could have been something else are looked up a second time.
     """
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    return F.when(value.rlike(_OTHER_JSON_VALUE) & (json_type != "STRING"), None).otherwise(value)
+    value = F.col(f"message.{path}")
+    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant"))
+    # Spark works out what first conditions share for every row, so the lookup has to come second.
+    return F.when(value.isNull() | ~value.rlike(_OTHER_JSON_VALUE), value).when(json_type == "STRING", value)

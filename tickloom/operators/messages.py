@@ -1,20 +1,21 @@
 """Decoding and encoding the platform's three messages: exchange frames, trades and window metrics."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, TimestampType
 
 from tickloom import schemas
 from tickloom.functions.clock import arrival_time, as_timestamp, message_time, parse_message_time
-from tickloom.functions.strict_json import only_if_string, with_json_object
+from tickloom.functions.strict_json import only_if_string, with_decoded
 
 # The exchange's keys for symbol, price, quantity, trade time, event time and "the buyer is the
 # market maker". Amounts are read as text, since they arrive both quoted and bare.
 _FRAME_DATA = schemas.columns(
     s=StringType(), p=StringType(), q=StringType(), T=LongType(), E=LongType(), m=BooleanType()
 )
-_DECIMAL_NUMBER = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
-_WINDOW_BOUNDS = ("window_start", "window_end")
+_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
 def normalize_frames(frames: DataFrame) -> DataFrame:
@@ -24,30 +25,30 @@ def normalize_frames(frames: DataFrame) -> DataFrame:
     a trade, otherwise the first thing that is wrong with it.
     """
     payload = F.col("payload")
-    parsed = with_json_object(frames, "frame", payload, schemas.columns(data=_FRAME_DATA))
-    flat = parsed.withColumns(
-        {
-            "symbol": only_if_string(F.col("frame.data.s"), payload, "$.data.s"),
-            "price": _finite_number("frame.data.p"),
-            "quantity": _finite_number("frame.data.q"),
-            "trade_time": F.col("frame.data.T"),
-            "event_time": F.col("frame.data.E"),
-            "is_buyer_market_maker": F.col("frame.data.m"),
-            "ingested_at": arrival_time("received_at"),
-        }
-    )
     # A null may be an absent key, which rejects the frame, or a null or mistyped value, which need not.
-    has_null = F.expr(" or ".join(f"frame.data.{key} is null" for key in _FRAME_DATA.names))
+    has_null = F.expr(" or ".join(f"message.data.{key} is null" for key in _FRAME_DATA.names))
     absent = F.array_except(F.lit(_FRAME_DATA.names), F.json_object_keys(F.get_json_object(payload, "$.data")))
-    reason = (
-        F.when(F.isnull("frame"), "unreadable")
-        .when(F.isnull("frame.data"), "no_data")
+    misshapen = (
+        F.when(F.isnull("message"), "unreadable")
+        .when(F.isnull("message.data"), "no_data")
         .when(has_null & (F.array_size(absent) > 0), "missing_key")
-        .when(F.isnull("symbol"), "bad_symbol")
-        .when(F.isnull("price"), "bad_price")
-        .when(F.isnull("quantity"), "bad_quantity")
     )
-    return flat.withColumn("reason", reason).drop("frame")
+    columns = {
+        "symbol": only_if_string("data.s", payload),
+        "price": _finite_number("message.data.p"),
+        "quantity": _finite_number("message.data.q"),
+        "trade_time": F.col("message.data.T"),
+        "event_time": F.col("message.data.E"),
+        "is_buyer_market_maker": F.col("message.data.m"),
+        "ingested_at": arrival_time("received_at"),
+        "reason": misshapen,
+    }
+    reason = """case when reason is not null then reason
+                     when symbol is null then 'bad_symbol'
+                     when price is null then 'bad_price'
+                     when quantity is null then 'bad_quantity' end"""
+    flat = with_decoded(frames, payload, schemas.columns(data=_FRAME_DATA), columns)
+    return flat.withColumn("reason", F.expr(reason))
 
 
 def encode_trade() -> dict[str, Column]:
@@ -56,50 +57,55 @@ def encode_trade() -> dict[str, Column]:
     return {"record_key": F.col("symbol"), "record_value": value}
 
 
-def parse_trades(records: DataFrame) -> DataFrame:
-    """Add to each record of the trade topic its seven trade fields, ``event_ts`` and ``readable``.
+def parse_trades(records: DataFrame, *fields: str) -> DataFrame:
+    """Add to each record of the trade topic the named trade ``fields``, or all seven, and ``readable``.
 
-    Nothing is filtered: missing and mistyped fields are null, and all are if the value is unreadable.
+    ``event_time`` brings ``event_ts`` with it. Nothing is filtered: missing and mistyped fields are
+    null, and all are if the value is unreadable.
     """
-    return _with_fields(records, schemas.TRADE).withColumn("event_ts", as_timestamp("event_time"))
+    fields = fields or schemas.TRADE.names
+    trades = _with_fields(records, [schemas.TRADE[name] for name in fields])
+    return trades.withColumn("event_ts", as_timestamp("event_time")) if "event_time" in fields else trades
 
 
 def validate_trades(records: DataFrame) -> DataFrame:
     """``parse_trades`` plus ``reason``: null for a sound trade, else the first rule that it breaks."""
-    reason = F.expr(
-        """case when not readable then 'unreadable'
-                when coalesce(symbol, '') = '' then 'no_symbol'
-                when coalesce(price, 0) <= 0 then 'bad_price'
-                when coalesce(quantity, 0) <= 0 then 'bad_quantity'
-                when trade_time is null or event_time is null then 'no_time'
-                when record_key is distinct from binary(symbol) then 'key_mismatch'
-           end"""
-    )
-    return parse_trades(records).withColumn("reason", reason)
+    reason = """case when not readable then 'unreadable'
+                     when coalesce(symbol, '') = '' then 'no_symbol'
+                     when coalesce(price, 0) <= 0 then 'bad_price'
+                     when coalesce(quantity, 0) <= 0 then 'bad_quantity'
+                     when trade_time is null or event_time is null then 'no_time'
+                     when record_key is distinct from binary(symbol) then 'key_mismatch' end"""
+    return parse_trades(records).withColumn("reason", F.expr(reason))
 
 
 def encode_metric() -> dict[str, Column]:
     """A window's ``record_key``, its symbol, and ``record_value``, its non-null columns as JSON."""
-    fields = (message_time(name).alias(name) if name in _WINDOW_BOUNDS else name for name in schemas.METRIC.names)
+    fields = (message_time(field.name).alias(field.name) if _is_time(field) else field.name for field in schemas.METRIC)
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     return {"record_key": F.col("symbol"), "record_value": value}
 
 
-def parse_metrics(records: DataFrame) -> DataFrame:
-    """Add to each record of the metric topic the eleven metric columns, null where missing or mistyped."""
-    types = {column.name: column.dataType for column in schemas.METRIC} | dict.fromkeys(_WINDOW_BOUNDS, StringType())
-    decoded = _with_fields(records, schemas.columns(**types))
-    return decoded.withColumns({name: parse_message_time(name) for name in _WINDOW_BOUNDS})
+def parse_metrics(records: DataFrame, *fields: str) -> DataFrame:
+    """Add to each record of the metric topic the named ``fields``, or all eleven; null if missing or mistyped."""
+    return _with_fields(records, [schemas.METRIC[name] for name in fields or schemas.METRIC.names])
 
 
-def _with_fields(records: DataFrame, schema: StructType) -> DataFrame:
+def _with_fields(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     text = F.expr("try_validate_utf8(string(record_value))")
-    fields = {"readable": F.isnotnull("message")}
-    for column in schema:
-        value = F.col(f"message.{column.name}")
-        is_text = column.dataType == StringType()
-        fields[column.name] = only_if_string(value, text, f"$.{column.name}") if is_text else value
-    return with_json_object(records, "message", text, schema).withColumns(fields).drop("message")
+
+    def value(field: StructField) -> Column:
+        if _is_time(field):
+            return parse_message_time(f"message.{field.name}")
+        return only_if_string(field.name, text) if field.dataType == StringType() else F.col(f"message.{field.name}")
+
+    sent = schemas.columns(**{field.name: StringType() if _is_time(field) else field.dataType for field in fields})
+    columns = {"readable": F.isnotnull("message"), **{field.name: value(field) for field in fields}}
+    return with_decoded(records, text, sent, columns)
+
+
+def _is_time(field: StructField) -> bool:
+    return field.dataType == TimestampType()
 
 
 def _finite_number(text: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import FolderTopic
 
 TABLES = {
@@ -23,7 +23,7 @@ def path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A captured table."""
-    return read_table(spark, path(data_dir, name), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path(data_dir, name))
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -33,6 +33,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that Spark plans joins by the rows' true size."""
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Draft:
+    """A folder with a fresh name that readers skip. It is the only kind of folder that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
+
+    def split_off(self, subfolder: str) -> "Draft":
+        """One of the folders that were written into this one, as a draft of its own."""
+        part = Draft(self._spark, self.path)
+        part.path = f"{self.path}/{subfolder}"
+        return part
+
+    def publish(self, target: str) -> None:
+        """Rename the folder to ``target``, where readers find all of it at once."""
+        move(self._spark, self.path, target)
+        self.path = target
+
+    def discard(self) -> None:
+        """Remove the folder, under whichever name it has now."""
+        store, location = _locate(self._spark, self.path)
+        store.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = _locate(spark, path)
@@ -45,6 +76,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a disk or network share, as opposed to HDFS or an object store."""
+    return _full_name(spark, path).startswith("file:")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     store, location = _locate(spark, path)
@@ -52,27 +88,26 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create the folder {path}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it is there already."""
-    store, location = _locate(spark, path)
-    store.createNewFile(location)
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one store."""
-    store, location = _locate(spark, source)
-    if not store.rename(location, _locate(spark, target)[1]):
+    """Rename a folder within one store, to a name that is not taken."""
+    store, location = _locate(spark, target)
+    if store.exists(location):
+        raise FileExistsError(target)
+    if not (store.mkdirs(location.getParent()) and store.rename(_locate(spark, source)[1], location)):
         raise OSError(f"Cannot move {source} to {target}")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path``."""
-    store, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in store.listStatus(location) if entry.isDirectory()]
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in ``folder`` that match a glob ``pattern``; none if there is no such folder."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(entry.getPath().getName() for entry in store.listStatus(location, wanted))
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies inside a source, since writing it would harm the source."""
+    """Refuse a target that is, holds or lies inside a source, since the two would be read as one table."""
     first, second = (_full_name(spark, path) for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The target {target} overlaps the source {source}")

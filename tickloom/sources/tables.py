@@ -1,21 +1,23 @@
-"""Parquet tables and the three ways in which jobs write them: replace, append and upsert.
+"""Parquet tables and the three ways in which jobs write them: append, replace and upsert.
 
-Each of the three can be repeated after a failure without losing or doubling rows.
+Spark writes into a draft folder, which is then renamed into place. So readers never see half a
+write, a write that fails leaves the table as it was, and no stored file is ever overwritten.
 """
 
 import re
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import utc_date
-from tickloom.schemas import extended
 from tickloom.session import cached
 from tickloom.sources import folders
+from tickloom.sources.folders import Draft
 
 
 class Batch(NamedTuple):
@@ -37,9 +39,15 @@ class AppendTarget(Protocol):
         """Add the rows of one batch."""
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder, read with a declared schema."""
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet file or folder, or the current rows of a table that this module wrote."""
+    current = [generations[-1] for generations in _all_generations(spark, path)] or [path]
+    return spark.read.parquet(*current) if schema is None else _read(spark, current, schema)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a replaced or upserted table that no longer count, for a retention job to remove."""
+    return [folder for generations in _all_generations(spark, path) for folder in generations[:-1]]
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -51,52 +59,46 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path``, and return what was written."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema).select(*rows.columns)
-
+def spread(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Share the ``rows`` of the files at ``path`` out by a column, if those would leave most cores idle.
 
-def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
-
-
-def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if folders.exists(spark, path):
-        return read_table(spark, path, schema)
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    That pays before costly work on each row, such as decoding JSON. Large inputs are left where they are.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(path)
+    return rows.repartition(cores, by) if 2 * files.rdd.getNumPartitions() <= cores else rows
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows batch by batch, laid out as ``day=<UTC date>/batch=<name>``.
-
-    A batch owns its folders and replaces them when it is replayed, so it never adds rows twice.
-    An empty batch has no folders and so writes no files.
-    """
+    """A table that grows batch by batch, laid out as ``batch=<name>/day=<UTC date>``."""
 
     path: str
     schema: StructType
     dated_by: str
     """The timestamp that decides a row's day."""
+    sorted_by: Sequence[str] = ()
+    """The order of the rows within each file."""
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows of one batch, creating the table if needed."""
-        placed = rows.select(
-            *self.schema.names,
-            utc_date(f"unix_millis({self.dated_by})").alias("day"),
-            F.lit(batch.name).alias("batch"),
-        )
-        _replace_partitions(placed, self.path, "day", "batch")
+        """Add the rows of one batch, creating the table if needed. An empty or replayed batch adds nothing."""
+        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
+        dated = rows.select(*self.schema.names, utc_date(f"unix_millis({self.dated_by})").alias("day"))
+        # Even a replayed batch is computed, because that is what moves a stream's state on.
+        dated.sortWithinPartitions("day", *self.sorted_by).write.partitionBy("day").parquet(draft.path)
+        if folders.names_in(spark, draft.path, "day=*") and not folders.exists(spark, self._folder(batch)):
+            draft.publish(self._folder(batch))
+        else:
+            draft.discard()
 
     def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
         """The table's rows, or those of one batch; none before the first append."""
-        rows = _read_if_there(spark, self.path, extended(self.schema, day=DateType(), batch=StringType()))
-        if batch is not None:
-            rows = rows.where(F.col("batch") == batch.name)
-        return rows.select(*self.schema.names)
+        folder = self.path if batch is None else self._folder(batch)
+        return _read(spark, [folder] if folders.exists(spark, folder) else [], self.schema)
+
+    def _folder(self, batch: Batch) -> str:
+        return f"{self.path}/batch={batch.name}"
 
 
 @dataclass(frozen=True)
@@ -116,59 +118,88 @@ class ConnectorTable:
                 rows.write.format(self.format).options(**self.options).mode("append").save()
 
 
-@dataclass(frozen=True)
+class SnapshotTable:
+    """A table that is replaced in full: of its folders ``generation-<n>``, only the newest counts.
+
+    A writer that keeps replacing the table removes its own older generations, except the one that
+    readers may still be on. Those of earlier runs stay; see ``superseded``.
+    """
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+        self._own: deque[Draft] = deque()
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None) -> DataFrame:
+        """Make ``rows`` the table's content and return it, unless ``verify`` raises on what was written."""
+        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        if verify:
+            verify(_read(spark, [draft.path], rows.schema))
+        self.adopt(spark, draft)
+        return _read(spark, [draft.path], rows.schema)
+
+    def adopt(self, spark: SparkSession, draft: Draft) -> None:
+        """Make a written draft the newest generation."""
+        stored = _generations(spark, self.path)
+        number = int(stored[-1].rpartition("-")[2]) + 1 if stored else 0
+        draft.publish(f"{self.path}/generation-{number:010d}")
+        self._own.append(draft)
+        if len(self._own) > 2:
+            self._own.popleft().discard()
+
+
 class UpsertTable:
-    """A keyed table in which a merge rewrites only the partitions that its changes fall into.
+    """A keyed table in shards, of which a merge replaces only those that its changes fall into.
 
-    Merged partitions are first written aside and then copied in. A merge that dies while copying
-    is finished by the next one, so stored rows are never lost. There must be one writer at a time.
+    A merge that dies has replaced each shard entirely or not at all, so repeating it finishes it.
+    There must be one writer at a time.
     """
 
-    path: str
-    schema: StructType
-    partition: Column
-    """An integer that follows from a row's key, such as a day number or a hash bucket."""
+    def __init__(self, path: str, schema: StructType, shard: Column) -> None:
+        """``shard`` is an integer that follows from a row's key, such as a day number or a hash bucket."""
+        self.path, self.schema, self._shard = path, schema, shard
+        self._shards: dict[str, SnapshotTable] = {}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows; none before the first write."""
-        return self._partitioned(spark).drop("part")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Start the table afresh from ``rows``."""
-        replace_table(self._placed(rows).hint("rebalance", "part"), self.path, ["part"])
+        """The table's rows; none before the first merge."""
+        return _read(spark, [generations[-1] for generations in _all_generations(spark, self.path)], self.schema)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
+        """Replace the shards that ``changes`` touch by ``combine(their rows, changes)``.
 
-        Combining the same changes a second time must have no further effect.
+        ``changes`` hold one row per key, and combining them a second time must have no further effect.
         """
         spark = changes.sparkSession
-        self._copy_staged_rows_in(spark)
+        if not folders.names_in(spark, self.path, "shard=*"):
+            self._replace_shards(changes)
+            return
         with cached(changes):
-            touched = changes.agg(F.collect_set(self.partition)).first()[0]
-            if not touched:
-                return
-            stored = self._partitioned(spark).where(F.col("part").isin(touched)).drop("part")
-            merged = self._placed(combine(stored, changes)).hint("rebalance", "part")
-            merged.write.mode("overwrite").parquet(self._staged)
-        folders.touch(spark, f"{self._staged}/_PENDING")
-        self._copy_staged_rows_in(spark)
+            touched = changes.agg(F.collect_set(self._shard)).first()[0]
+            stored = [folder for shard in touched for folder in _generations(spark, f"{self.path}/shard={shard}")[-1:]]
+            if touched:
+                self._replace_shards(combine(_read(spark, stored, self.schema), changes))
 
-    @property
-    def _staged(self) -> str:
-        return f"{self.path}/_merge/rows"
+    def _replace_shards(self, rows: DataFrame) -> None:
+        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
+        # Rebalancing gives each shard a few full files, and splits a busy shard over several tasks.
+        placed = rows.select(*self.schema.names, self._shard.alias("shard")).hint("rebalance", "shard")
+        placed.write.partitionBy("shard").parquet(draft.path)
+        for name in folders.names_in(spark, draft.path, "shard=*"):
+            self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}")).adopt(spark, draft.split_off(name))
+        draft.discard()
+
+
+def _generations(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in folders.names_in(spark, path, "generation-[0-9]*")]
 
-    @property
-    def _stored_schema(self) -> StructType:
-        return extended(self.schema, part=LongType())
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partition.cast("bigint").alias("part"))
+def _all_generations(spark: SparkSession, path: str) -> list[list[str]]:
+    """The generations, oldest first, of each shard of a table, or of the table itself if it has no shards."""
+    homes = [f"{path}/{name}" for name in folders.names_in(spark, path, "shard=*")] or [path]
+    return [generations for home in homes if (generations := _generations(spark, home))]
 
-    def _partitioned(self, spark: SparkSession) -> DataFrame:
-        return _read_if_there(spark, self.path, self._stored_schema)
 
-    def _copy_staged_rows_in(self, spark: SparkSession) -> None:
-        if folders.exists(spark, f"{self._staged}/_PENDING"):
-            _replace_partitions(read_table(spark, self._staged, self._stored_schema), self.path, "part")
-            folders.move(spark, f"{self._staged}/_PENDING", f"{self._staged}/_COPIED")
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)

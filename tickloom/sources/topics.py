@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.sources import folders
-from tickloom.sources.tables import Batch, read_table, replace_table, stream_table
+from tickloom.sources.tables import AppendTable, Batch, read_table, spread, stream_table
 
 # Spark's increasing ids keep a row's position within its task in this many low bits.
 _ROW_BITS = 33
@@ -62,11 +62,11 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All records that the broker keeps, as a stream."""
-        return from_kafka_rows(spark.readStream.load(format="kafka", **self.read_options("earliest")))
+        return self._stream(spark, "earliest")
 
     def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records from the newest offsets on. The connector itself remembers where a stream began."""
-        return from_kafka_rows(spark.readStream.load(format="kafka", **self.read_options("latest")))
+        return self._stream(spark, "latest")
 
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
         """Send one batch, at least once: a replayed batch is sent again."""
@@ -77,6 +77,11 @@ class KafkaTopic:
         newest, read = ((progress.get(mark) or {}).get(self.name, {}) for mark in ("latestOffset", "endOffset"))
         return sum(offset - read.get(partition, 0) for partition, offset in newest.items())
 
+    def _stream(self, spark: SparkSession, start: str) -> DataFrame:
+        # Without a least number of tasks, one task would decode all of a busy symbol's partition.
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_rows(reader.load(format="kafka", **self.read_options(start)))
+
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The Kafka connector's rows as records."""
@@ -115,18 +120,21 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
-        return spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
+        return spread(self._files(spark), self.path, "record_offset")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All records as a stream, which goes on past files that were removed before it read them."""
-        return stream_table(spark, self.path, schemas.RECORD, ignoreMissingFiles="true", **self.options)
+        records = stream_table(spark, self.path, schemas.RECORD, ignoreMissingFiles="true", **self.options)
+        return spread(records, self.path, "record_offset")
 
     def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records beyond the offsets that were the newest at the first start; a restart skips no more."""
-        newest = self.read(spark).groupBy("partition_id").agg(F.max("record_offset").alias("newest"))
+        newest = self._files(spark).groupBy("partition_id").agg(F.max("record_offset").alias("newest"))
         noted = f"{checkpoint}/starting_offsets"
-        if not folders.exists(spark, f"{noted}/_SUCCESS"):
-            replace_table(newest, noted)
+        if not folders.exists(spark, noted):
+            draft = folders.Draft(spark, checkpoint)
+            newest.write.parquet(draft.path)
+            draft.publish(noted)
         return (
             self.subscribe(spark)
             .join(read_table(spark, noted, newest.schema), "partition_id", "left")
@@ -135,39 +143,40 @@ class FolderTopic:
         )
 
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
-        """Write one batch into a folder of its own, unless an earlier attempt completed it.
+        """Add one batch, exactly once; subscribers see all of it or none.
 
         With ``order``, that column becomes the offset and the files follow it, so a busy key keeps
         its order while many tasks write it.
         """
-        folder = f"{self.path}/{batch.name}"
-        if folders.exists(records.sparkSession, f"{folder}/_SUCCESS"):
-            return
         if order:
-            records = records.orderBy(order)
+            records = records.repartitionByRange(order)
             partition, offset = F.pmod(F.hash("record_key"), F.lit(self.partitions)), F.col(order)
         else:
             row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
             partition, offset = F.spark_partition_id(), row_in_task + (batch.number << _ROW_BITS)
-        records.select(
+        placed = records.select(
             offset.alias("record_offset"),
             partition.cast("bigint").alias("partition_id"),
             F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
             F.current_timestamp().alias("record_ts"),
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
-        ).write.mode("overwrite").parquet(folder)
+        )
+        AppendTable(self.path, schemas.RECORD, dated_by="record_ts", sorted_by=["record_offset"]).append(placed, batch)
 
     def backlog(self, spark: SparkSession, progress: Mapping, checkpoint: str) -> int:
         """The records in files that none of the subscriber's finished batches has taken."""
         last_taken = (progress.get("endOffset") or {}).get("logOffset")
         if last_taken is None:
-            return self.read(spark).count()
+            return self._files(spark).count()
         taken = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
         taken = taken.where(F.col("batchId") <= last_taken).select(_file_name("path"))
-        sizes = self.read(spark).select(_file_name("_metadata.file_path")).groupBy("file").count()
+        sizes = self._files(spark).select(_file_name("_metadata.file_path")).groupBy("file").count()
         return sizes.join(taken, "file", "left_anti").agg(F.sum("count")).first()[0] or 0
 
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
+
 
 def _file_name(uri: str) -> Column:
     return F.regexp_replace(uri, r"^\w+:/+", "").alias("file")
