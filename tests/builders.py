@@ -110,7 +110,7 @@ def write_capture(folder: Path, **tables: list[dict]) -> str:
 
 
 def data_files(folder: Path | str) -> list[Path]:
-    return sorted(path for path in Path(folder).rglob("part-*") if "_merge" not in path.parts)
+    return sorted(Path(folder).rglob("part-*"))
 
 
 def forget_last_commit(checkpoint: Path | str) -> None:

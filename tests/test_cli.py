@@ -7,6 +7,7 @@ import pytest
 from tests.builders import Inbox, frame, payload
 from tickloom import schemas
 from tickloom.cli import main
+from tickloom.sources.tables import read_table
 
 
 @pytest.fixture
@@ -20,7 +21,7 @@ def tickloom(spark, tmp_path, capsys):
     return run
 
 
-def test_the_commands_work_on_one_anothers_output(tickloom, tmp_path):
+def test_the_commands_work_on_one_anothers_output(spark, tickloom, tmp_path):
     def rows(command):
         status, lines = tickloom(command)
         assert status == 0
@@ -39,7 +40,7 @@ def test_the_commands_work_on_one_anothers_output(tickloom, tmp_path):
     assert tickloom("alerts --marts @marts --report @report")[1][1] == "📈 AB         | +4.9505% | VWAP: 105.5000"
 
     rows("follow movers --source @metrics --table @board --checkpoint @follow --catch-up")
-    assert (tmp_path / "board" / "board" / "_SUCCESS").exists()
+    assert read_table(spark, f"{tmp_path}/board/board").first().price_change_pct == 4.9505
     assert rows(f"backfill {stored}") == [{"inserted": 3}]
 
 

@@ -9,7 +9,7 @@ from tickloom.jobs import maintenance, refresh
 from tickloom.jobs.incremental import IncrementalBars
 from tickloom.plans import marts
 from tickloom.sources import captures
-from tickloom.sources.tables import Batch, replace_table
+from tickloom.sources.tables import Batch, SnapshotTable, read_table
 from tickloom.streaming.market import metrics_table
 
 
@@ -48,15 +48,18 @@ def test_a_mart_with_a_repeated_key_fails_the_refresh(spark):
 
 def test_compaction_partitions_by_date_and_replaces_its_output(spark, sources, tmp_path):
     for _ in range(2):
-        written = maintenance.compact_trades(spark, sources[0], str(tmp_path / "compact"))
+        maintenance.compact_trades(spark, sources[0], str(tmp_path / "compact"))
+    written = read_table(spark, str(tmp_path / "compact"))
     assert_rows(written.selectExpr("string(trade_date)", "copies"), [("2025-03-09", 2), ("2025-03-10", 1), (None, 1)])
-    assert len({path.parent for path in data_files(tmp_path / "compact")}) == 3
+    assert len({name.rpartition("/")[0] for name in written.inputFiles()}) == 3
 
 
-def test_compaction_notices_lost_rows(spark, sources, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "replace_table", lambda rows, *rest: replace_table(rows.where("copies = 1"), *rest))
+def test_compaction_notices_lost_rows_and_publishes_nothing(spark, sources, tmp_path, monkeypatch):
+    replace = SnapshotTable.replace
+    monkeypatch.setattr(SnapshotTable, "replace", lambda self, rows, *rest: replace(self, rows.where("copies = 1"), *rest))
     with pytest.raises(maintenance.CompactionError, match="2 of the 4"):
         maintenance.compact_trades(spark, sources[0], str(tmp_path / "compact"))
+    assert data_files(tmp_path / "compact") == []
 
 
 @pytest.mark.parametrize("job", [maintenance.compact_trades, maintenance.dedupe_metrics, maintenance.write_mart_history])
@@ -90,7 +93,8 @@ def test_each_record_is_either_accepted_or_quarantined_with_its_bytes(spark, tmp
 
 def test_increments_count_once_in_whatever_order_they_are_repeated(spark, tmp_path):
     bars = IncrementalBars(str(tmp_path))
-    bars.rebuild(builders.trades(spark, [trade(0, 10.0), trade(3600, 5.0)]))
+    for _ in range(2):
+        bars.seed(builders.trades(spark, [trade(0, 10.0), trade(3600, 5.0)]))
     increments = {"first": [trade(1, 20.0, 3.0), trade(90_000, 2.0)], "second": [trade(90_001, 4.0), trade(2, 0.0)]}
     for name in ("second", "first", "second"):
         bars.merge(builders.trades(spark, increments[name]), name)

@@ -15,7 +15,7 @@ from tickloom.operators.messages import parse_trades
 from tickloom.operators.staging import distinct_windows, stage_trades
 from tickloom.plans.live import stream_alert_cooldown
 from tickloom.sources import captures
-from tickloom.sources.tables import stream_table
+from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming import boards, cooldown, signals
 from tickloom.streaming.outputs import Output
 
@@ -121,7 +121,7 @@ def test_the_board_ends_the_same_however_windows_arrive(spark, follow, tmp_path)
     ]
     board = follow(boards.movers_board, schemas.METRIC, rows[:8], rows[8:60], rows[40:])
     assert_rows(board, marts.top_movers(distinct_windows(builders.windows(spark, rows))))
-    assert spark.read.parquet(str(tmp_path / "table" / "windows")).count() == 15
+    assert read_table(spark, str(tmp_path / "table" / "windows")).count() == 15
 
 
 def test_the_live_heatmap_updates_cells_with_null_keys_too(spark, follow):

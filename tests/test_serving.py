@@ -63,16 +63,16 @@ def test_a_move_exactly_at_the_threshold_does_not_alert(movers):
     assert dict(rows_of(answers)) == {0.4: 4, 0.5: 3}
 
 
-def test_the_report_is_written_in_order_and_replaced_by_the_next(movers, tmp_path):
-    assert run_alerts(movers, str(tmp_path)).alert_count == 3
-    assert report_lines(tmp_path) == [
+def test_each_run_writes_its_own_report_in_order(movers, tmp_path):
+    busy, quiet = (run_alerts(movers, str(tmp_path), threshold) for threshold in (0.5, 5))
+    assert (busy.alert_count, quiet.alert_count) == (3, 0)
+    assert report_lines(busy.report_folder) == [
         "📊 Alert report — 3 symbols moving:",
         "📉 Ａ          | -2.0000% | VWAP: 1.0001",
         "📈 \U0001d538          | +2.0000% | VWAP: 1.0001",
         "📈 AVERYLONGSYMBOL | +0.5001% | VWAP: 1.0001",
     ]
-    assert run_alerts(movers, str(tmp_path), threshold=5).alert_count == 0
-    assert report_lines(tmp_path) == ["✅ No significant price movement detected"]
+    assert report_lines(quiet.report_folder) == ["✅ No significant price movement detected"]
 
 
 def test_the_snapshot_spells_out_nulls_and_empty_lists(movers):

@@ -43,10 +43,28 @@ def test_replacing_a_table_leaves_no_old_partition_whatever_the_session_prefers(
         assert rows_of(tables.replace_table(spark.range(1).withColumn("v", F.lit(2)), str(tmp_path), ["id"])) == [(0, 2)]
 
 
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    tables.replace_table(spark.range(2), str(tmp_path))
+    before = data_files(tmp_path)
+    with pytest.raises(Exception, match="disk on fire"):
+        tables.replace_table(spark.range(5).where("assert_true(id < 4, 'disk on fire') is null"), str(tmp_path))
+    assert data_files(tmp_path) == before
+    assert_rows(tables.read_table(spark, str(tmp_path)), [(0,), (1,)])
+
+
+def test_a_writer_removes_only_generations_that_it_wrote_itself(spark, tmp_path):
+    tables.replace_table(spark.range(1), str(tmp_path))
+    writer = tables.SnapshotTable(str(tmp_path))
+    for size in range(2, 6):
+        writer.replace(spark.range(size))
+    assert tables.read_table(spark, str(tmp_path)).count() == 5
+    assert [spark.read.parquet(folder).count() for folder in tables.superseded(spark, str(tmp_path))] == [1, 4]
+
+
 @pytest.fixture
 def numbers(spark, tmp_path):
     table = UpsertTable(str(tmp_path), schemas.columns(id=LongType()), F.expr("id div 10"))
-    table.replace(spark.range(0, 30, 5))
+    table.merge(spark.range(0, 30, 5), add_numbers)
     return table
 
 
@@ -54,23 +72,26 @@ def add_numbers(stored, changes):
     return stored.union(changes).distinct()
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, numbers, tmp_path):
+def test_a_merge_rewrites_only_the_shards_it_touches(spark, numbers, tmp_path):
     before = set(data_files(tmp_path))
     numbers.merge(spark.range(10, 12), add_numbers)
-    assert {path.parent.name for path in before ^ set(data_files(tmp_path))} == {"part=1"}
+    assert {path.relative_to(tmp_path).parts[0] for path in before ^ set(data_files(tmp_path))} == {"shard=1"}
     assert_rows(numbers.read(spark), [(number,) for number in (0, 5, 10, 11, 15, 20, 25)])
 
 
-def test_a_merge_that_dies_while_copying_in_loses_nothing(spark, numbers, tmp_path, monkeypatch):
-    def die_after_clearing_the_partition(*_):
-        for path in data_files(tmp_path / "part=1"):
-            path.unlink()
-        raise OSError("store went away")
+def test_a_merge_that_dies_between_shards_loses_nothing_and_can_be_repeated(spark, numbers, monkeypatch):
+    move, changes = folders.move, spark.range(11, 22, 10)
+
+    def die_at_the_second_shard(session, source, target):
+        if "shard=2" in target:
+            raise OSError("store went away")
+        move(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables, "_replace_partitions", die_after_clearing_the_partition)
-        numbers.merge(spark.range(11, 12), add_numbers)
-    numbers.merge(spark.range(21, 22), add_numbers)
+        patch.setattr(folders, "move", die_at_the_second_shard)
+        numbers.merge(changes, add_numbers)
+    assert_rows(numbers.read(spark), [(number,) for number in (0, 5, 10, 11, 15, 20, 25)])
+    numbers.merge(changes, add_numbers)
     assert_rows(numbers.read(spark), [(number,) for number in (0, 5, 10, 11, 15, 20, 21, 25)])
 
 

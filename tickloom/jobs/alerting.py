@@ -6,6 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickloom.operators import alerts
+from tickloom.sources.folders import Draft
+from tickloom.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -16,13 +18,16 @@ class AlertRun(NamedTuple):
     alerts: DataFrame
     alert_count: int
     report: DataFrame
+    report_folder: str
 
 
 def run_alerts(movers: DataFrame, report_path: str, threshold: float = alerts.SPIKE_THRESHOLD_PCT) -> AlertRun:
-    """Check the movers for spikes and replace the report, whose text files read in order of their names."""
+    """Check the movers for spikes and write the next report, whose text files read in order of their names."""
     found = alerts.spikes(movers, threshold).drop("direction")
     count = found.count()
     log.info("%d alerts detected", count)
     lines = alerts.report(found)
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(report_path)
-    return AlertRun(found, count, lines)
+    with Draft(movers.sparkSession, report_path) as draft:
+        lines.orderBy("line_no").select("line").write.text(draft.path)
+        SnapshotTable(report_path).adopt(movers.sparkSession, draft)
+    return AlertRun(found, count, lines, draft.path)

@@ -27,18 +27,18 @@ class IncrementalBars:
     def __init__(self, path: str) -> None:
         self._table = UpsertTable(path, StructType.fromDDL(_SCHEMA), period_number("unix_millis(hour)", DAY))
 
-    def rebuild(self, trades: DataFrame) -> None:
-        """Start the table afresh from the stored trades."""
-        self._table.replace(_bars(trades, _BASE))
+    def seed(self, trades: DataFrame) -> None:
+        """Start the table from the stored trades. Doing so again changes nothing."""
+        self._table.merge(_bars(trades, _BASE), _add_unseen)
 
     def merge(self, trades: DataFrame, increment: str) -> None:
         """Add newly arrived trades, however late. An ``increment`` that was merged before changes nothing."""
         if increment == _BASE:
-            raise ValueError(f"The name {_BASE!r} stands for the rebuilt bars")
+            raise ValueError(f"The name {_BASE!r} stands for the seeded bars")
         self._table.merge(_bars(trades, increment), _add_unseen)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The bars, with their ``origin``: kept as rebuilt, updated by increments, or inserted by them."""
+        """The bars, with their ``origin``: kept as seeded, updated by increments, or inserted by them."""
         origin = f"""case when not array_contains(increments, '{_BASE}') then 'inserted'
                           when array_size(increments) > 1 then 'updated' else 'kept' end as origin"""
         return self._table.read(spark).selectExpr(*_KEY, *_FOLDS, f"{VWAP} as vwap", origin)

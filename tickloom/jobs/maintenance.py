@@ -12,7 +12,7 @@ from tickloom.operators.messages import encode_metric, validate_trades
 from tickloom.operators.metrics import Windowing, sliding_metrics
 from tickloom.operators.staging import most_complete
 from tickloom.sources.folders import require_apart
-from tickloom.sources.tables import AppendTable, Batch, read_table, replace_table
+from tickloom.sources.tables import AppendTable, Batch, SnapshotTable, read_table, replace_table
 from tickloom.sources.topics import Topic
 
 
@@ -24,14 +24,16 @@ def compact_trades(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite the stored trades by UTC date, each distinct row once with its number of ``copies``."""
     require_apart(spark, source, target)
     trades = read_table(spark, source, schemas.STORED_TRADE)
-    distinct = trades.groupBy(*trades.columns).agg(utc_date("trade_time").alias("trade_date"), F.count("*").alias("copies"))
-    # Rebalancing gives each date a few full files, and splits a busy date over several tasks.
-    written = replace_table(distinct.hint("rebalance", "trade_date"), target, ["trade_date"])
+    trade_date = utc_date("trade_time").alias("trade_date")
+    distinct = trades.groupBy(*trades.columns).agg(trade_date, F.count("*").alias("copies"))
+
+    def verify(written: DataFrame) -> None:
+        accounted, expected = written.agg(F.sum("copies")).first()[0] or 0, trades.count()
+        if accounted != expected:
+            raise CompactionError(f"{target} would account for {accounted} of the {expected} rows in {source}")
 
-    accounted, expected = written.agg(F.sum("copies")).first()[0] or 0, trades.count()
-    if accounted != expected:
-        raise CompactionError(f"{target} accounts for {accounted} of the {expected} rows in {source}")
-    return written
+    # Rebalancing gives each date a few full files, and splits a busy date over several tasks.
+    return SnapshotTable(target).replace(distinct.hint("rebalance", "trade_date"), ["trade_date"], verify)
 
 
 def dedupe_metrics(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -99,13 +99,13 @@ def replace_mart(rows: DataFrame, marts_path: str, name: str) -> DataFrame:
 
 def read_mart(spark: SparkSession, marts_path: str, name: str) -> DataFrame:
     """A mart as the last refresh left it."""
-    return spark.read.parquet(f"{marts_path}/{name}")
+    return read_table(spark, f"{marts_path}/{name}")
 
 
 def _check_source(spark: SparkSession, path: str, needed: StructType) -> None:
     if not folders.exists(spark, path):
         raise RefreshError(f"There is no table at {path}")
-    found = dict(spark.read.parquet(path).dtypes)
+    found = dict(read_table(spark, path).dtypes)
     lacking = [column.simpleString() for column in needed if found.get(column.name) != column.dataType.simpleString()]
     if lacking:
         raise RefreshError(f"The table at {path} lacks {', '.join(lacking)}")

@@ -10,8 +10,7 @@ from tickloom.functions.prices import direction
 from tickloom.operators.candles import candles
 from tickloom.operators.series import over_trailing
 from tickloom.operators.staging import sound_trades
-from tickloom.sources.folders import new_run_folder
-from tickloom.sources.tables import replace_table
+from tickloom.sources.folders import written_out
 
 # Averages closer than this share of the slow one show no trend.
 FLAT_TOLERANCE = 1e-6
@@ -57,7 +56,7 @@ def max_drawdown(trades: DataFrame) -> DataFrame:
     """
     sound = sound_trades(trades).withColumn("hour", period_number("trade_time", HOUR))
     # Written out, the candidates have a known size, by which Spark decides whether to broadcast them.
-    candidates = replace_table(_drawdown_candidates(sound), new_run_folder(trades.sparkSession))
+    candidates = written_out(_drawdown_candidates(sound))
     so_far = Window.partitionBy("symbol", "hour").orderBy("trade_time")
     return (
         sound.join(candidates, ["symbol", "hour"])

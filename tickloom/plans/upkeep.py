@@ -51,7 +51,7 @@ QUARANTINE_SQL = f"""
 def merge_new_trades_into_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly bars of the stored trades, merge in the topic's trades, and return the table."""
     bars = IncrementalBars(new_run_folder(spark))
-    bars.rebuild(captures.table(spark, data_dir, "raw_trades"))
+    bars.seed(captures.table(spark, data_dir, "raw_trades"))
     bars.merge(parse_trades(captures.table(spark, data_dir, "trade_records")), increment="trade_records")
     return bars.read(spark)
 

@@ -41,12 +41,23 @@ def written_out(rows: DataFrame) -> DataFrame:
 
 
 class Draft:
-    """A folder with a fresh name that readers skip. It is the only kind of folder that the library removes."""
+    """A folder with a fresh name that readers skip. It is the only kind of folder that the library removes.
+
+    As a context manager, it removes whatever was not published by the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
+        self._published = False
         self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if not self._published:
+            self.discard()
+
     def split_off(self, subfolder: str) -> "Draft":
         """One of the folders that were written into this one, as a draft of its own."""
         part = Draft(self._spark, self.path)
@@ -56,7 +67,7 @@ class Draft:
     def publish(self, target: str) -> None:
         """Rename the folder to ``target``, where readers find all of it at once."""
         move(self._spark, self.path, target)
-        self.path = target
+        self.path, self._published = target, True
 
     def discard(self) -> None:
         """Remove the folder, under whichever name it has now."""

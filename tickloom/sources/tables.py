@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.parquet(*current) if schema is None else _read(spark, current, schema)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path``, and return what was written."""
+    return SnapshotTable(path).replace(rows, partition_by)
+
+
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The folders of a replaced or upserted table that no longer count, for a retention job to remove."""
     return [folder for generations in _all_generations(spark, path) for folder in generations[:-1]]
@@ -83,14 +88,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one batch, creating the table if needed. An empty or replayed batch adds nothing."""
-        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
+        spark = rows.sparkSession
         dated = rows.select(*self.schema.names, utc_date(f"unix_millis({self.dated_by})").alias("day"))
-        # Even a replayed batch is computed, because that is what moves a stream's state on.
-        dated.sortWithinPartitions("day", *self.sorted_by).write.partitionBy("day").parquet(draft.path)
-        if folders.names_in(spark, draft.path, "day=*") and not folders.exists(spark, self._folder(batch)):
-            draft.publish(self._folder(batch))
-        else:
-            draft.discard()
+        with Draft(spark, self.path) as draft:
+            # Even a replayed batch is computed, because that is what moves a stream's state on.
+            dated.sortWithinPartitions("day", *self.sorted_by).write.partitionBy("day").parquet(draft.path)
+            if folders.names_in(spark, draft.path, "day=*") and not folders.exists(spark, self._folder(batch)):
+                draft.publish(self._folder(batch))
 
     def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
         """The table's rows, or those of one batch; none before the first append."""
@@ -131,11 +135,12 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return it, unless ``verify`` raises on what was written."""
-        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
-        if verify:
-            verify(_read(spark, [draft.path], rows.schema))
-        self.adopt(spark, draft)
+        spark = rows.sparkSession
+        with Draft(spark, self.path) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
+            if verify:
+                verify(_read(spark, [draft.path], rows.schema))
+            self.adopt(spark, draft)
         return _read(spark, [draft.path], rows.schema)
 
     def adopt(self, spark: SparkSession, draft: Draft) -> None:
@@ -180,13 +185,14 @@ class UpsertTable:
                 self._replace_shards(combine(_read(spark, stored, self.schema), changes))
 
     def _replace_shards(self, rows: DataFrame) -> None:
-        spark, draft = rows.sparkSession, Draft(rows.sparkSession, self.path)
+        spark = rows.sparkSession
         # Rebalancing gives each shard a few full files, and splits a busy shard over several tasks.
         placed = rows.select(*self.schema.names, self._shard.alias("shard")).hint("rebalance", "shard")
-        placed.write.partitionBy("shard").parquet(draft.path)
-        for name in folders.names_in(spark, draft.path, "shard=*"):
-            self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}")).adopt(spark, draft.split_off(name))
-        draft.discard()
+        with Draft(spark, self.path) as draft:
+            placed.write.partitionBy("shard").parquet(draft.path)
+            for name in folders.names_in(spark, draft.path, "shard=*"):
+                shard = self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}"))
+                shard.adopt(spark, draft.split_off(name))
 
 
 def _generations(spark: SparkSession, path: str) -> list[str]:

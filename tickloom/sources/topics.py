@@ -132,9 +132,9 @@ class FolderTopic:
         newest = self._files(spark).groupBy("partition_id").agg(F.max("record_offset").alias("newest"))
         noted = f"{checkpoint}/starting_offsets"
         if not folders.exists(spark, noted):
-            draft = folders.Draft(spark, checkpoint)
-            newest.write.parquet(draft.path)
-            draft.publish(noted)
+            with folders.Draft(spark, checkpoint) as draft:
+                newest.write.parquet(draft.path)
+                draft.publish(noted)
         return (
             self.subscribe(spark)
             .join(read_table(spark, noted, newest.schema), "partition_id", "left")

@@ -10,7 +10,7 @@ from tickloom.operators import marts
 from tickloom.operators.messages import parse_metrics
 from tickloom.operators.staging import COMPLETENESS, distinct_windows, most_complete, stage_trades
 from tickloom.sources import folders
-from tickloom.sources.tables import Batch, UpsertTable, replace_table
+from tickloom.sources.tables import Batch, SnapshotTable, UpsertTable, read_table
 from tickloom.streaming.outputs import Output, TableOutput
 
 _CELL = ("symbol", "hour_of_day", "day_of_week")
@@ -26,17 +26,19 @@ def movers_board(metrics: DataFrame, path: str, lookback: int = marts.LOOKBACK_W
     ``<path>/windows``. Late and repeated rows may come in any batch; a repeated window counts once.
     """
     remembered = UpsertTable(f"{path}/windows", schemas.METRIC, _bucket(buckets))
-    board = f"{path}/board"
+    board = SnapshotTable(f"{path}/board")
 
     def latest(windows: DataFrame) -> DataFrame:
         return marts.latest_windows(distinct_windows(windows), lookback + 1).drop("recency")
 
     def write(rows: DataFrame, batch: Batch) -> None:
         remembered.merge(latest(rows), lambda stored, arrived: latest(stored.unionByName(arrived)))
-        replace_table(marts.top_movers(remembered.read(rows.sparkSession), lookback), board)
+        board.replace(marts.top_movers(remembered.read(rows.sparkSession), lookback))
 
     def read(spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(board) if folders.exists(spark, board) else marts.top_movers(remembered.read(spark))
+        if folders.exists(spark, board.path):
+            return read_table(spark, board.path)
+        return marts.top_movers(remembered.read(spark))
 
     return TableOutput(Output(metrics, write), read)
 
@@ -60,7 +62,7 @@ def seed_current_metrics(metrics: DataFrame, path: str) -> None:
     """Start the table of ``current_metrics`` from the most complete stored row of each window."""
     no_version = {name: F.lit(None).cast(kind) for name, kind in _VERSION.items()}
     windows = most_complete(metrics.where("symbol is not null"))
-    _versioned_metrics(path).replace(windows.withColumns({**no_version, "seeded": F.lit(True)}))
+    _versioned_metrics(path).merge(windows.withColumns({**no_version, "seeded": F.lit(True)}), _newer_of)
 
 
 def current_metrics(records: DataFrame, path: str) -> TableOutput:
@@ -76,15 +78,8 @@ def current_metrics(records: DataFrame, path: str) -> TableOutput:
         .select(*schemas.METRIC.names, *_VERSION, F.lit(False).alias("seeded"))
     )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("window_end", "symbol")
-            .agg(F.max(F.struct(*_VERSION, *COMPLETENESS)).alias("newest"), F.max("seeded").alias("seeded"))
-            .select("symbol", "window_end", "newest.*", "seeded")
-        )
-
     def write(rows: DataFrame, batch: Batch) -> None:
-        table.merge(newest(rows), lambda stored, arrived: newest(stored.unionByName(arrived)))
+        table.merge(_newest(rows), _newer_of)
 
     def read(spark: SparkSession) -> DataFrame:
         origin = "case when record_ts is null then 'kept' when seeded then 'updated' else 'inserted' end as origin"
@@ -93,6 +88,18 @@ def current_metrics(records: DataFrame, path: str) -> TableOutput:
     return TableOutput(Output(versions, write), read)
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy("window_end", "symbol")
+        .agg(F.max(F.struct(*_VERSION, *COMPLETENESS)).alias("newest"), F.max("seeded").alias("seeded"))
+        .select("symbol", "window_end", "newest.*", "seeded")
+    )
+
+
+def _newer_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return _newest(stored.unionByName(arrived))
+
+
 def _versioned_metrics(path: str) -> UpsertTable:
     return UpsertTable(path, _VERSIONED_METRIC, period_number("unix_millis(window_end)", DAY))
 

@@ -23,6 +23,7 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Put one whole delivery on the topic at each step, oldest first, and yield its start."""
-        for start in sorted(int(name.partition("=")[2]) for name in folders.subfolders(self._spark, self._waiting)):
+        waiting = folders.names_in(self._spark, self._waiting, "delivery=*")
+        for start in sorted(int(name.partition("=")[2]) for name in waiting):
             folders.move(self._spark, f"{self._waiting}/delivery={start}", f"{self.topic.path}/{start}")
             yield start
