@@ -24,12 +24,14 @@ def walk(symbol, returns, start=0):
 
 def test_ties_within_a_millisecond_go_by_arrival_text_then_price(spark):
     arrivals = [(5.0, "2025"), (7.0, None), (6.0, None), (2.0, "unknown"), (3.0, "unknown"), (9.0, "")]
-    hourly = candles.hourly_candles(builders.trades(spark, [trade(1, price, ingested_at=text) for price, text in arrivals]))
+    rows = [trade(1, price, ingested_at=text) for price, text in arrivals]
+    hourly = candles.hourly_candles(builders.trades(spark, rows))
     assert rows_of(hourly.select("open", "high", "low", "close")) == [(6.0, 9.0, 2.0, 3.0)]
 
 
 def test_a_gap_of_months_is_filled_hour_by_hour(spark):
-    filled = candles.gap_filled_candles(builders.trades(spark, [trade(0, 2.0), trade(9, 3.0), trade(3600 * 2500, symbol="LAST")]))
+    rows = [trade(0, 2.0), trade(9, 3.0), trade(3600 * 2500, symbol="LAST")]
+    filled = candles.gap_filled_candles(builders.trades(spark, rows))
     carried = [("AB", at(3600 * hour), 3.0, 0, True) for hour in range(1, 2501)]
     traded = [("AB", at(0), 2.0, 2, False), ("LAST", at(3600 * 2500), 1.0, 1, False)]
     assert_rows(filled.select("symbol", "hour", "open", "trade_count", "is_filled"), carried + traded)
@@ -37,7 +39,8 @@ def test_a_gap_of_months_is_filled_hour_by_hour(spark):
 
 def test_a_surge_needs_a_week_of_history_and_a_ratio_strictly_above_three(spark):
     volumes = {"SURGE": (0, 3.1), "EDGE": (0, 3.0), "YOUNG": (DAY, 50.0)}
-    rows = [row for name, (first, volume) in volumes.items() for row in (trade(first, 1.0, 7.0, name), trade(7 * DAY, 1.0, volume, name))]
+    rows = [trade(first, 1.0, 7.0, name) for name, (first, _) in volumes.items()]
+    rows += [trade(7 * DAY, 1.0, volume, name) for name, (_, volume) in volumes.items()]
     assert_rows(activity.volume_surges(builders.trades(spark, rows)), [("SURGE", at(7 * DAY), 3.1, 1.0, 3.1)])
 
 
@@ -64,8 +67,10 @@ def stepwise_averages(closes, spans):
     """The moving averages by their definition, from (symbol, minute, close) in order of time."""
     state = {}
     for symbol, minute, close in closes:
-        fast, slow = state[symbol] = [old + 2 / (n + 1) * (close - old) for old, n in zip(state.get(symbol, [close] * 2), spans)]
-        yield symbol, minute, close, fast, slow, "FLAT" if abs(fast - slow) <= 1e-6 * slow else "UP" if fast > slow else "DOWN"
+        before = state.get(symbol, [close] * 2)
+        fast, slow = state[symbol] = [old + 2 / (n + 1) * (close - old) for old, n in zip(before, spans)]
+        trend = "FLAT" if abs(fast - slow) <= 1e-6 * slow else "UP" if fast > slow else "DOWN"
+        yield symbol, minute, close, fast, slow, trend
 
 
 @pytest.mark.parametrize("spans", [(12, 26), (2, 500)])
@@ -74,20 +79,23 @@ def test_moving_averages_run_on_through_full_days_and_long_gaps(spark, spans):
     minutes = [*range(3000), *sorted(rng.sample(range(3000, 90_000), 60))]
     closes = [("AB", minute, rng.choice([1e-7, 3.0, 4.0, 5e4])) for minute in minutes]
     closes += [("STILL", minute, 0.1) for minute in minutes[::40]]
-    trend = risk.ema_trend(builders.trades(spark, [trade(60 * minute, close, symbol=name) for name, minute, close in closes]), *spans)
+    rows = [trade(60 * minute, close, symbol=name) for name, minute, close in closes]
+    trend = risk.ema_trend(builders.trades(spark, rows), *spans)
     assert_rows(trend, stepwise_averages([(name, at(60 * minute), close) for name, minute, close in closes], spans))
 
 
 @pytest.mark.parametrize("capture", ["awkward_capture", "small_capture"])
 def test_moving_averages_of_a_capture(spark, request, capture):
     data_dir = request.getfixturevalue(capture)
-    closes = run_sql(f"select symbol, {sql_parts.instant('start_ms')}, close from {sql_parts.candles(60_000)} order by 2", data_dir)
-    assert_rows(risk.ema_trend(captures.table(spark, data_dir, "raw_trades")), stepwise_averages(rows_of(closes), (12, 26)))
+    closes = f"select symbol, {sql_parts.instant('start_ms')}, close from {sql_parts.candles(60_000)} order by 2"
+    expected = stepwise_averages(rows_of(run_sql(closes, data_dir)), (12, 26))
+    assert_rows(risk.ema_trend(captures.table(spark, data_dir, "raw_trades")), expected)
 
 
 def test_correlations_do_not_depend_on_how_the_matrix_is_cut(spark, awkward_capture):
     trades = captures.table(spark, awkward_capture, "raw_trades")
-    assert_matches_sql(comovement.return_correlation(trades, block_symbols=2, block_days=1), RETURN_CORRELATION_SQL, awkward_capture)
+    finely_cut = comovement.return_correlation(trades, block_symbols=2, block_days=1)
+    assert_matches_sql(finely_cut, RETURN_CORRELATION_SQL, awkward_capture)
 
 
 def test_returns_that_are_constant_in_the_common_minutes_correlate_with_nothing(spark):
@@ -100,7 +108,8 @@ def test_returns_that_are_constant_in_the_common_minutes_correlate_with_nothing(
 
 def test_symbols_that_never_trade_together_are_grouped_through_others(spark):
     zigzag = [0.01 * (minute % 3) for minute in range(10)]
-    rows = [row for day, pair in enumerate(["DB", "BC", "CA", "XY"]) for symbol in pair for row in walk(symbol, zigzag, day * DAY)]
+    pairs = enumerate(["DB", "BC", "CA", "XY"])
+    rows = [row for day, pair in pairs for symbol in pair for row in walk(symbol, zigzag, day * DAY)]
     groups = comovement.comovement_groups(builders.trades(spark, [*rows, trade(0, symbol="Z")]))
     chain = [("A", "A", 4, 1), ("B", "A", 4, 2), ("C", "A", 4, 2), ("D", "A", 4, 1)]
     assert_rows(groups, [*chain, ("X", "X", 2, 1), ("Y", "X", 2, 1), ("Z", "Z", 1, 0)])
@@ -121,7 +130,8 @@ def test_an_episode_runs_through_whole_days_until_a_gap_or_a_turn(spark):
 
 def test_a_refresh_that_changes_nothing_starts_no_version(spark):
     closes = [None] * 7 + [101.0, 101.0, None]
-    versions = history.mart_versions(builders.windows(spark, [window(day * DAY + 1, last=close) for day, close in enumerate(closes)]))
+    rows = [window(day * DAY + 1, last=close) for day, close in enumerate(closes)]
+    versions = history.mart_versions(builders.windows(spark, rows))
     marks = [at(day * DAY + 300) for day in (4, 7, 9)]
     assert_rows(
         versions.select("valid_from", "valid_to", "price_change_pct"),
@@ -135,6 +145,21 @@ def test_offset_gaps_inside_between_and_far_beyond_words(spark):
     assert rows_of(audit) == [(0, -1, 2**40, len(offsets), 4, 2**40 + 2 - len(offsets), 2**40 - 257, 0)]
 
 
+def test_a_stray_price_is_judged_by_the_median_of_its_own_day(spark):
+    prices = {"AB": [10.0, 10.0, 10.01, 20.0, 1000.0, 0.1], "FEW": [1.0, 1.0, 1.0, 90.0]}
+    rows = [trade(n, price, symbol=symbol) for symbol, series in prices.items() for n, price in enumerate(series)]
+    strays = audits.stray_prices(builders.trades(spark, rows + [trade(DAY, 1000.0)] * 9))
+    assert_rows(strays, [("AB", at(4), 1000.0, 1.0, 10.0, 9900.0), ("AB", at(5), 0.1, 1.0, 10.0, -99.0)])
+
+
+def test_windows_are_reconciled_by_their_fullest_versions(spark):
+    stored = [window(end, trade_count=count) for end, count in [(30, 1), (30, 5), (60, 5), (90, 5), (120, 5)]]
+    sent = [window(end, trade_count=count) for end, count in [(30, 5), (30, 2), (60, 6), (90, 4), (150, 1)]]
+    records = builders.records(spark, [record(offset, value) for offset, value in enumerate([*sent, None])])
+    assert rows_of(audits.reconcile_windows(builders.windows(spark, stored), records)) == [("AB", 5, 1, 1, 1, 1, 1)]
+
+
 def test_an_outage_is_strictly_longer_than_a_minute(spark):
-    outages = audits.feed_outages(builders.trades(spark, [trade(seconds, None) for seconds in (0, 60, 120.001, 121, 400 * DAY)]))
+    rows = [trade(seconds, None) for seconds in (0, 60, 120.001, 121, 400 * DAY)]
+    outages = audits.feed_outages(builders.trades(spark, rows))
     assert_rows(outages, [(at(60), at(120.001), 60_001), (at(121), at(400 * DAY), (400 * DAY - 121) * 1000)])

@@ -35,9 +35,11 @@ def points(spark):
 @given(back=st.integers(0, 6), ahead=st.integers(0, 3), length=st.integers(1, 40))
 def test_neighbours_are_found_across_cuts_and_gaps(points, back, ahead, length):
     def compute(rows, window):
-        return rows.withColumns({"lag": F.lag("t", back).over(window), "sum": F.sum("v").over(window.rowsBetween(-back, ahead))})
+        around = window.rowsBetween(-back, ahead)
+        return rows.withColumns({"lag": F.lag("t", back).over(window), "sum": F.sum("v").over(around)})
 
-    sliced = series.over_neighbours(points, ["symbol"], "t", period_number("t", length), compute, back=back, ahead=ahead)
+    slice_of = period_number("t", length)
+    sliced = series.over_neighbours(points, ["symbol"], "t", slice_of, compute, back=back, ahead=ahead)
     assert_rows(sliced, compute(points, whole_series()))
 
 
@@ -46,16 +48,16 @@ def test_trailing_frames_reach_into_the_slice_before(points, length):
     def compute(rows, window):
         return rows.withColumn("sum", F.sum("v").over(window.rangeBetween(-10, 0)))
 
-    assert_rows(series.over_trailing(points, "t", 10, length, compute).drop("slice_ms"), compute(points, whole_series()))
+    assert_rows(series.over_trailing(points, "t", 10, length, compute).drop("slice"), compute(points, whole_series()))
 
 
 @pytest.mark.parametrize("inclusive", [True, False])
-@pytest.mark.parametrize("fold", [series.SUM, series.MAX])
-def test_running_aggregates_carry_over_slices(points, fold, inclusive):
-    sliced = points.withColumn("slice", period_number("t", 7))
-    running = series.with_running(sliced, ["symbol"], "slice", "t", fold, {"total": "v"}, inclusive=inclusive)
-    frame = whole_series().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    assert_rows(running.select("symbol", "t", "total"), points.select("symbol", "t", fold.aggregate("v").over(frame)))
+@pytest.mark.parametrize("fold", [F.sum, F.max])
+def test_running_aggregates_carry_over_slices_and_take_ties_together(points, fold, inclusive):
+    tied = points.union(points.where("t % 3 = 0").withColumn("v", F.lit(4)))
+    running = series.running(tied, ["symbol"], "t", period_number("t", 7), fold, ["v"], inclusive=inclusive)
+    frame = whole_series().rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    assert_rows(running.select("symbol", "t", "v"), tied.select("symbol", "t", fold("v").over(frame)).distinct())
 
 
 def test_as_of_join_equals_a_search_through_all_quotes(spark):
@@ -72,7 +74,7 @@ def test_as_of_join_equals_a_search_through_all_quotes(spark):
         spark.createDataFrame(pd.DataFrame(quotes, columns=["symbol", "quoted"])),
         "quoted",
     )
-    expected = [(symbol, t, max((q for s, q in quotes if s == symbol and q <= t), default=None)) for symbol, t in events]
+    expected = [(name, t, max((q for s, q in quotes if s == name and q <= t), default=None)) for name, t in events]
     assert_rows(joined, expected)
 
 

@@ -50,7 +50,8 @@ def test_value_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
 
 def test_latency_quantiles_skip_text_that_is_no_time(spark, data_dir):
     latencies = defaultdict(list)
-    for event, text in rows_of(run_sql("select event_time, ingested_at from raw_trades where event_time is not null", data_dir)):
+    arrivals = run_sql("select event_time, ingested_at from raw_trades where event_time is not null", data_dir)
+    for event, text in rows_of(arrivals):
         if (arrived := arrival_ms(text)) is not None:
             latencies[start_of(event, 3_600_000)].append(arrived - event)
 
@@ -77,8 +78,11 @@ def test_active_symbols_at_every_grain(spark, data_dir):
 
 
 def test_very_many_symbols_are_estimated_well_and_repeats_change_nothing(spark):
-    trades = spark.range(60_000).selectExpr("string(id) as symbol", "id % 2 * 3600000 as trade_time", "1D as price", "1D as quantity")
-    once, twice = (sketches.active_symbols(rows).drop("trade_count") for rows in (trades, trades.union(trades).repartition(5)))
+    trades = spark.range(60_000).selectExpr(
+        "string(id) as symbol", "id % 2 * 3600000 as trade_time", "1D as price", "1D as quantity"
+    )
+    doubled = trades.union(trades).repartition(5)
+    once, twice = (sketches.active_symbols(rows).drop("trade_count") for rows in (trades, doubled))
     assert once.where("grain = 'all'").first().symbol_estimate == pytest.approx(60_000, rel=0.05)
     assert_rows(twice, once)
 
@@ -93,10 +97,12 @@ def assert_hot_keys(result, counts):
 
 def test_hot_keys_of_a_capture(spark, data_dir):
     keys = rows_of(run_sql("select record_key from trade_records where record_key is not null", data_dir))
-    assert_hot_keys(upkeep.approx_hot_symbols(spark, data_dir), Counter(key.decode(errors="replace") for (key,) in keys))
+    counts = Counter(key.decode(errors="replace") for (key,) in keys)
+    assert_hot_keys(upkeep.approx_hot_symbols(spark, data_dir), counts)
 
 
 def test_hot_keys_among_more_keys_than_the_sketch_tracks(spark):
-    key = "case when id % 3 = 0 then 'third' when id % 300 in (1, 2, 4) then 'edge' when id % 300 = 5 then 'cold' else string(id) end"
+    key = """case when id % 3 = 0 then 'third' when id % 300 in (1, 2, 4) then 'edge'
+                  when id % 300 = 5 then 'cold' else string(id) end"""
     records = spark.range(300_000).selectExpr(f"binary({key}) as record_key")
     assert_hot_keys(sketches.hot_keys(records), Counter(key.decode() for (key,) in rows_of(records)))

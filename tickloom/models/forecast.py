@@ -1,28 +1,30 @@
 """Each symbol's hourly trade count a day ahead, from its daily rhythm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, period_number
 from tickloom.operators.staging import sound_trades
 from tickloom.sources.folders import checkpointed
 
-# Trading comes in bursts, so one clock hour's past is a noisy guide. It is blended with the hours
-# next to it, by these weights, and with the symbol's overall rate, which counts as this many days.
-_NEIGHBOUR_WEIGHTS = {-1: 0.2, 0: 0.6, 1: 0.2}
-_PRIOR_DAYS = 2
+# With this weight on its two neighbours, a clock hour counts no more than either of them.
+_MOST_SMOOTHING = 2 / 3
 
 
 def forecast_hourly_activity(trades: DataFrame) -> DataFrame:
     """Forecast the last 24 hours of ``trades`` from the earlier ones, next to what really happened."""
-    hourly = checkpointed(sound_trades(trades).groupBy("symbol", period_number("trade_time", HOUR).alias("hour_no")).count())
+    hour_no = period_number("trade_time", HOUR).alias("hour_no")
+    hourly = checkpointed(sound_trades(trades).groupBy("symbol", hour_no).count())
     first_hour = (hourly.agg(F.max("hour_no")).first()[0] or 0) - 23
     actual = hourly.where(F.col("hour_no") >= first_hour)
     return (
         day_ahead(hourly, first_hour)
         .join(actual, ["symbol", "hour_no"], "left")
         .selectExpr(
-            "symbol", f"timestamp_millis(hour_no * {HOUR}) as hour", "coalesce(count, 0) as actual_count", "forecast_count"
+            "symbol",
+            f"timestamp_millis(hour_no * {HOUR}) as hour",
+            "coalesce(count, 0) as actual_count",
+            "forecast_count",
         )
     )
 
@@ -30,24 +32,37 @@ def forecast_hourly_activity(trades: DataFrame) -> DataFrame:
 def day_ahead(hourly: DataFrame, first_hour: int) -> DataFrame:
     """``forecast_count`` for the 24 hours from ``first_hour``, from each symbol's earlier ``count``s.
 
-    Hours are numbered from the epoch. A symbol's history starts with its first trade.
+    Hours are numbered from the epoch. An hour's forecast is the past mean of its clock hour, pulled
+    toward the two next to it by as much of their difference as chance explains. So the profile of a
+    symbol that trades in bursts is smoothed, and that of a regular one keeps its sharp peaks.
     """
-    past = hourly.where(F.col("hour_no") < first_hour)
-    rhythm = (
-        past.groupBy("symbol", F.expr("pmod(hour_no, 24)").alias("clock_hour"))
-        .agg(F.sum("count").alias("trades"), F.min("hour_no").alias("since"))
-        .groupBy("symbol")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(clock_hour, trades)))").alias("by_clock_hour"),
-            F.sum("trades").alias("trades"),
-            F.greatest((first_hour - F.min("since")) / 24, F.lit(1.0)).alias("days"),
-        )
-    )
-    nearby = sum(
-        weight * F.expr(f"coalesce(try_element_at(by_clock_hour, pmod(hour_no + {shift}, 24)), 0)")
-        for shift, weight in _NEIGHBOUR_WEIGHTS.items()
+    day = Window.partitionBy("symbol")
+    in_order = day.orderBy("hour_no")
+    before = F.coalesce(F.lag("mean").over(in_order), F.max_by("mean", "hour_no").over(day))
+    after = F.coalesce(F.lead("mean").over(in_order), F.min_by("mean", "hour_no").over(day))
+    by_chance = F.try_divide(F.sum("noise").over(day), F.sum(F.pow("pull", 2)).over(day))
+    forecast = F.col("mean") + F.least(by_chance, F.lit(_MOST_SMOOTHING)) * F.col("pull")
+    return (
+        _clock_hours(hourly.where(F.col("hour_no") < first_hour), first_hour)
+        .withColumn("pull", (before + after) / 2 - F.col("mean"))
+        .select("symbol", "hour_no", forecast.alias("forecast_count"))
     )
-    overall_rate = F.expr("trades / days / 24")
-    return rhythm.withColumn("hour_no", F.expr(f"explode(sequence({first_hour}L, {first_hour + 23}L))")).select(
-        "symbol", "hour_no", ((nearby + _PRIOR_DAYS * overall_rate) / (F.col("days") + _PRIOR_DAYS)).alias("forecast_count")
+
+
+def _clock_hours(past: DataFrame, first_hour: int) -> DataFrame:
+    """For each coming hour, the ``mean`` count at that time of day and the variance of that mean, ``noise``.
+
+    A symbol's history starts with its first trade, and from then on hours without trades count as zero.
+    """
+    coming = F.expr(f"{first_hour}L + pmod(hour_no - ({first_hour}L), 24)").alias("coming")
+    return (
+        past.groupBy("symbol", coming)
+        .agg(F.expr("(sum(count) as total, sum(pow(count, 2)) as squares) as sums"), F.min("hour_no").alias("since"))
+        .groupBy("symbol")
+        .agg(F.expr("map_from_entries(collect_list((coming, sums))) as by_hour"), F.min("since").alias("since"))
+        .withColumn("hour_no", F.expr(f"explode(sequence({first_hour}L, {first_hour + 23}L))"))
+        .selectExpr("*", "try_element_at(by_hour, hour_no) as sums", "greatest((hour_no - since) div 24, 1) as days")
+        .selectExpr("*", "coalesce(sums.total, 0) / days as mean")
+        .selectExpr("*", "if(days > 1, (sums.squares / days - mean * mean) / (days - 1), mean * mean) as noise")
+        .select("symbol", "hour_no", "mean", "noise")
     )

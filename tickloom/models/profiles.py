@@ -27,7 +27,10 @@ def activity_profiles(trades: DataFrame, min_trades: int = 24) -> DataFrame:
         .groupBy("symbol", hour_of_day("trade_time").alias("hour"))
         .count()
         .groupBy("symbol")
-        .agg(F.sum("count").alias("trade_count"), F.expr("map_from_entries(collect_list(struct(hour, count))) as by_hour"))
+        .agg(
+            F.sum("count").alias("trade_count"),
+            F.expr("map_from_entries(collect_list(struct(hour, count)))").alias("by_hour"),
+        )
         .where(F.col("trade_count") >= min_trades)
         .select("symbol", "trade_count", F.expr(shares).alias("profile"))
     )
@@ -42,7 +45,8 @@ def cluster_activity_profiles(trades: DataFrame, clusters: int = 3, min_trades:
     if profiles.isEmpty():
         centres = [[0.0] * _HOURS]
     else:
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=_AT_REST, initMode="random").fit(
+        # The other solver fails when there are fewer distinct profiles than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=_AT_REST, initMode="random", solver="row").fit(
             profiles.select(array_to_vector("profile").alias("features"))
         )
         centres = _settle(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters)

@@ -1,7 +1,9 @@
 """How likely a price spike is in the next minutes, learned from how restless the last ones were."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickloom.functions.clock import DAY, MINUTE, period_number
 from tickloom.functions.prices import change_pct
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.history import with_later_close
-from tickloom.operators.series import SUM, over_trailing, with_running
+from tickloom.operators.series import over_trailing, running
 from tickloom.operators.staging import distinct_windows
 from tickloom.sources.folders import checkpointed
 
@@ -19,6 +21,8 @@ _TRAILING_MINUTES = (0, 5, 30)
 # Movements count for at most the ceiling, which tames stray prices. The floor keeps logarithms finite.
 _CEILING_PCT = 5.0
 _FLOOR_PCT = 0.01
+# Added to each feature's variance, so that constant or duplicate features still give a model.
+_RIDGE = 1e-3
 
 FEATURES = [f"{measure}_{minutes}m" for measure in _MEASURES for minutes in _TRAILING_MINUTES]
 
@@ -49,8 +53,8 @@ def with_features(windows: DataFrame) -> DataFrame:
             }
         )
 
-    measures = {name: F.expr(f"if({size} > {_CEILING_PCT}, {_CEILING_PCT}, {size})") for name, size in _MEASURES.items()}
-    measured = windows.withColumns({"end_ms": F.unix_millis("window_end"), **measures})
+    tamed = {name: F.expr(f"if({size} > {_CEILING_PCT}, {_CEILING_PCT}, {size})") for name, size in _MEASURES.items()}
+    measured = windows.withColumns({"end_ms": F.unix_millis("window_end"), **tamed})
     return over_trailing(measured, "end_ms", max(_TRAILING_MINUTES) * MINUTE, DAY, trailing_means)
 
 
@@ -66,21 +70,34 @@ def labelled_examples(metrics: DataFrame, horizon_seconds: int, threshold: float
 
 
 def fit_risk(examples: DataFrame) -> Column:
-    """A logistic model as an expression over ``FEATURES``; the smoothed base rate if outcomes never differ."""
-    spikes, total = examples.agg(F.count_if("spiked"), F.count("*")).first()
-    if spikes in (0, total):
-        return F.lit((spikes + 1) / (total + 2))
-    training = examples.select(
-        F.col("spiked").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
+    """The probability of a spike as an expression over ``FEATURES``; the smoothed base rate if outcomes never differ.
+
+    This is linear discriminant analysis. It needs only each outcome's means and covariances, so one
+    aggregation fits it, where logistic regression would pass over the examples dozens of times.
+    """
+    covariances = (F.covar_pop(x, y) for x, y in combinations_with_replacement(FEATURES, 2))
+    moments = examples.groupBy("spiked").agg(
+        F.count("*").alias("size"),
+        F.array(*(F.avg(name) for name in FEATURES)).alias("mean"),
+        F.array(*covariances).alias("covariances"),
     )
-    model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    outcomes = {outcome.spiked: outcome for outcome in moments.collect()}
+    calm, spiked, total = outcomes.get(False), outcomes.get(True), sum(outcome.size for outcome in outcomes.values())
+    if not (calm and spiked):
+        return F.lit(((spiked.size if spiked else 0) + 1) / (total + 2))
+
+    pooled = np.zeros((len(FEATURES), len(FEATURES)))
+    upper = np.triu_indices(len(FEATURES))
+    pooled[upper] = pooled.T[upper] = np.average([calm.covariances, spiked.covariances], 0, [calm.size, spiked.size])
+    weights = np.linalg.solve(pooled + _RIDGE * np.eye(len(FEATURES)), np.subtract(spiked.mean, calm.mean))
+    intercept = math.log(spiked.size / calm.size) - weights @ np.add(spiked.mean, calm.mean) / 2
+    log_odds = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights.tolist())), F.lit(float(intercept)))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _cutoff(examples: DataFrame, percent: int) -> int:
     """The earliest window end, in microseconds, with at least ``percent`` of the examples at or before it."""
-    ends = examples.groupBy("window_end", period_number("unix_millis(window_end)", DAY).alias("day")).count()
-    running = with_running(ends, [], "day", "window_end", SUM, {"so_far": "count"})
-    enough = running.where(F.col("so_far") * 100 >= examples.count() * percent)
+    day = period_number("unix_millis(window_end)", DAY)
+    counted = running(examples.selectExpr("window_end", "1 as so_far"), [], "window_end", day, F.sum, ["so_far"])
+    enough = counted.where(F.col("so_far") * 100 >= examples.count() * percent)
     return enough.agg(F.min(F.unix_micros("window_end"))).first()[0] or 0

@@ -1,14 +1,16 @@
-"""Audits of the feed itself: lost offsets, late records, outages and dead subscriptions."""
+"""Audits of the feed itself: lost offsets, late records, outages, dead subscriptions and stray prices."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, SECOND, as_timestamp, period_number, period_start
-from tickloom.operators.messages import parse_trades
-from tickloom.operators.series import MAX, over_neighbours, with_running
-from tickloom.sources.folders import checkpointed
+from tickloom.functions.prices import return_pct
+from tickloom.operators.messages import parse_metrics, parse_trades
+from tickloom.operators.series import over_neighbours, running
+from tickloom.operators.staging import sound_trades
+from tickloom.sources.folders import checkpointed, written_out
 
 # Bits of a 64-bit word that start a run of ones, and bits that end one.
 _RUN_STARTS = "filter(sequence(0, 63), i -> getbit(present & ~shiftleft(present, 1), i) = 1)"
@@ -72,7 +74,7 @@ def late_record_audit(
     """
     slide = slide_seconds * SECOND
     cells = checkpointed(
-        parse_trades(records)
+        parse_trades(records, "symbol", "event_time")
         .where("event_time is not null")
         .groupBy(
             period_start("unix_millis(record_ts)", trigger_seconds * SECOND).alias("batch_ms"),
@@ -81,10 +83,9 @@ def late_record_audit(
         )
         .agg(F.count("*").alias("records"), F.max("event_time").alias("newest"))
     )
-    batches = cells.groupBy("batch_ms").agg(F.max("newest").alias("newest"), period_number("batch_ms", DAY).alias("day"))
-    seen = with_running(batches, [], "day", "batch_ms", MAX, {"seen": "newest"}, inclusive=False)
+    before = running(cells, [], "batch_ms", period_number("batch_ms", DAY), F.max, ["newest"], inclusive=False)
     return (
-        cells.join(seen.select("batch_ms", "seen"), "batch_ms")
+        cells.join(before.selectExpr("batch_ms", "newest as seen"), "batch_ms")
         .withColumn("delay_seconds", F.explode(F.lit(list(delays))))
         .withColumn("slides_behind", period_number(f"seen - delay_seconds * {SECOND}L - pane_ms", slide))
         .groupBy("delay_seconds", "symbol")
@@ -136,3 +137,78 @@ def subscription_coverage(pairs: DataFrame, trades: DataFrame) -> DataFrame:
         "coalesce(stored, 0) as row_count",
         "last_event_at",
     )
+
+
+def reconcile_windows(metrics: DataFrame, records: DataFrame) -> DataFrame:
+    """Per symbol, how far the metrics table and the metric topic agree, which separate streams fill.
+
+    A window counts by its fullest version on each side. It is on one side only, or behind on the side
+    where it has fewer trades, or matching.
+    """
+    stored = metrics.selectExpr("symbol", "window_end", "trade_count as stored")
+    published = parse_metrics(records, "symbol", "window_end", "trade_count").selectExpr(
+        "symbol", "window_end", "trade_count as published"
+    )
+    return (
+        stored.dropna()
+        .unionByName(published.dropna(), allowMissingColumns=True)
+        .groupBy("window_end", "symbol")
+        .agg(F.max("stored").alias("stored"), F.max("published").alias("published"))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("window_count"),
+            F.expr("count_if(stored = published)").alias("matching"),
+            F.expr("count_if(published is null)").alias("only_stored"),
+            F.expr("count_if(stored is null)").alias("only_published"),
+            F.expr("count_if(stored < published)").alias("table_behind"),
+            F.expr("count_if(stored > published)").alias("topic_behind"),
+        )
+    )
+
+
+def stray_prices(trades: DataFrame, factor: float = 2.0, min_trades: int = 5) -> DataFrame:
+    """Trades priced more than ``factor`` times above or below their symbol's typical price of the UTC day.
+
+    One such trade spoils a candle's high or low and can raise a false alert. Only days whose extremes
+    show that they hold one are searched, and only if they have ``min_trades`` to judge by.
+    """
+
+    def strays(price: str) -> Column:
+        return ~F.col(price).between(F.col("typical_price") / factor, F.col("typical_price") * factor)
+
+    sound = sound_trades(trades).withColumn("day", period_number("trade_time", DAY))
+    suspect = _daily_prices(sound).where((F.col("day_trades") >= min_trades) & (strays("low") | strays("high")))
+    # Written out, the suspect days have a known size, by which Spark decides whether to broadcast them.
+    return (
+        sound.join(written_out(suspect.select("symbol", "day", "typical_price")), ["symbol", "day"])
+        .where(strays("price"))
+        .select(
+            "symbol",
+            F.timestamp_millis("trade_time").alias("traded_at"),
+            "price",
+            "quantity",
+            "typical_price",
+            return_pct("typical_price", "price").alias("deviation_pct"),
+        )
+    )
+
+
+def _daily_prices(sound: DataFrame) -> DataFrame:
+    """Each symbol and day's extremes, and its ``typical_price``, which is within a percent of the median.
+
+    Trades are counted in price bands one percent wide, so they need no sorting. The typical price is
+    the lowest in the band that holds the median.
+    """
+    day = Window.partitionBy("symbol", "day")
+    return (
+        sound.groupBy("symbol", "day", F.expr("floor(ln(price) * 100)").alias("band"))
+        .agg(F.count("*").alias("trades"), F.min("price").alias("low"), F.max("price").alias("high"))
+        .withColumn("past_half", 2 * F.sum("trades").over(day.orderBy("band")) >= F.sum("trades").over(day))
+        .groupBy("symbol", "day")
+        .agg(
+            F.sum("trades").alias("day_trades"),
+            F.expr("min(if(past_half, low, null))").alias("typical_price"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
+    )

@@ -3,7 +3,8 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ ship_with_tasks(__name__)
 
 # Sums over the minutes in which both symbols of a pair have a return.
 _SUMS = ("n", "a", "b", "aa", "bb", "ab")
+_MIRRORED = [_SUMS.index(name) for name in ("n", "b", "a", "bb", "aa", "ab")]
 _PAIR_SUMS = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in _SUMS)
 # Returns whose variance is below this share of their mean square differ by rounding alone.
 _ROUNDING_NOISE = 1e-13
@@ -36,9 +38,10 @@ def return_correlation(
     seen = Observation()
     series = checkpointed(
         minute_returns(trades)
-        .groupBy("symbol", "day_ms")
-        .agg(F.expr(f"collect_list(struct(int((start_ms - day_ms) div {MINUTE}) as minute, log_return))").alias("day"))
-        .selectExpr("symbol", "day_ms", "day.minute as minutes", "day.log_return as returns")
+        .withColumn("minute", F.expr(f"int(pmod(start_ms, {DAY}) div {MINUTE})"))
+        .groupBy("slice", "symbol")
+        .agg(period_number("min(start_ms)", DAY).alias("day"), F.expr("collect_list((minute, log_return)) as points"))
+        .selectExpr("symbol", "day", "points.minute as minutes", "points.log_return as returns")
         .observe(seen, F.approx_count_distinct("symbol").alias("symbols"))
     )
     blocks = max(1, math.ceil(seen.get.get("symbols", 0) / block_symbols))
@@ -49,11 +52,13 @@ def return_correlation(
             {
                 "low": F.least("block", "partner"),
                 "high": F.greatest("block", "partner"),
-                "days": period_number("day_ms", block_days * DAY),
+                "days": period_number("day", block_days),
             }
         )
+        # The work lies in the products, so Spark must not merge these partitions for being small in bytes.
+        .repartition(int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low", "high", "days")
         .groupBy("low", "high", "days")
-        .applyInPandas(_multiply_blocks, _PAIR_SUMS)
+        .applyInArrow(_multiply_blocks, _PAIR_SUMS)
         .groupBy("symbol_a", "symbol_b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .where(F.col("n") >= min_minutes)
@@ -89,31 +94,36 @@ def comovement_groups(trades: DataFrame, min_correlation: float = 0.7, min_minut
     )
 
 
-def _multiply_blocks(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _multiply_blocks(key: tuple, rows: pa.Table) -> pa.Table:
     """The sums of every pair of symbols from the two blocks that shares a minute."""
-    low, high, _ = key
-    left, right = (rows[rows["block"] == block] for block in (low, high))
-    left_symbols, right_symbols = (np.unique(side["symbol"].to_numpy()) for side in (left, right))
+    low, high, _ = (part.as_py() for part in key)
+    symbols = pc.unique(rows["symbol"]).sort()
+    place = pc.index_in(rows["symbol"], symbols).to_numpy()
+    day, block = rows["day"].to_numpy(), rows["block"].to_numpy()
 
-    sums = np.zeros((len(_SUMS), len(left_symbols), len(right_symbols)))
-    for day in np.intersect1d(left["day_ms"], right["day_ms"]):
-        has_a, a = _day_matrix(left[left["day_ms"] == day], left_symbols)
-        has_b, b = _day_matrix(right[right["day_ms"] == day], right_symbols)
-        sums += [has_a @ has_b.T, a @ has_b.T, has_a @ b.T, (a * a) @ has_b.T, has_a @ (b * b).T, a @ b.T]
+    sums = np.zeros((len(_SUMS), len(symbols), len(symbols)))
+    for today in np.intersect1d(day[block == low], day[block == high]):
+        left, right = (np.flatnonzero((day == today) & (block == side)) for side in (low, high))
+        sums[:, place[left, None], place[right]] += _day_sums(rows.take(left), rows.take(right))
+    if low != high:
+        # Below the diagonal stand the pairs whose second symbol comes first by name; mirror them up.
+        sums += sums[_MIRRORED].transpose(0, 2, 1)
 
-    i, j = np.nonzero(np.triu(sums[0], 1) if low == high else sums[0])
-    pairs = pd.DataFrame({"symbol_a": left_symbols[i], "symbol_b": right_symbols[j], **dict(zip(_SUMS, sums[:, i, j]))})
-    reversed_pair = pairs["symbol_a"] > pairs["symbol_b"]
-    for first, second in (("symbol_a", "symbol_b"), ("a", "b"), ("aa", "bb")):
-        pairs.loc[reversed_pair, [first, second]] = pairs.loc[reversed_pair, [second, first]].to_numpy()
-    return pairs
+    first, second = np.nonzero(np.triu(sums[0], 1))
+    names = {"symbol_a": symbols.take(first), "symbol_b": symbols.take(second)}
+    return pa.table(names | dict(zip(_SUMS, sums[:, first, second])))
 
 
-def _day_matrix(day: pd.DataFrame, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _day_sums(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+    (has_a, a), (has_b, b) = _day_matrices(left), _day_matrices(right)
+    return [has_a @ has_b.T, a @ has_b.T, has_a @ b.T, (a * a) @ has_b.T, has_a @ (b * b).T, a @ b.T]
+
+
+def _day_matrices(day: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Two symbol-by-minute matrices: ones where there is a return, and the returns."""
-    present, values = np.zeros((2, len(symbols), DAY // MINUTE))
-    row = np.repeat(np.searchsorted(symbols, day["symbol"].to_numpy()), day["minutes"].map(len))
-    column = np.concatenate(day["minutes"].to_list())
+    present, values = np.zeros((2, len(day), DAY // MINUTE))
+    row = np.repeat(np.arange(len(day)), pc.list_value_length(day["minutes"]).to_numpy())
+    column = pc.list_flatten(day["minutes"]).to_numpy()
     present[row, column] = 1
-    values[row, column] = np.concatenate(day["returns"].to_list())
+    values[row, column] = pc.list_flatten(day["returns"]).to_numpy()
     return present, values

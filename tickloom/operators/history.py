@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, period_number
+from tickloom.functions.clock import DAY
 from tickloom.functions.prices import PRICE_DECIMALS, all_rounded, change_pct, direction, return_pct, rounded, sentiment
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.marts import LOOKBACK_WINDOWS, newest_first
-from tickloom.operators.series import over_neighbours
+from tickloom.operators.series import over_neighbours, period_sort_key
 from tickloom.operators.staging import distinct_windows, sound_windows
 
 _MICROSECONDS = 1_000_000
@@ -64,7 +64,10 @@ def mart_versions(metrics: DataFrame, every_seconds: int = 300, lookback: int =
 
 
 def alert_episodes(
-    metrics: DataFrame, threshold: float = SPIKE_THRESHOLD_PCT, lookback: int = LOOKBACK_WINDOWS, slide_seconds: int = 30
+    metrics: DataFrame,
+    threshold: float = SPIKE_THRESHOLD_PCT,
+    lookback: int = LOOKBACK_WINDOWS,
+    slide_seconds: int = 30,
 ) -> DataFrame:
     """Fold alerts of one direction in back-to-back windows into one episode per price move."""
     alerts = _alerts(metrics, threshold, lookback).select(
@@ -161,16 +164,14 @@ def vwap_signal_backtest(metrics: DataFrame, horizon_seconds: int = 60) -> DataF
 
 def with_later_close(rows: DataFrame, windows: DataFrame, seconds: int) -> DataFrame:
     """Add ``later_close``: the close of the symbol's window that ends exactly ``seconds`` later, if any."""
-    later = windows.selectExpr(
-        "symbol",
-        f"timestamp_micros(unix_micros(window_end) - {seconds * _MICROSECONDS}L) as window_end",
-        "price_close as later_close",
-    )
-    return rows.join(later, ["symbol", "window_end"], "left")
+    later = windows.selectExpr("symbol as _symbol", "unix_micros(window_end) as _end", "price_close as later_close")
+    # With "=", Spark would add a null filter to one side only, and so compute the windows twice.
+    follows = F.expr(f"_end <=> unix_micros(window_end) + {seconds * _MICROSECONDS}L and _symbol = symbol")
+    return rows.join(later, follows, "left").drop("_symbol", "_end")
 
 
 def _day_of(timestamp: str) -> Column:
-    return period_number(f"unix_millis({timestamp})", DAY)
+    return period_sort_key(f"unix_millis({timestamp})", DAY)
 
 
 def _priced_windows(metrics: DataFrame) -> DataFrame:

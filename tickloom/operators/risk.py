@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MINUTE, period_number, utc_date
 from tickloom.functions.prices import direction
 from tickloom.operators.candles import candles
-from tickloom.operators.series import over_trailing
+from tickloom.operators.series import over_trailing, period_sort_key
 from tickloom.operators.staging import sound_trades
 from tickloom.sources.folders import written_out
 
@@ -24,28 +24,28 @@ def minute_closes(trades: DataFrame) -> DataFrame:
 
 
 def minute_returns(trades: DataFrame) -> DataFrame:
-    """``log_return`` of each minute that directly follows another with trades, and its ``day_ms``."""
+    """``log_return`` of each minute that directly follows another with trades, in slices of a symbol's UTC day."""
 
     def log_return(closes: DataFrame, series: WindowSpec) -> DataFrame:
         follows = F.col("start_ms") - F.lag("start_ms").over(series) == MINUTE
         return closes.withColumn("log_return", F.when(follows, F.log(F.col("close") / F.lag("close").over(series))))
 
     returns = over_trailing(minute_closes(trades), "start_ms", MINUTE, DAY, log_return)
-    return returns.where("log_return is not null").selectExpr("symbol", "slice_ms as day_ms", "start_ms", "log_return")
+    return returns.where("log_return is not null").select("slice", "symbol", "start_ms", "log_return")
 
 
 def realized_volatility(trades: DataFrame) -> DataFrame:
     """Each symbol's daily volatility and largest move, in percent, from its minute returns."""
     return (
         minute_returns(trades)
-        .groupBy("symbol", "day_ms")
+        .groupBy("slice", "symbol")
         .agg(
-            utc_date("day_ms").alias("trade_date"),
+            utc_date("min(start_ms)").alias("trade_date"),
             F.count("*").alias("return_count"),
             F.expr("100 * sqrt(sum(log_return * log_return))").alias("volatility_pct"),
             F.expr("100 * max(abs(log_return))").alias("largest_move_pct"),
         )
-        .drop("day_ms")
+        .drop("slice")
     )
 
 
@@ -111,15 +111,18 @@ def ema_trend(trades: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
         raise ValueError("An average needs a span of at least two minutes")
     decays = {"ema_fast": 1 - 2 / (fast + 1), "ema_slow": 1 - 2 / (slow + 1)}
     slice_length = min(DAY, int(math.log(1 / _LARGEST_WEIGHT, min(decays.values()))) * MINUTE)
-    so_far = Window.partitionBy("symbol", "slice").orderBy("start_ms")
+    so_far = Window.partitionBy("slice", "symbol").orderBy("start_ms")
 
     def from_zero(decay: float) -> Column:
         left = F.pow(decay, "step")
         return left * (1 - decay) * F.sum(F.col("close") / left).over(so_far)
 
+    def from_start(name: str, decay: float) -> Column:
+        return F.col(name) + F.pow(decay, "step") * F.col(f"{name}_start")
+
     partial = (
         minute_closes(trades)
-        .withColumn("slice", period_number("start_ms", slice_length))
+        .withColumn("slice", period_sort_key("start_ms", slice_length))
         .withColumn("step", F.row_number().over(so_far))
         .withColumns({name: from_zero(decay) for name, decay in decays.items()})
     )
@@ -127,15 +130,15 @@ def ema_trend(trades: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
         direction("ema_slow", "ema_fast")
     )
     return (
-        partial.join(_starting_values(partial, decays), ["symbol", "slice"])
-        .withColumns({name: F.col(name) + F.pow(decay, "step") * F.col(f"{name}_start") for name, decay in decays.items()})
+        partial.join(_starting_values(partial, decays), ["slice", "symbol"], "left")
+        .withColumns({name: from_start(name, decay) for name, decay in decays.items()})
         .select("symbol", F.timestamp_millis("start_ms").alias("minute_start"), "close", *decays, trend.alias("trend"))
     )
 
 
 def _starting_values(partial: DataFrame, decays: dict[str, float]) -> DataFrame:
     """Each average as it stands when a slice begins; the first close, for a symbol's first slice."""
-    summaries = partial.groupBy("symbol", "slice").agg(
+    summaries = partial.groupBy("slice", "symbol").agg(
         F.max("step").alias("steps"),
         F.min_by("close", "step").alias("first_close"),
         *(F.max_by(name, "step").alias(name) for name in decays),

@@ -5,9 +5,8 @@ cut each series into slices, work on the slices side by side, and pass only a fe
 across the cuts. Their results are exactly those of the uncut window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,17 +18,6 @@ Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 """Adds columns to the rows by means of the ordered window that it is given."""
 
 
-class Fold(NamedTuple):
-    """An aggregate, and how two of its partial results combine when either may be null."""
-
-    aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-MAX = Fold(F.max, F.greatest)
-SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-
-
 def period_sort_key(millis: str, length: int) -> Column:
     """One number that nearly identifies a symbol and period, and rises with time.
 
@@ -61,7 +49,7 @@ def over_neighbours(
     Rows far enough from a cut are finished within their slice. The others are finished in a second
     window over just the rows next to the cuts, where their neighbours are, however long the gaps.
     """
-    within = Window.partitionBy(*keys, "_slice").orderBy(order)
+    within = Window.partitionBy("_slice", *keys).orderBy(order)
     across = Window.partitionBy(*keys).orderBy(order)
 
     def near_cut(before: int, after: int) -> Column:
@@ -78,43 +66,45 @@ def over_neighbours(
 def over_trailing(rows: DataFrame, millis: str, span: int, slice_length: int, compute: Compute) -> DataFrame:
     """Apply window functions that look at most ``span`` milliseconds back within a symbol.
 
-    Each slice borrows the last ``span`` of the one before. The result keeps the slice's start as
-    ``slice_ms``, so that grouping by it and the symbol needs no further shuffle.
+    Each slice borrows the last ``span`` of the one before. The result keeps the column ``slice``,
+    so that grouping by it and the symbol needs no further shuffle.
     """
     if span > slice_length:
         raise ValueError("A slice must be at least as long as the span")
-    own = period_start(millis, slice_length)
-    borrower = period_start(f"{millis} + {span}", slice_length)
-    sliced = rows.withColumn("slice_ms", F.explode(F.array_distinct(F.array(own, borrower))))
-    return compute(sliced, Window.partitionBy("symbol", "slice_ms").orderBy(millis)).where(own == F.col("slice_ms"))
+    own = period_sort_key(millis, slice_length)
+    borrower = period_sort_key(f"{millis} + {span}", slice_length)
+    slices = F.when(own == borrower, F.array(own)).otherwise(F.array(own, borrower))
+    sliced = rows.withColumn("slice", F.explode(slices))
+    return compute(sliced, Window.partitionBy("slice", "symbol").orderBy(millis)).where(own == F.col("slice"))
 
 
-def with_running(
+def running(
     rows: DataFrame,
     keys: Sequence[str],
-    slice_column: str,
     order: str,
-    fold: Fold,
-    columns: Mapping[str, str],
+    slice_of: Column,
+    fold: Callable[[str], Column],
+    values: Sequence[str],
     *,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add running aggregates from the start of each series; ``columns`` maps new names to inputs.
+    """One row per ``keys`` and ``order``, in which ``values`` are folded over the series up to that point.
 
-    ``order`` must be unique within ``keys``. Every row combines the running value within its slice
-    with the total of the earlier slices, which takes one row per slice to work out.
+    ``fold`` is an aggregate that can combine its own results, such as ``sum`` or ``max``. ``order``
+    must be filled, and ``slice_of``, kept as ``slice``, must not fall as it rises. Each slice starts
+    from one extra row that holds the total of all slices before it.
     """
-    place = [*keys, slice_column]
+    place = ["slice", *keys]
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*place).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    earlier = Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, -1)
 
-    totals = rows.groupBy(*place).agg(*(fold.aggregate(source).alias(name) for name, source in columns.items()))
-    carried = totals.select(*place, *(fold.aggregate(name).over(earlier).alias(f"_{name}") for name in columns))
+    sliced, folded = rows.withColumn("slice", slice_of), [fold(name).alias(name) for name in values]
+    points = sliced.groupBy(order, *place).agg(*folded)
+    carried = sliced.groupBy(*place).agg(*folded).withColumns({name: fold(name).over(earlier) for name in values})
     return (
-        rows.withColumns({name: fold.aggregate(source).over(so_far) for name, source in columns.items()})
-        .join(carried, place)
-        .withColumns({name: fold.combine(F.col(f"_{name}"), F.col(name)) for name in columns})
-        .drop(*(f"_{name}" for name in columns))
+        points.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: fold(name).over(so_far) for name in values})
+        .where(F.isnotnull(order))
     )
 
 
@@ -123,29 +113,27 @@ def join_latest(
 ) -> DataFrame:
     """As-of join: give each event the columns of its symbol's latest quote, however old, or nulls.
 
-    Quotes must be unique by symbol and time. They become validity intervals, cut at the start of
-    each slot that has events. Events then need only a plain join on symbol and slot, which Spark
-    can split when one key is hot.
+    Among quotes of one symbol and time, the greatest by their columns counts. Quotes become validity
+    intervals, cut at the start of each slot that has events. Events then need only a plain join on
+    symbol and slot, which Spark can split when one key is hot.
     """
-    slotted = events.withColumn("_slot", period_start(event_ms, slot))
+    if DAY % slot:
+        raise ValueError("Slots must divide a day")
+    slotted = events.withColumn("_slot", period_sort_key(event_ms, slot))
     payload = [name for name in quotes.columns if name != "symbol"]
     starts = F.expr(quote_ms).alias("_from")
-    timeline = (
-        quotes.select("symbol", starts, F.struct(starts, *payload).alias("quote"))
-        .unionByName(slotted.selectExpr("symbol", "_slot as _from").distinct(), allowMissingColumns=True)
-        .groupBy("_from", "symbol")
-        .agg(F.max("quote").alias("quote"))
-        .withColumn("day", period_number("_from", DAY))
+    timeline = quotes.select("symbol", starts, F.struct(starts, *payload).alias("quote")).unionByName(
+        events.select("symbol", period_start(event_ms, slot).alias("_from")).distinct(), allowMissingColumns=True
     )
-    intervals = with_running(timeline, ["symbol"], "day", "_from", MAX, {"latest": "quote"}).select(
+    intervals = running(timeline, ["symbol"], "_from", period_sort_key("_from", DAY), F.max, ["quote"]).select(
         F.col("symbol").alias("_symbol"),
-        period_start("_from", slot).alias("_quote_slot"),
+        period_sort_key("_from", slot).alias("_quote_slot"),
         "_from",
-        F.lead("_from").over(Window.partitionBy("symbol", "day").orderBy("_from")).alias("_until"),
-        *(F.col("latest")[name].alias(name) for name in payload),
+        F.lead("_from").over(Window.partitionBy("slice", "symbol").orderBy("_from")).alias("_until"),
+        *(F.col("quote")[name].alias(name) for name in payload),
     )
     matches = F.expr(
-        f"symbol = _symbol and _slot = _quote_slot and _from <= {event_ms} and (_until is null or {event_ms} < _until)"
+        f"_slot = _quote_slot and symbol = _symbol and _from <= {event_ms} and (_until is null or {event_ms} < _until)"
     )
     return slotted.join(intervals, matches, "left").select(*events.columns, *payload)
 

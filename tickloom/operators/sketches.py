@@ -10,8 +10,8 @@ from tickloom.operators.staging import sound_trades
 
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 4000
-# Distinct counts use 2^16 registers, for a standard error of 0.4 percent.
-_REGISTER_BITS = 16
+# Distinct counts keep the 2^14 least hashes, for a standard error of 0.8 percent.
+_KEPT_HASH_BITS = 14
 
 
 def trade_value_quantiles(trades: DataFrame) -> DataFrame:
@@ -45,14 +45,18 @@ def ingest_latency(trades: DataFrame) -> DataFrame:
 
 
 def active_symbols(trades: DataFrame) -> DataFrame:
-    """How many symbols traded per hour, per day and overall. Days and the total merge the hours' sketches."""
+    """How many symbols traded per hour, per day and overall. Days and the total merge the hours' sketches.
+
+    These are theta sketches, whose estimate depends on the set of symbols alone and not on the order of rows.
+    """
+    # The sketch skips empty text, which is a symbol too, so it is given hashes.
+    sketch = F.theta_sketch_agg(F.xxhash64("symbol"), _KEPT_HASH_BITS)
     hours = (
         sound_trades(trades)
         .groupBy(period_start("trade_time", HOUR).alias("hour_ms"), "symbol")
         .agg(F.count("*").alias("trades"))
         .groupBy("hour_ms")
-        # The sketch skips empty text, which is a symbol too, so it is given hashes.
-        .agg(F.sum("trades").alias("trades"), F.hll_sketch_agg(F.xxhash64("symbol"), _REGISTER_BITS).alias("symbols"))
+        .agg(F.sum("trades").alias("trades"), sketch.alias("symbols"))
         .withColumn("day_ms", period_start("hour_ms", DAY))
     )
     periods = "stack(3, 'hour', hour_ms, 'day', day_ms, 'all', null) as (grain, start_ms)"
@@ -61,7 +65,7 @@ def active_symbols(trades: DataFrame) -> DataFrame:
         .groupBy("grain", F.timestamp_millis("start_ms").alias("period_start"))
         .agg(
             F.sum("trades").alias("trade_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("symbol_estimate"),
+            F.theta_sketch_estimate(F.theta_union_agg("symbols", _KEPT_HASH_BITS)).alias("symbol_estimate"),
         )
     )
 

@@ -1,6 +1,6 @@
 """Cleaned views of the stored trades and window metrics, on which everything else builds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -59,18 +59,21 @@ def sound_trades(trades: DataFrame, time: str = "trade_time") -> DataFrame:
 
 
 def sound_windows(metrics: DataFrame) -> DataFrame:
-    """Rows of the metrics table that have a symbol and a positive VWAP, repeats included."""
-    return metrics.where("symbol is not null and vwap > 0")
+    """Rows of the metrics table that have a symbol, an end and a positive VWAP, repeats included."""
+    return metrics.where("symbol is not null and window_end is not null and vwap > 0")
+
+
+def by_window(metrics: DataFrame) -> GroupedData:
+    """Group the rows that stand for the same symbol and window."""
+    return metrics.groupBy(period_sort_key("unix_millis(window_end)", SECOND).alias("_key"), "symbol", "window_end")
 
 
 def most_complete(metrics: DataFrame, **aggregates: Column) -> DataFrame:
     """The most complete row of each symbol and window, with any ``aggregates`` over all its rows."""
-    key = period_sort_key("unix_millis(window_end)", SECOND).alias("_key")
     best = F.max(F.struct(*COMPLETENESS)).alias("best")
-    grouped = metrics.groupBy(key, "symbol", "window_end").agg(
-        best, *(aggregate.alias(name) for name, aggregate in aggregates.items())
-    )
-    return grouped.select(*(f"best.{name}" if name in COMPLETENESS else name for name in schemas.METRIC.names), *aggregates)
+    grouped = by_window(metrics).agg(best, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    columns = (f"best.{name}" if name in COMPLETENESS else name for name in schemas.METRIC.names)
+    return grouped.select(*columns, *aggregates)
 
 
 def distinct_windows(metrics: DataFrame) -> DataFrame:

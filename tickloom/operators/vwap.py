@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, period_number
 from tickloom.functions.prices import PRICE_DECIMALS, all_rounded, change_pct, return_pct, sentiment
-from tickloom.operators.series import SUM, join_latest, with_running
-from tickloom.operators.staging import distinct_windows, sound_trades
+from tickloom.operators.series import join_latest, period_sort_key, running
+from tickloom.operators.staging import distinct_windows, sound_trades, sound_windows
 
 # No task sees more than this many milliseconds of one symbol, however densely it trades.
 _RUNNING_SLICE = 15 * MINUTE
@@ -30,18 +30,14 @@ def vwap_signal(metrics: DataFrame) -> DataFrame:
 
 def running_daily_vwap(trades: DataFrame) -> DataFrame:
     """Each symbol's VWAP since UTC midnight, at every millisecond in which it traded."""
-    moments = (
-        sound_trades(trades)
-        .groupBy("symbol", "trade_time")
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("quantity").alias("volume"),
-            F.expr("sum(price * quantity)").alias("turnover"),
-        )
-        .withColumns({"day": period_number("trade_time", DAY), "slice": period_number("trade_time", _RUNNING_SLICE)})
-    )
-    totals = {"running_count": "trades", "running_volume": "volume", "running_turnover": "turnover"}
-    return with_running(moments, ["symbol", "day"], "slice", "trade_time", SUM, totals).selectExpr(
+    amounts = {
+        "running_count": F.lit(1),
+        "running_volume": F.col("quantity"),
+        "running_turnover": F.expr("price * quantity"),
+    }
+    dated = sound_trades(trades).withColumns({"day": period_number("trade_time", DAY), **amounts})
+    slice_of = period_sort_key("trade_time", _RUNNING_SLICE)
+    return running(dated, ["symbol", "day"], "trade_time", slice_of, F.sum, list(amounts)).selectExpr(
         "symbol",
         "timestamp_millis(trade_time) as traded_at",
         "running_count",
@@ -53,7 +49,8 @@ def running_daily_vwap(trades: DataFrame) -> DataFrame:
 def trade_slippage(trades: DataFrame, metrics: DataFrame) -> DataFrame:
     """Benchmark every trade against the VWAP of the latest window that had ended when it happened."""
     priced = sound_trades(trades).select("symbol", "trade_time", "price")
-    benchmarks = distinct_windows(metrics).select("symbol", "window_end", "vwap")
+    # In this order of columns, the join itself picks the most complete version of a window.
+    benchmarks = sound_windows(metrics).select("symbol", "window_end", "trade_count", "vwap")
     # A window that ends within a millisecond is known from the next whole one.
     known_from = "(unix_micros(window_end) + 999) div 1000"
     return join_latest(priced, "trade_time", benchmarks, known_from).select(
