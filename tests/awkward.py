@@ -82,7 +82,8 @@ def _trade_records(rng: random.Random) -> list[dict]:
         value = _spoiled(rng, _trade(rng, seconds))
         for _ in range(rng.choice([1] * 9 + [2])):
             offsets[partition] += rng.choice([1] * 150 + [2, 3, 64, 2**25])
-            row = record(offsets[partition], value, seconds + rng.choice([0] * 7 + [45, 75, 1800]), partition_id=partition)
+            sent = seconds + rng.choice([0] * 7 + [45, 75, 1800])
+            row = record(offsets[partition], value, sent, partition_id=partition)
             rows.append(row | ({"record_key": rng.choice([None, b"\xff", b"cd"])} if rng.random() < 0.03 else {}))
     return rows
 
@@ -97,10 +98,12 @@ def _frames(rng: random.Random) -> list[dict]:
     rows = []
     for number in rng.sample(range(10_000), 700):
         seconds = rng.randrange(-40, 40) * 5
-        data = {"s": rng.choice(SYMBOLS), "p": str(_price(rng)), "q": rng.choice(["1", " 2.5 ", "5e-1", 4, "+.25", "0"])}
+        quantities = ["1", " 2.5 ", "5e-1", 4, "+.25", "0"]
+        data = {"s": rng.choice(SYMBOLS), "p": str(_price(rng)), "q": rng.choice(quantities)}
         if rng.random() < 0.15:
             data[rng.choice("spqTEm")] = rng.choice([None, "", "NaN", "1e999", "1,5", "7", 1.5, True, [1], {}])
         text = payload(seconds, without=rng.choice("spqTEme" + " " * 90), **data)
-        text = rng.choice([text] * 30 + [json.dumps(json.loads(text), indent=1), text[:-1], text + "}", rng.choice(NOISE)])
+        variants = [json.dumps(json.loads(text), indent=1), text[:-1], text + "}", rng.choice(NOISE)]
+        text = rng.choice([text] * 30 + variants)
         rows.append(frame(number, text, seconds + rng.choice([0, 0.1234])))
     return rows

@@ -91,4 +91,6 @@ def _plain(value):
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]

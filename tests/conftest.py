@@ -14,6 +14,8 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("tickloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -4,10 +4,11 @@ import json
 
 import pytest
 
-from tests.builders import Inbox, frame, payload
+from tests.builders import Inbox, frame, payload, trade
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.sources.tables import read_table
+from tickloom.sources.topics import FolderTopic
 
 
 @pytest.fixture
@@ -44,6 +45,19 @@ def test_the_commands_work_on_one_anothers_output(spark, tickloom, tmp_path):
     assert rows(f"backfill {stored}") == [{"inserted": 3}]
 
 
+def test_upkeep_commands_and_a_connector_as_target(spark, tickloom, tmp_path):
+    Inbox(tmp_path / "topic").send(trade(1), trade(1), trade(200), trade(2, price=0.0))
+    tickloom("stream --source @topic --trades connector:orc?path=@orc --metrics @metrics --checkpoint @run --catch-up")
+    assert spark.read.orc(str(tmp_path / "orc")).count() == 4
+    assert tickloom("quarantine --source @topic --target @judged")[1] == ['{"reason":"bad_price","count":1}']
+
+    tickloom("republish --metrics @metrics --topic @updates")
+    assert FolderTopic(str(tmp_path / "updates")).read(spark).count() == 2
+    for _ in range(2):
+        tickloom("dedupe --metrics @metrics --target @clean")
+    assert tickloom("superseded --table @clean")[1] == [f"{tmp_path}/clean/generation-0000000000"]
+
+
 def test_a_plan_runs_by_name(spark, awkward_capture, capsys):
     assert main(["run", "alert_threshold_sweep", awkward_capture], spark) == 0
     assert len(capsys.readouterr().out.splitlines()) == 12

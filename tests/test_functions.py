@@ -17,7 +17,8 @@ from tickloom.functions import clock, prices
 @pytest.mark.parametrize("decimals", [4, 6])
 def test_rounding_sends_decimal_halves_away_from_zero(spark, decimals):
     rng = random.Random(decimals)
-    halves = [float(Decimal(rng.randrange(-(10**size), 10**size) * 10 + 5).scaleb(-decimals - 1)) for size in [*range(14)] * 200]
+    ending_in_five = [rng.randrange(-(10**size), 10**size) * 10 + 5 for size in [*range(14)] * 200]
+    halves = [float(Decimal(digits).scaleb(-decimals - 1)) for digits in ending_in_five]
     neighbours = [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
     values = halves + neighbours + [rng.uniform(-1, 1) * 10 ** rng.randrange(-9, 16) for _ in range(5000)]
 
@@ -46,7 +47,8 @@ def test_calendar_and_text_are_utc_whatever_the_session_zone(spark):
     rng = random.Random(1)
     last = 253_402_300_799_999_999
     clock_change = [ms(minute * 60) * 1000 for minute in range(0, 600, 15)]
-    micros = [0, -30_000_000, -1, last, *clock_change, *(rng.randrange(last) // unit * unit for unit in [1, 1000] * 200)]
+    anywhere = [rng.randrange(last) // unit * unit for unit in [1, 1000] * 200]
+    micros = [0, -30_000_000, -1, last, *clock_change, *anywhere]
     frame = spark.createDataFrame(pd.DataFrame({"us": micros, "ms": [value // 1000 for value in micros]}))
     result = frame.withColumn("ts", F.timestamp_micros("us")).select(
         "us",
@@ -78,7 +80,8 @@ def test_only_real_times_are_parsed(spark):
         "2025-03-09T02:30:00.1234567": (at(9000.123456), at(9000.123456)),
         "2025-03-09T02:30:00.000Z": (None, at(9000)),
         "2025-03-09T03:30:00+01:00": (None, at(9000)),
-        **dict.fromkeys(["2025-02-30T00:00:00", "2025-03-09T24:00:00", "2025-03-09", "2025-03-09T02:30:00\n", ""], (None, None)),
+        **dict.fromkeys(["2025-02-30T00:00:00", "2025-03-09T24:00:00"], (None, None)),
+        **dict.fromkeys(["2025-03-09", "2025-03-09T02:30:00\n", ""], (None, None)),
     }
     texts = spark.createDataFrame(pd.DataFrame({"text": list(expected)}))
     parsed = texts.select("text", clock.parse_arrival_time("text"), clock.parse_message_time("text"))

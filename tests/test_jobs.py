@@ -23,7 +23,8 @@ def sources(tmp_path):
 def test_a_refresh_replaces_all_marts_and_provides_the_views(spark, sources, awkward_capture, tmp_path):
     target = str(tmp_path / "marts")
     refresh.refresh_marts(spark, *sources, target)
-    refresh.refresh_marts(spark, *(captures.path(awkward_capture, name) for name in ("raw_trades", "raw_metrics")), target)
+    other_sources = (captures.path(awkward_capture, name) for name in ("raw_trades", "raw_metrics"))
+    refresh.refresh_marts(spark, *other_sources, target)
 
     statements = (marts.MART_OHLCV_1H_SQL, marts.MART_VOLUME_HEATMAP_SQL, marts.MART_TOP_MOVERS_SQL)
     for name, statement in zip(refresh.MARTS, statements):
@@ -56,13 +57,19 @@ def test_compaction_partitions_by_date_and_replaces_its_output(spark, sources, t
 
 def test_compaction_notices_lost_rows_and_publishes_nothing(spark, sources, tmp_path, monkeypatch):
     replace = SnapshotTable.replace
-    monkeypatch.setattr(SnapshotTable, "replace", lambda self, rows, *rest: replace(self, rows.where("copies = 1"), *rest))
+
+    def lose_the_doubled_row(table, rows, *rest):
+        return replace(table, rows.where("copies = 1"), *rest)
+
+    monkeypatch.setattr(SnapshotTable, "replace", lose_the_doubled_row)
     with pytest.raises(maintenance.CompactionError, match="2 of the 4"):
         maintenance.compact_trades(spark, sources[0], str(tmp_path / "compact"))
     assert data_files(tmp_path / "compact") == []
 
 
-@pytest.mark.parametrize("job", [maintenance.compact_trades, maintenance.dedupe_metrics, maintenance.write_mart_history])
+@pytest.mark.parametrize(
+    "job", [maintenance.compact_trades, maintenance.dedupe_metrics, maintenance.write_mart_history]
+)
 def test_a_job_never_writes_over_its_source(spark, sources, tmp_path, job):
     for target in (sources[0], f"file://{tmp_path}/"):
         with pytest.raises(ValueError, match="overlaps"):

@@ -11,7 +11,6 @@ from tests.builders import EPOCH, Inbox, at, record, trade, window
 from tests.compare import assert_rows, dicts_of
 from tickloom import schemas
 from tickloom.operators import marts
-from tickloom.operators.messages import parse_trades
 from tickloom.operators.staging import distinct_windows, stage_trades
 from tickloom.plans.live import stream_alert_cooldown
 from tickloom.sources import captures
@@ -49,7 +48,7 @@ def follow_trades(follow):
     def run(job, *batches):
         offsets = iter(range(1000))
         records = [[record(next(offsets), value) for value in values] for values in batches]
-        return follow(lambda stream, path: job(parse_trades(stream), path), schemas.RECORD, *records)
+        return follow(job, schemas.RECORD, *records)
 
     return run
 
@@ -64,7 +63,8 @@ def test_overlapping_windows_alert_separately_once_closed(follow_trades):
 def test_a_candle_spans_batches_and_waits_for_its_hour_to_close(follow_trades):
     first = [trade(61, 5.0), trade(3599, 7.0), trade(3629.999)]
     second = [trade(60, 4.0), trade(3599, 6.0, 2.0), trade(3630)]
-    assert_rows(follow_trades(signals.hourly_candles, first, second), [("AB", at(0), 4.0, 7.0, 4.0, 6.0, 5.0, 5.6, 4, 2)])
+    expected = [("AB", at(0), 4.0, 7.0, 4.0, 6.0, 5.0, 5.6, 4, 2)]
+    assert_rows(follow_trades(signals.hourly_candles, first, second), expected)
 
 
 def test_a_trade_sent_again_in_any_batch_is_stored_once(follow_trades):
@@ -84,7 +84,8 @@ def test_silence_must_last_strictly_longer_than_five_minutes(follow_trades):
 def test_trades_are_tagged_at_once_against_windows_of_earlier_batches(follow_trades):
     first = [trade(0, 10.0), trade(200, 10.0), trade(230, 20.0, 3.0)]
     second = [trade(240, 17.5), trade(269, 17.0), trade(31, 11.0), trade(240, 1.0, symbol="NEW")]
-    tagged = follow_trades(signals.trades_vs_vwap, first, second).select("record_offset", "window_end", "vwap", "signal")
+    shown = ("record_offset", "window_end", "vwap", "signal")
+    tagged = follow_trades(signals.trades_vs_vwap, first, second).select(*shown)
     assert_rows(tagged, [(2, at(210), 10.0, "bullish"), (3, at(240), 17.5, "neutral"), (4, at(240), 17.5, "bearish")])
 
 
@@ -94,7 +95,8 @@ def test_the_cooldown_holds_across_restarts(follow):
 
     first = spikes((0, -0.9), (0, 0.9), (0, 0.6), (60, 1.0), (90, 0.5))
     second = spikes((60, 1.0), (30, 2.0), (0, 3.0), (270, 1.0), (300, -0.7), (330, 1.0))
-    assert_rows(follow(cooldown.notifications, schemas.METRIC, first, second), [("AB", at(0), 0.9, 0), ("AB", at(300), -0.7, 3)])
+    expected = [("AB", at(0), 0.9, 0), ("AB", at(300), -0.7, 3)]
+    assert_rows(follow(cooldown.notifications, schemas.METRIC, first, second), expected)
 
 
 @pytest.mark.parametrize("capture", ["awkward_capture", "small_capture"])
@@ -126,11 +128,18 @@ def test_the_board_ends_the_same_however_windows_arrive(spark, follow, tmp_path)
 
 def test_the_live_heatmap_updates_cells_with_null_keys_too(spark, follow):
     first = [trade(0, 2.0), trade(7200), trade(0, symbol=None), trade(0, trade_time=None)]
-    second = [trade(-7 * 86_400, 4.0), trade(0, 3.0, symbol=None), trade(0, 5.0, trade_time=None), trade(0, symbol="NEW")]
+    week_before = trade(-7 * 86_400, 4.0)
+    second = [week_before, trade(0, 3.0, symbol=None), trade(0, 5.0, trade_time=None), trade(0, symbol="NEW")]
     expected = marts.volume_heatmap(stage_trades(builders.trades(spark, first + second)))
     assert_rows(follow(boards.live_heatmap, schemas.STORED_TRADE, first, second), expected)
 
 
+def test_live_bars_count_late_trades_and_a_replayed_batch_once(follow):
+    batches = [trade(0, 10.0)], [trade(200_000, 5.0)], [trade(1, 20.0, 3.0), trade(2, 0.0), trade(3600, 7.0)]
+    bars = follow(boards.live_bars, schemas.STORED_TRADE, *batches).select("hour", "trade_count", "vwap")
+    assert_rows(bars, [(at(0), 2, 17.5), (at(3600), 1, 7.0), (at(198_000), 1, 5.0)])
+
+
 def test_an_older_version_never_replaces_a_newer_one(spark, follow, tmp_path):
     boards.seed_current_metrics(builders.windows(spark, [window(30), window(60)]), str(tmp_path / "table"))
     first = [record(0, window(60, vwap=None), sent=9), record(1, window(90, vwap=1.0), sent=9)]

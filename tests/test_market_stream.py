@@ -22,6 +22,13 @@ from tickloom.streaming.market import MarketStream, metrics_table, trades_table
 from tickloom.streaming.outputs import await_outputs, stopping
 
 
+class Unreachable:
+    """A target that fails every batch."""
+
+    def append(self, rows, batch):
+        raise OSError("warehouse is down")
+
+
 @pytest.fixture
 def inbox(tmp_path):
     return Inbox(tmp_path / "source")
@@ -82,23 +89,17 @@ def test_nothing_is_written_while_no_window_has_closed(spark, inbox, job_with, t
 
 
 def test_the_job_goes_on_past_records_that_the_source_has_lost(spark, inbox, job_with, tmp_path):
-    class LosesTheSource:
-        def append(self, rows, batch):
-            (Path(inbox.path) / "1.parquet").unlink()
-            table.append(rows, batch)
-
     table = trades_table(str(tmp_path / "trades"))
     inbox.send(trade(1, 1.0))
     inbox.send(trade(2, 2.0))
-    job_with(trades=LosesTheSource()).run(spark, catch_up=True)
+    with pytest.raises(StreamingQueryException):
+        job_with(trades=Unreachable()).run(spark, catch_up=True)
+    (Path(inbox.path) / "1.parquet").unlink()
+    job_with(trades=table).run(spark, catch_up=True)
     assert_rows(table.read(spark).select("price"), [(2.0,)])
 
 
 def test_one_failing_output_ends_the_whole_job(spark, inbox, job_with, tmp_path):
-    class Unreachable:
-        def append(self, rows, batch):
-            raise OSError("warehouse is down")
-
     inbox.send(trade(1))
     with pytest.raises(StreamingQueryException, match="warehouse is down"):
         job_with(trades=trades_table(str(tmp_path / "trades")), metrics=Unreachable()).run(spark)
@@ -130,7 +131,8 @@ def test_the_live_tail_prints_new_windows_only(spark, inbox, capsys):
 
 def test_the_tailed_versions_of_a_window_grow(spark, awkward_capture):
     versions = feed.stream_live_tail(spark, awkward_capture)
-    counts = versions.groupBy("symbol", "window_end").agg(F.sort_array(F.collect_list(F.array("version_no", "trade_count"))))
+    in_order = F.sort_array(F.collect_list(F.array("version_no", "trade_count")))
+    counts = versions.groupBy("symbol", "window_end").agg(in_order)
     histories = [[count for _, count in history] for *_, history in counts.collect()]
     assert max(map(len, histories)) > 1
     assert all(history == sorted(set(history)) for history in histories)
@@ -143,7 +145,14 @@ def test_the_status_report_shows_watermark_state_and_backlog(spark, inbox, job_w
     await_outputs(queries)
     inbox.send(trade(101), trade(102), trade(103))
     (status,) = dicts_of(monitoring.status_report(spark, job, queries))
-    expected = {"output": "metrics", "state": "stopped", "input_rows": 2, "watermark": at(70), "state_rows": 2, "backlog_records": 3}
+    expected = {
+        "output": "metrics",
+        "state": "stopped",
+        "input_rows": 2,
+        "watermark": at(70),
+        "state_rows": 2,
+        "backlog_records": 3,
+    }
     assert status.items() >= expected.items(), json.dumps(status, default=str)
 
 

@@ -29,7 +29,8 @@ def test_a_trade_on_a_boundary_belongs_to_the_window_that_starts_there(spark):
 def test_zero_volume_and_zero_or_null_opens_give_nulls(spark):
     rows = [trade(1, 0.0, 1.0), trade(2, 5.0, -1.0), trade(1, None, symbol=None), trade(2, 5.0, symbol=None)]
     metrics = sliding_metrics(builders.trades(spark, rows), Windowing(60, 60))
-    assert_rows(metrics.select("symbol", "vwap", "price_open", "price_change_pct"), [("AB", None, 0.0, None), (None, 2.5, None, None)])
+    expected = [("AB", None, 0.0, None), (None, 2.5, None, None)]
+    assert_rows(metrics.select("symbol", "vwap", "price_open", "price_change_pct"), expected)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -39,7 +40,8 @@ def test_windows_of_any_length_and_slide_hold_exactly_their_trades(spark, slide,
     rows = [trade(second, float(rng.randrange(1, 9))) for second in rng.sample(range(300), 40)]
     expected = []
     for start in range(-length, 300):
-        inside = sorted((row["event_time"], row["price"]) for row in rows if 0 <= row["event_time"] - builders.ms(start) < length * 1000)
+        span = range(builders.ms(start), builders.ms(start + length))
+        inside = sorted((row["event_time"], row["price"]) for row in rows if row["event_time"] in span)
         if inside and builders.ms(start) % (slide * 1000) == 0:
             expected.append((at(start), at(start + length), len(inside), inside[0][1], inside[-1][1]))
     metrics = sliding_metrics(builders.trades(spark, rows), Windowing(length, slide))
@@ -52,16 +54,19 @@ def test_a_slide_longer_than_the_window_is_refused():
 
 
 def test_staging_filters_and_subtracts_before_it_rounds(spark):
-    rows = [window(30, vwap=1e-9, price_min=1.0000004, price_max=1.0000006), window(60, vwap=0.0), window(90, vwap=None)]
+    tiny = window(30, vwap=1e-9, price_min=1.0000004, price_max=1.0000006)
+    rows = [tiny, window(60, vwap=0.0), window(90, vwap=None)]
     staged = stage_metrics(builders.windows(spark, rows))
     assert rows_of(staged.select("vwap", "price_min", "price_max", "price_range")) == [(0.0, 1.0, 1.000001, 0.0)]
 
 
 def test_trade_marts_go_by_trade_time_and_keep_null_groups(spark):
-    rows = [trade(3599, 10.0, 1.0, event_time=builders.ms(3601)), trade(0, 20.0, 3.0), trade(0, 0.0), trade(0, 2.0, trade_time=None)]
+    announced_late = trade(3599, 10.0, 1.0, event_time=builders.ms(3601))
+    rows = [announced_late, trade(0, 20.0, 3.0), trade(0, 0.0), trade(0, 2.0, trade_time=None)]
     staged = stage_trades(builders.trades(spark, rows))
     totals = marts.hourly_totals(staged)
-    assert_rows(marts.hourly_bars(totals), [("AB", at(0), 2, 4.0, 70.0, 10.0, 20.0, 17.5), ("AB", None, 1, 1.0, 2.0, 2.0, 2.0, 2.0)])
+    bars = [("AB", at(0), 2, 4.0, 70.0, 10.0, 20.0, 17.5), ("AB", None, 1, 1.0, 2.0, 2.0, 2.0, 2.0)]
+    assert_rows(marts.hourly_bars(totals), bars)
     for heatmap in (marts.volume_heatmap(staged), marts.heatmap_of_totals(totals)):
         assert_rows(heatmap, [("AB", 0, 1, 2, 4.0, 15.0), ("AB", None, None, 1, 1.0, 2.0)])
 

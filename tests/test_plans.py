@@ -65,6 +65,8 @@ STATED_IN_SQL = {
     upkeep.late_record_audit: upkeep.LATE_RECORD_AUDIT_SQL,
     upkeep.feed_outages: upkeep.FEED_OUTAGES_SQL,
     upkeep.subscription_coverage: upkeep.SUBSCRIPTION_COVERAGE_SQL,
+    upkeep.reconcile_metric_outputs: upkeep.RECONCILED_WINDOWS_SQL,
+    upkeep.stray_price_trades: upkeep.STRAY_PRICES_SQL,
     live.stream_alerts: live.LIVE_ALERTS_SQL,
     live.stream_candles_1h: live.LIVE_CANDLES_SQL,
     live.stream_dedupe_trades: live.DISTINCT_TRADES_SQL,
@@ -72,6 +74,7 @@ STATED_IN_SQL = {
     live.stream_trades_vs_vwap: live.TAGGED_TRADES_SQL,
     live.stream_top_movers: live.MOVERS_BOARD_SQL,
     live.stream_volume_heatmap: marts.MART_VOLUME_HEATMAP_SQL,
+    live.stream_hourly_bars: live.LIVE_BARS_SQL,
     live.upsert_metric_updates: live.CURRENT_METRICS_SQL,
 }
 

@@ -36,7 +36,8 @@ def report_lines(folder):
 def test_movers_are_ordered_by_size_then_code_point_with_nulls_last(movers):
     expected = list(enumerate(["Ａ", "\U0001d538", "AVERYLONGSYMBOL", "EDGE", "NULL"], 1))
     assert rows_of(serving.top_movers(movers).select("row_no", "symbol")) == expected
-    assert rows_of(serving.top_movers(movers, limit=1).select("vwap", "window_end")) == [(1.0001, "2025-03-09 00:02:30+00:00")]
+    first = serving.top_movers(movers, limit=1)
+    assert rows_of(first.select("vwap", "window_end")) == [(1.0001, "2025-03-09 00:02:30+00:00")]
 
 
 def test_bars_come_newest_first_for_the_upper_cased_symbol(staged):

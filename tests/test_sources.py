@@ -40,7 +40,8 @@ def test_a_connector_table_is_created_and_appended_to_but_not_for_nothing(spark,
 def test_replacing_a_table_leaves_no_old_partition_whatever_the_session_prefers(spark, tmp_path):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         tables.replace_table(spark.range(3).withColumn("v", F.lit(1)), str(tmp_path), ["id"])
-        assert rows_of(tables.replace_table(spark.range(1).withColumn("v", F.lit(2)), str(tmp_path), ["id"])) == [(0, 2)]
+        tables.replace_table(spark.range(1).withColumn("v", F.lit(2)), str(tmp_path), ["id"])
+    assert rows_of(tables.read_table(spark, str(tmp_path)).select("id", "v")) == [(0, 2)]
 
 
 def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
@@ -97,7 +98,8 @@ def test_a_merge_that_dies_between_shards_loses_nothing_and_can_be_repeated(spar
 
 @pytest.fixture
 def shuffled_records(spark):
-    keyed = spark.range(200).selectExpr("id", "if(id % 3 = 0, string(id % 2), 'hot') as record_key", "string(id) as record_value")
+    key = "if(id % 3 = 0, string(id % 2), 'hot')"
+    keyed = spark.range(200).selectExpr("id", f"{key} as record_key", "string(id) as record_value")
     return keyed.repartition(4)
 
 
@@ -135,7 +137,8 @@ def test_rows_for_kafka_send_each_key_from_one_task_in_order(shuffled_records):
 
 
 def test_rows_from_kafka_become_records(spark):
-    connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    connector = """key binary, value binary, topic string, partition int, offset bigint,
+                   timestamp timestamp, timestampType int"""
     records = topics.from_kafka_rows(spark.createDataFrame([(b"k", b"v", "t", 3, 9, at(0), 0)], connector))
     assert (records.schema, rows_of(records)) == (schemas.RECORD, [(9, 3, "t", at(0), b"k", b"v")])
 

@@ -13,22 +13,21 @@ from tickloom.jobs import maintenance, refresh
 from tickloom.jobs.alerting import run_alerts
 from tickloom.operators import quality, serving
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
-from tickloom.operators.messages import parse_trades
 from tickloom.operators.metrics import Windowing
 from tickloom.plans.catalog import PLANS
 from tickloom.session import build_session, cached
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import open_target, read_table, stream_table, superseded
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import boards, cooldown, monitoring, signals
 from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
 from tickloom.streaming.market import MarketStream, metrics_table, trades_table
-from tickloom.streaming.outputs import await_outputs
+from tickloom.streaming.outputs import have_ended, stopping
 
 Arguments = argparse.Namespace
 
 # How a stream is opened from a --source of each kind, and which kind each live table follows.
 _STREAMS = {
-    "trade topic": lambda spark, source: parse_trades(open_topic(source).subscribe(spark)),
+    "trade topic": lambda spark, source: open_topic(source).subscribe(spark),
     "metric topic": lambda spark, source: open_topic(source).subscribe(spark),
     "trades table": lambda spark, source: stream_table(spark, source, schemas.STORED_TRADE),
     "metrics table": lambda spark, source: stream_table(spark, source, schemas.METRIC),
@@ -40,6 +39,7 @@ _LIVE_TABLES = {
     "silent-symbols": ("trade topic", signals.silent_symbols),
     "trades-vs-vwap": ("trade topic", signals.trades_vs_vwap),
     "current-metrics": ("metric topic", boards.current_metrics),
+    "bars": ("trades table", boards.live_bars),
     "heatmap": ("trades table", boards.live_heatmap),
     "movers": ("metrics table", boards.movers_board),
     "notifications": ("metrics table", cooldown.notifications),
@@ -79,8 +79,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job = MarketStream(
         open_topic(args.source),
         args.checkpoint,
-        trades=trades_table(args.trades) if args.trades else None,
-        metrics=metrics_table(args.metrics) if args.metrics else None,
+        trades=open_target(args.trades, trades_table) if args.trades else None,
+        metrics=open_target(args.metrics, metrics_table) if args.metrics else None,
         updates=open_topic(args.updates) if args.updates else None,
         preview=args.preview,
         windowing=Windowing(**_given(args, "length_seconds", "slide_seconds", "lateness_seconds")),
@@ -88,7 +88,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         **_given(args, "trades_every_seconds", "metrics_every_seconds", "updates_every_seconds"),
     )
     queries = job.start(spark, args.catch_up)
-    await_outputs(queries)
+    with stopping(queries):
+        while not have_ended(queries, args.status_every):
+            _print(monitoring.status_report(spark, job, queries))
     _print(monitoring.status_report(spark, job, queries))
 
 
@@ -111,7 +113,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Run the quality checks on the staging views and marts; exit with 1 if any fails."""
-    trades, metrics = read_table(spark, args.trades, schemas.STORED_TRADE), read_table(spark, args.metrics, schemas.METRIC)
+    trades = read_table(spark, args.trades, schemas.STORED_TRADE)
+    metrics = read_table(spark, args.metrics, schemas.METRIC)
     marts = {name: refresh.read_mart(spark, args.marts, name) for name in refresh.MARTS}
     with cached(quality.run_checks(refresh.provide_staging(trades, metrics) | marts)) as results:
         _print(results)
@@ -148,10 +151,28 @@ def _history(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert the windows that the metrics table lacks, computed from the stored trades."""
-    inserted = maintenance.backfill_windows(read_table(spark, args.trades, schemas.STORED_TRADE), metrics_table(args.metrics))
+    trades = read_table(spark, args.trades, schemas.STORED_TRADE)
+    inserted = maintenance.backfill_windows(trades, metrics_table(args.metrics))
     _print(inserted.agg(F.count("*").alias("inserted")))
 
 
+def _quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Split the trade topic into sound trades and rejected records, and count the reasons."""
+    _, rejected = maintenance.quarantine_records(open_topic(args.source).read(spark), args.target)
+    _print(rejected.groupBy("reason").count())
+
+
+def _republish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the stored windows in the metric topic's format."""
+    maintenance.republish_metrics(read_table(spark, args.metrics, schemas.METRIC), open_topic(args.topic))
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List a table's folders that no longer count, for a retention job to remove."""
+    for folder in superseded(spark, args.table):
+        print(folder)
+
+
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a plan over a folder of captured tables."""
     result = PLANS[args.plan](spark, args.data_dir)
@@ -209,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(f"--{target}-every-seconds", type=int, metavar="N")
     for setting in ("length", "slide", "lateness"):
         stream.add_argument(f"--{setting}-seconds", type=int, metavar="N", help=f"the windows' {setting}")
+    stream.add_argument("--status-every", type=int, default=300, help="seconds between status reports (300)")
     stream.add_argument("--preview", action="store_true", help="print some of the changed windows")
     stream.add_argument("--from-newest", action="store_true", help="skip what is on the topic at the first start")
 
@@ -226,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     command("dedupe", _dedupe, "metrics", "target")
     command("history", _history, "metrics", "target")
     command("backfill", _backfill, "trades", "metrics")
+    command("quarantine", _quarantine, "source", "target")
+    command("republish", _republish, "metrics", "topic")
+    command("superseded", _superseded, "table")
 
     run = command("run", _run, listing=[f"{name}: {_summary(plan)}" for name, plan in PLANS.items()])
     run.add_argument("plan", choices=PLANS, metavar="PLAN")

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
+
+from tickloom.schemas import extended
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -22,9 +24,10 @@ def with_decoded(rows: DataFrame, text: Column, schema: StructType, columns: Map
     That is null unless the text is one complete JSON object. Missing fields and mistyped numbers or
     booleans are null in it; the other fields are kept.
     """
-    # As the first of two array items, the text is parsed to its very end.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STANDARD_SYNTAX)
-    message = F.expr("if(array_size(message) = 2, get(message, 0), null)")
+    # The text is complete if it parses as an array's first item and the end mark is found right after it.
+    marked = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    items = F.from_json(marked, ArrayType(extended(schema, _end=BooleanType())), _STANDARD_SYNTAX)
+    message = F.expr("if(array_size(message) = 2 and get(message, 1)._end, get(message, 0), null)")
     # Filters cannot be pushed below a generator, so no later filter makes Spark parse a text again.
     decoded = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
     return rows.withColumn("message", items).withColumn("message", message).select(*rows.columns, decoded)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY, period_number
+from tickloom.functions.clock import DAY, as_timestamp, period_number
 from tickloom.operators.candles import VWAP
 from tickloom.operators.marts import hourly_totals
-from tickloom.operators.staging import sound_trades, stage_trades
+from tickloom.operators.staging import sound_trades
 from tickloom.sources.tables import UpsertTable
 
 _KEY = ["symbol", "hour"]
@@ -45,7 +45,8 @@ class IncrementalBars:
 
 
 def _bars(trades: DataFrame, increment: str) -> DataFrame:
-    totals = hourly_totals(stage_trades(sound_trades(trades)))
+    staged = {"traded_at": as_timestamp("trade_time"), "trade_value": F.expr("price * quantity")}
+    totals = hourly_totals(sound_trades(trades.withColumns(staged), "traded_at"))
     return totals.select(*_KEY, *_FOLDS, F.array(F.lit(increment)).alias("increments"))
 
 
@@ -56,4 +57,5 @@ def _add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         .drop("merged")
     )
     figures = (fold(name).alias(name) for name, fold in _FOLDS.items())
-    return stored.unionByName(unseen).groupBy(*_KEY).agg(*figures, F.flatten(F.collect_list("increments")).alias("increments"))
+    increments = F.flatten(F.collect_list("increments")).alias("increments")
+    return stored.unionByName(unseen).groupBy(*_KEY).agg(*figures, increments)

@@ -45,7 +45,8 @@ def check_locations(spark: SparkSession, trades_path: str, metrics_path: str, ma
     for source in (trades_path, metrics_path):
         for name in MARTS:
             folders.require_apart(spark, source, f"{marts_path}/{name}")
-    folders.make_folder(spark, marts_path)
+    with folders.Draft(spark, marts_path) as trial:
+        folders.make_folder(spark, trial.path)
 
 
 def build_models(trades: DataFrame, metrics: DataFrame, marts_path: str) -> dict[str, DataFrame]:

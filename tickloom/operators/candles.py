@@ -14,6 +14,8 @@ from tickloom.sources.folders import checkpointed
 
 # Stored trades have no id, so arrival and then price break ties within a millisecond.
 TRADE_ORDER = ("trade_time", "ingested_at")
+# The fields of a trade message that bars and candles are made of; decoding skips the others.
+BAR_INPUTS = ("symbol", "price", "quantity", "trade_time")
 PRICES = ("open", "high", "low", "close")
 VWAP = "try_divide(turnover, volume)"
 
@@ -84,7 +86,8 @@ def gap_filled_candles(trades: DataFrame) -> DataFrame:
     return (
         hourly.withColumn("last_ms", F.coalesce(next_candle, market_end) - HOUR)
         .withColumn("from_ms", F.expr(f"explode(sequence(start_ms, last_ms, {stride}L))"))
-        .withColumn("hour_ms", F.expr(f"explode(sequence(from_ms, least(last_ms, from_ms + {stride - HOUR}), {HOUR}L))"))
+        .withColumn("to_ms", F.least("last_ms", F.col("from_ms") + (stride - HOUR)))
+        .withColumn("hour_ms", F.expr(f"explode(sequence(from_ms, to_ms, {HOUR}L))"))
         .withColumn("is_filled", F.expr("hour_ms > start_ms"))
         .selectExpr(
             "symbol",

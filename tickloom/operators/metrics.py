@@ -12,10 +12,13 @@ from tickloom.functions.clock import SECOND, as_timestamp
 from tickloom.functions.prices import change_pct
 from tickloom.operators.candles import VWAP, candle_figures, merged_figures
 from tickloom.operators.series import aggregate_by_period
+from tickloom.operators.staging import by_window
 
 # What decides the first and last trade of a window, on a topic and in the trades table.
 RECORD_ORDER = ("event_time", "partition_id", "record_offset")
 STORED_ORDER = ("event_time", "ingested_at")
+# The fields of a trade message that the metrics are made of; decoding skips the others.
+METRIC_INPUTS = ("symbol", "price", "quantity", "event_time")
 
 
 @dataclass(frozen=True)
@@ -66,9 +69,9 @@ def live_metrics(trades: DataFrame, windowing: Windowing = Windowing()) -> DataF
 def newest_versions(published: DataFrame) -> DataFrame:
     """The last published version of each window among decoded records of the metric topic."""
     key = ["symbol", "window_end"]
-    figures = [name for name in schemas.METRIC.names if name not in key]
+    figures = [name for name in published.columns if name in schemas.METRIC.names and name not in key]
     version = F.struct("record_ts", "partition_id", "record_offset", "record_key", *figures)
-    return published.groupBy(*key).agg(F.max(version).alias("version")).select(*key, "version.*")
+    return by_window(published).agg(F.max(version).alias("version")).select(*key, "version.*")
 
 
 def _as_metrics(windows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.operators.marts import biggest_move_first
 from tickloom.operators.series import first_rows, numbered
 
 _ALERT_FIELDS = ("symbol", "price_change_pct", "vwap", "direction", "window_end")
-_PUSHED_MOVER_FIELDS = ("symbol", "vwap", "price_change_pct", "direction", "trade_count", "abs_change_pct", "window_end")
+_MOVER_FIELDS = ("symbol", "vwap", "price_change_pct", "direction", "trade_count", "abs_change_pct", "window_end")
 
 
 def top_movers(movers: DataFrame, limit: int = 10) -> DataFrame:
@@ -70,9 +70,12 @@ def symbols(movers: DataFrame) -> DataFrame:
 
 
 def snapshot(movers: DataFrame, threshold: float = SPIKE_THRESHOLD_PCT) -> DataFrame:
-    """The one message that live dashboards are sent: all movers and the alerts, as lists and as JSON."""
+    """The one message that live dashboards are sent: all movers and the alerts, as lists and as JSON.
+
+    It has an entry per symbol, so its size follows the exchange's listings and not the amount of trading.
+    """
     shown = movers.withColumns({**all_rounded(DISPLAY_DECIMALS, "vwap"), "window_end": display_time("window_end")})
-    sortable = F.struct(F.isnull("abs_change_pct"), F.negative("abs_change_pct"), *_PUSHED_MOVER_FIELDS)
+    sortable = F.struct(F.isnull("abs_change_pct"), F.negative("abs_change_pct"), *_MOVER_FIELDS)
 
     def fields(names: Sequence[str]):
         return lambda mover: F.struct(*(mover[name].alias(name) for name in names))
@@ -81,7 +84,7 @@ def snapshot(movers: DataFrame, threshold: float = SPIKE_THRESHOLD_PCT) -> DataF
     return (
         shown.agg(F.sort_array(F.collect_list(sortable)).alias("ranked"))
         .select(
-            F.transform("ranked", fields(_PUSHED_MOVER_FIELDS)).alias("top_movers"),
+            F.transform("ranked", fields(_MOVER_FIELDS)).alias("top_movers"),
             F.transform(alerting, fields(_ALERT_FIELDS)).alias("alerts"),
         )
         .withColumn("payload", F.to_json(F.struct("top_movers", "alerts"), {"ignoreNullFields": "false"}))

@@ -30,7 +30,8 @@ def peak_trading_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PEAK_TRADING_HOURS_SQL = f"""
-    select symbol, (row_number() over (partition by symbol order by volume desc, day_of_week, hour_of_day))::int as row_no,
+    select symbol,
+           (row_number() over (partition by symbol order by volume desc, day_of_week, hour_of_day))::int as row_no,
            day_of_week, hour_of_day, volume, traded / sum(traded) over (partition by symbol) as volume_share
     from (select symbol, (dayofweek(epoch_ms(trade_time)) + 1)::int as day_of_week,
                  hour(epoch_ms(trade_time))::int as hour_of_day,

@@ -65,7 +65,8 @@ ALERT_EPISODES_SQL = f"""
              select *, epoch_us(window_end) - epoch_us(lag(window_end) over series) = 30000000
                        and sign(change) = sign(lag(change) over series) as goes_on
              from {_moves_sql(4)} where abs(change) > 0.5 window series as (partition by symbol order by window_end)),
-         numbered as (select *, sum(if(goes_on, 0, 1)) over (partition by symbol order by window_end) as episode from alerts)
+         numbered as (select *, sum(if(goes_on, 0, 1)) over (partition by symbol order by window_end) as episode
+                      from alerts)
     select symbol, min(window_end) as first_window_end, max(window_end) as last_window_end, count(*) as window_count,
            if(min(change) > 0, 'UP', 'DOWN') as direction, arg_max(change, abs(change)) as peak_change_pct
     from numbered group by symbol, episode"""
@@ -93,7 +94,8 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALERT_BACKTEST_SQL = f"""
     select symbol, if(change > 0, 'UP', 'DOWN') as direction, count(*) as alert_count, count(forward) as scored_count,
-           count(*) filter (forward * change > 0) as continued_count, {sql.rounded("avg(forward)", 6)} as mean_forward_pct
+           count(*) filter (forward * change > 0) as continued_count,
+           {sql.rounded("avg(forward)", 6)} as mean_forward_pct
     from (select alert.symbol, change, (later.price_close - alert.price_close) / alert.price_close * 100 as forward
           from {_moves_sql(4)} alert left join {sql.ROUNDED_WINDOWS} later
             on later.symbol = alert.symbol and epoch_us(later.window_end) = epoch_us(alert.window_end) + 300000000

@@ -40,7 +40,8 @@ def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CANDLES_GAP_FILLED_SQL = f"""
     with hourly as {_HOURLY_SQL},
-         grid as (select symbol, unnest(generate_series(min(start_ms), (select max(start_ms) from hourly), 3600000)) as hour_ms
+         grid as (select symbol,
+                         unnest(generate_series(min(start_ms), (select max(start_ms) from hourly), 3600000)) as hour_ms
                   from hourly group by symbol)
     select grid.symbol, {sql.instant("hour_ms")} as hour,
            if(hour_ms > start_ms, close, open) as open, if(hour_ms > start_ms, close, high) as high,
@@ -100,7 +101,8 @@ def vwap_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VWAP_SIGNAL_SQL = f"""
     select symbol, window_end, vwap, price_close, {sql.change("vwap", "price_close")} as gap_pct,
-           case sign(price_close - vwap) when 1 then 'bullish' when -1 then 'bearish' when 0 then 'neutral' end as signal
+           case sign(price_close - vwap) when 1 then 'bullish' when -1 then 'bearish'
+                                         when 0 then 'neutral' end as signal
     from {sql.ROUNDED_WINDOWS}"""
 
 

@@ -1,7 +1,6 @@
 """The feed's way from the exchange to the stored tables, run as streams until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import HOUR, MINUTE
@@ -60,7 +59,8 @@ def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read(spark)
 
 
-REJECTED_FRAMES_SQL = f"select frame_id, received_at, payload, reason from {_JUDGED_FRAMES_SQL} where reason is not null"
+REJECTED_FRAMES_SQL = f"""
+    select frame_id, received_at, payload, reason from {_JUDGED_FRAMES_SQL} where reason is not null"""
 
 
 def stream_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job with all three outputs, and count per symbol what each of them received."""
     job = _whole_job(spark, data_dir)
     job.run(spark, catch_up=True)
-    return monitoring.output_counts(job.trades.read(spark), job.metrics.read(spark), _published_windows(spark, job.updates))
+    published = _published_windows(spark, job.updates, "symbol", "window_end", "trade_count")
+    return monitoring.output_counts(job.trades.read(spark), job.metrics.read(spark), published)
 
 
 OUTPUT_COUNTS_SQL = f"""
@@ -181,15 +182,21 @@ def _trade_topic(data_dir: str) -> FolderTopic:
 def _ingest(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, AppendTable]:
     run = new_run_folder(spark)
     topic, rejects = FolderTopic.create(spark, f"{run}/trades"), rejected_frames_table(f"{run}/rejected")
-    ingest_frames(captures.stream(spark, data_dir, "exchange_frames"), topic, rejects).run(f"{run}/progress")
+    ingest_frames(captures.frames(spark, data_dir), topic, rejects).run(f"{run}/progress")
     return topic, rejects
 
 
 def _whole_job(spark: SparkSession, data_dir: str, **settings: int) -> MarketStream:
     run = new_run_folder(spark)
-    targets = trades_table(f"{run}/trades"), metrics_table(f"{run}/metrics"), FolderTopic.create(spark, f"{run}/updates")
-    return MarketStream(_trade_topic(data_dir), f"{run}/progress", *targets, **settings)
+    return MarketStream(
+        _trade_topic(data_dir),
+        f"{run}/progress",
+        trades=trades_table(f"{run}/trades"),
+        metrics=metrics_table(f"{run}/metrics"),
+        updates=FolderTopic.create(spark, f"{run}/updates"),
+        **settings,
+    )
 
 
-def _published_windows(spark: SparkSession, updates: FolderTopic) -> DataFrame:
-    return newest_versions(parse_metrics(updates.read(spark)))
+def _published_windows(spark: SparkSession, updates: FolderTopic, *fields: str) -> DataFrame:
+    return newest_versions(parse_metrics(updates.read(spark), *fields))

@@ -33,7 +33,8 @@ PRICE_IMPACT_SQL = f"""
                     sum(if(is_buyer_market_maker, quantity, 0)) as sold,
                     list(price order by trade_time, ingested_at nulls first, price) as prices
              from {sql.SOUND_TRADES} where is_buyer_market_maker is not null group by symbol, trade_time // 60000),
-         points as (select symbol, (bought - sold) / (bought + sold) as x, (prices[-1] - prices[1]) / prices[1] * 100 as y
+         points as (select symbol, (bought - sold) / (bought + sold) as x,
+                           (prices[-1] - prices[1]) / prices[1] * 100 as y
                     from minutes)
     select symbol, count(*) as minute_count,
            case when min(x) < max(x) then round(regr_slope(y, x), 6) end as slope,

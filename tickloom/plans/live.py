@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.messages import parse_trades
 from tickloom.plans import sql_parts as sql
 from tickloom.sources import captures
 from tickloom.sources.folders import new_run_folder
@@ -57,11 +56,14 @@ def stream_silent_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 SILENT_SYMBOLS_SQL = f"""
     with moments as (select distinct symbol, event_time from {sql.TOPIC_TRADES}
                      where symbol is not null and event_time is not null),
-         pauses as (select *, event_time - lag(event_time) over (partition by symbol order by event_time) as pause from moments),
-         spells as (select *, sum(if(pause > 300000, 1, 0)) over (partition by symbol order by event_time) as spell from pauses)
-    select symbol, {sql.instant("min(event_time)")} as first_event_at, {sql.instant("max(event_time)")} as last_event_at,
-           {sql.instant("max(event_time) + 300000")} as silent_at
-    from spells group by symbol, spell having max(event_time) + 300000 < (select max(event_time) - 30000 from moments)"""
+         pauses as (select *, event_time - lag(event_time) over (partition by symbol order by event_time) as pause
+                    from moments),
+         spells as (select *, sum(if(pause > 300000, 1, 0)) over (partition by symbol order by event_time) as spell
+                    from pauses)
+    select symbol, {sql.instant("min(event_time)")} as first_event_at,
+           {sql.instant("max(event_time)")} as last_event_at, {sql.instant("max(event_time) + 300000")} as silent_at
+    from spells group by symbol, spell
+    having max(event_time) + 300000 < (select max(event_time) - 30000 from moments)"""
 
 
 def stream_trades_vs_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,8 @@ def stream_trades_vs_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAGGED_TRADES_SQL = f"""
     select partition_id, record_offset, trades.symbol, price, window_end, vwap,
-           case when abs(price - vwap) <= 1e-12 * vwap then 'neutral' when price > vwap then 'bullish' else 'bearish' end as signal
+           case when abs(price - vwap) <= 1e-12 * vwap then 'neutral'
+                when price > vwap then 'bullish' else 'bearish' end as signal
     from {_PRICED_TRADES_SQL} trades join {sql.sliding_metrics(_PRICED_TRADES_SQL, sql.RECORD_ORDER)} windows
       on trades.symbol = windows.symbol and epoch_ms(window_end) = event_time - event_time % 30000"""
 
@@ -96,6 +99,17 @@ def stream_volume_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(boards.live_heatmap, captures.stream(spark, data_dir, "raw_trades"))
 
 
+def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded hourly bars of the sound trades, kept current as trades are stored."""
+    return _caught_up(boards.live_bars, captures.stream(spark, data_dir, "raw_trades"))
+
+
+LIVE_BARS_SQL = f"""
+    select symbol, {sql.instant("start_ms")} as hour, trade_count, volume, turnover, low, high,
+           turnover / volume as vwap
+    from {sql.candles(3_600_000)}"""
+
+
 def upsert_metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored windows, with each one's newest version from the metric topic upserted."""
 
@@ -129,7 +143,7 @@ CURRENT_METRICS_SQL = f"""
 
 
 def _live_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_trades(captures.topic(data_dir, "trade_records").subscribe(spark))
+    return captures.topic(data_dir, "trade_records").subscribe(spark)
 
 
 def _caught_up(job: Callable[[DataFrame, str], TableOutput], stream: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def ranked_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANKED_WINDOWS_SQL = f"""
-    select *, (row_number() over (partition by symbol order by window_end desc, {sql.MOST_COMPLETE_FIRST}))::int as recency
+    select *,
+           (row_number() over (partition by symbol order by window_end desc, {sql.MOST_COMPLETE_FIRST}))::int as recency
     from raw_metrics stored where symbol is not null and vwap > 0 qualify recency <= 5"""
 
 

@@ -34,7 +34,8 @@ def json_field(path: str, kind: str) -> str:
         "bigint": "'BIGINT', 'UBIGINT'",
         "double": "'DOUBLE', 'BIGINT', 'UBIGINT'",
     }
-    return f"case when json_type(doc, '$.{path}') in ({json_types[kind]}) then try_cast(doc ->> '$.{path}' as {kind}) end"
+    has_type = f"json_type(doc, '$.{path}') in ({json_types[kind]})"
+    return f"case when {has_type} then try_cast(doc ->> '$.{path}' as {kind}) end"
 
 
 def json_records(table: str) -> str:

@@ -7,6 +7,7 @@ from tickloom.functions.clock import parse_message_time
 from tickloom.jobs import maintenance
 from tickloom.jobs.incremental import IncrementalBars
 from tickloom.operators import audits, sketches
+from tickloom.operators.candles import BAR_INPUTS
 from tickloom.operators.messages import parse_trades
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.marts import SLIDING_METRICS_SQL
@@ -19,7 +20,7 @@ from tickloom.streaming.market import metrics_table
 
 def publish_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored windows as keyed JSON, and return the records on the topic."""
-    topic = FolderTopic(f"{new_run_folder(spark)}/metrics")
+    topic = FolderTopic.create(spark, f"{new_run_folder(spark)}/metrics")
     maintenance.republish_metrics(captures.table(spark, data_dir, "raw_metrics"), topic)
     return (
         topic.read(spark)
@@ -31,7 +32,7 @@ def publish_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's sound trades, quarantine the other records, and return why each was rejected."""
-    _, rejected = maintenance.quarantine_records(captures.table(spark, data_dir, "trade_records"), new_run_folder(spark))
+    _, rejected = maintenance.quarantine_records(_trade_records(spark, data_dir), new_run_folder(spark))
     return rejected.select("partition_id", "record_offset", "reason")
 
 
@@ -52,7 +53,7 @@ def merge_new_trades_into_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly bars of the stored trades, merge in the topic's trades, and return the table."""
     bars = IncrementalBars(new_run_folder(spark))
     bars.seed(captures.table(spark, data_dir, "raw_trades"))
-    bars.merge(parse_trades(captures.table(spark, data_dir, "trade_records")), increment="trade_records")
+    bars.merge(parse_trades(_trade_records(spark, data_dir), *BAR_INPUTS), increment="trade_records")
     return bars.read(spark)
 
 
@@ -83,7 +84,8 @@ def compact_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_trades(spark, captures.path(data_dir, "raw_trades"), new_run_folder(spark))
 
 
-COMPACTED_TRADES_SQL = "select *, epoch_ms(trade_time)::date as trade_date, count(*) as copies from raw_trades group by all"
+COMPACTED_TRADES_SQL = """
+    select *, epoch_ms(trade_time)::date as trade_date, count(*) as copies from raw_trades group by all"""
 
 
 def dedupe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +106,9 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OFFSET_AUDIT_SQL = """
-    select partition_id, min(record_offset) as first_offset, max(record_offset) as last_offset, count(*) as record_count,
-           count(*) filter (gap > 0) as gap_count, sum(gap)::bigint as missing_count, max(gap) as longest_gap,
-           count(distinct record_key) as key_count
+    select partition_id, min(record_offset) as first_offset, max(record_offset) as last_offset,
+           count(*) as record_count, count(*) filter (gap > 0) as gap_count, sum(gap)::bigint as missing_count,
+           max(gap) as longest_gap, count(distinct record_key) as key_count
     from (select *, coalesce(record_offset - lag(record_offset) over log - 1, 0) as gap
           from trade_records window log as (partition by partition_id order by record_offset))
     group by partition_id"""
@@ -114,14 +116,15 @@ OFFSET_AUDIT_SQL = """
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that each choice of allowed lateness would cost the window metrics."""
-    return audits.late_record_audit(captures.table(spark, data_dir, "trade_records"))
+    return audits.late_record_audit(_trade_records(spark, data_dir))
 
 
 LATE_RECORD_AUDIT_SQL = f"""
-    with trades as (select symbol, event_time, event_time - event_time % 30000 as pane_ms, epoch_ms(record_ts) // 30000 as batch
+    with trades as (select symbol, event_time, event_time - event_time % 30000 as pane_ms,
+                           epoch_ms(record_ts) // 30000 as batch
                     from {sql.TOPIC_TRADES} where event_time is not null),
-         batches as (select batch, max(max(event_time)) over (order by batch rows between unbounded preceding and 1 preceding) as seen
-                     from trades group by batch),
+         batches as (select batch, max(max(event_time)) over earlier as seen from trades group by batch
+                     window earlier as (order by batch rows between unbounded preceding and 1 preceding)),
          missed as (select delay_seconds, symbol, seen - delay_seconds * 1000 as watermark,
                            (pane_ms + 30000 <= watermark)::int + (pane_ms + 60000 <= watermark)::int as windows
                     from trades join batches using (batch), (values (0), (30), (120), (600)) delays(delay_seconds))
@@ -144,17 +147,56 @@ FEED_OUTAGES_SQL = f"""
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribed pairs against the symbols actually stored: dead subscriptions and stray symbols."""
-    return audits.subscription_coverage(*(captures.table(spark, data_dir, name) for name in ("tracked_pairs", "raw_trades")))
+    pairs, trades = (captures.table(spark, data_dir, name) for name in ("tracked_pairs", "raw_trades"))
+    return audits.subscription_coverage(pairs, trades)
 
 
 SUBSCRIPTION_COVERAGE_SQL = f"""
-    select symbol, case when bool_and(tracked) then 'silent' when bool_or(tracked) then 'active' else 'untracked' end as status,
+    select symbol,
+           case when bool_and(tracked) then 'silent' when bool_or(tracked) then 'active' else 'untracked' end as status,
            count(*) filter (not tracked) as row_count, {sql.instant("max(event_time)")} as last_event_at
     from (select symbol, event_time, false as tracked from raw_trades where symbol is not null
           union all select upper(pair), null, true from tracked_pairs)
     group by symbol"""
 
 
+def reconcile_metric_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the windows on which the metrics table and the metric topic agree and disagree."""
+    records = captures.topic(data_dir, "metric_records").read(spark)
+    return audits.reconcile_windows(captures.table(spark, data_dir, "raw_metrics"), records)
+
+
+RECONCILED_WINDOWS_SQL = f"""
+    with decoded as (
+             select {sql.json_field("symbol", "varchar")} as symbol,
+                    try_cast({sql.json_field("window_end", "varchar")} as timestamptz) as window_end,
+                    {sql.json_field("trade_count", "bigint")} as trade_count
+             from {sql.json_records("metric_records")}),
+         on_topic as (select symbol, window_end, max(trade_count) as published from decoded
+                      where window_end is not null and trade_count is not null group by all),
+         in_table as (select symbol, window_end, max(trade_count) as stored from raw_metrics group by all)
+    select symbol, count(*) as window_count, count(*) filter (stored = published) as matching,
+           count(*) filter (published is null) as only_stored, count(*) filter (stored is null) as only_published,
+           count(*) filter (stored < published) as table_behind, count(*) filter (stored > published) as topic_behind
+    from in_table full join on_topic using (symbol, window_end) where symbol is not null group by symbol"""
+
+
+def stray_price_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trades priced at over twice or under half of their symbol's typical price that day."""
+    return audits.stray_prices(captures.table(spark, data_dir, "raw_trades"))
+
+
+STRAY_PRICES_SQL = f"""
+    with banded as (select *, trade_time // 86400000 as day, floor(ln(price) * 100) as band from {sql.SOUND_TRADES}),
+         medians as (select symbol, day, list(band order by band)[(count(*) + 1) // 2] as band
+                     from banded group by symbol, day having count(*) >= 5),
+         typical as (select symbol, day, min(price) as typical_price
+                     from banded join medians using (symbol, day, band) group by all)
+    select symbol, {sql.instant("trade_time")} as traded_at, price, quantity, typical_price,
+           (price - typical_price) / typical_price * 100 as deviation_pct
+    from banded join typical using (symbol, day) where price > typical_price * 2 or price < typical_price / 2"""
+
+
 def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of the delay between the exchange's event and its arrival."""
     return sketches.ingest_latency(captures.table(spark, data_dir, "raw_trades"))
@@ -163,3 +205,7 @@ def approx_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate the trade topic, to plan its partitions."""
     return sketches.hot_keys(captures.table(spark, data_dir, "trade_records"))
+
+
+def _trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return captures.topic(data_dir, "trade_records").read(spark)

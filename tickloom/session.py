@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Unlike the default encoding, this one has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The library adds no jars to a session, so its streams and jobs can all share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column operation costs more than most serving queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run within its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the session's own back afterwards."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.tables import stream_table
+from tickloom.sources.tables import spread, stream_table
 from tickloom.sources.topics import FolderTopic
 
 TABLES = {
@@ -31,6 +31,11 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, path(data_dir, name), TABLES[name])
 
 
+def frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange's captured frames as a stream."""
+    return spread(stream(spark, data_dir, "exchange_frames"), path(data_dir, "exchange_frames"), "frame_id")
+
+
 def topic(data_dir: str, name: str) -> FolderTopic:
     """A captured topic."""
     return FolderTopic(path(data_dir, name))

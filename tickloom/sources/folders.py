@@ -1,22 +1,26 @@
 """Shared working space, and the few file operations needed on any Hadoop-compatible store."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import is_local
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a temporary folder instead.
+    Only a local session without that setting gets a temporary folder instead, for as long as the process runs.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = tempfile.mkdtemp(prefix="tickloom-")
+        root = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -124,6 +128,12 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"The target {target} overlaps the source {source}")
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="tickloom-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def _full_name(spark: SparkSession, path: str) -> str:
     store, location = _locate(spark, path)
     return store.makeQualified(location).toString().rstrip("/") + "/"

@@ -9,6 +9,7 @@ from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,23 +78,21 @@ def spread(rows: DataFrame, path: str, by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows batch by batch, laid out as ``batch=<name>/day=<UTC date>``."""
+    """A table that grows by one folder ``batch=<name>`` for each batch."""
 
     path: str
     schema: StructType
-    dated_by: str
-    """The timestamp that decides a row's day."""
-    sorted_by: Sequence[str] = ()
-    """The order of the rows within each file."""
+    dated: bool = False
+    """Whether each batch is partitioned by ``trade_date``, the UTC date of its rows' ``trade_time``."""
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one batch, creating the table if needed. An empty or replayed batch adds nothing."""
-        spark = rows.sparkSession
-        dated = rows.select(*self.schema.names, utc_date(f"unix_millis({self.dated_by})").alias("day"))
+        spark, rows = rows.sparkSession, rows.select(*self.schema.names)
+        partitions = {"trade_date": utc_date("trade_time")} if self.dated else {}
         with Draft(spark, self.path) as draft:
             # Even a replayed batch is computed, because that is what moves a stream's state on.
-            dated.sortWithinPartitions("day", *self.sorted_by).write.partitionBy("day").parquet(draft.path)
-            if folders.names_in(spark, draft.path, "day=*") and not folders.exists(spark, self._folder(batch)):
+            rows.withColumns(partitions).write.partitionBy(*partitions).parquet(draft.path)
+            if not folders.exists(spark, self._folder(batch)) and self._holds_rows(spark, draft.path):
                 draft.publish(self._folder(batch))
 
     def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
@@ -104,6 +103,12 @@ class AppendTable:
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch.name}"
 
+    def _holds_rows(self, spark: SparkSession, folder: str) -> bool:
+        """Without rows, Spark writes no partition and at most one file, so only a lone file has to be opened."""
+        if self.dated:
+            return bool(folders.names_in(spark, folder, "trade_date=*"))
+        return len(folders.names_in(spark, folder, "part-*")) > 1 or not _read(spark, [folder], self.schema).isEmpty()
+
 
 @dataclass(frozen=True)
 class ConnectorTable:
@@ -122,6 +127,14 @@ class ConnectorTable:
                 rows.write.format(self.format).options(**self.options).mode("append").save()
 
 
+def open_target(address: str, table_at: Callable[[str], AppendTable]) -> AppendTarget:
+    """The table at ``connector:<format>?<option>=<value>&...``, or else ``table_at`` the folder ``address``."""
+    if not address.startswith("connector:"):
+        return table_at(address)
+    name, _, options = address.removeprefix("connector:").partition("?")
+    return ConnectorTable(name, dict(parse_qsl(options)))
+
+
 class SnapshotTable:
     """A table that is replaced in full: of its folders ``generation-<n>``, only the newest counts.
 
@@ -133,6 +146,10 @@ class SnapshotTable:
         self.path = path
         self._own: deque[Draft] = deque()
 
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table's rows; none before the first write."""
+        return _read(spark, _generations(spark, self.path)[-1:], schema)
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return it, unless ``verify`` raises on what was written."""
         spark = rows.sparkSession

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom import schemas
 from tickloom.sources import folders
@@ -18,6 +19,9 @@ _ROW_BITS = 33
 class Topic(Protocol):
     """A log of keyed records that streams read from and publish to."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records published so far."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All records, as a stream."""
 
@@ -60,13 +64,17 @@ class KafkaTopic:
             **self.options,
         }
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the broker keeps."""
+        return self._load(spark, spark.read, "earliest")
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All records that the broker keeps, as a stream."""
-        return self._stream(spark, "earliest")
+        return self._load(spark, spark.readStream, "earliest")
 
     def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records from the newest offsets on. The connector itself remembers where a stream began."""
-        return self._stream(spark, "latest")
+        return self._load(spark, spark.readStream, "latest")
 
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
         """Send one batch, at least once: a replayed batch is sent again."""
@@ -77,9 +85,9 @@ class KafkaTopic:
         newest, read = ((progress.get(mark) or {}).get(self.name, {}) for mark in ("latestOffset", "endOffset"))
         return sum(offset - read.get(partition, 0) for partition, offset in newest.items())
 
-    def _stream(self, spark: SparkSession, start: str) -> DataFrame:
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: str) -> DataFrame:
         # Without a least number of tasks, one task would decode all of a busy symbol's partition.
-        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_rows(reader.load(format="kafka", **self.read_options(start)))
 
 
@@ -149,7 +157,7 @@ class FolderTopic:
         its order while many tasks write it.
         """
         if order:
-            records = records.repartitionByRange(order)
+            records = records.orderBy(order)
             partition, offset = F.pmod(F.hash("record_key"), F.lit(self.partitions)), F.col(order)
         else:
             row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
@@ -162,7 +170,7 @@ class FolderTopic:
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
         )
-        AppendTable(self.path, schemas.RECORD, dated_by="record_ts", sorted_by=["record_offset"]).append(placed, batch)
+        AppendTable(self.path, schemas.RECORD).append(placed, batch)
 
     def backlog(self, spark: SparkSession, progress: Mapping, checkpoint: str) -> int:
         """The records in files that none of the subscriber's finished batches has taken."""

@@ -6,11 +6,11 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from tickloom import schemas
 from tickloom.functions.clock import DAY, period_number
+from tickloom.jobs.incremental import IncrementalBars
 from tickloom.operators import marts
 from tickloom.operators.messages import parse_metrics
-from tickloom.operators.staging import COMPLETENESS, distinct_windows, most_complete, stage_trades
-from tickloom.sources import folders
-from tickloom.sources.tables import Batch, SnapshotTable, UpsertTable, read_table
+from tickloom.operators.staging import COMPLETENESS, by_window, distinct_windows, most_complete, stage_trades
+from tickloom.sources.tables import Batch, SnapshotTable, UpsertTable
 from tickloom.streaming.outputs import Output, TableOutput
 
 _CELL = ("symbol", "hour_of_day", "day_of_week")
@@ -19,7 +19,9 @@ _VERSION = {"record_ts": TimestampType(), "partition_id": LongType(), "record_of
 _VERSIONED_METRIC = schemas.extended(schemas.METRIC, **_VERSION, seeded=BooleanType())
 
 
-def movers_board(metrics: DataFrame, path: str, lookback: int = marts.LOOKBACK_WINDOWS, buckets: int = 4) -> TableOutput:
+def movers_board(
+    metrics: DataFrame, path: str, lookback: int = marts.LOOKBACK_WINDOWS, buckets: int = 4
+) -> TableOutput:
     """Keep ``<path>/board``, shaped like the movers mart, current from a stream of closed windows.
 
     Only each symbol's latest few windows can ever matter, so only those are remembered, in
@@ -35,12 +37,7 @@ def movers_board(metrics: DataFrame, path: str, lookback: int = marts.LOOKBACK_W
         remembered.merge(latest(rows), lambda stored, arrived: latest(stored.unionByName(arrived)))
         board.replace(marts.top_movers(remembered.read(rows.sparkSession), lookback))
 
-    def read(spark: SparkSession) -> DataFrame:
-        if folders.exists(spark, board.path):
-            return read_table(spark, board.path)
-        return marts.top_movers(remembered.read(spark))
-
-    return TableOutput(Output(metrics, write), read)
+    return TableOutput(Output(metrics, write), lambda spark: board.read(spark, marts.top_movers(metrics).schema))
 
 
 def live_heatmap(trades: DataFrame, path: str, buckets: int = 4) -> TableOutput:
@@ -58,6 +55,16 @@ def live_heatmap(trades: DataFrame, path: str, buckets: int = 4) -> TableOutput:
     return TableOutput(Output(cells, lambda changed, batch: table.merge(changed, overlay), "update"), table.read)
 
 
+def live_bars(trades: DataFrame, path: str) -> TableOutput:
+    """Keep the hourly bars current from a stream of stored trades, however late those are.
+
+    The table is the only state: each batch is merged into the days that it touches, and only once.
+    """
+    bars = IncrementalBars(path)
+    output = Output(trades, lambda rows, batch: bars.merge(rows, batch.name))
+    return TableOutput(output, lambda spark: bars.read(spark).drop("origin"))
+
+
 def seed_current_metrics(metrics: DataFrame, path: str) -> None:
     """Start the table of ``current_metrics`` from the most complete stored row of each window."""
     no_version = {name: F.lit(None).cast(kind) for name, kind in _VERSION.items()}
@@ -90,7 +97,7 @@ def current_metrics(records: DataFrame, path: str) -> TableOutput:
 
 def _newest(versions: DataFrame) -> DataFrame:
     return (
-        versions.groupBy("window_end", "symbol")
+        by_window(versions)
         .agg(F.max(F.struct(*_VERSION, *COMPLETENESS)).alias("newest"), F.max("seeded").alias("seeded"))
         .select("symbol", "window_end", "newest.*", "seeded")
     )

@@ -1,7 +1,7 @@
 """Turning spiking windows into notifications, with a pause per symbol between two of them."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -39,13 +39,15 @@ def notifications(
         spikes.mapInPandas(lambda chunks: map(_strongest_per_window, chunks), spikes.schema)
         .groupBy("symbol")
         .applyInPandasWithState(notify, _NOTIFICATION, _WAIT, "append", GroupStateTimeout.NoTimeout)
-        .selectExpr("symbol", "timestamp_micros(end_us) as window_end", "change as price_change_pct", "suppressed_before")
+        .withColumn("window_end", F.timestamp_micros("end_us"))
+        .selectExpr("symbol", "window_end", "change as price_change_pct", "suppressed_before")
     )
-    return appending(outbox, path, dated_by="window_end")
+    return appending(outbox, path)
 
 
-def _strongest_per_window(spikes: pd.DataFrame) -> pd.DataFrame:
+def _strongest_per_window(*chunks: pd.DataFrame) -> pd.DataFrame:
     """In order of time, each window's change that is farthest from zero; the rise on a tie."""
+    spikes = pd.concat(chunks)
     change = spikes["change"].to_numpy()
     ordered = spikes.iloc[np.lexsort((change, np.abs(change), spikes["end_us"]))]
     return ordered.drop_duplicates(["symbol", "end_us"], keep="last")
@@ -53,7 +55,8 @@ def _strongest_per_window(spikes: pd.DataFrame) -> pd.DataFrame:
 
 def _notify(cooldown_us: int, key: tuple, chunks: Iterator[pd.DataFrame], wait: GroupState) -> Iterator[pd.DataFrame]:
     notified, suppressed = (wait.get[0], set(wait.get[1])) if wait.exists else (None, set())
-    spikes = _strongest_per_window(pd.concat(chunks))
+    # Merged chunk by chunk, a batch takes memory for its distinct windows only.
+    spikes = reduce(_strongest_per_window, map(_strongest_per_window, chunks))
     sent = []
     for end, change in zip(spikes["end_us"].tolist(), spikes["change"].tolist()):
         if notified is None or end - notified >= cooldown_us:

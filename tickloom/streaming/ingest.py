@@ -20,7 +20,7 @@ REJECTED_FRAME = schemas.extended(schemas.FRAME, reason=StringType())
 
 def rejected_frames_table(path: str) -> AppendTable:
     """The table of frames that were no trades, each with its reason."""
-    return AppendTable(path, REJECTED_FRAME, dated_by="received_at")
+    return AppendTable(path, REJECTED_FRAME)
 
 
 def ingest_frames(frames: DataFrame, topic: Topic, rejects: AppendTarget) -> Output:

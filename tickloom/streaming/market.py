@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
 from tickloom.operators.messages import encode_metric, parse_trades
-from tickloom.operators.metrics import Windowing, live_metrics
+from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.session import cached
 from tickloom.sources.tables import AppendTable, AppendTarget, Batch
 from tickloom.sources.topics import Topic
@@ -18,12 +18,12 @@ PREVIEW_ROWS = 20
 
 def trades_table(path: str) -> AppendTable:
     """The table of stored trades."""
-    return AppendTable(path, schemas.STORED_TRADE, dated_by="event_ts")
+    return AppendTable(path, schemas.STORED_TRADE, dated=True)
 
 
 def metrics_table(path: str) -> AppendTable:
     """The table of closed windows."""
-    return AppendTable(path, schemas.METRIC, dated_by="window_end")
+    return AppendTable(path, schemas.METRIC)
 
 
 @dataclass(frozen=True)
@@ -69,28 +69,31 @@ class MarketStream:
 
     def _outputs(self, spark: SparkSession) -> dict[str, tuple[Output, int]]:
         if self.from_newest:
-            parsed = parse_trades(self.source.subscribe_at_end(spark, self.checkpoint))
+            records = self.source.subscribe_at_end(spark, self.checkpoint)
         else:
-            parsed = parse_trades(self.source.subscribe(spark))
-        windows = live_metrics(parsed, self.windowing)
+            records = self.source.subscribe(spark)
+        windows = live_metrics(parse_trades(records, *METRIC_INPUTS), self.windowing)
         outputs = {}
         if self.trades:
-            stored = parsed.select(*schemas.STORED_TRADE.names)
+            stored = parse_trades(records).select(*schemas.STORED_TRADE.names)
             outputs["trades"] = Output(stored, self.trades.append), self.trades_every_seconds
         if self.metrics:
             outputs["metrics"] = Output(windows, self.metrics.append), self.metrics_every_seconds
         if self.updates or self.preview:
-            outputs["updates"] = Output(windows, self._announce, mode="update"), self.updates_every_seconds
+            announce = self._publish_and_preview if self.preview else self._publish
+            outputs["updates"] = Output(windows, announce, mode="update"), self.updates_every_seconds
         if not outputs:
             raise ValueError("The job has no target and no preview")
         return outputs
 
-    def _announce(self, changed: DataFrame, batch: Batch) -> None:
+    def _publish(self, changed: DataFrame, batch: Batch) -> None:
+        if self.updates:
+            self.updates.publish(changed.withColumns(encode_metric()), batch)
+
+    def _publish_and_preview(self, changed: DataFrame, batch: Batch) -> None:
         """Serve the topic and the preview from one aggregation, so that they share its state."""
         with cached(changed):
-            if not changed.count():
-                return
-            if self.updates:
-                self.updates.publish(changed.withColumns(encode_metric()), batch)
-            if self.preview:
+            # Counting computes the whole batch, as its state needs; showing would stop after a few rows.
+            if changed.count():
+                self._publish(changed, batch)
                 changed.show(PREVIEW_ROWS, truncate=False)

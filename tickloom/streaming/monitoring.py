@@ -21,7 +21,9 @@ _STATUS = """output string, state string, message string, last_batch bigint, inp
              state_rows bigint, late_rows_dropped bigint, backlog_records bigint"""
 
 
-def live_tail(spark: SparkSession, source: Topic, copy_to: Topic | None = None, every_seconds: int = 15) -> MarketStream:
+def live_tail(
+    spark: SparkSession, source: Topic, copy_to: Topic | None = None, every_seconds: int = 15
+) -> MarketStream:
     """A job that joins a trade topic at its newest offsets and prints the windows that each batch changes.
 
     It has a fresh checkpoint, so it neither resumes nor disturbs the main job. With ``copy_to``,
@@ -87,6 +89,8 @@ def _status(spark: SparkSession, job: MarketStream, name: str, query: StreamingQ
         "processed_rows_per_second": status["input_rows"] * SECOND / max(busy_ms, 1),
         "watermark": last.eventTime.get("watermark"),
         "state_rows": sum(state.numRowsTotal for state in last.stateOperators),
-        "late_rows_dropped": sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
+        "late_rows_dropped": sum(
+            state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
+        ),
         "backlog_records": job.source.backlog(spark, json.loads(last.json)["sources"][0], job.checkpoint_of(name)),
     }

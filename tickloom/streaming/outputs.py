@@ -1,5 +1,7 @@
 """Starting streaming outputs and waiting for them."""
 
+import math
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -8,12 +10,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import session_settings
+from tickloom.session import is_local, session_settings
+from tickloom.sources import folders
 from tickloom.sources.tables import AppendTable, Batch
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# On a mounted disk a plain rename is atomic. The default manager starts several processes per file there.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+_EVERY_STREAM = {
+    # Lets outputs and their restarts share generated code, instead of each compiling its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Decoding costs far more than opening a file, so even a small batch is worth splitting over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 @dataclass(frozen=True)
 class Output:
@@ -38,15 +54,22 @@ class Output:
 
         trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(write_batch).trigger(**trigger)
-        # State keeps the partitions of its first run for good, and adaptive execution cannot resize them.
-        wanted = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism), **self.settings}
-        with session_settings(spark, {key: value for key, value in wanted.items() if not spark.conf.get(key, None)}):
+        with session_settings(spark, self._start_settings(spark, checkpoint)):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def run(self, checkpoint: str, every_seconds: int | None = None) -> None:
         """``start``, and wait until the stream ends."""
         await_outputs({checkpoint: self.start(checkpoint, every_seconds)})
 
+    def _start_settings(self, spark: SparkSession, checkpoint: str) -> dict[str, str]:
+        wanted = {**_EVERY_STREAM, **(_PLAIN_RENAMES if folders.is_mounted(spark, checkpoint) else {}), **self.settings}
+        settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        if is_local(spark):
+            # Every batch commits every state partition, and one machine gains nothing from more than it has cores.
+            partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+            settings[_SHUFFLE_PARTITIONS] = str(partitions)
+        return settings
+
 
 class TableOutput(NamedTuple):
     """An output that fills one table, and the way to read that table."""
@@ -55,9 +78,9 @@ class TableOutput(NamedTuple):
     read: Callable[[SparkSession], DataFrame]
 
 
-def appending(rows: DataFrame, path: str, dated_by: str, settings: Mapping[str, str] | None = None) -> TableOutput:
-    """Append each row of a stream once to a table at ``path``, partitioned by the day of ``dated_by``."""
-    table = AppendTable(path, rows.schema, dated_by)
+def appending(rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> TableOutput:
+    """Append each row of a stream once to a table at ``path``."""
+    table = AppendTable(path, rows.schema)
     return TableOutput(Output(rows, table.append, settings=settings or {}), table.read)
 
 
@@ -71,9 +94,16 @@ def stopping(queries: Mapping[str, StreamingQuery]) -> Iterator[Mapping[str, Str
             query.stop()
 
 
+def have_ended(queries: Mapping[str, StreamingQuery], seconds: float) -> bool:
+    """Wait for up to about ``seconds``, and tell whether all ``queries`` have ended. Raise the error of any."""
+    running, deadline = list(queries.values()), time.monotonic() + seconds
+    while running := [query for query in running if not query.awaitTermination(1)]:
+        if time.monotonic() >= deadline:
+            return False
+    return True
+
+
 def await_outputs(queries: Mapping[str, StreamingQuery]) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
-    running = list(queries.values())
     with stopping(queries):
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        have_ended(queries, math.inf)

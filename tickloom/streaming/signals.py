@@ -1,6 +1,6 @@
 """Signals drawn straight from the trade stream, each appended once to a table of its own.
 
-Every function takes ``trades``, the result of ``parse_trades`` on a subscription, and the table's path.
+Every function takes a subscription to the trade topic and the table's path, and decodes only the fields it needs.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,23 @@ from tickloom import schemas
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, as_timestamp, period_start
 from tickloom.functions.prices import direction, sentiment
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
-from tickloom.operators.candles import PRICES, VWAP, candle_figures
-from tickloom.operators.metrics import Windowing, live_metrics
+from tickloom.operators.candles import BAR_INPUTS, PRICES, VWAP, candle_figures
+from tickloom.operators.messages import parse_trades
+from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.operators.staging import sound_trades
 from tickloom.session import cached
 from tickloom.sources.tables import AppendTable, Batch
 from tickloom.streaming.outputs import Output, TableOutput, appending
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# State that has a row for each trade can outgrow the executors' memory while a stream catches up.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A price within this share of the VWAP differs from it by rounding alone.
 NEUTRAL_TOLERANCE = 1e-12
@@ -27,22 +36,23 @@ _TAGGED_TRADE = """partition_id bigint, record_offset bigint, symbol string, pri
 
 
 def spike_alerts(
-    trades: DataFrame, path: str, threshold: float = SPIKE_THRESHOLD_PCT, windowing: Windowing = Windowing()
+    records: DataFrame, path: str, threshold: float = SPIKE_THRESHOLD_PCT, windowing: Windowing = Windowing()
 ) -> TableOutput:
     """An alert for each window that closes with a move beyond ``threshold``, without waiting for a refresh."""
     alerts = (
-        live_metrics(sound_trades(trades, "event_time"), windowing)
+        live_metrics(_priced_events(records), windowing)
         .where(F.abs("price_change_pct") > threshold)
-        .select("symbol", "window_end", "price_change_pct", "vwap", direction("0", "price_change_pct").alias("direction"))
+        .withColumn("direction", direction("0", "price_change_pct"))
+        .select("symbol", "window_end", "price_change_pct", "vwap", "direction")
     )
-    return appending(alerts, path, dated_by="window_end")
+    return appending(alerts, path)
 
 
-def hourly_candles(trades: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
+def hourly_candles(records: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
     """A full candle for each hour as it closes, with the number of its minutes that had trades."""
     minute_bit = f"shiftleft(1L, int(pmod(trade_time, {HOUR}) div {MINUTE}))"
     candles = (
-        sound_trades(trades)
+        sound_trades(parse_trades(records, *BAR_INPUTS))
         .withColumn("traded_at", as_timestamp("trade_time"))
         .withWatermark("traded_at", f"{lateness_seconds} seconds")
         .groupBy("symbol", F.window("traded_at", "1 hour"))
@@ -50,30 +60,35 @@ def hourly_candles(trades: DataFrame, path: str, lateness_seconds: int = 30) ->
             *candle_figures(("trade_time", "partition_id", "record_offset")),
             F.expr(f"bigint(bit_count(bit_or({minute_bit})))").alias("active_minutes"),
         )
-        .selectExpr("symbol", "window.start as hour", *PRICES, "volume", f"{VWAP} as vwap", "trade_count", "active_minutes")
+        .withColumns({"hour": F.col("window.start"), "vwap": F.expr(VWAP)})
+        .select("symbol", "hour", *PRICES, "volume", "vwap", "trade_count", "active_minutes")
     )
-    return appending(candles, path, dated_by="hour")
+    return appending(candles, path)
 
 
-def distinct_trades(trades: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
+def distinct_trades(records: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
     """Each trade once, however often the producer's retries sent it within the allowed lateness."""
     distinct = (
-        trades.where("symbol is not null and event_time is not null")
+        parse_trades(records)
+        .where("symbol is not null and event_time is not null")
         # The first watermark is the epoch itself, at which a trade would already count as late.
         .select(*schemas.TRADE.names, F.expr("event_ts + interval 1 millisecond").alias("seen_until"))
         .withWatermark("seen_until", f"{lateness_seconds} seconds")
         .dropDuplicates()
         .drop("seen_until")
     )
-    return appending(distinct, path, dated_by="timestamp_millis(event_time)")
+    return appending(distinct, path, _STATE_ON_DISK)
 
 
-def silent_symbols(trades: DataFrame, path: str, silence_seconds: int = 300, lateness_seconds: int = 30) -> TableOutput:
+def silent_symbols(
+    records: DataFrame, path: str, silence_seconds: int = 300, lateness_seconds: int = 30
+) -> TableOutput:
     """A warning once a symbol has had no event for more than ``silence_seconds``, even if it never has another."""
     # One microsecond more keeps events exactly that far apart in one spell.
     spell = F.session_window("event_ts", f"{silence_seconds} seconds 1 microsecond")
     warnings = (
-        trades.where("symbol is not null and event_time is not null")
+        parse_trades(records, "symbol", "event_time")
+        .where("symbol is not null and event_time is not null")
         .withWatermark("event_ts", f"{lateness_seconds} seconds")
         .groupBy("symbol", spell)
         .agg(F.min("event_time").alias("first_ms"), F.max("event_time").alias("last_ms"))
@@ -84,10 +99,10 @@ def silent_symbols(trades: DataFrame, path: str, silence_seconds: int = 300, lat
             f"timestamp_millis(last_ms + {silence_seconds * SECOND}) as silent_at",
         )
     )
-    return appending(warnings, path, dated_by="silent_at", settings=_MERGE_SESSIONS_BEFORE_SHUFFLE)
+    return appending(warnings, path, _MERGE_SESSIONS_BEFORE_SHUFFLE)
 
 
-def trades_vs_vwap(trades: DataFrame, path: str, windowing: Windowing = Windowing()) -> TableOutput:
+def trades_vs_vwap(records: DataFrame, path: str, windowing: Windowing = Windowing()) -> TableOutput:
     """Tag each trade as it arrives against the VWAP of its symbol's window that has just ended.
 
     A join of two streams would hold trades back until the watermark closed that window. Instead, each
@@ -96,7 +111,7 @@ def trades_vs_vwap(trades: DataFrame, path: str, windowing: Windowing = Windowin
     """
     slide = windowing.slide_seconds
     stretched = Windowing(windowing.length_seconds + slide, slide, windowing.lateness_seconds)
-    sound = sound_trades(trades, "event_time").withWatermark("event_ts", windowing.lateness)
+    sound = _priced_events(records).withWatermark("event_ts", windowing.lateness)
     benchmarks = (
         sound.withColumn("window", stretched.windows("event_ts"))
         .withColumn("quantity", F.expr(f"if(event_time < unix_millis(window.end) - {slide * SECOND}, quantity, null)"))
@@ -107,12 +122,19 @@ def trades_vs_vwap(trades: DataFrame, path: str, windowing: Windowing = Windowin
     length = windowing.length_seconds * SECOND
     last_end = F.timestamp_millis(period_start(f"unix_millis(event_ts) - {length}", slide * SECOND) + length)
     arrivals = sound.select("partition_id", "record_offset", "symbol", "price", last_end.alias("window_end"))
-    table = AppendTable(path, StructType.fromDDL(_TAGGED_TRADE), dated_by="window_end")
+    table = AppendTable(path, StructType.fromDDL(_TAGGED_TRADE))
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
+            # Counting fills the cache, or both sides of the join would set out to compute the batch.
+            if not rows.count():
+                return
             windows = rows.where("vwap is not null").select(*benchmarks.columns)
             tagged = rows.where("price is not null").drop("vwap").join(windows, ["symbol", "window_end"])
             table.append(tagged.withColumn("signal", sentiment("price", "vwap", NEUTRAL_TOLERANCE)), batch)
 
     return TableOutput(Output(arrivals.unionByName(benchmarks, allowMissingColumns=True), write, "update"), table.read)
+
+
+def _priced_events(records: DataFrame) -> DataFrame:
+    return sound_trades(parse_trades(records, *METRIC_INPUTS), "event_time")
