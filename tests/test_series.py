@@ -86,8 +86,9 @@ def test_numbering_runs_on_across_many_partitions(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain = [(node, node + 1) for node in range(300)]
+    chain = [(node, node + 1) for node in range(-20_000, 300)]
     star = [(2000, leaf) for leaf in range(1000, 1200)]
     links = spark.createDataFrame(pd.DataFrame([*chain, *star, (5001, 5000), (5000, 5001)]))
-    expected = [(node, 0, 301) for node in range(301)] + [(node, 1000, 201) for node in [*range(1000, 1200), 2000]]
+    expected = [(node, -20_000, 20_301) for node in range(-20_000, 301)]
+    expected += [(node, 1000, 201) for node in [*range(1000, 1200), 2000]]
     assert_rows(connected_components(links), [*expected, (5000, 5000, 2), (5001, 5000, 2)])

@@ -158,6 +158,13 @@ def test_kafka_options_and_backlog():
         topics.open_topic("kafka://one:9092")
 
 
+def test_an_address_may_carry_options():
+    secured = topics.open_topic("kafka://one:9092/trades?kafka.security.protocol=SSL")
+    assert (secured.name, secured.write_options()["kafka.security.protocol"]) == ("trades", "SSL")
+    paced = topics.open_topic("archive?maxFilesPerTrigger=9")
+    assert paced == topics.FolderTopic("archive", {"maxFilesPerTrigger": "9"})
+
+
 def session_on(master, settings):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

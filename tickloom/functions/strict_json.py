@@ -8,11 +8,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tickloom.schemas import extended
 
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
+_WHITE_SPACE = " \t\r\n"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
 
 # What a number, boolean, array or object looks like after it was read into a string field.
 _OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|[-\d][-+.eE\d]*+)\z)"
@@ -24,21 +26,33 @@ def with_decoded(rows: DataFrame, text: Column, schema: StructType, columns: Map
     That is null unless the text is one complete JSON object. Missing fields and mistyped numbers or
     booleans are null in it; the other fields are kept.
     """
-    # The text is complete if it parses as an array's first item and the end mark is found right after it.
-    marked = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    items = F.from_json(marked, ArrayType(extended(schema, _end=BooleanType())), _STANDARD_SYNTAX)
-    message = F.expr("if(array_size(message) = 2 and get(message, 1)._end, get(message, 0), null)")
+    # A field slipped in before the last character is read only if that character closes the object.
+    marked = F.expr("""string(overlay(_bytes placing binary(',"_end":true') from length(_bytes) for 0))""")
+    parsed = F.from_json(marked, extended(schema, _end=BooleanType(), _flawed=StringType()), _OPTIONS)
+    # Spark goes on after a mistyped field, but also after bad syntax within a field, so those texts are checked.
+    complete = "message._end and (message._flawed is null or try_parse_json(message._flawed) is not null)"
     # Filters cannot be pushed below a generator, so no later filter makes Spark parse a text again.
     decoded = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-    return rows.withColumn("message", items).withColumn("message", message).select(*rows.columns, decoded)
+    return (
+        rows.withColumn("_bytes", _ready_for_a_field(text).cast("binary"))
+        .withColumn("message", parsed)
+        .withColumn("message", F.expr(f"if({complete}, message, null)"))
+        .select(*rows.columns, decoded)
+    )
 
 
-def only_if_string(path: str, text: Column) -> Column:
-    """The string field at ``path`` of the ``message`` parsed from ``text``, or null if it was no JSON string.
+def only_if_string(value: Column, text: Column, path: str) -> Column:
+    """``value``, the string field read from ``path`` of ``text``, or null if it was no JSON string there.
 
     Only the rare values that could have been something else are looked up a second time.
     """
-    value = F.col(f"message.{path}")
     json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant"))
+    settled = value.isNull() | value.between("A", "Z") | ~value.rlike(_OTHER_JSON_VALUE)
     # Spark works out what first conditions share for every row, so the lookup has to come second.
-    return F.when(value.isNull() | ~value.rlike(_OTHER_JSON_VALUE), value).when(json_type == "STRING", value)
+    return F.when(settled, value).when(json_type == "STRING", value)
+
+
+def _ready_for_a_field(text: Column) -> Column:
+    """The text without trailing white space, and with a first field if it is an empty object."""
+    tidied = F.regexp_replace(F.rtrim(text, F.lit(_WHITE_SPACE)), _EMPTY_OBJECT, '{"":0}')
+    return F.when(text.endswith("}") & text.contains(":"), text).otherwise(tidied)

@@ -33,7 +33,8 @@ def compact_trades(spark: SparkSession, source: str, target: str) -> DataFrame:
             raise CompactionError(f"{target} would account for {accounted} of the {expected} rows in {source}")
 
     # Rebalancing gives each date a few full files, and splits a busy date over several tasks.
-    return SnapshotTable(target).replace(distinct.hint("rebalance", "trade_date"), ["trade_date"], verify)
+    in_time_order = distinct.hint("rebalance", "trade_date").sortWithinPartitions("trade_date", "trade_time")
+    return SnapshotTable(target).replace(in_time_order, ["trade_date"], verify)
 
 
 def dedupe_metrics(spark: SparkSession, source: str, target: str) -> DataFrame:

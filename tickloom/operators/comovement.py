@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, period_number
@@ -14,7 +14,7 @@ from tickloom.operators.graph import connected_components
 from tickloom.operators.risk import minute_returns
 from tickloom.operators.staging import sound_trades
 from tickloom.session import ship_with_tasks
-from tickloom.sources.folders import checkpointed
+from tickloom.sources.folders import checkpointed, written_out
 
 ship_with_tasks(__name__)
 
@@ -35,16 +35,14 @@ def return_correlation(
     cut into blocks of about ``block_symbols`` by ``block_days``. A task multiplies two blocks of the
     same days, so its memory is fixed by these sizes, and Spark adds the products up over time.
     """
-    seen = Observation()
     series = checkpointed(
         minute_returns(trades)
         .withColumn("minute", F.expr(f"int(pmod(start_ms, {DAY}) div {MINUTE})"))
         .groupBy("slice", "symbol")
         .agg(period_number("min(start_ms)", DAY).alias("day"), F.expr("collect_list((minute, log_return)) as points"))
         .selectExpr("symbol", "day", "points.minute as minutes", "points.log_return as returns")
-        .observe(seen, F.approx_count_distinct("symbol").alias("symbols"))
     )
-    blocks = max(1, math.ceil(seen.get.get("symbols", 0) / block_symbols))
+    blocks = max(1, math.ceil(series.select("symbol").distinct().count() / block_symbols))
     sums = (
         series.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -77,7 +75,7 @@ def return_correlation(
 def comovement_groups(trades: DataFrame, min_correlation: float = 0.7, min_minutes: int = 10) -> DataFrame:
     """Group the symbols that chains of strong correlations join. An unlinked symbol is a group of one."""
     strong = return_correlation(trades, min_minutes).where(F.col("correlation") >= min_correlation)
-    links = checkpointed(strong.select("symbol_a", "symbol_b"))
+    links = written_out(strong.select("symbol_a", "symbol_b"))
     link_counts = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).groupBy("symbol").count()
     members = (
         sound_trades(trades)

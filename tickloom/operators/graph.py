@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.folders import checkpointed
+from tickloom.sources.folders import written_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,14 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b")
     labels = None
+    # Checkpoints would keep Spark's size estimates, which multiply with every step until planning stalls.
     for step in count():
-        merges = checkpointed(
+        merges = written_out(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, near)")
             .groupBy("node")
             .agg(F.expr(f"min(struct(xxhash64({step}, near), near)).near").alias("label"))
         )
         labels = merges if labels is None else _relabel(labels, "label", merges)
-        edges = checkpointed(
+        edges = written_out(
             _relabel(_relabel(edges, "a", merges), "b", merges)
             .where("a != b")
             .selectExpr("least(a, b) as a", "greatest(a, b) as b")

@@ -16,6 +16,7 @@ _FRAME_DATA = schemas.columns(
     s=StringType(), p=StringType(), q=StringType(), T=LongType(), E=LongType(), m=BooleanType()
 )
 _DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_VALUE_TEXT = "try_validate_utf8(string(record_value))"
 
 
 def normalize_frames(frames: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def normalize_frames(frames: DataFrame) -> DataFrame:
         .when(has_null & (F.array_size(absent) > 0), "missing_key")
     )
     columns = {
-        "symbol": only_if_string("data.s", payload),
+        "symbol": only_if_string(F.col("message.data.s"), payload, "data.s"),
         "price": _finite_number("message.data.p"),
         "quantity": _finite_number("message.data.q"),
         "trade_time": F.col("message.data.T"),
@@ -60,8 +61,8 @@ def encode_trade() -> dict[str, Column]:
 def parse_trades(records: DataFrame, *fields: str) -> DataFrame:
     """Add to each record of the trade topic the named trade ``fields``, or all seven, and ``readable``.
 
-    ``event_time`` brings ``event_ts`` with it. Nothing is filtered: missing and mistyped fields are
-    null, and all are if the value is unreadable.
+    ``event_time`` brings ``event_ts`` with it. Nothing is filtered: missing fields and mistyped numbers
+    or booleans are null, and all fields are if the value is unreadable. Text fields take any value as text.
     """
     fields = fields or schemas.TRADE.names
     trades = _with_fields(records, [schemas.TRADE[name] for name in fields])
@@ -76,7 +77,7 @@ def validate_trades(records: DataFrame) -> DataFrame:
                      when coalesce(quantity, 0) <= 0 then 'bad_quantity'
                      when trade_time is null or event_time is null then 'no_time'
                      when record_key is distinct from binary(symbol) then 'key_mismatch' end"""
-    return parse_trades(records).withColumn("reason", F.expr(reason))
+    return _with_checked_symbol(parse_trades(records)).withColumn("reason", F.expr(reason))
 
 
 def encode_metric() -> dict[str, Column]:
@@ -87,21 +88,26 @@ def encode_metric() -> dict[str, Column]:
 
 
 def parse_metrics(records: DataFrame, *fields: str) -> DataFrame:
-    """Add to each record of the metric topic the named ``fields``, or all eleven; null if missing or mistyped."""
-    return _with_fields(records, [schemas.METRIC[name] for name in fields or schemas.METRIC.names])
+    """Add to each record of the metric topic its symbol and the named ``fields``, or all of them.
 
+    Missing and mistyped fields are null.
+    """
+    wanted = [field for field in schemas.METRIC if not fields or field.name in ("symbol", *fields)]
+    return _with_checked_symbol(_with_fields(records, wanted))
 
-def _with_fields(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    text = F.expr("try_validate_utf8(string(record_value))")
 
+def _with_fields(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     def value(field: StructField) -> Column:
-        if _is_time(field):
-            return parse_message_time(f"message.{field.name}")
-        return only_if_string(field.name, text) if field.dataType == StringType() else F.col(f"message.{field.name}")
+        name = f"message.{field.name}"
+        return parse_message_time(name) if _is_time(field) else F.col(name)
 
     sent = schemas.columns(**{field.name: StringType() if _is_time(field) else field.dataType for field in fields})
     columns = {"readable": F.isnotnull("message"), **{field.name: value(field) for field in fields}}
-    return with_decoded(records, text, sent, columns)
+    return with_decoded(records, F.expr(_VALUE_TEXT), sent, columns)
+
+
+def _with_checked_symbol(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("symbol", only_if_string(F.col("symbol"), F.expr(_VALUE_TEXT), "symbol"))
 
 
 def _is_time(field: StructField) -> bool:

@@ -100,7 +100,7 @@ def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job with all three outputs, and count per symbol what each of them received."""
     job = _whole_job(spark, data_dir)
     job.run(spark, catch_up=True)
-    published = _published_windows(spark, job.updates, "symbol", "window_end", "trade_count")
+    published = _published_windows(spark, job.updates, "window_end", "trade_count")
     return monitoring.output_counts(job.trades.read(spark), job.metrics.read(spark), published)
 
 

@@ -121,13 +121,13 @@ MOVERS = movers("raw_metrics")
 TOPIC_TRADES = f"""(
     select partition_id, record_offset, record_ts, record_key,
            coalesce(json_type(doc) = 'OBJECT', false) as readable,
-           {json_field("symbol", "varchar")} as symbol,
+           doc ->> '$.symbol' as symbol, json_type(doc, '$.symbol') as symbol_type,
            {json_field("price", "double")} as price,
            {json_field("quantity", "double")} as quantity,
            {json_field("trade_time", "bigint")} as trade_time,
            {json_field("event_time", "bigint")} as event_time,
            {json_field("is_buyer_market_maker", "boolean")} as is_buyer_market_maker,
-           {json_field("ingested_at", "varchar")} as ingested_at
+           doc ->> '$.ingested_at' as ingested_at
     from {json_records("trade_records")})"""
 
 RECORD_ORDER = "event_time, partition_id, record_offset"

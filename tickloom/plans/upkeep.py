@@ -40,7 +40,7 @@ QUARANTINE_SQL = f"""
     select * from (
         select partition_id, record_offset,
                case when not readable then 'unreadable'
-                    when symbol is null or symbol = '' then 'no_symbol'
+                    when symbol_type is distinct from 'VARCHAR' or symbol = '' then 'no_symbol'
                     when price is null or price <= 0 then 'bad_price'
                     when quantity is null or quantity <= 0 then 'bad_quantity'
                     when trade_time is null or event_time is null then 'no_time'

@@ -66,14 +66,19 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
 
 
 def spread(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Share the ``rows`` of the files at ``path`` out by a column, if those would leave most cores idle.
+    """Share the ``rows`` of the files at ``path`` out by a serial number, if a quarter of the cores would idle.
 
     That pays before costly work on each row, such as decoding JSON. Large inputs are left where they are.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(path)
-    return rows.repartition(cores, by) if 2 * files.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, run_of(by)) if files.rdd.getNumPartitions() <= 0.75 * cores else rows
+
+
+def run_of(serial: str) -> Column:
+    """A key that spreads rows evenly but keeps neighbours together, so that they still aggregate well."""
+    return F.shiftright(serial, 8)
 
 
 @dataclass(frozen=True)

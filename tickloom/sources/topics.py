@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -191,10 +192,12 @@ def _file_name(uri: str) -> Column:
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in a folder; ``?option=value&...`` may follow."""
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, options)
+    servers, _, name = place.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"Expected kafka://servers/topic, got {address}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"Expected kafka://servers/topic, got {place}")
+    return KafkaTopic(servers, name, options)

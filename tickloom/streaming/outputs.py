@@ -23,12 +23,8 @@ _PLAIN_RENAMES = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
-_EVERY_STREAM = {
-    # Lets outputs and their restarts share generated code, instead of each compiling its own.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Decoding costs far more than opening a file, so even a small batch is worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": "256k",
-}
+# Lets outputs and their restarts share generated code, instead of each compiling its own.
+_SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -62,7 +58,7 @@ class Output:
         await_outputs({checkpoint: self.start(checkpoint, every_seconds)})
 
     def _start_settings(self, spark: SparkSession, checkpoint: str) -> dict[str, str]:
-        wanted = {**_EVERY_STREAM, **(_PLAIN_RENAMES if folders.is_mounted(spark, checkpoint) else {}), **self.settings}
+        wanted = {**_SHARED_CODE, **(_PLAIN_RENAMES if folders.is_mounted(spark, checkpoint) else {}), **self.settings}
         settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if is_local(spark):
             # Every batch commits every state partition, and one machine gains nothing from more than it has cores.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import period_start
 from tickloom.sources import folders
+from tickloom.sources.tables import run_of
 from tickloom.sources.topics import FolderTopic
 
 
@@ -16,10 +17,10 @@ class Replay:
         self._spark = records.sparkSession
         folder = folders.new_run_folder(self._spark)
         self._waiting = f"{folder}/waiting"
-        self.topic = FolderTopic(f"{folder}/topic")
-        folders.make_folder(self._spark, self.topic.path)
+        self.topic = FolderTopic.create(self._spark, f"{folder}/topic")
         slotted = records.withColumn("delivery", period_start("unix_millis(record_ts)", length))
-        slotted.write.partitionBy("delivery").parquet(self._waiting)
+        # Every task writes a part of every delivery, so that as many tasks can take each of them in.
+        slotted.repartition(run_of("record_offset")).write.partitionBy("delivery").parquet(self._waiting)
 
     def deliveries(self) -> Iterator[int]:
         """Put one whole delivery on the topic at each step, oldest first, and yield its start."""
