@@ -1,6 +1,7 @@
 """The command line, from frames to dashboard answers."""
 
 import json
+import shlex
 
 import pytest
 
@@ -16,7 +17,7 @@ def tickloom(spark, tmp_path, capsys):
     """Run a command in which ``@`` stands for the test's folder; return its status and printed lines."""
 
     def run(command):
-        status = main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)
+        status = main([word.replace("@", f"{tmp_path}/") for word in shlex.split(command)], spark)
         return status, capsys.readouterr().out.splitlines()
 
     return run
@@ -45,10 +46,13 @@ def test_the_commands_work_on_one_anothers_output(spark, tickloom, tmp_path):
     assert rows(f"backfill {stored}") == [{"inserted": 3}]
 
 
-def test_upkeep_commands_and_a_connector_as_target(spark, tickloom, tmp_path):
+def test_upkeep_commands_and_sql_with_the_trades_behind_a_connector(spark, tickloom, tmp_path):
     Inbox(tmp_path / "topic").send(trade(1), trade(1), trade(200), trade(2, price=0.0))
-    tickloom("stream --source @topic --trades connector:orc?path=@orc --metrics @metrics --checkpoint @run --catch-up")
+    stored = "--trades connector:orc?path=@orc --metrics @metrics"
+    tickloom(f"stream --source @topic {stored} --checkpoint @run --catch-up")
     assert spark.read.orc(str(tmp_path / "orc")).count() == 4
+    tickloom(f"refresh {stored} --marts @marts")
+    assert tickloom(f"sql {stored} --marts @marts 'select trade_count from mart_ohlcv_1h'")[1] == ['{"trade_count":3}']
     assert tickloom("quarantine --source @topic --target @judged")[1] == ['{"reason":"bad_price","count":1}']
 
     tickloom("republish --metrics @metrics --topic @updates")

@@ -9,7 +9,8 @@ from tickloom.jobs import maintenance, refresh
 from tickloom.jobs.incremental import IncrementalBars
 from tickloom.plans import marts
 from tickloom.sources import captures
-from tickloom.sources.tables import Batch, SnapshotTable, read_table
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import SnapshotTable, read_table
 from tickloom.streaming.market import metrics_table
 
 

@@ -12,7 +12,9 @@ from tests.compare import assert_rows, rows_of
 from tickloom import schemas
 from tickloom.session import run_together, session_settings
 from tickloom.sources import folders, tables, topics
-from tickloom.sources.tables import Batch, ConnectorTable, UpsertTable
+from tickloom.sources.batches import Batch
+from tickloom.sources.connectors import ConnectorTable
+from tickloom.sources.tables import UpsertTable
 from tickloom.streaming.market import metrics_table
 
 

@@ -16,7 +16,8 @@ from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.metrics import Windowing
 from tickloom.plans.catalog import PLANS
 from tickloom.session import build_session, cached
-from tickloom.sources.tables import open_target, read_table, stream_table, superseded
+from tickloom.sources.connectors import connector_at
+from tickloom.sources.tables import read_table, stream_table, superseded
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import boards, cooldown, monitoring, signals
 from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
@@ -79,8 +80,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job = MarketStream(
         open_topic(args.source),
         args.checkpoint,
-        trades=open_target(args.trades, trades_table) if args.trades else None,
-        metrics=open_target(args.metrics, metrics_table) if args.metrics else None,
+        trades=(connector_at(args.trades) or trades_table(args.trades)) if args.trades else None,
+        metrics=(connector_at(args.metrics) or metrics_table(args.metrics)) if args.metrics else None,
         updates=open_topic(args.updates) if args.updates else None,
         preview=args.preview,
         windowing=Windowing(**_given(args, "length_seconds", "slide_seconds", "lateness_seconds")),
@@ -113,14 +114,17 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Run the quality checks on the staging views and marts; exit with 1 if any fails."""
-    trades = read_table(spark, args.trades, schemas.STORED_TRADE)
-    metrics = read_table(spark, args.metrics, schemas.METRIC)
-    marts = {name: refresh.read_mart(spark, args.marts, name) for name in refresh.MARTS}
-    with cached(quality.run_checks(refresh.provide_staging(trades, metrics) | marts)) as results:
+    with cached(quality.run_checks(refresh.provide_models(spark, args.trades, args.metrics, args.marts))) as results:
         _print(results)
         return 0 if results.where("not passed").isEmpty() else 1
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run Spark SQL over the staging views and marts."""
+    refresh.provide_models(spark, args.trades, args.metrics, args.marts)
+    _print(spark.sql(args.statement))
+
+
 def _alerts(spark: SparkSession, args: Arguments) -> None:
     """Check the movers mart for spikes, and write and print the report."""
     run = run_alerts(refresh.read_mart(spark, args.marts, refresh.MOVERS), args.report, args.threshold)
@@ -236,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("refresh", _refresh, "trades", "metrics", "marts")
     command("check", _check, "trades", "metrics", "marts")
+    command("sql", _sql, "trades", "metrics", "marts", listing=list(quality.KEYS)).add_argument("statement")
     alerts = command("alerts", _alerts, "marts", "report")
     answer = command("answer", _answer, "marts")
     answer.add_argument("request", choices=_REQUESTS)

@@ -11,8 +11,8 @@ from tickloom.operators.history import mart_versions
 from tickloom.operators.messages import encode_metric, validate_trades
 from tickloom.operators.metrics import Windowing, sliding_metrics
 from tickloom.operators.staging import most_complete
-from tickloom.sources.folders import require_apart
-from tickloom.sources.tables import AppendTable, Batch, SnapshotTable, read_table, replace_table
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import AppendTable, SnapshotTable, read_table, replace_table, require_apart
 from tickloom.sources.topics import Topic
 
 

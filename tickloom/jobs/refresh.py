@@ -3,6 +3,7 @@
 import logging
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from tickloom.operators import marts, quality
 from tickloom.operators.staging import stage_metrics, stage_trades
 from tickloom.session import run_together
 from tickloom.sources import folders
-from tickloom.sources.tables import read_table, replace_table
+from tickloom.sources.tables import read_table, replace_table, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +40,12 @@ def check_locations(spark: SparkSession, trades_path: str, metrics_path: str, ma
     """Fail before anything is replaced if a source is missing or misshapen, or the target unusable."""
     run_together(
         spark,
-        partial(_check_source, spark, trades_path, schemas.TRADE),
-        partial(_check_source, spark, metrics_path, schemas.METRIC),
+        partial(_check_source, spark, "trades", trades_path, schemas.TRADE),
+        partial(_check_source, spark, "metrics", metrics_path, schemas.METRIC),
     )
     for source in (trades_path, metrics_path):
         for name in MARTS:
-            folders.require_apart(spark, source, f"{marts_path}/{name}")
+            require_apart(spark, source, f"{marts_path}/{name}")
     with folders.Draft(spark, marts_path) as trial:
         folders.make_folder(spark, trial.path)
 
@@ -81,6 +82,14 @@ def verify_marts(written: dict[str, DataFrame]) -> DataFrame:
     return sizes.drop("key_count")
 
 
+def provide_models(spark: SparkSession, trades_path: str, metrics_path: str, marts_path: str) -> dict[str, DataFrame]:
+    """Provide the staging views and the marts of the last refresh to the session's SQL; return all five by name."""
+    trades = read_table(spark, trades_path, schemas.STORED_TRADE)
+    metrics = read_table(spark, metrics_path, schemas.METRIC)
+    stored = {name: provide_view(read_mart(spark, marts_path, name), name) for name in MARTS}
+    return provide_staging(trades, metrics) | stored
+
+
 def provide_staging(trades: DataFrame, metrics: DataFrame) -> dict[str, DataFrame]:
     """Provide the views ``stg_trades`` and ``stg_metrics``, and return them by name."""
     staged = {"stg_trades": stage_trades(trades), "stg_metrics": stage_metrics(metrics)}
@@ -103,13 +112,15 @@ def read_mart(spark: SparkSession, marts_path: str, name: str) -> DataFrame:
     return read_table(spark, f"{marts_path}/{name}")
 
 
-def _check_source(spark: SparkSession, path: str, needed: StructType) -> None:
-    if not folders.exists(spark, path):
-        raise RefreshError(f"There is no table at {path}")
-    found = dict(read_table(spark, path).dtypes)
+def _check_source(spark: SparkSession, content: str, path: str, needed: StructType) -> None:
+    """Errors name the table by its ``content``, since a connector's address may hold credentials."""
+    try:
+        found = dict(read_table(spark, path).dtypes)
+    except AnalysisException as error:
+        raise RefreshError(f"There is no table of {content} at the given address") from error
     lacking = [column.simpleString() for column in needed if found.get(column.name) != column.dataType.simpleString()]
     if lacking:
-        raise RefreshError(f"The table at {path} lacks {', '.join(lacking)}")
+        raise RefreshError(f"The table of {content} lacks {', '.join(lacking)}")
 
 
 def _measure(name: str, mart: DataFrame) -> DataFrame:

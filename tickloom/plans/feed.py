@@ -125,9 +125,11 @@ def stream_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DELIVERED_TRADES_SQL = f"""(
-    select *, max(event_time) over (order by epoch_ms(record_ts) // 1800000
-                                    range between unbounded preceding and 1 preceding) - 30000 as watermark
-    from {sql.TOPIC_TRADES})"""
+    with delivered as (select *, epoch_ms(record_ts) // 1800000 as delivery from {sql.TOPIC_TRADES}),
+         marks as (select delivery, max(max(event_time)) over earlier - 30000 as watermark
+                   from delivered group by delivery
+                   window earlier as (order by delivery rows between unbounded preceding and 1 preceding))
+    select * from delivered join marks using (delivery))"""
 
 REPLAYED_WINDOWS_SQL = "select * from " + sql.closed_windows(
     _DELIVERED_TRADES_SQL, sql.RECORD_ORDER, counts="watermark is null or start_ms + 60000 > watermark"

@@ -12,8 +12,8 @@ from tickloom.operators.messages import parse_trades
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.marts import SLIDING_METRICS_SQL
 from tickloom.sources import captures
+from tickloom.sources.batches import Batch
 from tickloom.sources.folders import new_run_folder
-from tickloom.sources.tables import Batch
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.market import metrics_table
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.sources.tables import spread, stream_table
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.tables import stream_table
+from tickloom.sources.topics import FolderTopic, spread
 
 TABLES = {
     "exchange_frames": schemas.FRAME,

@@ -121,11 +121,10 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location, wanted))
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies inside a source, since the two would be read as one table."""
-    first, second = (_full_name(spark, path) for path in (source, target))
-    if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"The target {target} overlaps the source {source}")
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    first, second = (_full_name(spark, path) for path in (one, other))
+    return first.startswith(second) or second.startswith(first)
 
 
 def _temporary_folder() -> str:

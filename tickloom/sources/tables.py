@@ -6,10 +6,8 @@ write, a write that fails leaves the table as it was, and no stored file is ever
 
 import re
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple, Protocol
-from urllib.parse import parse_qsl
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +16,15 @@ from pyspark.sql.types import StructType
 from tickloom.functions.clock import utc_date
 from tickloom.session import cached
 from tickloom.sources import folders
+from tickloom.sources.batches import Batch
+from tickloom.sources.connectors import connector_at
 from tickloom.sources.folders import Draft
 
 
-class Batch(NamedTuple):
-    """Identifies one write. A stream that replays a batch presents the same identity again."""
-
-    writer: str
-    number: int
-
-    @property
-    def name(self) -> str:
-        """A folder name under which one writer's batches sort in order."""
-        return f"{self.writer}-{self.number:010d}"
-
-
-class AppendTarget(Protocol):
-    """Anything that a stream can append its batches to."""
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows of one batch."""
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet file or folder, or the current rows of a table that this module wrote."""
+    """A Parquet file or folder, the current rows of a table that this module wrote, or a connector's table."""
+    if connector := connector_at(path):
+        return connector.read(spark) if schema is None else connector.read(spark).to(schema)
     current = [generations[-1] for generations in _all_generations(spark, path)] or [path]
     return spark.read.parquet(*current) if schema is None else _read(spark, current, schema)
 
@@ -56,6 +39,12 @@ def superseded(spark: SparkSession, path: str) -> list[str]:
     return [folder for generations in _all_generations(spark, path) for folder in generations[:-1]]
 
 
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is, holds or lies inside a source, since the two would be read as one table."""
+    if not connector_at(source) and folders.overlap(spark, source, target):
+        raise ValueError(f"The target {target} overlaps the source {source}")
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A Parquet file or folder as a stream, in which every new file is new input."""
     if folders.is_file(spark, path):
@@ -65,22 +54,6 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, **options:
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
 
 
-def spread(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Share the ``rows`` of the files at ``path`` out by a serial number, if a quarter of the cores would idle.
-
-    That pays before costly work on each row, such as decoding JSON. Large inputs are left where they are.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(path)
-    return rows.repartition(cores, run_of(by)) if files.rdd.getNumPartitions() <= 0.75 * cores else rows
-
-
-def run_of(serial: str) -> Column:
-    """A key that spreads rows evenly but keeps neighbours together, so that they still aggregate well."""
-    return F.shiftright(serial, 8)
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A table that grows by one folder ``batch=<name>`` for each batch."""
@@ -115,31 +88,6 @@ class AppendTable:
         return len(folders.names_in(spark, folder, "part-*")) > 1 or not _read(spark, [folder], self.schema).isEmpty()
 
 
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A table behind any Spark data source, such as a warehouse connector.
-
-    Such a store cannot tell a replayed batch from a new one, so delivery is at least once.
-    """
-
-    format: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows of one batch; an empty batch does not reach the connector."""
-        with cached(rows):
-            if rows.count():
-                rows.write.format(self.format).options(**self.options).mode("append").save()
-
-
-def open_target(address: str, table_at: Callable[[str], AppendTable]) -> AppendTarget:
-    """The table at ``connector:<format>?<option>=<value>&...``, or else ``table_at`` the folder ``address``."""
-    if not address.startswith("connector:"):
-        return table_at(address)
-    name, _, options = address.removeprefix("connector:").partition("?")
-    return ConnectorTable(name, dict(parse_qsl(options)))
-
-
 class SnapshotTable:
     """A table that is replaced in full: of its folders ``generation-<n>``, only the newest counts.
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tickloom import schemas
 from tickloom.sources import folders
-from tickloom.sources.tables import AppendTable, Batch, read_table, spread, stream_table
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import AppendTable, read_table, stream_table
 
 # Spark's increasing ids keep a row's position within its task in this many low bits.
 _ROW_BITS = 33
@@ -187,10 +188,6 @@ class FolderTopic:
         return spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
 
 
-def _file_name(uri: str) -> Column:
-    return F.regexp_replace(uri, r"^\w+:/+", "").alias("file")
-
-
 def open_topic(address: str) -> KafkaTopic | FolderTopic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in a folder; ``?option=value&...`` may follow."""
     place, _, query = address.partition("?")
@@ -201,3 +198,23 @@ def open_topic(address: str) -> KafkaTopic | FolderTopic:
     if not servers or not name:
         raise ValueError(f"Expected kafka://servers/topic, got {place}")
     return KafkaTopic(servers, name, options)
+
+
+def spread(messages: DataFrame, path: str, serial: str) -> DataFrame:
+    """Share out the ``messages`` of the files at ``path``, if those would leave a quarter of the cores idle.
+
+    Decoding costs far more than this shuffle. Large inputs are left where they are.
+    """
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(path)
+    return messages.repartition(cores, run_of(serial)) if files.rdd.getNumPartitions() <= 0.75 * cores else messages
+
+
+def run_of(serial: str) -> Column:
+    """A key that spreads numbered messages evenly but keeps neighbours together, so that they still aggregate well."""
+    return F.shiftright(serial, 8)
+
+
+def _file_name(uri: str) -> Column:
+    return F.regexp_replace(uri, r"^\w+:/+", "").alias("file")

@@ -10,7 +10,8 @@ from tickloom.jobs.incremental import IncrementalBars
 from tickloom.operators import marts
 from tickloom.operators.messages import parse_metrics
 from tickloom.operators.staging import COMPLETENESS, by_window, distinct_windows, most_complete, stage_trades
-from tickloom.sources.tables import Batch, SnapshotTable, UpsertTable
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import SnapshotTable, UpsertTable
 from tickloom.streaming.outputs import Output, TableOutput
 
 _CELL = ("symbol", "hour_of_day", "day_of_week")

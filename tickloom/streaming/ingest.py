@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType
 from tickloom import schemas
 from tickloom.operators.messages import encode_trade, normalize_frames
 from tickloom.session import cached
-from tickloom.sources.tables import AppendTable, AppendTarget, Batch
+from tickloom.sources.batches import AppendTarget, Batch
+from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.outputs import Output
 

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import is_local, session_settings
 from tickloom.sources import folders
-from tickloom.sources.tables import AppendTable, Batch
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import AppendTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"

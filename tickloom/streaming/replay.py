@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import period_start
 from tickloom.sources import folders
-from tickloom.sources.tables import run_of
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, run_of
 
 
 class Replay:

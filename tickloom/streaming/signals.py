@@ -16,7 +16,8 @@ from tickloom.operators.messages import parse_trades
 from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.operators.staging import sound_trades
 from tickloom.session import cached
-from tickloom.sources.tables import AppendTable, Batch
+from tickloom.sources.batches import Batch
+from tickloom.sources.tables import AppendTable
 from tickloom.streaming.outputs import Output, TableOutput, appending
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
