@@ -14,10 +14,13 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        # The recovery tests lose data far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Thousands of tiny jobs are over before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("tickloom-tests", "local[*]", settings)
+    session = build_session("tickloom-tests", "local[4,4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,7 +8,6 @@ import pytest
 from tests.builders import Inbox, frame, payload, trade
 from tickloom import schemas
 from tickloom.cli import main
-from tickloom.sources.tables import read_table
 from tickloom.sources.topics import FolderTopic
 
 
@@ -23,7 +22,7 @@ def tickloom(spark, tmp_path, capsys):
     return run
 
 
-def test_the_commands_work_on_one_anothers_output(spark, tickloom, tmp_path):
+def test_the_commands_work_on_one_anothers_output(tickloom, tmp_path):
     def rows(command):
         status, lines = tickloom(command)
         assert status == 0
@@ -41,9 +40,14 @@ def test_the_commands_work_on_one_anothers_output(spark, tickloom, tmp_path):
     assert rows("answer snapshot --marts @marts")[0]["alerts"][0]["price_change_pct"] == 4.9505
     assert tickloom("alerts --marts @marts --report @report")[1][1] == "📈 AB         | +4.9505% | VWAP: 105.5000"
 
-    rows("follow movers --source @metrics --table @board --checkpoint @follow --catch-up")
-    assert read_table(spark, f"{tmp_path}/board/board").first().price_change_pct == 4.9505
-    assert rows(f"backfill {stored}") == [{"inserted": 3}]
+    rows("follow movers --source @metrics --table @live/mart_top_movers --checkpoint @movers --catch-up")
+    rows("follow bars --source @trades --table @live/mart_ohlcv_1h --checkpoint @bars --catch-up")
+    rows("follow heatmap --source @trades --table @live/mart_volume_heatmap --checkpoint @heatmap --catch-up")
+    for request in ("top-movers", "ohlcv --symbol ab", "heatmap"):
+        assert rows(f"answer {request} --marts @live") == rows(f"answer {request} --marts @marts") != []
+
+    assert rows(f"backfill {stored} --until 2025-03-09T00:04:00") == [{"inserted": 1}]
+    assert rows(f"backfill {stored}") == [{"inserted": 2}]
 
 
 def test_upkeep_commands_and_sql_with_the_trades_behind_a_connector(spark, tickloom, tmp_path):

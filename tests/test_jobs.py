@@ -91,6 +91,12 @@ def test_backfill_leaves_even_bad_rows_alone_and_inserts_nothing_twice(spark, tm
     assert_rows(table.read(spark).select("window_end", "vwap"), [(at(30), None), (at(60), 7.0)])
 
 
+def test_a_bounded_backfill_inserts_no_window_that_its_bounds_cut(spark, tmp_path):
+    trades = builders.trades(spark, [trade(second) for second in range(0, 300, 10)])
+    inserted = maintenance.backfill_windows(trades, metrics_table(str(tmp_path)), since=at(60), until=at(170))
+    assert_rows(inserted.select("window_end", "trade_count"), [(at(120), 6), (at(150), 6)])
+
+
 def test_each_record_is_either_accepted_or_quarantined_with_its_bytes(spark, tmp_path):
     # The second value is noise, made up for the test.
     records = builders.records(spark, [record(0, trade(1, 7.0)), record(1, b"\xff\x00", record_key=b"\xfe")])

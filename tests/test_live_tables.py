@@ -123,7 +123,7 @@ def test_the_board_ends_the_same_however_windows_arrive(spark, follow, tmp_path)
     ]
     board = follow(boards.movers_board, schemas.METRIC, rows[:8], rows[8:60], rows[40:])
     assert_rows(board, marts.top_movers(distinct_windows(builders.windows(spark, rows))))
-    assert read_table(spark, str(tmp_path / "table" / "windows")).count() == 15
+    assert read_table(spark, str(tmp_path / "table" / "_windows")).count() == 15
 
 
 def test_the_live_heatmap_updates_cells_with_null_keys_too(spark, follow):

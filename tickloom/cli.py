@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +157,7 @@ def _history(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert the windows that the metrics table lacks, computed from the stored trades."""
     trades = read_table(spark, args.trades, schemas.STORED_TRADE)
-    inserted = maintenance.backfill_windows(trades, metrics_table(args.metrics))
+    inserted = maintenance.backfill_windows(trades, metrics_table(args.metrics), since=args.since, until=args.until)
     _print(inserted.agg(F.count("*").alias("inserted")))
 
 
@@ -196,6 +197,11 @@ def _given(args: Arguments, *names: str) -> dict:
     return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
@@ -252,7 +258,9 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "trades", "target")
     command("dedupe", _dedupe, "metrics", "target")
     command("history", _history, "metrics", "target")
-    command("backfill", _backfill, "trades", "metrics")
+    backfill = command("backfill", _backfill, "trades", "metrics")
+    for bound in ("since", "until"):
+        backfill.add_argument(f"--{bound}", type=_utc_time, metavar="TIME", help="like 2025-01-31T09:00:00, in UTC")
     command("quarantine", _quarantine, "source", "target")
     command("republish", _republish, "metrics", "topic")
     command("superseded", _superseded, "table")

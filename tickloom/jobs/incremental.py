@@ -13,12 +13,12 @@ from tickloom.sources.tables import UpsertTable
 _KEY = ["symbol", "hour"]
 _FOLDS = {"trade_count": F.sum, "volume": F.sum, "turnover": F.sum, "low": F.min, "high": F.max}
 _SCHEMA = """symbol string, hour timestamp, trade_count bigint, volume double, turnover double,
-             low double, high double, increments array<string>"""
+             low double, high double, vwap double, increments array<string>"""
 _BASE = "base"
 
 
 class IncrementalBars:
-    """A table of unrounded hourly bars, partitioned by day.
+    """A table of unrounded hourly bars, of which a merge rewrites only the days that it touches.
 
     Each bar lists the increments that it contains. That makes a merge safe to repeat, in any order,
     without a ledger that could disagree with the bars after a crash.
@@ -40,14 +40,14 @@ class IncrementalBars:
     def read(self, spark: SparkSession) -> DataFrame:
         """The bars, with their ``origin``: kept as seeded, updated by increments, or inserted by them."""
         origin = f"""case when not array_contains(increments, '{_BASE}') then 'inserted'
-                          when array_size(increments) > 1 then 'updated' else 'kept' end as origin"""
-        return self._table.read(spark).selectExpr(*_KEY, *_FOLDS, f"{VWAP} as vwap", origin)
+                          when array_size(increments) > 1 then 'updated' else 'kept' end"""
+        return self._table.read(spark).withColumn("origin", F.expr(origin)).drop("increments")
 
 
 def _bars(trades: DataFrame, increment: str) -> DataFrame:
     staged = {"traded_at": as_timestamp("trade_time"), "trade_value": F.expr("price * quantity")}
     totals = hourly_totals(sound_trades(trades.withColumns(staged), "traded_at"))
-    return totals.select(*_KEY, *_FOLDS, F.array(F.lit(increment)).alias("increments"))
+    return totals.select(*_KEY, *_FOLDS, F.expr(VWAP).alias("vwap"), F.array(F.lit(increment)).alias("increments"))
 
 
 def _add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -58,4 +58,4 @@ def _add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
     figures = (fold(name).alias(name) for name, fold in _FOLDS.items())
     increments = F.flatten(F.collect_list("increments")).alias("increments")
-    return stored.unionByName(unseen).groupBy(*_KEY).agg(*figures, increments)
+    return stored.unionByName(unseen).groupBy(*_KEY).agg(*figures, increments).withColumn("vwap", F.expr(VWAP))

@@ -1,6 +1,7 @@
 """Jobs that keep the stored trades and metrics in order after replays, restarts and downtime."""
 
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,15 +54,29 @@ def write_mart_history(spark: SparkSession, source: str, target: str) -> DataFra
     return replace_table(mart_versions(read_table(spark, source, schemas.METRIC)), target)
 
 
-def backfill_windows(trades: DataFrame, metrics: AppendTable, windowing: Windowing = Windowing()) -> DataFrame:
+def backfill_windows(
+    trades: DataFrame,
+    metrics: AppendTable,
+    windowing: Windowing = Windowing(),
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
     """Insert the windows of ``trades`` that the metrics table lacks, and return them.
 
-    Stored rows, good or bad, stay as they are. A second run therefore finds nothing to insert.
+    Stored rows, good or bad, stay as they are. A second run therefore finds nothing to insert. With
+    ``since`` and ``until``, only the windows wholly between the two are made, from that time's rows alone.
     """
     spark = trades.sparkSession
-    computed = sliding_metrics(trades.where("symbol is not null"), windowing)
+    needed, wanted = F.isnotnull("symbol"), F.lit(True)
+    if since:
+        needed &= F.col("event_time") >= F.unix_millis(F.lit(since))
+        wanted &= F.col("window_end") >= since + timedelta(seconds=windowing.length_seconds)
+    if until:
+        needed &= F.col("event_time") < F.unix_millis(F.lit(until))
+        wanted &= F.col("window_end") <= until
+    computed, stored = sliding_metrics(trades.where(needed), windowing), metrics.read(spark)
     batch = _one_off("backfill")
-    metrics.append(computed.join(metrics.read(spark), ["symbol", "window_end"], "left_anti"), batch)
+    metrics.append(computed.where(wanted).join(stored.where(wanted), ["symbol", "window_end"], "left_anti"), batch)
     return metrics.read(spark, batch)
 
 

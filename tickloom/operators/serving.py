@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import display_time
-from tickloom.functions.prices import DISPLAY_DECIMALS, all_rounded
+from tickloom.functions.prices import DISPLAY_DECIMALS, PRICE_DECIMALS, all_rounded
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT, spikes
 from tickloom.operators.marts import biggest_move_first
 from tickloom.operators.series import first_rows, numbered
@@ -39,8 +39,9 @@ def top_movers(movers: DataFrame, limit: int = 10) -> DataFrame:
 
 def newest_bars(bars: DataFrame, symbol: str, limit: int = 24) -> DataFrame:
     """The ``limit`` newest hourly bars of one symbol, which may be given in any case."""
-    own = bars.where(F.col("symbol") == symbol.upper())
-    return first_rows(own, limit, F.desc_nulls_last("hour")).withColumn("hour", display_time("hour"))
+    figures = all_rounded(PRICE_DECIMALS, "volume", "turnover", "low", "high", "vwap")
+    own = bars.where(F.col("symbol") == symbol.upper()).select("symbol", "hour", "trade_count", *figures)
+    return first_rows(own, limit, F.desc_nulls_last("hour")).withColumns({"hour": display_time("hour"), **figures})
 
 
 def heatmap(cells: DataFrame, symbol: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Tables that a stream keeps current, so that nothing has to rebuild them from all history."""
+"""Tables that a stream keeps current, so that nothing has to rebuild them from all history.
+
+The board, the heatmap and the bars have the columns of the three marts, and can be served in their place.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +26,13 @@ _VERSIONED_METRIC = schemas.extended(schemas.METRIC, **_VERSION, seeded=BooleanT
 def movers_board(
     metrics: DataFrame, path: str, lookback: int = marts.LOOKBACK_WINDOWS, buckets: int = 4
 ) -> TableOutput:
-    """Keep ``<path>/board``, shaped like the movers mart, current from a stream of closed windows.
+    """Keep the top movers current from a stream of closed windows.
 
     Only each symbol's latest few windows can ever matter, so only those are remembered, in
-    ``<path>/windows``. Late and repeated rows may come in any batch; a repeated window counts once.
+    ``<path>/_windows``. Late and repeated rows may come in any batch; a repeated window counts once.
     """
-    remembered = UpsertTable(f"{path}/windows", schemas.METRIC, _bucket(buckets))
-    board = SnapshotTable(f"{path}/board")
+    remembered = UpsertTable(f"{path}/_windows", schemas.METRIC, _bucket(buckets))
+    board = SnapshotTable(path)
 
     def latest(windows: DataFrame) -> DataFrame:
         return marts.latest_windows(distinct_windows(windows), lookback + 1).drop("recency")
