@@ -66,6 +66,11 @@ def test_upkeep_commands_and_sql_with_the_trades_behind_a_connector(spark, tickl
     assert tickloom("superseded --table @clean")[1] == [f"{tmp_path}/clean/generation-0000000000"]
 
 
+def test_a_refresh_without_its_source_says_so_and_fails(tickloom, caplog):
+    assert tickloom("refresh --trades @absent --metrics @absent --marts @marts") == (1, [])
+    assert "no table of trades" in caplog.text
+
+
 def test_a_plan_runs_by_name(spark, awkward_capture, capsys):
     assert main(["run", "alert_threshold_sweep", awkward_capture], spark) == 0
     assert len(capsys.readouterr().out.splitlines()) == 12

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import Inbox, at, data_files, forget_last_commit, frame, payload, trade
-from tests.compare import assert_rows, dicts_of
+from tests.compare import assert_matches_sql, assert_rows, dicts_of
 from tickloom import schemas
 from tickloom.operators.messages import parse_metrics, parse_trades
 from tickloom.operators.metrics import newest_versions
@@ -56,6 +56,15 @@ def test_the_producer_resumes_without_losing_or_doubling_a_frame(spark, tmp_path
     assert_rows(rejects.read(spark), [(3, at(0), "ping", "unreadable")])
 
 
+def test_every_frame_is_either_published_or_rejected(spark, awkward_capture, tmp_path):
+    topic, rejects = FolderTopic(str(tmp_path / "topic")), rejected_frames_table(str(tmp_path / "rejects"))
+    frames = captures.stream(spark, awkward_capture, "exchange_frames")
+    ingest_frames(frames, topic, rejects).run(str(tmp_path / "progress"))
+    assert_matches_sql(rejects.read(spark), feed.REJECTED_FRAMES_SQL, awkward_capture)
+    handled = rejects.read(spark).select("frame_id").union(topic.read(spark).select("record_offset"))
+    assert_rows(handled, captures.table(spark, awkward_capture, "exchange_frames").select("frame_id"))
+
+
 def test_open_windows_survive_restarts_and_closed_ones_stay_closed(spark, inbox, job_with, tmp_path):
     job = job_with(
         trades=trades_table(str(tmp_path / "trades")),

@@ -25,6 +25,8 @@ from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
 from tickloom.streaming.market import MarketStream, metrics_table, trades_table
 from tickloom.streaming.outputs import have_ended, stopping
 
+log = logging.getLogger("tickloom")
+
 Arguments = argparse.Namespace
 
 # How a stream is opened from a --source of each kind, and which kind each live table follows.
@@ -65,8 +67,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command is _answer and args.request == "ohlcv" and args.symbol is None:
         parser.error("ohlcv needs --symbol")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("tickloom").setLevel(logging.INFO)
-    return args.command(spark or build_session(), args) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return args.command(spark or build_session(), args) or 0
+    except (refresh.RefreshError, maintenance.CompactionError) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:

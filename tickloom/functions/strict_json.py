@@ -14,7 +14,7 @@ from tickloom.schemas import extended
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
 _WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+\}\z"
+_EMPTY_OBJECT = r"\A\{[ \t\r\n]*+\}\z"
 
 # What a number, boolean, array or object looks like after it was read into a string field.
 _OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|[-\d][-+.eE\d]*+)\z)"
@@ -53,6 +53,6 @@ def only_if_string(value: Column, text: Column, path: str) -> Column:
 
 
 def _ready_for_a_field(text: Column) -> Column:
-    """The text without trailing white space, and with a first field if it is an empty object."""
-    tidied = F.regexp_replace(F.rtrim(text, F.lit(_WHITE_SPACE)), _EMPTY_OBJECT, '{"":0}')
+    """The text without white space around it, and with a first field if it is an empty object."""
+    tidied = F.regexp_replace(F.btrim(text, F.lit(_WHITE_SPACE)), _EMPTY_OBJECT, '{"":0}')
     return F.when(text.endswith("}") & text.contains(":"), text).otherwise(tidied)

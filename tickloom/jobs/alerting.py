@@ -29,5 +29,4 @@ def run_alerts(movers: DataFrame, report_path: str, threshold: float = alerts.SP
     lines = alerts.report(found)
     with Draft(movers.sparkSession, report_path) as draft:
         lines.orderBy("line_no").select("line").write.text(draft.path)
-        SnapshotTable(report_path).adopt(movers.sparkSession, draft)
-    return AlertRun(found, count, lines, draft.path)
+        return AlertRun(found, count, lines, SnapshotTable(report_path).adopt(movers.sparkSession, draft))

@@ -170,7 +170,7 @@ def stray_prices(trades: DataFrame, factor: float = 2.0, min_trades: int = 5) ->
     """Trades priced more than ``factor`` times above or below their symbol's typical price of the UTC day.
 
     One such trade spoils a candle's high or low and can raise a false alert. Only days whose extremes
-    show that they hold one are searched, and only if they have ``min_trades`` to judge by.
+    show that they hold one are searched, and only if they have ``min_trades`` to go by.
     """
 
     def strays(price: str) -> Column:

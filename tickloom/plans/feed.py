@@ -6,15 +6,14 @@ from tickloom import schemas
 from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.jobs import refresh
 from tickloom.jobs.alerting import run_alerts
-from tickloom.operators.messages import parse_metrics, parse_trades
+from tickloom.operators.messages import normalize_frames, parse_metrics, parse_trades
 from tickloom.operators.metrics import newest_versions
 from tickloom.plans import sql_parts as sql
 from tickloom.sources import captures
 from tickloom.sources.folders import new_run_folder
-from tickloom.sources.tables import AppendTable
-from tickloom.sources.topics import FolderTopic
+from tickloom.sources.topics import FolderTopic, spread
 from tickloom.streaming import monitoring
-from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
+from tickloom.streaming.ingest import REJECTED_FRAME, ingest_frames, rejected_frames_table
 from tickloom.streaming.market import MarketStream, metrics_table, trades_table
 from tickloom.streaming.outputs import stopping
 from tickloom.streaming.replay import Replay
@@ -22,8 +21,7 @@ from tickloom.streaming.replay import Replay
 
 def ingest_exchange_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer over the captured frames, and return the trades as it published them."""
-    topic, _ = _ingest(spark, data_dir)
-    return parse_trades(topic.read(spark)).selectExpr(
+    return parse_trades(_ingest(spark, data_dir).read(spark)).selectExpr(
         "record_offset as frame_id", "string(record_key) as record_key", *schemas.TRADE.names
     )
 
@@ -54,9 +52,9 @@ PUBLISHED_TRADES_SQL = f"""
 
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the producer over the captured frames, and return those that were no trades, with the reason."""
-    _, rejects = _ingest(spark, data_dir)
-    return rejects.read(spark)
+    """The captured frames that the producer would not publish, each with the reason. Nothing is written."""
+    frames = _spread_frames(captures.table(spark, data_dir, "exchange_frames"), data_dir)
+    return normalize_frames(frames).where("reason is not null").select(*REJECTED_FRAME.names)
 
 
 REJECTED_FRAMES_SQL = f"""
@@ -139,7 +137,7 @@ REPLAYED_WINDOWS_SQL = "select * from " + sql.closed_windows(
 def feed_to_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole platform: frames become trades, closed windows, marts and alerts. Returns the movers."""
     run = new_run_folder(spark)
-    topic, _ = _ingest(spark, data_dir)
+    topic = _ingest(spark, data_dir)
     trades, metrics = trades_table(f"{run}/trades"), metrics_table(f"{run}/metrics")
     MarketStream(topic, f"{run}/progress", trades, metrics).run(spark, catch_up=True)
     movers = refresh.build_models(trades.read(spark), metrics.read(spark), f"{run}/marts")[refresh.MOVERS]
@@ -181,11 +179,16 @@ def _trade_topic(data_dir: str) -> FolderTopic:
     return captures.topic(data_dir, "trade_records")
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, AppendTable]:
+def _spread_frames(frames: DataFrame, data_dir: str) -> DataFrame:
+    return spread(frames, captures.path(data_dir, "exchange_frames"), "frame_id")
+
+
+def _ingest(spark: SparkSession, data_dir: str) -> FolderTopic:
     run = new_run_folder(spark)
-    topic, rejects = FolderTopic.create(spark, f"{run}/trades"), rejected_frames_table(f"{run}/rejected")
-    ingest_frames(captures.frames(spark, data_dir), topic, rejects).run(f"{run}/progress")
-    return topic, rejects
+    frames = _spread_frames(captures.stream(spark, data_dir, "exchange_frames"), data_dir)
+    topic = FolderTopic.create(spark, f"{run}/trades")
+    ingest_frames(frames, topic, rejected_frames_table(f"{run}/rejected")).run(f"{run}/progress")
+    return topic
 
 
 def _whole_job(spark: SparkSession, data_dir: str, **settings: int) -> MarketStream:

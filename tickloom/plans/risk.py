@@ -13,7 +13,7 @@ _RETURNS_SQL = f"""(
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volatility from one-minute returns, to judge what move is unusual for it."""
+    """Each symbol's daily volatility from one-minute returns, to tell what move is unusual for it."""
     return risk.realized_volatility(captures.table(spark, data_dir, "raw_trades"))
 
 

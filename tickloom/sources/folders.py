@@ -44,39 +44,36 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-class Draft:
-    """A folder with a fresh name that readers skip. It is the only kind of folder that the library removes.
+class OwnFolder:
+    """A folder that this run has made. It is the only kind that the library removes from a store."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        store, location = _locate(self._spark, self.path)
+        store.delete(location, True)
 
-    As a context manager, it removes whatever was not published by the end of the block.
-    """
+
+class Draft:
+    """A fresh ``path`` to write to, which readers of ``parent`` skip. What the block does not publish is removed."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
-        self._published = False
-        self.path = f"{parent}/_draft-{uuid.uuid4().hex}"
+        self._hidden = OwnFolder(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        self.path = f"{self._hidden.path}/rows"
 
     def __enter__(self) -> "Draft":
         return self
 
     def __exit__(self, *failure) -> None:
-        if not self._published:
-            self.discard()
-
-    def split_off(self, subfolder: str) -> "Draft":
-        """One of the folders that were written into this one, as a draft of its own."""
-        part = Draft(self._spark, self.path)
-        part.path = f"{self.path}/{subfolder}"
-        return part
-
-    def publish(self, target: str) -> None:
-        """Rename the folder to ``target``, where readers find all of it at once."""
-        move(self._spark, self.path, target)
-        self.path, self._published = target, True
-
-    def discard(self) -> None:
-        """Remove the folder, under whichever name it has now."""
-        store, location = _locate(self._spark, self.path)
-        store.delete(location, True)
+        self._hidden.remove()
+
+    def publish(self, target: str, subfolder: str = "") -> OwnFolder:
+        """Rename what was written, or one of its folders, to the new name ``target``, where it appears all at once."""
+        move(self._spark, f"{self.path}/{subfolder}", target)
+        return OwnFolder(self._spark, target)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

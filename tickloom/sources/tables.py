@@ -18,7 +18,7 @@ from tickloom.session import cached
 from tickloom.sources import folders
 from tickloom.sources.batches import Batch
 from tickloom.sources.connectors import connector_at
-from tickloom.sources.folders import Draft
+from tickloom.sources.folders import Draft, OwnFolder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ class SnapshotTable:
 
     def __init__(self, path: str) -> None:
         self.path = path
-        self._own: deque[Draft] = deque()
+        self._own: deque[OwnFolder] = deque()
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table's rows; none before the first write."""
@@ -110,17 +110,16 @@ class SnapshotTable:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             if verify:
                 verify(_read(spark, [draft.path], rows.schema))
-            self.adopt(spark, draft)
-        return _read(spark, [draft.path], rows.schema)
+            return _read(spark, [self.adopt(spark, draft)], rows.schema)
 
-    def adopt(self, spark: SparkSession, draft: Draft) -> None:
-        """Make a written draft the newest generation."""
+    def adopt(self, spark: SparkSession, draft: Draft, subfolder: str = "") -> str:
+        """Make a written draft, or one of its folders, the newest generation, and return where that is."""
         stored = _generations(spark, self.path)
         number = int(stored[-1].rpartition("-")[2]) + 1 if stored else 0
-        draft.publish(f"{self.path}/generation-{number:010d}")
-        self._own.append(draft)
+        self._own.append(draft.publish(f"{self.path}/generation-{number:010d}", subfolder))
         if len(self._own) > 2:
-            self._own.popleft().discard()
+            self._own.popleft().remove()
+        return self._own[-1].path
 
 
 class UpsertTable:
@@ -161,8 +160,7 @@ class UpsertTable:
         with Draft(spark, self.path) as draft:
             placed.write.partitionBy("shard").parquet(draft.path)
             for name in folders.names_in(spark, draft.path, "shard=*"):
-                shard = self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}"))
-                shard.adopt(spark, draft.split_off(name))
+                self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}")).adopt(spark, draft, name)
 
 
 def _generations(spark: SparkSession, path: str) -> list[str]:

@@ -25,7 +25,7 @@ def notifications(
 ) -> TableOutput:
     """Append to an outbox each symbol's first spike, then each that ends a cooldown after the last one sent.
 
-    Only spikes leave the JVM, and repeats of a window are merged before the shuffle. A symbol's
+    Only spikes leave the JVM, and each task merges its repeats of a window before the shuffle. A symbol's
     state is its last notification and the few windows suppressed since. A spike that arrives after
     a later one was notified is stale, and is ignored.
     """
@@ -36,7 +36,7 @@ def notifications(
     )
     notify = partial(_notify, cooldown_seconds * 1_000_000)
     outbox = (
-        spikes.mapInPandas(lambda chunks: map(_strongest_per_window, chunks), spikes.schema)
+        spikes.mapInPandas(_merge_repeats, spikes.schema)
         .groupBy("symbol")
         .applyInPandasWithState(notify, _NOTIFICATION, _WAIT, "append", GroupStateTimeout.NoTimeout)
         .withColumn("window_end", F.timestamp_micros("end_us"))
@@ -53,6 +53,11 @@ def _strongest_per_window(*chunks: pd.DataFrame) -> pd.DataFrame:
     return ordered.drop_duplicates(["symbol", "end_us"], keep="last")
 
 
+def _merge_repeats(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if merged := [_strongest_per_window(chunk) for chunk in chunks]:
+        yield _strongest_per_window(*merged)
+
+
 def _notify(cooldown_us: int, key: tuple, chunks: Iterator[pd.DataFrame], wait: GroupState) -> Iterator[pd.DataFrame]:
     notified, suppressed = (wait.get[0], set(wait.get[1])) if wait.exists else (None, set())
     # Merged chunk by chunk, a batch takes memory for its distinct windows only.
