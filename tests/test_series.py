@@ -60,7 +60,8 @@ def test_running_aggregates_carry_over_slices_and_take_ties_together(points, fol
     assert_rows(running.select("symbol", "t", "v"), tied.select("symbol", "t", fold("v").over(frame)).distinct())
 
 
-def test_as_of_join_equals_a_search_through_all_quotes(spark):
+@pytest.mark.parametrize("hot_rows", [5, 1000])
+def test_as_of_join_equals_a_search_through_all_quotes(spark, hot_rows):
     rng = random.Random(5)
 
     def moment():
@@ -73,11 +74,22 @@ def test_as_of_join_equals_a_search_through_all_quotes(spark):
         "t",
         spark.createDataFrame(pd.DataFrame(quotes, columns=["symbol", "quoted"])),
         "quoted",
+        hot_rows=hot_rows,
     )
     expected = [(name, t, max((q for s, q in quotes if s == name and q <= t), default=None)) for name, t in events]
     assert_rows(joined, expected)
 
 
+def test_as_of_join_shares_copies_of_one_event_among_tasks(spark):
+    copies = spark.range(0, 1600, 1, 16).selectExpr("'AB' as symbol", "5 + id div 1600 as t")
+    quotes = spark.range(3).selectExpr("'AB' as symbol", "id * 4 as quoted")
+    plain_shuffle = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, plain_shuffle | {"spark.sql.shuffle.partitions": "16"}):
+        joined = series.join_latest(copies, "t", quotes, "quoted", hot_rows=100)
+        shares = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("quoted")))]
+    assert sum(shares) == 1600 and max(shares) <= 400
+
+
 def test_numbering_runs_on_across_many_partitions(spark):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "7"}):
         result = series.numbered(spark.range(1000).repartition(5), F.desc("id"))

@@ -13,7 +13,7 @@ from tickloom.functions.prices import PRICE_DECIMALS, rounded
 from tickloom.operators.graph import connected_components
 from tickloom.operators.risk import minute_returns
 from tickloom.operators.staging import sound_trades
-from tickloom.session import ship_with_tasks
+from tickloom.session import ship_with_tasks, shuffle_tasks
 from tickloom.sources.folders import checkpointed, written_out
 
 ship_with_tasks(__name__)
@@ -54,7 +54,7 @@ def return_correlation(
             }
         )
         # The work lies in the products, so Spark must not merge these partitions for being small in bytes.
-        .repartition(int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low", "high", "days")
+        .repartition(shuffle_tasks(trades.sparkSession), "low", "high", "days")
         .groupBy("low", "high", "days")
         .applyInArrow(_multiply_blocks, _PAIR_SUMS)
         .groupBy("symbol_a", "symbol_b")

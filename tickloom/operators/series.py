@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, period_number, period_start
+from tickloom.session import shuffle_tasks
 from tickloom.sources.folders import checkpointed
 
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -109,33 +110,47 @@ def running(
 
 
 def join_latest(
-    events: DataFrame, event_ms: str, quotes: DataFrame, quote_ms: str, slot: int = 5 * MINUTE
+    events: DataFrame, event_ms: str, quotes: DataFrame, quote_ms: str, slot: int = 5 * MINUTE, hot_rows: int = 500_000
 ) -> DataFrame:
     """As-of join: give each event the columns of its symbol's latest quote, however old, or nulls.
 
     Among quotes of one symbol and time, the greatest by their columns counts. Quotes become validity
-    intervals, cut at the start of each slot that has events. Events then need only a plain join on
-    symbol and slot, which Spark can split when one key is hot.
+    intervals, cut at the start of each slot that has events, so that events need only a plain join on
+    symbol and slot. A slot with more than ``hot_rows`` events is salted, to share it among the tasks.
     """
     if DAY % slot:
         raise ValueError("Slots must divide a day")
-    slotted = events.withColumn("_slot", period_sort_key(event_ms, slot))
-    payload = [name for name in quotes.columns if name != "symbol"]
-    starts = F.expr(quote_ms).alias("_from")
-    timeline = quotes.select("symbol", starts, F.struct(starts, *payload).alias("quote")).unionByName(
-        events.select("symbol", period_start(event_ms, slot).alias("_from")).distinct(), allowMissingColumns=True
-    )
-    intervals = running(timeline, ["symbol"], "_from", period_sort_key("_from", DAY), F.max, ["quote"]).select(
-        F.col("symbol").alias("_symbol"),
-        period_sort_key("_from", slot).alias("_quote_slot"),
-        "_from",
-        F.lead("_from").over(Window.partitionBy("slice", "symbol").orderBy("_from")).alias("_until"),
-        *(F.col("quote")[name].alias(name) for name in payload),
+    slots = checkpointed(events.groupBy("symbol", period_start(event_ms, slot).alias("_from")).count())
+    event_slot, quote_slot = period_sort_key(event_ms, slot), period_sort_key("_from", slot)
+
+    # No more slots than there are tasks can each exceed a task's share, which bounds this list.
+    tasks = shuffle_tasks(events.sparkSession)
+    busiest = slots.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(tasks)
+    hot = [key for (key,) in busiest.select(quote_slot).collect()]
+    one_salt = F.when(event_slot.isin(hot), F.spark_partition_id() % tasks).otherwise(0)
+    each_salt = F.explode(F.sequence(F.lit(0), F.when(quote_slot.isin(hot), tasks - 1).otherwise(0)))
+
+    intervals = _validity(quotes, quote_ms, slots.drop("count")).select(
+        F.col("symbol").alias("_symbol"), quote_slot.alias("_slot"), each_salt.alias("_salt"), "_from", "_to", "quote"
     )
     matches = F.expr(
-        f"_slot = _quote_slot and symbol = _symbol and _from <= {event_ms} and (_until is null or {event_ms} < _until)"
+        f"""_event_slot = _slot and symbol = _symbol and _event_salt = _salt
+            and _from <= {event_ms} and (_to is null or {event_ms} < _to)"""
+    )
+    return (
+        events.withColumns({"_event_slot": event_slot, "_event_salt": one_salt})
+        .join(intervals, matches, "left")
+        .select(*events.columns, *(f"quote.{name}" for name in quotes.columns if name != "symbol"))
     )
-    return slotted.join(intervals, matches, "left").select(*events.columns, *payload)
+
+
+def _validity(quotes: DataFrame, quote_ms: str, cuts: DataFrame) -> DataFrame:
+    """The ``quote`` in force ``_from`` each quote and each of the ``cuts``, ``_to`` the next within the day."""
+    starts = F.expr(quote_ms).alias("_from")
+    quote = F.struct(starts, *(name for name in quotes.columns if name != "symbol")).alias("quote")
+    timeline = quotes.select("symbol", starts, quote).unionByName(cuts, allowMissingColumns=True)
+    in_force = running(timeline, ["symbol"], "_from", period_sort_key("_from", DAY), F.max, ["quote"])
+    return in_force.withColumn("_to", F.lead("_from").over(Window.partitionBy("slice", "symbol").orderBy("_from")))
 
 
 def first_rows(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import is_local, session_settings
+from tickloom.session import is_local, session_settings, shuffle_tasks
 from tickloom.sources import folders
 from tickloom.sources.batches import Batch
 from tickloom.sources.tables import AppendTable
@@ -63,8 +63,7 @@ class Output:
         settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         if is_local(spark):
             # Every batch commits every state partition, and one machine gains nothing from more than it has cores.
-            partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-            settings[_SHUFFLE_PARTITIONS] = str(partitions)
+            settings[_SHUFFLE_PARTITIONS] = str(min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
         return settings
 
 
