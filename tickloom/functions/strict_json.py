@@ -4,7 +4,9 @@ Left to itself, ``from_json`` accepts single quotes, ``NaN`` and anything after
 reads numbers into string fields, and gives the same answer for ``{}`` as for noise.
 """
 
+import secrets
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +15,37 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from tickloom.schemas import extended
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flawed"}
+# A field of this name is slipped in before a text's last character, and is read only if that character closes the
+# object. No sender can know the name, so no message can bring the field along.
+_END = f"_{secrets.token_hex(8)}"
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_OBJECT = r"\A\{[ \t\r\n]*+\}\z"
 
 # What a number, boolean, array or object looks like after it was read into a string field.
 _OTHER_JSON_VALUE = r"\A(?:[\[{]|(?:true|false|[-\d][-+.eE\d]*+)\z)"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The types of JSON values by their first character, once every string has been given an "s" as its first.
+_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def with_decoded(rows: DataFrame, text: Column, schema: StructType, columns: Mapping[str, Column]) -> DataFrame:
     """Parse ``text`` once, and add ``columns``, which see the result as the struct ``message``.
 
     That is null unless the text is one complete JSON object. Missing fields and mistyped numbers or
-    booleans are null in it; the other fields are kept.
+    booleans are null in it; the other fields are kept. Keys may repeat.
     """
-    # A field slipped in before the last character is read only if that character closes the object.
-    marked = F.expr("""string(overlay(_bytes placing binary(',"_end":true') from length(_bytes) for 0))""")
-    parsed = F.from_json(marked, extended(schema, _end=BooleanType(), _flawed=StringType()), _OPTIONS)
-    # Spark goes on after a mistyped field, but also after bad syntax within a field, so those texts are checked.
-    complete = "message._end and (message._flawed is null or try_parse_json(message._flawed) is not null)"
+    marked = F.expr(f"""string(overlay(_bytes placing binary(',"{_END}":true') from length(_bytes) for 0))""")
+    parsed = F.from_json(marked, extended(schema, **{_END: BooleanType()}, _flawed=StringType()), _OPTIONS)
+    # Spark goes on after a mistyped field, but also after bad syntax within a field, so those texts are read
+    # again with every field skipped, which stops at bad syntax.
+    flawed = F.col("message._flawed")
+    well_formed = F.when(flawed.isNull(), True).otherwise(F.from_json(flawed, f"{_END} boolean", _OPTIONS)[_END])
     # Filters cannot be pushed below a generator, so no later filter makes Spark parse a text again.
     decoded = F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
     return (
         rows.withColumn("_bytes", _ready_for_a_field(text).cast("binary"))
         .withColumn("message", parsed)
-        .withColumn("message", F.expr(f"if({complete}, message, null)"))
+        .withColumn("message", F.when(F.col("message")[_END] & well_formed, F.col("message")))
         .select(*rows.columns, decoded)
     )
 
@@ -46,12 +55,26 @@ def only_if_string(value: Column, text: Column, path: str) -> Column:
 
     Only the rare values that could have been something else are looked up a second time.
     """
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant"))
+    keys = path.split(".")
+    schema = reduce(lambda inner, key: f"struct<{key}: {inner}>", reversed(keys), "variant")
+    json_type = F.schema_of_variant(reduce(lambda outer, key: outer[key], keys, F.from_json(text, schema, _OPTIONS)))
     settled = value.isNull() | value.between("A", "Z") | ~value.rlike(_OTHER_JSON_VALUE)
     # Spark works out what first conditions share for every row, so the lookup has to come second.
     return F.when(settled, value).when(json_type == "STRING", value)
 
 
+def field_types(text: Column) -> Column:
+    """The ``name`` and JSON ``type`` of each field of a well-formed object, in order, repeated keys included."""
+
+    def typed(entry: Column) -> Column:
+        kind = F.when(entry["value"].isNull(), "null")
+        for initial, name in _TYPE_BY_INITIAL.items():
+            kind = kind.when(entry["value"].startswith(initial), name)
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), kind.otherwise("number").alias("type"))
+
+    return F.transform(F.map_entries(F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string, string>")), typed)
+
+
 def _ready_for_a_field(text: Column) -> Column:
     """The text without white space around it, and with a first field if it is an empty object."""
     tidied = F.regexp_replace(F.btrim(text, F.lit(_WHITE_SPACE)), _EMPTY_OBJECT, '{"":0}')
