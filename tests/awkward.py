@@ -20,7 +20,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     stored = [_trade(rng, centre + rng.randrange(-1200, 1200) / 2) for centre in BURSTS for _ in range(400)]
     windows = [row for symbol in dict.fromkeys(SYMBOLS) for centre in BURSTS for row in _windows(rng, symbol, centre)]
-    return {
+    made = {
         "raw_trades": stored + rng.choices(stored, k=100) + [trade(5, 100.5, 2.0, "VORNQZD")] * 1400,
         "raw_metrics": windows + rng.choices(windows, k=100) + [window(60, 100.0, 102.0, "CD")] * 600,
         "trade_records": _trade_records(rng),
@@ -28,6 +28,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "exchange_frames": _frames(rng),
         "tracked_pairs": [{"pair": pair, "stream_name": f"{pair}@trade"} for pair in ("ab", "aB", "岚qzd", "éz", "12")],
     }
+    return made | {"run_metrics": made["raw_metrics"], "run_metric_records": made["metric_records"]}
 
 
 def _price(rng: random.Random) -> float:

@@ -91,6 +91,10 @@ def _plain(value):
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(kind: pa.DataType) -> str:
+    if pa.types.is_list(kind):
+        return f"list of {_type_name(kind.value_type)}"
+    return "timestamp" if pa.types.is_timestamp(kind) else str(kind)

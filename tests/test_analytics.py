@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tests import builders
@@ -106,6 +107,17 @@ def test_returns_that_are_constant_in_the_common_minutes_correlate_with_nothing(
     assert_rows(comovement.return_correlation(builders.trades(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("noise", [1e-8, 1e-9, 1e-3])
+def test_correlations_of_steadily_drifting_returns_match_numpy_across_midnight(spark, noise):
+    shared, own = np.random.default_rng(0).normal(0, noise, (2, 40))
+    walks = [walk(symbol, returns, DAY - 900) for symbol, returns in [("A", 0.01 + shared), ("B", 0.01 + shared + own / 3)]]
+    prices = np.array([[row["price"] for row in rows] for rows in walks])
+    expected = round(float(np.corrcoef(np.log(prices[:, 1:] / prices[:, :-1]))[0, 1]), 6)
+    for block_days in (1, 10_000):
+        result = comovement.return_correlation(builders.trades(spark, walks[0] + walks[1]), block_days=block_days)
+        assert_rows(result, [("A", "B", 40, expected)])
+
+
 def test_symbols_that_never_trade_together_are_grouped_through_others(spark):
     zigzag = [0.01 * (minute % 3) for minute in range(10)]
     pairs = enumerate(["DB", "BC", "CA", "XY"])

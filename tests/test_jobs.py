@@ -1,17 +1,23 @@
 """Batch jobs: running them again, and what happens when a step fails."""
 
+from datetime import date
+
 import pytest
 
 from tests import builders
 from tests.builders import at, data_files, mover, record, trade, window
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tickloom import schemas
 from tickloom.jobs import maintenance, refresh
 from tickloom.jobs.incremental import IncrementalBars
 from tickloom.plans import marts
 from tickloom.sources import captures
 from tickloom.sources.batches import Batch
-from tickloom.sources.tables import SnapshotTable, read_table
-from tickloom.streaming.market import metrics_table
+from tickloom.sources.tables import LayoutError, SnapshotTable, read_table, stream_table
+from tickloom.sources.topics import FolderTopic
+from tickloom.streaming.boards import live_heatmap
+from tickloom.streaming.market import metrics_table, trades_table
+from tickloom.streaming.outputs import Output
 
 
 @pytest.fixture
@@ -56,6 +62,49 @@ def test_compaction_partitions_by_date_and_replaces_its_output(spark, sources, t
     assert len({name.rpartition("/")[0] for name in written.inputFiles()}) == 3
 
 
+def test_a_stream_over_a_thrice_compacted_table_counts_each_trade_once(spark, sources, tmp_path):
+    compact, progress = str(tmp_path / "compact"), str(tmp_path / "progress")
+    for _ in range(3):
+        maintenance.compact_trades(spark, sources[0], compact)
+    trades_table(compact).append(builders.trades(spark, [trade(5)]), Batch("stream", 0))
+    output, read = live_heatmap(stream_table(spark, compact, schemas.STORED_TRADE, progress), str(tmp_path / "cells"))
+    output.run(progress)
+    assert rows_of(read(spark).selectExpr("sum(trade_count)")) == [(4,)]
+
+    maintenance.compact_trades(spark, sources[0], compact)
+    with pytest.raises(LayoutError, match="was replaced"):
+        stream_table(spark, compact, schemas.STORED_TRADE, progress)
+
+
+def test_a_finished_day_is_compacted_alone(spark, tmp_path):
+    stored, compact = trades_table(str(tmp_path / "trades")), tmp_path / "compact"
+    stored.append(builders.trades(spark, [trade(0), trade(90_000)]), Batch("stream", 0))
+    maintenance.compact_trades(spark, stored.path, str(compact))
+    stored.append(builders.trades(spark, [trade(0), trade(90_000)]), Batch("stream", 1))
+    before = set(data_files(compact))
+    table = maintenance.compact_trades(spark, stored.path, str(compact), date(2025, 3, 9), date(2025, 3, 10))
+    assert_rows(table.selectExpr("string(trade_date)", "copies"), [("2025-03-09", 2), ("2025-03-10", 1)])
+    assert ["trade_date=2025-03-09" in path.parts for path in before ^ set(data_files(compact))] == [True]
+
+
+def test_a_backfill_into_deduplicated_metrics_inserts_just_what_is_missing_and_readers_see_it(spark, tmp_path):
+    stored, clean = metrics_table(str(tmp_path / "metrics")), metrics_table(str(tmp_path / "clean"))
+    stored.append(builders.windows(spark, [window(30)] * 2), Batch("stream", 0))
+    maintenance.dedupe_metrics(spark, stored.path, clean.path)
+    inserted = maintenance.backfill_windows(builders.trades(spark, [trade(10, 7.0)]), clean)
+    assert rows_of(inserted.select("window_end")) == [(at(60),)]
+    assert_rows(read_table(spark, clean.path).select("window_end", "vwap"), [(at(30), 100.0), (at(60), 7.0)])
+
+
+def test_a_subscriber_who_joins_between_two_republications_gets_the_second(spark, tmp_path):
+    topic, windows = FolderTopic(str(tmp_path / "topic")), builders.windows(spark, [window(30), window(60)])
+    maintenance.republish_metrics(windows, topic)
+    records, received = topic.subscribe_at_end(spark, str(tmp_path / "progress")), []
+    maintenance.republish_metrics(windows, topic)
+    Output(records, lambda rows, batch: received.extend(rows.collect())).run(str(tmp_path / "progress" / "stream"))
+    assert len(received) == 2
+
+
 def test_compaction_notices_lost_rows_and_publishes_nothing(spark, sources, tmp_path, monkeypatch):
     replace = SnapshotTable.replace
 
@@ -120,3 +169,14 @@ def test_increments_count_once_in_whatever_order_they_are_repeated(spark, tmp_pa
             ("AB", at(90_000), 2, 2.0, 6.0, 2.0, 4.0, 3.0, "inserted"),
         ],
     )
+
+
+def test_a_one_row_batch_rewrites_one_hour_and_its_bar_does_not_grow(spark, tmp_path):
+    bars = IncrementalBars(str(tmp_path))
+    bars.merge(builders.trades(spark, [trade(0), trade(3600)]), Batch("stream", 0))
+    untouched = data_files(tmp_path)[-1]
+    for number in (1, 2, 2, 1, 3):
+        bars.merge(builders.trades(spark, [trade(1)]), Batch("stream", number))
+    assert data_files(untouched.parents[1]) == [untouched]
+    expected = [(at(0), 4, [("stream", 3)]), (at(3600), 1, [("stream", 0)])]
+    assert_rows(read_table(spark, str(tmp_path)).select("hour", "trade_count", "merged"), expected)

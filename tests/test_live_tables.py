@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,6 +90,24 @@ def test_trades_are_tagged_at_once_against_windows_of_earlier_batches(follow_tra
     assert_rows(tagged, [(2, at(210), 10.0, "bullish"), (3, at(240), 17.5, "neutral"), (4, at(240), 17.5, "bearish")])
 
 
+@pytest.mark.parametrize("cuts", [(), (3,), (1, 2, 3, 4, 5)])
+def test_tags_do_not_depend_on_how_trades_out_of_order_are_batched(spark, follow_trades, tmp_path, cuts):
+    trades = [trade(10, 10.0), trade(31, 12.0), trade(31, 5.0, symbol="CD"), trade(29, 20.0), trade(29, 4.0, symbol="CD")]
+    trades += [trade(1000, symbol="CLOCK")]
+    batches = [trades[start:end] for start, end in pairwise([0, *cuts, len(trades)])]
+    tagged = follow_trades(signals.trades_vs_vwap, *batches)
+    assert_rows(tagged.select("symbol", "vwap", "signal"), [("AB", 15.0, "bearish"), ("CD", 4.0, "bullish")])
+    assert_rows(read_table(spark, str(tmp_path / "table"), tagged.schema), tagged)
+    assert read_table(spark, str(tmp_path / "table" / "_recent")).count() == 1
+
+
+def test_a_spike_out_of_order_is_sent_or_counted_as_suppressed(follow):
+    batches = [900], [0, 700, -200_000], [0, 700, 1200]
+    spikes = [[window(end, price_change_pct=1.0) for end in ends] for ends in batches]
+    sent = follow(cooldown.notifications, schemas.METRIC, *spikes).select("window_end", "suppressed_before")
+    assert_rows(sent, [(at(900), 0), (at(0), 1), (at(1200), 1)])
+
+
 def test_the_cooldown_holds_across_restarts(follow):
     def spikes(*pairs):
         return [window(end, price_change_pct=change) for end, change in pairs]

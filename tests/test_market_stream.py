@@ -1,6 +1,7 @@
 """The producer and the main streaming job across stops, crashes, late records and failures."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import monitoring
 from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
 from tickloom.streaming.market import MarketStream, metrics_table, trades_table
-from tickloom.streaming.outputs import await_outputs, stopping
+from tickloom.streaming.outputs import Output, await_outputs, stopping
 
 
 class Unreachable:
@@ -138,8 +139,32 @@ def test_the_live_tail_prints_new_windows_only(spark, inbox, capsys):
     assert (printed.count("LATER"), printed.count("EARLIER")) == (2, 0)
 
 
-def test_the_tailed_versions_of_a_window_grow(spark, awkward_capture):
-    versions = feed.stream_live_tail(spark, awkward_capture)
+def test_the_tail_prints_every_changed_window_and_the_preview_twenty(spark, inbox, job_with, capsys):
+    inbox.send(*(trade(1, symbol=f"PAIR{number}") for number in range(30)))
+    monitoring.live_tail(spark, FolderTopic(inbox.path), from_newest=False).run(spark, catch_up=True)
+    assert capsys.readouterr().out.count("PAIR") == 60
+    job_with(preview=True).run(spark, catch_up=True)
+    assert capsys.readouterr().out.count("PAIR") == 20
+
+
+def test_tables_are_fed_every_thirty_seconds_and_updates_every_fifteen(spark, inbox, job_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(Output, "start", lambda output, checkpoint, every_seconds: every_seconds)
+    job = job_with(trades=Unreachable(), metrics=Unreachable(), updates=FolderTopic(str(tmp_path / "updates")))
+    assert job.start(spark) == {"trades": 30, "metrics": 30, "updates": 15}
+    assert monitoring.live_tail(spark, FolderTopic(inbox.path)).start(spark) == {"updates": 15}
+
+
+def test_the_tail_of_a_capture_ends_with_every_window_complete(spark, awkward_capture):
+    shown = feed.stream_live_tail(spark, awkward_capture).selectExpr("symbol as record_key", *schemas.METRIC.names)
+    assert_matches_sql(shown, feed.PUBLISHED_WINDOWS_SQL, awkward_capture)
+
+
+def test_the_tailed_versions_of_a_window_grow(spark, inbox, tmp_path):
+    for second in (1, 2, 40):
+        inbox.send(trade(second), trade(second, symbol="CD"))
+    source, shown = FolderTopic(inbox.path, {"maxFilesPerTrigger": "1"}), FolderTopic(str(tmp_path / "shown"))
+    monitoring.live_tail(spark, source, shown, from_newest=False).run(spark, catch_up=True)
+    versions = monitoring.numbered_versions(parse_metrics(shown.read(spark)))
     in_order = F.sort_array(F.collect_list(F.array("version_no", "trade_count")))
     counts = versions.groupBy("symbol", "window_end").agg(in_order)
     histories = [[count for _, count in history] for *_, history in counts.collect()]
@@ -153,6 +178,11 @@ def test_the_status_report_shows_watermark_state_and_backlog(spark, inbox, job_w
     queries = job.start(spark, catch_up=True)
     await_outputs(queries)
     inbox.send(trade(101), trade(102), trade(103))
+    # The file already read is deliberately corrupted, to show that the report does not open it.
+    read = Path(inbox.path) / "1.parquet"
+    written = read.stat().st_mtime_ns
+    read.write_text("no longer Parquet")
+    os.utime(read, ns=(written, written))
     (status,) = dicts_of(monitoring.status_report(spark, job, queries))
     expected = {
         "output": "metrics",

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickloom.plans import activity, backtests, charts, feed, learning, live, marts, risk, serving, upkeep
+from tickloom.plans import activity, backtests, charts, feed, learning, live, marts, risk, serving, upkeep, warehouse
 from tickloom.plans.catalog import PLANS
 
 STATED_IN_SQL = {
@@ -41,6 +41,7 @@ STATED_IN_SQL = {
     charts.vwap_signal: charts.VWAP_SIGNAL_SQL,
     charts.running_daily_vwap: charts.RUNNING_DAILY_VWAP_SQL,
     charts.trade_slippage_vs_vwap: charts.TRADE_SLIPPAGE_SQL,
+    charts.market_index: charts.MARKET_INDEX_SQL,
     activity.aggressor_volume: activity.AGGRESSOR_VOLUME_SQL,
     activity.peak_trading_hours: activity.PEAK_TRADING_HOURS_SQL,
     activity.volume_surges: activity.VOLUME_SURGES_SQL,
@@ -67,6 +68,9 @@ STATED_IN_SQL = {
     upkeep.subscription_coverage: upkeep.SUBSCRIPTION_COVERAGE_SQL,
     upkeep.reconcile_metric_outputs: upkeep.RECONCILED_WINDOWS_SQL,
     upkeep.stray_price_trades: upkeep.STRAY_PRICES_SQL,
+    warehouse.publish_warehouse: warehouse.PUBLISHED_MODELS_SQL,
+    warehouse.repair_warehouse: warehouse.REPAIR_SQL,
+    warehouse.expire_old_trades: warehouse.EXPIRY_SQL,
     live.stream_alerts: live.LIVE_ALERTS_SQL,
     live.stream_candles_1h: live.LIVE_CANDLES_SQL,
     live.stream_dedupe_trades: live.DISTINCT_TRADES_SQL,

@@ -30,6 +30,35 @@ def test_a_replayed_batch_adds_no_rows_and_an_empty_one_no_files(spark, tmp_path
     assert_rows(table.read(spark, Batch("job", 1)), rows)
 
 
+def test_a_streamed_table_is_plain_parquet_by_date_and_a_replay_finishes_a_batch(spark, tmp_path, monkeypatch):
+    table, rows = metrics_table(str(tmp_path)), builders.windows(spark, [window(30), window(60), window(90_000)])
+    move = folders.move
+
+    def die_at_the_second_day(session, source, target):
+        if "2025-03-10" in target:
+            raise OSError("store went away")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", die_at_the_second_day)
+        table.append(rows.repartition(3), Batch("job", 0))
+    table.append(rows.repartition(3), Batch("job", 0))
+    days = [path.relative_to(tmp_path).parts[0] for path in data_files(tmp_path)]
+    assert days == ["window_date=2025-03-09", "window_date=2025-03-10"]
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("window_date"), rows)
+
+
+def test_writers_and_streams_refuse_a_layout_that_would_hide_or_double_rows(spark, numbers, tmp_path_factory):
+    rows, flat = builders.windows(spark, [window(30)]), str(tmp_path_factory.mktemp("flat"))
+    tables.replace_table(rows, flat)
+    with pytest.raises(tables.LayoutError):
+        metrics_table(flat).append(rows, Batch("job", 0))
+    with pytest.raises(tables.LayoutError):
+        UpsertTable(flat, schemas.METRIC, F.lit(0)).merge(rows, add_numbers)
+    with pytest.raises(tables.LayoutError):
+        tables.stream_table(spark, numbers.path, numbers.schema)
+
+
 def test_a_connector_table_is_created_and_appended_to_but_not_for_nothing(spark, tmp_path):
     table = ConnectorTable("orc", {"path": str(tmp_path / "table")})
     table.append(spark.range(0), Batch("job", 0))
@@ -127,9 +156,10 @@ def test_a_folder_topic_keeps_each_key_in_order_and_a_completed_batch_as_it_is(s
 
 def test_unordered_records_get_unique_positions(spark, shuffled_records, tmp_path):
     topic = topics.FolderTopic(str(tmp_path))
-    for number in range(2):
-        topic.publish(shuffled_records, Batch("job", number))
-    assert topic.read(spark).select("partition_id", "record_offset").distinct().count() == 400
+    for batch in (Batch("job", 0), Batch("job", 1), Batch("other", 0), Batch("job", 1)):
+        topic.publish(shuffled_records, batch)
+    positions = topic.read(spark).select("partition_id", "record_offset")
+    assert positions.count() == positions.distinct().count() == 600
 
 
 def test_rows_for_kafka_send_each_key_from_one_task_in_order(shuffled_records):
@@ -155,7 +185,7 @@ def test_kafka_options_and_backlog():
     }
     assert topic.write_options().items() >= {"topic": "trades", "kafka.acks": "all"}.items()
     progress = {"latestOffset": {"trades": {"0": 10, "1": 4}}, "endOffset": {"trades": {"0": 7}}}
-    assert topic.backlog(None, progress, "") == 7
+    assert topic.backlog(None, [{"sources": [progress]}]) == 7
     with pytest.raises(ValueError):
         topics.open_topic("kafka://one:9092")
 
@@ -165,6 +195,7 @@ def test_an_address_may_carry_options():
     assert (secured.name, secured.write_options()["kafka.security.protocol"]) == ("trades", "SSL")
     paced = topics.open_topic("archive?maxFilesPerTrigger=9")
     assert paced == topics.FolderTopic("archive", {"maxFilesPerTrigger": "9"})
+    assert topics.open_topic("archive?spread=false") == topics.FolderTopic("archive", spreading=False)
 
 
 def session_on(master, settings):

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.jobs import maintenance, refresh
 from tickloom.jobs.alerting import run_alerts
+from tickloom.jobs.warehouse import Warehouse
 from tickloom.operators import quality, serving
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.metrics import Windowing
 from tickloom.plans.catalog import PLANS
 from tickloom.session import build_session, cached
+from tickloom.sources.batches import AppendTarget
+from tickloom.sources.catalog import catalog_table_at
 from tickloom.sources.connectors import connector_at
-from tickloom.sources.tables import read_table, stream_table, superseded
+from tickloom.sources.tables import AppendTable, LayoutError, read_table, stream_table, superseded
 from tickloom.sources.topics import open_topic
 from tickloom.streaming import boards, cooldown, monitoring, signals
 from tickloom.streaming.ingest import ingest_frames, rejected_frames_table
@@ -29,13 +32,8 @@ log = logging.getLogger("tickloom")
 
 Arguments = argparse.Namespace
 
-# How a stream is opened from a --source of each kind, and which kind each live table follows.
-_STREAMS = {
-    "trade topic": lambda spark, source: open_topic(source).subscribe(spark),
-    "metric topic": lambda spark, source: open_topic(source).subscribe(spark),
-    "trades table": lambda spark, source: stream_table(spark, source, schemas.STORED_TRADE),
-    "metrics table": lambda spark, source: stream_table(spark, source, schemas.METRIC),
-}
+_STORED_TABLES = {"trades table": schemas.STORED_TRADE, "metrics table": schemas.METRIC}
+# The kind of --source that each live table follows.
 _LIVE_TABLES = {
     "alerts": ("trade topic", signals.spike_alerts),
     "candles": ("trade topic", signals.hourly_candles),
@@ -70,14 +68,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args) or 0
-    except (refresh.RefreshError, maintenance.CompactionError) as error:
+    except (refresh.RefreshError, maintenance.CompactionError, LayoutError) as error:
         log.error("%s", error)
         return 1
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Publish the exchange's frames as JSON trades keyed by symbol."""
-    frames = stream_table(spark, args.frames, schemas.FRAME)
+    pace = {"maxBytesPerTrigger": args.max_batch_bytes} if args.max_batch_bytes else {}
+    frames = stream_table(spark, args.frames, schemas.FRAME, **pace)
     producer = ingest_frames(frames, open_topic(args.topic), rejected_frames_table(args.rejects))
     producer.run(args.checkpoint, None if args.catch_up else args.every)
 
@@ -87,8 +86,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job = MarketStream(
         open_topic(args.source),
         args.checkpoint,
-        trades=(connector_at(args.trades) or trades_table(args.trades)) if args.trades else None,
-        metrics=(connector_at(args.metrics) or metrics_table(args.metrics)) if args.metrics else None,
+        trades=_target(trades_table(args.trades)) if args.trades else None,
+        metrics=_target(metrics_table(args.metrics)) if args.metrics else None,
         updates=open_topic(args.updates) if args.updates else None,
         preview=args.preview,
         windowing=Windowing(**_given(args, "length_seconds", "slide_seconds", "lateness_seconds")),
@@ -104,13 +103,17 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _tail(spark: SparkSession, args: Arguments) -> None:
     """Join the trade topic at its newest offsets and print the windows as they change."""
-    monitoring.live_tail(spark, open_topic(args.source), every_seconds=args.every).run(spark)
+    monitoring.live_tail(spark, open_topic(args.source), None, args.every, not args.from_oldest).run(spark)
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table of signals, or a board, current from its source."""
     kind, job = _LIVE_TABLES[args.name]
-    output, _ = job(_STREAMS[kind](spark, args.source), args.table)
+    if kind in _STORED_TABLES:
+        source = stream_table(spark, args.source, _STORED_TABLES[kind], args.checkpoint)
+    else:
+        source = open_topic(args.source).subscribe(spark)
+    output, _ = job(source, args.table)
     output.run(args.checkpoint, None if args.catch_up else args.every)
 
 
@@ -145,9 +148,30 @@ def _answer(spark: SparkSession, args: Arguments) -> None:
     _print(answer(refresh.read_mart(spark, args.marts, mart), args))
 
 
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Append stored trades and metrics to the warehouse's raw tables."""
+    stored = read_table(spark, args.trades, schemas.STORED_TRADE), read_table(spark, args.metrics, schemas.METRIC)
+    Warehouse(args.raw, args.models).load(*stored)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Put the warehouse's staging views into the catalog, and rebuild its marts."""
+    _print(Warehouse(args.raw, args.models).publish(spark))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Remove doubled rows from the warehouse, insert missing windows and rebuild the marts."""
+    _print(Warehouse(args.raw, args.models).repair(spark))
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Replace the warehouse's trades before a date by hourly summaries."""
+    Warehouse(args.raw, args.models).expire(spark, args.before)
+
+
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the stored trades by date, without doubled rows."""
-    maintenance.compact_trades(spark, args.trades, args.target)
+    maintenance.compact_trades(spark, args.trades, args.target, args.since, args.until)
 
 
 def _dedupe(spark: SparkSession, args: Arguments) -> None:
@@ -193,6 +217,11 @@ def _run(spark: SparkSession, args: Arguments) -> None:
         _print(result)
 
 
+def _target(table: AppendTable) -> AppendTarget:
+    """What an address stands for: a table in the catalog, one behind a connector, or else the folder itself."""
+    return catalog_table_at(table.path, table.dating) or connector_at(table.path) or table
+
+
 def _print(rows: DataFrame) -> None:
     lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}))
     for (line,) in lines.toLocalIterator():
@@ -232,8 +261,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = command("ingest", _ingest, "frames", "topic", "rejects", "checkpoint")
+    ingest.add_argument("--max-batch-bytes", metavar="SIZE", help="like 1g; bounds what one task sends of a busy symbol")
     stream = command("stream", _stream, "source", "checkpoint")
     tail = command("tail", _tail, "source")
+    tail.add_argument("--from-oldest", action="store_true", help="start with what is on the topic already")
     followed = [f"{name}, from the {kind}: {_summary(job)}" for name, (kind, job) in _LIVE_TABLES.items()]
     follow = command("follow", _follow, "source", "table", "checkpoint", listing=followed)
     follow.add_argument("name", choices=_LIVE_TABLES, metavar="NAME")
@@ -261,7 +292,15 @@ def _parser() -> argparse.ArgumentParser:
     for alerting in (alerts, answer):
         alerting.add_argument("--threshold", type=float, default=SPIKE_THRESHOLD_PCT, help="in percent")
 
-    command("compact", _compact, "trades", "target")
+    command("load", _load, "raw", "models", "trades", "metrics")
+    command("publish", _publish, "raw", "models")
+    command("repair", _repair, "raw", "models")
+    expire = command("expire", _expire, "raw", "models")
+    expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE", help="the first day to keep")
+
+    compact = command("compact", _compact, "trades", "target")
+    compact.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="the first day to compact")
+    compact.add_argument("--until", type=date.fromisoformat, metavar="DATE", help="the first day to leave as it is")
     command("dedupe", _dedupe, "metrics", "target")
     command("history", _history, "metrics", "target")
     backfill = command("backfill", _backfill, "trades", "metrics")

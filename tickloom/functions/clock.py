@@ -30,12 +30,22 @@ def period_number(millis: str, length: int) -> Column:
 
 def as_timestamp(millis: str) -> Column:
     """``millis`` as a timestamp; null, instead of an overflow, when it is no calendar time."""
-    return F.expr(f"if({millis} between {_EARLIEST_MS} and {_LATEST_MS}, timestamp_millis({millis}), null)")
+    return F.expr(timestamp_sql(millis))
+
+
+def timestamp_sql(millis: str) -> str:
+    """``as_timestamp`` as SQL."""
+    return f"if({millis} between {_EARLIEST_MS} and {_LATEST_MS}, timestamp_millis({millis}), null)"
 
 
 def utc_date(millis: str) -> Column:
     """The UTC date."""
-    return F.expr(f"date_from_unix_date(try_cast({_periods(millis, DAY)} as int))")
+    return F.expr(utc_date_sql(millis))
+
+
+def utc_date_sql(millis: str) -> str:
+    """``utc_date`` as SQL."""
+    return f"date_from_unix_date(try_cast({_periods(millis, DAY)} as int))"
 
 
 def hour_of_day(millis: str) -> Column:

@@ -10,7 +10,12 @@ DISPLAY_DECIMALS = 4
 
 
 def rounded(value: str, decimals: int) -> Column:
-    """Round a double, decimal halves away from zero.
+    """Round a double, decimal halves away from zero."""
+    return F.expr(rounded_sql(value, decimals))
+
+
+def rounded_sql(value: str, decimals: int) -> str:
+    """``rounded`` as SQL.
 
     The result is always that of Spark's ``round``, which goes through decimal text and is several
     times slower than arithmetic. It is therefore kept for values too close to a half to call.
@@ -18,7 +23,7 @@ def rounded(value: str, decimals: int) -> Column:
     scaled = f"(({value}) * 1e{decimals}D)"
     clear_of_half = f"abs({scaled} - rint({scaled})) + abs({scaled}) * 1e-15D < 0.5D"
     # Adding zero turns a negative zero into a plain one.
-    return F.expr(f"if({clear_of_half}, rint({scaled}) / 1e{decimals}D + 0D, round({value}, {decimals}))")
+    return f"if({clear_of_half}, rint({scaled}) / 1e{decimals}D + 0D, round({value}, {decimals}))"
 
 
 def all_rounded(decimals: int, *names: str) -> dict[str, Column]:

@@ -21,9 +21,18 @@ class AlertRun(NamedTuple):
     report_folder: str
 
 
+def check_spikes(movers: DataFrame, threshold: float = alerts.SPIKE_THRESHOLD_PCT) -> DataFrame:
+    """The spikes among the movers, each of which is also logged. There is at most one per symbol."""
+    found = alerts.spikes(movers, threshold).drop("direction")
+    if log.isEnabledFor(logging.INFO):
+        for (line,) in found.orderBy("row_no").select(alerts.spike_line()).toLocalIterator():
+            log.info("%s", line)
+    return found
+
+
 def run_alerts(movers: DataFrame, report_path: str, threshold: float = alerts.SPIKE_THRESHOLD_PCT) -> AlertRun:
     """Check the movers for spikes and write the next report, whose text files read in order of their names."""
-    found = alerts.spikes(movers, threshold).drop("direction")
+    found = check_spikes(movers, threshold)
     count = found.count()
     log.info("%d alerts detected", count)
     lines = alerts.report(found)

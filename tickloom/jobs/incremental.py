@@ -4,58 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY, as_timestamp, period_number
+from tickloom.functions.clock import HOUR, as_timestamp, period_number
 from tickloom.operators.candles import VWAP
 from tickloom.operators.marts import hourly_totals
 from tickloom.operators.staging import sound_trades
+from tickloom.sources.batches import Batch
 from tickloom.sources.tables import UpsertTable
 
 _KEY = ["symbol", "hour"]
-_FOLDS = {"trade_count": F.sum, "volume": F.sum, "turnover": F.sum, "low": F.min, "high": F.max}
+_COMBINED = {
+    **{name: f"old.{name} + new.{name}" for name in ("trade_count", "volume", "turnover")},
+    "low": "least(old.low, new.low)",
+    "high": "greatest(old.high, new.high)",
+}
 _SCHEMA = """symbol string, hour timestamp, trade_count bigint, volume double, turnover double,
-             low double, high double, vwap double, increments array<string>"""
+             low double, high double, vwap double, merged map<string, bigint>"""
 _BASE = "base"
 
 
 class IncrementalBars:
-    """A table of unrounded hourly bars, of which a merge rewrites only the days that it touches.
+    """A table of unrounded hourly bars, of which a merge rewrites only the hours that it touches.
 
-    Each bar lists the increments that it contains. That makes a merge safe to repeat, in any order,
+    Each bar notes the last batch of every writer that added to it. That makes a merge safe to repeat,
     without a ledger that could disagree with the bars after a crash.
     """
 
     def __init__(self, path: str) -> None:
-        self._table = UpsertTable(path, StructType.fromDDL(_SCHEMA), period_number("unix_millis(hour)", DAY))
+        self._table = UpsertTable(path, StructType.fromDDL(_SCHEMA), period_number("unix_millis(hour)", HOUR))
 
     def seed(self, trades: DataFrame) -> None:
         """Start the table from the stored trades. Doing so again changes nothing."""
-        self._table.merge(_bars(trades, _BASE), _add_unseen)
+        self._table.merge(_bars(trades, Batch(_BASE, 0)), _add_unseen)
 
-    def merge(self, trades: DataFrame, increment: str) -> None:
-        """Add newly arrived trades, however late. An ``increment`` that was merged before changes nothing."""
-        if increment == _BASE:
+    def merge(self, trades: DataFrame, increment: Batch | str) -> None:
+        """Add newly arrived trades, however late. An ``increment`` that was merged before changes nothing.
+
+        A regular writer numbers its batches in rising order; a one-off increment just needs a name.
+        """
+        batch = Batch(increment, 0) if isinstance(increment, str) else increment
+        if batch.writer == _BASE:
             raise ValueError(f"The name {_BASE!r} stands for the seeded bars")
-        self._table.merge(_bars(trades, increment), _add_unseen)
+        self._table.merge(_bars(trades, batch), _add_unseen)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The bars, with their ``origin``: kept as seeded, updated by increments, or inserted by them."""
-        origin = f"""case when not array_contains(increments, '{_BASE}') then 'inserted'
-                          when array_size(increments) > 1 then 'updated' else 'kept' end"""
-        return self._table.read(spark).withColumn("origin", F.expr(origin)).drop("increments")
+        origin = f"""case when not map_contains_key(merged, '{_BASE}') then 'inserted'
+                          when cardinality(merged) > 1 then 'updated' else 'kept' end"""
+        return self._table.read(spark).withColumn("origin", F.expr(origin)).drop("merged")
 
 
-def _bars(trades: DataFrame, increment: str) -> DataFrame:
+def _bars(trades: DataFrame, batch: Batch) -> DataFrame:
     staged = {"traded_at": as_timestamp("trade_time"), "trade_value": F.expr("price * quantity")}
     totals = hourly_totals(sound_trades(trades.withColumns(staged), "traded_at"))
-    return totals.select(*_KEY, *_FOLDS, F.expr(VWAP).alias("vwap"), F.array(F.lit(increment)).alias("increments"))
+    merged = F.create_map(F.lit(batch.writer), F.lit(batch.number).cast("bigint"))
+    return totals.select(*_KEY, *_COMBINED, F.expr(VWAP).alias("vwap"), merged.alias("merged"))
 
 
 def _add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    unseen = (
-        arrived.join(stored.selectExpr(*_KEY, "increments as merged"), _KEY, "left")
-        .where("merged is null or not arrays_overlap(merged, increments)")
-        .drop("merged")
+    old, new = (bars.select(*_KEY, F.struct("*").alias(name)) for name, bars in {"old": stored, "new": arrived}.items())
+    replayed = "old.merged[map_keys(new.merged)[0]] >= map_values(new.merged)[0]"
+    latest = "map_zip_with(old.merged, new.merged, (writer, before, now) -> greatest(before, now))"
+    return (
+        old.join(new, _KEY, "full")
+        .withColumn("new", F.expr(f"if({replayed}, null, new)"))
+        .selectExpr(
+            *_KEY,
+            *(f"coalesce({both}, old.{name}, new.{name}) as {name}" for name, both in _COMBINED.items()),
+            f"coalesce({latest}, old.merged, new.merged) as merged",
+        )
+        .withColumn("vwap", F.expr(VWAP))
     )
-    figures = (fold(name).alias(name) for name, fold in _FOLDS.items())
-    increments = F.flatten(F.collect_list("increments")).alias("increments")
-    return stored.unionByName(unseen).groupBy(*_KEY).agg(*figures, increments).withColumn("vwap", F.expr(VWAP))

@@ -1,7 +1,7 @@
 """Jobs that keep the stored trades and metrics in order after replays, restarts and downtime."""
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tickloom.operators.history import mart_versions
 from tickloom.operators.messages import encode_metric, validate_trades
 from tickloom.operators.metrics import Windowing, sliding_metrics
 from tickloom.operators.staging import most_complete
-from tickloom.sources.batches import Batch
+from tickloom.sources.batches import BY_TRADE_DATE, BY_WINDOW_DATE, Batch
 from tickloom.sources.tables import AppendTable, SnapshotTable, read_table, replace_table, require_apart
 from tickloom.sources.topics import Topic
 
@@ -21,28 +21,36 @@ class CompactionError(RuntimeError):
     """The compacted table does not account for every input row."""
 
 
-def compact_trades(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite the stored trades by UTC date, each distinct row once with its number of ``copies``."""
+def compact_trades(
+    spark: SparkSession, source: str, target: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Rewrite the stored trades by UTC date, each distinct row once with its number of ``copies``.
+
+    With ``since`` or ``until``, only the days from the one up to before the other are read and replaced.
+    """
     require_apart(spark, source, target)
-    trades = read_table(spark, source, schemas.STORED_TRADE)
-    trade_date = utc_date("trade_time").alias("trade_date")
-    distinct = trades.groupBy(*trades.columns).agg(trade_date, F.count("*").alias("copies"))
+    whole = not (since or until)
+    trades = read_table(spark, source, schemas.STORED_TRADE) if whole else _days(read_table(spark, source), since, until)
+    distinct = BY_TRADE_DATE.gathered(trades.groupBy(*trades.columns).agg(F.count("*").alias("copies")))
 
     def verify(written: DataFrame) -> None:
         accounted, expected = written.agg(F.sum("copies")).first()[0] or 0, trades.count()
         if accounted != expected:
             raise CompactionError(f"{target} would account for {accounted} of the {expected} rows in {source}")
 
-    # Rebalancing gives each date a few full files, and splits a busy date over several tasks.
-    in_time_order = distinct.hint("rebalance", "trade_date").sortWithinPartitions("trade_date", "trade_time")
-    return SnapshotTable(target).replace(in_time_order, ["trade_date"], verify)
+    ordered = distinct.select(*trades.columns, "trade_date", "copies").sortWithinPartitions("trade_date", "trade_time")
+    return SnapshotTable(target).replace(ordered, ["trade_date"], verify, whole)
 
 
 def dedupe_metrics(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Write each window's most complete row, with its number of ``copies`` and of distinct ``versions``."""
+    """Write each window's most complete row, with its number of ``copies`` and of distinct ``versions``.
+
+    The target is laid out as a metrics table, so streams and backfills can go on appending to it.
+    """
     require_apart(spark, source, target)
     versions = read_table(spark, source, schemas.METRIC).groupBy(*schemas.METRIC.names).count()
-    return replace_table(most_complete(versions, copies=F.sum("count"), versions=F.count("*")), target)
+    windows = BY_WINDOW_DATE.gathered(most_complete(versions, copies=F.sum("count"), versions=F.count("*")))
+    return SnapshotTable(target).replace(windows, [BY_WINDOW_DATE.column]).drop(BY_WINDOW_DATE.column)
 
 
 def write_mart_history(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -66,7 +74,19 @@ def backfill_windows(
     Stored rows, good or bad, stay as they are. A second run therefore finds nothing to insert. With
     ``since`` and ``until``, only the windows wholly between the two are made, from that time's rows alone.
     """
-    spark = trades.sparkSession
+    spark, batch = trades.sparkSession, _one_off("backfill")
+    metrics.append(missing_windows(trades, metrics.read(spark), windowing, since, until), batch)
+    return metrics.read(spark, batch)
+
+
+def missing_windows(
+    trades: DataFrame,
+    stored: DataFrame,
+    windowing: Windowing = Windowing(),
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """The windows that ``backfill_windows`` would add to the ``stored`` ones."""
     needed, wanted = F.isnotnull("symbol"), F.lit(True)
     if since:
         needed &= F.col("event_time") >= F.unix_millis(F.lit(since))
@@ -74,10 +94,8 @@ def backfill_windows(
     if until:
         needed &= F.col("event_time") < F.unix_millis(F.lit(until))
         wanted &= F.col("window_end") <= until
-    computed, stored = sliding_metrics(trades.where(needed), windowing), metrics.read(spark)
-    batch = _one_off("backfill")
-    metrics.append(computed.where(wanted).join(stored.where(wanted), ["symbol", "window_end"], "left_anti"), batch)
-    return metrics.read(spark, batch)
+    computed = sliding_metrics(trades.where(needed), windowing)
+    return computed.where(wanted).join(stored.where(wanted), ["symbol", "window_end"], "left_anti")
 
 
 def republish_metrics(metrics: DataFrame, topic: Topic) -> None:
@@ -107,5 +125,11 @@ def quarantine_records(records: DataFrame, target: str) -> tuple[DataFrame, Data
     )
 
 
+def _days(trades: DataFrame, since: date | None, until: date | None) -> DataFrame:
+    """Where the table is partitioned by date, no other day's files are opened."""
+    day = F.col("trade_date") if "trade_date" in trades.columns else utc_date("trade_time")
+    return trades.where((day >= (since or date.min)) & (day < until if until else F.lit(True))).to(schemas.STORED_TRADE)
+
+
 def _one_off(purpose: str) -> Batch:
     return Batch(f"{purpose}-{uuid.uuid4().hex}", 0)

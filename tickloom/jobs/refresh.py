@@ -12,8 +12,8 @@ from tickloom import schemas
 from tickloom.operators import marts, quality
 from tickloom.operators.staging import stage_metrics, stage_trades
 from tickloom.session import run_together
-from tickloom.sources import folders
-from tickloom.sources.tables import read_table, replace_table, require_apart
+from tickloom.sources import catalog, folders
+from tickloom.sources.tables import is_folder, read_table, replace_table, require_apart
 
 log = logging.getLogger(__name__)
 
@@ -45,21 +45,26 @@ def check_locations(spark: SparkSession, trades_path: str, metrics_path: str, ma
     )
     for source in (trades_path, metrics_path):
         for name in MARTS:
-            require_apart(spark, source, f"{marts_path}/{name}")
-    with folders.Draft(spark, marts_path) as trial:
-        folders.make_folder(spark, trial.path)
+            require_apart(spark, source, _mart_address(marts_path, name))
+    if is_folder(marts_path):
+        with folders.Draft(spark, marts_path) as trial:
+            folders.make_folder(spark, trial.path)
+    else:
+        catalog.create_namespace(spark, marts_path.removeprefix(catalog.PREFIX))
 
 
 def build_models(trades: DataFrame, metrics: DataFrame, marts_path: str) -> dict[str, DataFrame]:
-    """Provide the two staging views and replace the three marts; return all five by name.
-
-    The trades are read once: both of their marts come from the same hourly totals.
-    """
-    spark = trades.sparkSession
+    """Provide the two staging views and replace the three marts; return all five by name."""
     views = provide_staging(trades, metrics)
+    return views | build_marts(marts.hourly_totals(views["stg_trades"]), metrics, marts_path)
+
+
+def build_marts(hourly_totals: DataFrame, metrics: DataFrame, marts_path: str) -> dict[str, DataFrame]:
+    """Replace the three marts in a folder or in ``catalog:<namespace>``. The totals of the trades are computed once."""
+    spark = metrics.sparkSession
 
     def trade_marts() -> list[DataFrame]:
-        totals = folders.checkpointed(marts.hourly_totals(views["stg_trades"]))
+        totals = folders.checkpointed(hourly_totals)
         return run_together(
             spark,
             partial(replace_mart, marts.hourly_bars(totals), marts_path, BARS),
@@ -69,7 +74,7 @@ def build_models(trades: DataFrame, metrics: DataFrame, marts_path: str) -> dict
     (bars, heatmap), movers = run_together(
         spark, trade_marts, partial(replace_mart, marts.top_movers(metrics), marts_path, MOVERS)
     )
-    return {**views, BARS: bars, HEATMAP: heatmap, MOVERS: movers}
+    return {BARS: bars, HEATMAP: heatmap, MOVERS: movers}
 
 
 def verify_marts(written: dict[str, DataFrame]) -> DataFrame:
@@ -104,12 +109,16 @@ def provide_view(rows: DataFrame, name: str) -> DataFrame:
 
 def replace_mart(rows: DataFrame, marts_path: str, name: str) -> DataFrame:
     """Replace one mart in full. Files are sorted by key, so a request for one symbol skips most of each."""
-    return replace_table(rows.sortWithinPartitions(*quality.KEYS[name]), f"{marts_path}/{name}")
+    return replace_table(rows.sortWithinPartitions(*quality.KEYS[name]), _mart_address(marts_path, name))
 
 
 def read_mart(spark: SparkSession, marts_path: str, name: str) -> DataFrame:
     """A mart as the last refresh left it."""
-    return read_table(spark, f"{marts_path}/{name}")
+    return read_table(spark, _mart_address(marts_path, name))
+
+
+def _mart_address(marts_path: str, name: str) -> str:
+    return f"{marts_path}{'/' if is_folder(marts_path) else '.'}{name}"
 
 
 def _check_source(spark: SparkSession, content: str, path: str, needed: StructType) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.staging import distinct_windows
+from tickloom.sources.folders import written_out
 
 # One normal window in a thousand scores above this: the chi-squared quantile for three features.
 UNUSUAL_SCORE = 16.27
@@ -39,8 +40,9 @@ def detect_unusual_windows(metrics: DataFrame, threshold: float = UNUSUAL_SCORE,
         .withColumn("determinant", F.expr("1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc"))
         .where((F.col("windows") >= min_windows) & (F.col("determinant") >= _LEAST_DETERMINANT))
     )
+    # Written out, the fit is broadcast by its true size; and if it is too large for that, Spark can split a busy symbol.
     return (
-        features.join(fitted, "symbol")
+        features.join(written_out(fitted), "symbol")
         .withColumns({x: F.expr(f"({x} - mean_{x}) / spread_{x}") for x in "abc"})
         .select("symbol", "window_end", F.expr(_SCORE).alias("score"))
         .withColumn("is_unusual", F.col("score") > threshold)

@@ -1,6 +1,6 @@
 """Spike alerts from the movers mart, and the report that announces them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import display_time
@@ -18,6 +18,8 @@ RISE_MARK = "📈"
 FALL_MARK = "📉"
 ALERT_LINE = "%s %s | %+.4f%% | VWAP: %.4f"
 SYMBOL_WIDTH = 10
+# The line that the check logs for each spike.
+SPIKE_LINE = "🚨 SPIKE DETECTED: %s %+.4f%% @ %.4f"
 
 
 def spikes(movers: DataFrame, threshold: float = SPIKE_THRESHOLD_PCT) -> DataFrame:
@@ -28,6 +30,11 @@ def spikes(movers: DataFrame, threshold: float = SPIKE_THRESHOLD_PCT) -> DataFra
     )
 
 
+def spike_line() -> Column:
+    """The log line of one of the ``spikes``."""
+    return F.format_string(SPIKE_LINE, "symbol", "price_change_pct", rounded("vwap", DISPLAY_DECIMALS))
+
+
 def report(alerts: DataFrame) -> DataFrame:
     """The report's lines: a heading as line 0, then one line for each of the ``spikes``."""
     count = F.count("*")

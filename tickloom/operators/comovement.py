@@ -14,16 +14,17 @@ from tickloom.operators.graph import connected_components
 from tickloom.operators.risk import minute_returns
 from tickloom.operators.staging import sound_trades
 from tickloom.session import ship_with_tasks, shuffle_tasks
-from tickloom.sources.folders import checkpointed, written_out
+from tickloom.sources.folders import checkpointed, scratch
 
 ship_with_tasks(__name__)
 
-# Sums over the minutes in which both symbols of a pair have a return.
-_SUMS = ("n", "a", "b", "aa", "bb", "ab")
-_MIRRORED = [_SUMS.index(name) for name in ("n", "b", "a", "bb", "aa", "ab")]
-_PAIR_SUMS = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in _SUMS)
-# Returns whose variance is below this share of their mean square differ by rounding alone.
-_ROUNDING_NOISE = 1e-13
+# Over the minutes in which both symbols of a pair have a return: their number, the two means, and the sums of
+# products of the deviations from those.
+_MOMENTS = ("n", "a", "b", "aa", "bb", "ab")
+_MIRRORED = [_MOMENTS.index(name) for name in ("n", "b", "a", "bb", "aa", "ab")]
+_PAIR_MOMENTS = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in _MOMENTS)
+# A spread below this share of the plain sum of squares has lost too many digits to cancellation.
+_TRUSTED_SHARE = 1e-4
 
 
 def return_correlation(
@@ -33,7 +34,7 @@ def return_correlation(
 
     No row is made per pair and minute. The returns form a sparse symbol-by-minute matrix, which is
     cut into blocks of about ``block_symbols`` by ``block_days``. A task multiplies two blocks of the
-    same days, so its memory is fixed by these sizes, and Spark adds the products up over time.
+    same days, so its memory is fixed by these sizes, and Spark merges the centred moments over time.
     """
     series = checkpointed(
         minute_returns(trades)
@@ -43,7 +44,7 @@ def return_correlation(
         .selectExpr("symbol", "day", "points.minute as minutes", "points.log_return as returns")
     )
     blocks = max(1, math.ceil(series.select("symbol").distinct().count() / block_symbols))
-    sums = (
+    pairs = (
         series.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns(
@@ -56,34 +57,31 @@ def return_correlation(
         # The work lies in the products, so Spark must not merge these partitions for being small in bytes.
         .repartition(shuffle_tasks(trades.sparkSession), "low", "high", "days")
         .groupBy("low", "high", "days")
-        .applyInArrow(_multiply_blocks, _PAIR_SUMS)
+        .applyInArrow(_multiply_blocks, _PAIR_MOMENTS)
         .groupBy("symbol_a", "symbol_b")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .where(F.col("n") >= min_minutes)
-        .withColumns({"spread_a": F.expr("aa - a * a / n"), "spread_b": F.expr("bb - b * b / n")})
+        .agg(F.sum("n").cast("bigint").alias("minute_count"), F.collect_list(F.array(*_MOMENTS)).alias("blocks"))
+        .where(F.col("minute_count") >= min_minutes)
     )
-    both_vary = F.expr(f"spread_a > {_ROUNDING_NOISE}D * aa and spread_b > {_ROUNDING_NOISE}D * bb")
-    correlation = rounded("try_divide(ab - a * b / n, sqrt(spread_a * spread_b))", PRICE_DECIMALS)
-    return sums.select(
-        "symbol_a",
-        "symbol_b",
-        F.col("n").cast("bigint").alias("minute_count"),
-        F.when(both_vary, correlation).alias("correlation"),
+    correlation = F.aggregate(
+        "blocks",
+        F.lit([0.0] * len(_MOMENTS)),
+        lambda one, other: F.array(*_merged(one, other, other[0] / (one[0] + other[0]))),
+        lambda total: F.try_divide(total[5], F.sqrt(total[3]) * F.sqrt(total[4])),
+    )
+    return pairs.withColumn("correlation", correlation).select(
+        "symbol_a", "symbol_b", "minute_count", rounded("correlation", PRICE_DECIMALS).alias("correlation")
     )
 
 
 def comovement_groups(trades: DataFrame, min_correlation: float = 0.7, min_minutes: int = 10) -> DataFrame:
     """Group the symbols that chains of strong correlations join. An unlinked symbol is a group of one."""
     strong = return_correlation(trades, min_minutes).where(F.col("correlation") >= min_correlation)
-    links = written_out(strong.select("symbol_a", "symbol_b"))
-    link_counts = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).groupBy("symbol").count()
-    members = (
-        sound_trades(trades)
-        .select("symbol")
-        .distinct()
-        .join(connected_components(links).toDF("symbol", "group_symbol", "group_size"), "symbol", "left")
-        .join(link_counts, "symbol", "left")
-    )
+    with scratch(trades.sparkSession) as write:
+        links = write(strong.select("symbol_a", "symbol_b"))
+        link_counts = links.select(F.explode(F.array(*links.columns)).alias("symbol")).groupBy("symbol").count()
+        groups = connected_components(links, write).toDF("symbol", "group_symbol", "group_size")
+        linked = checkpointed(groups.join(link_counts, "symbol"))
+    members = sound_trades(trades).select("symbol").distinct().join(linked, "symbol", "left")
     return members.selectExpr(
         "symbol",
         "coalesce(group_symbol, symbol) as group_symbol",
@@ -93,28 +91,60 @@ def comovement_groups(trades: DataFrame, min_correlation: float = 0.7, min_minut
 
 
 def _multiply_blocks(key: tuple, rows: pa.Table) -> pa.Table:
-    """The sums of every pair of symbols from the two blocks that shares a minute."""
+    """The moments of every pair of symbols from the two blocks that shares a minute."""
     low, high, _ = (part.as_py() for part in key)
     symbols = pc.unique(rows["symbol"]).sort()
     place = pc.index_in(rows["symbol"], symbols).to_numpy()
     day, block = rows["day"].to_numpy(), rows["block"].to_numpy()
 
-    sums = np.zeros((len(_SUMS), len(symbols), len(symbols)))
+    moments = np.zeros((len(_MOMENTS), len(symbols), len(symbols)))
     for today in np.intersect1d(day[block == low], day[block == high]):
         left, right = (np.flatnonzero((day == today) & (block == side)) for side in (low, high))
-        sums[:, place[left, None], place[right]] += _day_sums(rows.take(left), rows.take(right))
+        pairs = slice(None), place[left, None], place[right]
+        so_far, added = moments[pairs], _day_moments(rows.take(left), rows.take(right))
+        moments[pairs] = _merged(so_far, added, added[0] / np.maximum(so_far[0] + added[0], 1))
     if low != high:
         # Below the diagonal stand the pairs whose second symbol comes first by name; mirror them up.
-        sums += sums[_MIRRORED].transpose(0, 2, 1)
+        moments += moments[_MIRRORED].transpose(0, 2, 1)
 
-    first, second = np.nonzero(np.triu(sums[0], 1))
+    first, second = np.nonzero(np.triu(moments[0], 1))
     names = {"symbol_a": symbols.take(first), "symbol_b": symbols.take(second)}
-    return pa.table(names | dict(zip(_SUMS, sums[:, first, second])))
+    return pa.table(names | dict(zip(_MOMENTS, moments[:, first, second])))
+
+
+def _merged(one, other, share) -> list:
+    """The moments of two sets of minutes, the other being ``share`` of both (Chan, Golub and LeVeque, 1979).
+
+    Works on NumPy arrays and on array columns alike. Equal constants keep a spread of exactly zero.
+    """
+    step_a, step_b, weight = other[1] - one[1], other[2] - one[2], one[0] * share
+    between = (step_a * step_a, step_b * step_b, step_a * step_b)
+    spreads = [one[place] + other[place] + product * weight for place, product in enumerate(between, 3)]
+    return [one[0] + other[0], one[1] + step_a * share, one[2] + step_b * share, *spreads]
 
 
-def _day_sums(left: pa.Table, right: pa.Table) -> list[np.ndarray]:
+def _day_moments(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """One day's moments by matrix products. Pairs whose sums all but cancel are done again, return by return."""
     (has_a, a), (has_b, b) = _day_matrices(left), _day_matrices(right)
-    return [has_a @ has_b.T, a @ has_b.T, has_a @ b.T, (a * a) @ has_b.T, has_a @ (b * b).T, a @ b.T]
+    n, squares_a, squares_b = has_a @ has_b.T, (a * a) @ has_b.T, has_a @ (b * b).T
+    mean_a, mean_b = a @ has_b.T / np.maximum(n, 1), has_a @ b.T / np.maximum(n, 1)
+    spreads = np.array([squares_a - n * mean_a**2, squares_b - n * mean_b**2, a @ b.T - n * mean_a * mean_b])
+    moments = np.array([n, mean_a, mean_b, *(spreads * (n > 1))])
+    doubtful = (n > 1) & ((spreads[0] < _TRUSTED_SHARE * squares_a) | (spreads[1] < _TRUSTED_SHARE * squares_b))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        partners = np.flatnonzero(doubtful[row])
+        common = has_a[row] * has_b[partners]
+        (mean_x, x), (mean_y, y) = _centred(a[row] * common, common), _centred(b[partners], common)
+        moments[1:, row, partners] = mean_x, mean_y, (x * x).sum(1), (y * y).sum(1), (x * y).sum(1)
+    return moments
+
+
+def _centred(values: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean over its common minutes, and the deviations from it; exactly zero if the values are equal."""
+    first = np.take_along_axis(values, common.argmax(1, keepdims=True), 1)
+    offsets = (values - first) * common
+    mean_offset = offsets.sum(1, keepdims=True) / common.sum(1, keepdims=True)
+    return (first + mean_offset)[:, 0], (offsets - mean_offset) * common
 
 
 def _day_matrices(day: pa.Table) -> tuple[np.ndarray, np.ndarray]:

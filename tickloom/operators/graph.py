@@ -1,5 +1,6 @@
 """Connected components of a table of links."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,24 +9,25 @@ from pyspark.sql import functions as F
 from tickloom.sources.folders import written_out
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, write: Callable[[DataFrame], DataFrame] = written_out) -> DataFrame:
     """For each ``node`` in the two columns of ``links``: its component's least node and its size.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member
     of its neighbourhood with the least hash, until no link is left. Each step removes a constant
-    share of the nodes on average, so even a long chain takes logarithmically many.
+    share of the nodes on average, so even a long chain takes logarithmically many. Each step's tables
+    go through ``write``; see ``folders.scratch``.
     """
     edges = links.toDF("a", "b")
     labels = None
     # Checkpoints would keep Spark's size estimates, which multiply with every step until planning stalls.
     for step in count():
-        merges = written_out(
+        merges = write(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, near)")
             .groupBy("node")
             .agg(F.expr(f"min(struct(xxhash64({step}, near), near)).near").alias("label"))
         )
         labels = merges if labels is None else _relabel(labels, "label", merges)
-        edges = written_out(
+        edges = write(
             _relabel(_relabel(edges, "a", merges), "b", merges)
             .where("a != b")
             .selectExpr("least(a, b) as a", "greatest(a, b) as b")

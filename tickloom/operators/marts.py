@@ -7,7 +7,7 @@ from tickloom.functions.clock import HOUR, day_of_week, hour_of_day, period_star
 from tickloom.functions.prices import DISPLAY_DECIMALS, PRICE_DECIMALS, all_rounded, change_pct, direction, rounded
 from tickloom.operators.candles import VWAP
 from tickloom.operators.series import numbered
-from tickloom.operators.staging import COMPLETENESS, round_figures, sound_windows
+from tickloom.operators.staging import COMPLETENESS, STAGED_TRADES, round_figures, sound_windows
 
 # A move is measured from the open of the window this many before the latest.
 LOOKBACK_WINDOWS = 4
@@ -26,6 +26,26 @@ def hourly_totals(staged_trades: DataFrame) -> DataFrame:
     )
 
 
+def hourly_summaries(trades: DataFrame) -> DataFrame:
+    """``hourly_totals`` of stored trades, plus a ``row_count`` that includes those with bad amounts."""
+    is_sound = F.expr(STAGED_TRADES.condition)
+    amounts = {"volume": "quantity", "turnover": "price * quantity", "low": "price", "high": "price", "price_total": "price"}
+    singles = trades.select(
+        "symbol",
+        F.timestamp_millis(period_start("trade_time", HOUR)).alias("hour"),
+        F.when(is_sound, 1).otherwise(0).alias("trade_count"),
+        *(F.when(is_sound, F.expr(amount)).alias(name) for name, amount in amounts.items()),
+        F.lit(1).alias("row_count"),
+    )
+    return merged_totals(singles)
+
+
+def merged_totals(parts: DataFrame) -> DataFrame:
+    """Combine the totals that stand for parts of the same symbol and hour."""
+    folds = {name: {"low": F.min, "high": F.max}.get(name, F.sum) for name in parts.drop("symbol", "hour").columns}
+    return parts.groupBy("symbol", "hour").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+
 def hourly_bars(totals: DataFrame) -> DataFrame:
     """The hourly mart: ``hourly_totals`` rounded, with each hour's VWAP."""
     figures = all_rounded(PRICE_DECIMALS, "volume", "turnover", "low", "high")

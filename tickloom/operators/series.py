@@ -101,7 +101,7 @@ def running(
 
     sliced, folded = rows.withColumn("slice", slice_of), [fold(name).alias(name) for name in values]
     points = sliced.groupBy(order, *place).agg(*folded)
-    carried = sliced.groupBy(*place).agg(*folded).withColumns({name: fold(name).over(earlier) for name in values})
+    carried = points.groupBy(*place).agg(*folded).withColumns({name: fold(name).over(earlier) for name in values})
     return (
         points.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: fold(name).over(so_far) for name in values})
@@ -120,17 +120,18 @@ def join_latest(
     """
     if DAY % slot:
         raise ValueError("Slots must divide a day")
-    slots = checkpointed(events.groupBy("symbol", period_start(event_ms, slot).alias("_from")).count())
+    slots = events.groupBy("symbol", period_start(event_ms, slot).alias("_from")).count()
+    timeline = checkpointed(_timeline(quotes, quote_ms, slots))
     event_slot, quote_slot = period_sort_key(event_ms, slot), period_sort_key("_from", slot)
 
     # No more slots than there are tasks can each exceed a task's share, which bounds this list.
     tasks = shuffle_tasks(events.sparkSession)
-    busiest = slots.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(tasks)
+    busiest = timeline.where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(tasks)
     hot = [key for (key,) in busiest.select(quote_slot).collect()]
     one_salt = F.when(event_slot.isin(hot), F.spark_partition_id() % tasks).otherwise(0)
     each_salt = F.explode(F.sequence(F.lit(0), F.when(quote_slot.isin(hot), tasks - 1).otherwise(0)))
 
-    intervals = _validity(quotes, quote_ms, slots.drop("count")).select(
+    intervals = _validity(timeline).select(
         F.col("symbol").alias("_symbol"), quote_slot.alias("_slot"), each_salt.alias("_salt"), "_from", "_to", "quote"
     )
     matches = F.expr(
@@ -144,11 +145,14 @@ def join_latest(
     )
 
 
-def _validity(quotes: DataFrame, quote_ms: str, cuts: DataFrame) -> DataFrame:
-    """The ``quote`` in force ``_from`` each quote and each of the ``cuts``, ``_to`` the next within the day."""
+def _timeline(quotes: DataFrame, quote_ms: str, cuts: DataFrame) -> DataFrame:
     starts = F.expr(quote_ms).alias("_from")
     quote = F.struct(starts, *(name for name in quotes.columns if name != "symbol")).alias("quote")
-    timeline = quotes.select("symbol", starts, quote).unionByName(cuts, allowMissingColumns=True)
+    return quotes.select("symbol", starts, quote).unionByName(cuts, allowMissingColumns=True)
+
+
+def _validity(timeline: DataFrame) -> DataFrame:
+    """The ``quote`` in force ``_from`` each quote and each cut of the timeline, ``_to`` the next within the day."""
     in_force = running(timeline, ["symbol"], "_from", period_sort_key("_from", DAY), F.max, ["quote"])
     return in_force.withColumn("_to", F.lead("_from").over(Window.partitionBy("slice", "symbol").orderBy("_from")))
 

@@ -1,11 +1,14 @@
 """Cleaned views of the stored trades and window metrics, on which everything else builds."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.clock import SECOND, as_timestamp, utc_date
-from tickloom.functions.prices import PERCENT_DECIMALS, PRICE_DECIMALS, all_rounded, rounded
+from tickloom.functions.clock import SECOND, timestamp_sql, utc_date_sql
+from tickloom.functions.prices import PERCENT_DECIMALS, PRICE_DECIMALS, rounded_sql
 from tickloom.operators.series import period_sort_key
 
 # Among stored versions of one window, the greatest by these columns is the most complete.
@@ -21,36 +24,67 @@ COMPLETENESS = (
     "window_start",
 )
 
+_AMOUNTS = ("vwap", "volume", "price_min", "price_max", "price_open", "price_close")
+_ROUNDED_FIGURES = {
+    **{name: rounded_sql(name, PRICE_DECIMALS) for name in _AMOUNTS},
+    "price_change_pct": rounded_sql("price_change_pct", PERCENT_DECIMALS),
+    "price_range": rounded_sql("price_max - price_min", PRICE_DECIMALS),
+}
+
+
+class View(NamedTuple):
+    """A filter and a projection in SQL, so that one definition serves DataFrames and the catalog."""
+
+    condition: str
+    columns: Mapping[str, str]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The view of a DataFrame."""
+        return rows.where(self.condition).selectExpr(*self._selected())
+
+    def sql(self, table: str) -> str:
+        """The view of a named table, as a query."""
+        return f"select {', '.join(self._selected())} from {table} where {self.condition}"
+
+    def _selected(self) -> list[str]:
+        return [name if name == value else f"{value} as {name}" for name, value in self.columns.items()]
+
+
+STAGED_TRADES = View(
+    "price > 0 and quantity > 0",
+    {
+        "symbol": "symbol",
+        "price": "price",
+        "quantity": "quantity",
+        "trade_value": "price * quantity",
+        "is_buyer_market_maker": "is_buyer_market_maker",
+        "traded_at": timestamp_sql("trade_time"),
+        "event_at": timestamp_sql("event_time"),
+        "trade_date": utc_date_sql("trade_time"),
+    },
+)
+STAGED_METRICS = View(
+    "vwap > 0",
+    {
+        name: _ROUNDED_FIGURES.get(name, name)
+        for name in (*schemas.METRIC.names[:-2], "price_range", "window_start", "window_end")
+    },
+)
+
 
 def stage_trades(trades: DataFrame) -> DataFrame:
     """Trades with a positive price and quantity, with their value and typed times."""
-    return trades.where("price > 0 and quantity > 0").select(
-        "symbol",
-        "price",
-        "quantity",
-        F.expr("price * quantity").alias("trade_value"),
-        "is_buyer_market_maker",
-        as_timestamp("trade_time").alias("traded_at"),
-        as_timestamp("event_time").alias("event_at"),
-        utc_date("trade_time").alias("trade_date"),
-    )
+    return STAGED_TRADES.of(trades)
 
 
 def stage_metrics(metrics: DataFrame) -> DataFrame:
     """Windows with a positive VWAP, with rounded figures and their price range."""
-    *figures, window_start, window_end = schemas.METRIC.names
-    return round_figures(metrics.where("vwap > 0")).select(*figures, "price_range", window_start, window_end)
+    return STAGED_METRICS.of(metrics)
 
 
 def round_figures(metrics: DataFrame) -> DataFrame:
     """Round a window's figures, and add ``price_range`` from the unrounded extremes."""
-    return metrics.withColumns(
-        {
-            **all_rounded(PRICE_DECIMALS, "vwap", "volume", "price_min", "price_max", "price_open", "price_close"),
-            **all_rounded(PERCENT_DECIMALS, "price_change_pct"),
-            "price_range": rounded("price_max - price_min", PRICE_DECIMALS),
-        }
-    )
+    return metrics.withColumns({name: F.expr(value) for name, value in _ROUNDED_FIGURES.items()})
 
 
 def sound_trades(trades: DataFrame, time: str = "trade_time") -> DataFrame:

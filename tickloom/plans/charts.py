@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import candles, vwap
+from tickloom.operators import candles, market, vwap
 from tickloom.plans import sql_parts as sql
 from tickloom.sources import captures
 
@@ -129,3 +129,23 @@ TRADE_SLIPPAGE_SQL = f"""
     select trades.symbol, traded_at, price, window_end, vwap, (price - vwap) / vwap * 100 as slippage_pct
     from (select symbol, price, {sql.instant("trade_time")} as traded_at from {sql.SOUND_TRADES}) trades
     asof left join {sql.DISTINCT_WINDOWS} windows on trades.symbol = windows.symbol and traded_at >= window_end"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly turnover-weighted index of the whole market, with its rising and falling symbols."""
+    return market.market_index(captures.table(spark, data_dir, "raw_trades"))
+
+
+MARKET_INDEX_SQL = f"""
+    with ratios as (
+             select now.start_ms, earlier.turnover as weight,
+                    (now.turnover / now.volume) / (earlier.turnover / earlier.volume) as ratio,
+                    {sql.rounded("least(ratio, 3)", 6)} as move
+             from {_HOURLY_SQL} now join {_HOURLY_SQL} earlier
+               on now.symbol = earlier.symbol and now.start_ms = earlier.start_ms + 3600000),
+         hours as (
+             select {sql.instant("start_ms")} as hour, count(*) as member_count,
+                    count(*) filter (move > 1) as rising_count, count(*) filter (move < 1) as falling_count,
+                    sum(ratio * weight) / sum(weight) as market_ratio
+             from ratios where move between 0.5 and 2 group by start_ms)
+    select *, 100 * product(market_ratio) over (order by hour) as index_level from hours"""

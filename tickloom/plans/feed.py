@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
-from tickloom.functions.clock import HOUR, MINUTE
+from tickloom.functions.clock import MINUTE
 from tickloom.jobs import refresh
 from tickloom.jobs.alerting import run_alerts
 from tickloom.operators.messages import normalize_frames, parse_metrics, parse_trades
@@ -153,16 +153,13 @@ FEED_TO_MOVERS_SQL = f"""
     from {sql.movers(sql.closed_windows(f"({PUBLISHED_TRADES_SQL})", "event_time, frame_id"))}"""
 
 
-def stream_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tail a topic while the capture arrives on it hour by hour; return every interim version of every window.
+def stream_live_tail(spark: SparkSession, data_dir: str, from_newest: bool = False) -> DataFrame:
+    """Tail the trade topic until it has caught up, and return every interim version of every window.
 
-    The tail takes each delivery as soon as it is there, instead of every 15 seconds.
+    A live tail joins at the newest offsets. Nothing new arrives in a capture, so this one starts at the oldest.
     """
-    replay = Replay(captures.table(spark, data_dir, "trade_records"), HOUR)
     shown = FolderTopic.create(spark, new_run_folder(spark))
-    with stopping(monitoring.live_tail(spark, replay.topic, shown, every_seconds=0).start(spark)) as queries:
-        for _ in replay.deliveries():
-            queries["updates"].processAllAvailable()
+    monitoring.live_tail(spark, _trade_topic(data_dir), shown, from_newest=from_newest).run(spark, catch_up=True)
     return monitoring.numbered_versions(parse_metrics(shown.read(spark)))
 
 

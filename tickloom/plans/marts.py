@@ -77,13 +77,13 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, *sources, new_run_folder(spark))
 
 
-_MODELS_SQL = f"""
+MODELS_SQL = f"""
     with stg_trades as ({STG_TRADES_SQL}), stg_metrics as ({STG_METRICS_SQL}),
          mart_ohlcv_1h as ({MART_OHLCV_1H_SQL}), mart_volume_heatmap as ({MART_VOLUME_HEATMAP_SQL}),
          mart_top_movers as ({MART_TOP_MOVERS_SQL})
 """
 
-REFRESH_MARTS_SQL = _MODELS_SQL + " union all ".join(
+REFRESH_MARTS_SQL = MODELS_SQL + " union all ".join(
     f"""select '{mart}' as mart, count(*) as row_count, count(distinct symbol) as symbol_count,
                coalesce(sum(trade_count), 0)::bigint as trade_total from {mart}"""
     for mart in refresh.MARTS
@@ -112,7 +112,7 @@ _FAILED_ROWS_SQL = (
     ("mart_top_movers", "null_change", "count_if(price_change_pct is null)"),
 )
 
-QUALITY_CHECKS_SQL = _MODELS_SQL + " union all ".join(
+QUALITY_CHECKS_SQL = MODELS_SQL + " union all ".join(
     f"""select '{model}' as model, '{check}' as check_name, count(*) as rows_checked,
                coalesce({failed}, 0)::bigint as rows_failed, rows_failed = 0 as passed from {model}"""
     for model, check, failed in _FAILED_ROWS_SQL

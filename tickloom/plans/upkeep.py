@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import parse_message_time
 from tickloom.jobs import maintenance
 from tickloom.jobs.incremental import IncrementalBars
-from tickloom.operators import audits, sketches
+from tickloom.operators import audits, drift, sketches
 from tickloom.operators.candles import BAR_INPUTS
 from tickloom.operators.messages import parse_trades
 from tickloom.plans import sql_parts as sql
@@ -114,6 +114,11 @@ OFFSET_AUDIT_SQL = """
     group by partition_id"""
 
 
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that the trade topic really carries, and since when."""
+    return drift.schema_drift(_trade_records(spark, data_dir))
+
+
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that each choice of allowed lateness would cost the window metrics."""
     return audits.late_record_audit(_trade_records(spark, data_dir))
@@ -161,9 +166,9 @@ SUBSCRIPTION_COVERAGE_SQL = f"""
 
 
 def reconcile_metric_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the windows on which the metrics table and the metric topic agree and disagree."""
-    records = captures.topic(data_dir, "metric_records").read(spark)
-    return audits.reconcile_windows(captures.table(spark, data_dir, "raw_metrics"), records)
+    """Per symbol, the windows on which the metrics table and the metric topic of one run agree and disagree."""
+    records = captures.topic(data_dir, "run_metric_records").read(spark)
+    return audits.reconcile_windows(captures.table(spark, data_dir, "run_metrics"), records)
 
 
 RECONCILED_WINDOWS_SQL = f"""
@@ -171,10 +176,10 @@ RECONCILED_WINDOWS_SQL = f"""
              select {sql.json_field("symbol", "varchar")} as symbol,
                     try_cast({sql.json_field("window_end", "varchar")} as timestamptz) as window_end,
                     {sql.json_field("trade_count", "bigint")} as trade_count
-             from {sql.json_records("metric_records")}),
+             from {sql.json_records("run_metric_records")}),
          on_topic as (select symbol, window_end, max(trade_count) as published from decoded
                       where window_end is not null and trade_count is not null group by all),
-         in_table as (select symbol, window_end, max(trade_count) as stored from raw_metrics group by all)
+         in_table as (select symbol, window_end, max(trade_count) as stored from run_metrics group by all)
     select symbol, count(*) as window_count, count(*) filter (stored = published) as matching,
            count(*) filter (published is null) as only_stored, count(*) filter (stored is null) as only_published,
            count(*) filter (stored < published) as table_behind, count(*) filter (stored > published) as topic_behind

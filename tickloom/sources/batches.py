@@ -1,9 +1,11 @@
-"""What a stream hands to its targets."""
+"""What a stream hands to its targets, and how those sort it by date."""
 
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.clock import utc_date
+
 
 class Batch(NamedTuple):
     """Identifies one write. A stream that replays a batch presents the same identity again."""
@@ -17,6 +19,21 @@ class Batch(NamedTuple):
         return f"{self.writer}-{self.number:010d}"
 
 
+class Dating(NamedTuple):
+    """A table's partition ``column``: the UTC date of the expression ``millis``."""
+
+    column: str
+    millis: str
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Add the date. Each date's rows move to a few tasks, more for a busy one, so that they make full files."""
+        return rows.withColumn(self.column, utc_date(self.millis)).hint("rebalance", self.column)
+
+
+BY_TRADE_DATE = Dating("trade_date", "trade_time")
+BY_WINDOW_DATE = Dating("window_date", "unix_millis(window_end)")
+
+
 class AppendTarget(Protocol):
     """Anything that a stream can append its batches to."""
 

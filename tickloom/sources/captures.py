@@ -12,6 +12,8 @@ TABLES = {
     "raw_trades": schemas.STORED_TRADE,
     "raw_metrics": schemas.METRIC,
     "metric_records": schemas.RECORD,
+    "run_metrics": schemas.METRIC,
+    "run_metric_records": schemas.RECORD,
     "tracked_pairs": schemas.TRACKED_PAIR,
 }
 

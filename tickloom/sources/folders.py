@@ -1,9 +1,12 @@
 """Shared working space, and the few file operations needed on any Hadoop-compatible store."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +40,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, so that Spark plans joins by the rows' true size."""
-    folder = new_run_folder(rows.sparkSession)
+def written_out(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet in a new folder, so that Spark plans joins by the rows' true size."""
+    folder = folder or new_run_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``written_out`` whose tables are removed after the block. Checkpoint whatever must outlast it."""
+    folder = OwnFolder(spark, new_run_folder(spark))
+    try:
+        yield lambda rows: written_out(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
 class OwnFolder:
     """A folder that this run has made. It is the only kind that the library removes from a store."""
 
@@ -110,12 +123,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in ``folder`` that match a glob ``pattern``; none if there is no such folder."""
-    store, location = _locate(spark, folder)
-    if not store.exists(location):
-        return []
-    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location, wanted))
+    """The sorted paths below ``folder`` that match a glob ``pattern``; none if there is no such folder."""
+    store, location = _locate(spark, f"{escaped(folder)}/{pattern}")
+    paths = (entry.getPath().toString() for entry in store.globStatus(location) or ())
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def escaped(path: str) -> str:
+    """``path`` as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 def overlap(spark: SparkSession, one: str, other: str) -> bool:

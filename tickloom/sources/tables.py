@@ -1,11 +1,15 @@
-"""Parquet tables and the three ways in which jobs write them: append, replace and upsert.
+"""Tables in Parquet folders, and the three ways in which jobs write them: append, replace and upsert.
 
-Spark writes into a draft folder, which is then renamed into place. So readers never see half a
-write, a write that fails leaves the table as it was, and no stored file is ever overwritten.
+All share one layout, which ``_current`` alone resolves::
+
+    <table>/[generation-<n>/]<partition>=<value>/[generation-<n>/][batch-<name>/]part-*
+
+A table or a partition that was replaced has generations, of which only the newest counts; appends go into that one.
+Spark writes into a draft folder, which is then renamed into place, so a write that fails leaves no half partition and
+no stored file is ever overwritten. For a table under a fixed name and without old copies, see ``catalog``.
 """
 
-import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,83 +17,111 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_date
 from tickloom.session import cached
 from tickloom.sources import folders
-from tickloom.sources.batches import Batch
+from tickloom.sources.batches import Batch, Dating
+from tickloom.sources.catalog import catalog_table_at
 from tickloom.sources.connectors import connector_at
 from tickloom.sources.folders import Draft, OwnFolder
 
+_GENERATION = "generation-[0-9]*"
+
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A Parquet file or folder, the current rows of a table that this module wrote, or a connector's table."""
-    if connector := connector_at(path):
-        return connector.read(spark) if schema is None else connector.read(spark).to(schema)
-    current = [generations[-1] for generations in _all_generations(spark, path)] or [path]
-    return spark.read.parquet(*current) if schema is None else _read(spark, current, schema)
+class LayoutError(ValueError):
+    """A folder is laid out in a way that would make this use of it hide rows, or count them twice."""
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path``, and return what was written."""
-    return SnapshotTable(path).replace(rows, partition_by)
+def read_table(spark: SparkSession, address: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a Parquet file or folder, of a catalog table, or of a connector's table."""
+    if named := catalog_table_at(address) or connector_at(address):
+        return named.read(spark) if schema is None else named.read(spark).to(schema)
+    root, replaced = _current(spark, address)
+    partitions = folders.names_in(spark, root, "*=*") if replaced else []
+    current = [replaced.get(name, f"{root}/{name}") for name in partitions] or [root]
+    return _read(spark, current, schema, root).drop("shard")
+
+
+def replace_table(rows: DataFrame, address: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the whole content of a folder or a catalog table, and return what was written."""
+    if named := catalog_table_at(address):
+        return named.replace(rows)
+    return SnapshotTable(address).replace(rows, partition_by)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a replaced or upserted table that no longer count, for a retention job to remove."""
-    return [folder for generations in _all_generations(spark, path) for folder in generations[:-1]]
+    """What no longer counts in a replaced or upserted table, for a retention job to remove."""
+    root, replaced = _current(spark, path)
+    newest = [folder.rpartition("/") for folder in {root, *replaced.values()} - {path}]
+    return sorted(f"{home}/{name}" for home, _, kept in newest for name in _entries(spark, home) if name != kept)
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies inside a source, since the two would be read as one table."""
-    if not connector_at(source) and folders.overlap(spark, source, target):
+    if source == target or is_folder(source) and is_folder(target) and folders.overlap(spark, source, target):
         raise ValueError(f"The target {target} overlaps the source {source}")
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """A Parquet file or folder as a stream, in which every new file is new input."""
-    if folders.is_file(spark, path):
+def is_folder(address: str) -> bool:
+    """Whether an address is a path, as opposed to the name of a catalog table or a connector's."""
+    return not (catalog_table_at(address) or connector_at(address))
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, checkpoint: str | None = None, **options: str
+) -> DataFrame:
+    """The current rows of a Parquet file or folder as a stream, in which every new file is new input.
+
+    With the stream's ``checkpoint``, it refuses to resume once the table has been replaced.
+    """
+    root, replaced = _current(spark, path)
+    if replaced:
+        raise LayoutError(f"Partitions of {path} get replaced, so a stream would see their rows more than once")
+    if checkpoint:
+        followed = f"follows{root.removeprefix(path).replace('/', '-')}"
+        if folders.names_in(spark, checkpoint, "follows*") not in ([], [followed]):
+            raise LayoutError(f"{path} was replaced since this stream began; start it anew, with a new target")
+        folders.make_folder(spark, f"{checkpoint}/{followed}")
+    if folders.is_file(spark, root):
         # Spark streams from folders and patterns only, so name the file by a pattern.
-        folder, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path).rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(path)
+        folder, slash, name = folders.escaped(root).rpartition("/")
+        root = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(root)
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by one folder ``batch=<name>`` for each batch."""
+    """A table partitioned by date, to which each batch adds one folder in every date that it has."""
 
     path: str
     schema: StructType
-    dated: bool = False
-    """Whether each batch is partitioned by ``trade_date``, the UTC date of its rows' ``trade_time``."""
+    dating: Dating
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows of one batch, creating the table if needed. An empty or replayed batch adds nothing."""
-        spark, rows = rows.sparkSession, rows.select(*self.schema.names)
-        partitions = {"trade_date": utc_date("trade_time")} if self.dated else {}
+        """Add the rows of one batch, creating the table if needed. A replay adds only the dates still missing."""
+        spark, dates = rows.sparkSession, f"{self.dating.column}="
+        root, replaced = _current(spark, self.path)
+        if not all(name.startswith(dates) for name in _entries(spark, root)):
+            raise LayoutError(f"{self.path} is not partitioned by {self.dating.column}, so nothing can be appended")
         with Draft(spark, self.path) as draft:
             # Even a replayed batch is computed, because that is what moves a stream's state on.
-            rows.withColumns(partitions).write.partitionBy(*partitions).parquet(draft.path)
-            if not folders.exists(spark, self._folder(batch)) and self._holds_rows(spark, draft.path):
-                draft.publish(self._folder(batch))
+            self.dating.gathered(rows.select(*self.schema.names)).write.parquet(draft.path, None, self.dating.column)
+            for name in folders.names_in(spark, draft.path, f"{dates}*"):
+                target = f"{replaced.get(name, f'{root}/{name}')}/batch-{batch.name}"
+                if not folders.exists(spark, target):
+                    draft.publish(target, name)
 
     def read(self, spark: SparkSession, batch: Batch | None = None) -> DataFrame:
         """The table's rows, or those of one batch; none before the first append."""
-        folder = self.path if batch is None else self._folder(batch)
-        return _read(spark, [folder] if folders.exists(spark, folder) else [], self.schema)
-
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/batch={batch.name}"
-
-    def _holds_rows(self, spark: SparkSession, folder: str) -> bool:
-        """Without rows, Spark writes no partition and at most one file, so only a lone file has to be opened."""
-        if self.dated:
-            return bool(folders.names_in(spark, folder, "trade_date=*"))
-        return len(folders.names_in(spark, folder, "part-*")) > 1 or not _read(spark, [folder], self.schema).isEmpty()
+        if batch is None:
+            return _read_if_there(spark, self.path, self.schema)
+        root, _ = _current(spark, self.path)
+        patterns = (f"{home}/batch-{batch.name}" for home in ("*=*", f"*=*/{_GENERATION}"))
+        found = [f"{root}/{name}" for pattern in patterns for name in folders.names_in(spark, root, pattern)]
+        return _read(spark, found, self.schema)
 
 
 class SnapshotTable:
-    """A table that is replaced in full: of its folders ``generation-<n>``, only the newest counts.
+    """A table that is replaced in full, or partition by partition.
 
     A writer that keeps replacing the table removes its own older generations, except the one that
     readers may still be on. Those of earlier runs stay; see ``superseded``.
@@ -97,29 +129,51 @@ class SnapshotTable:
 
     def __init__(self, path: str) -> None:
         self.path = path
-        self._own: deque[OwnFolder] = deque()
+        self._own: dict[str, deque[OwnFolder]] = defaultdict(deque)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table's rows; none before the first write."""
-        return _read(spark, _generations(spark, self.path)[-1:], schema)
+        return _read_if_there(spark, self.path, schema)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None) -> DataFrame:
-        """Make ``rows`` the table's content and return it, unless ``verify`` raises on what was written."""
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None, whole: bool = True
+    ) -> DataFrame:
+        """Make ``rows`` the content of the ``whole`` table, or else of their partitions, and return the table.
+
+        Nothing changes if ``verify`` raises on what was written.
+        """
+        self.write(rows, partition_by, verify, whole)
+        return self.read(rows.sparkSession, rows.schema)
+
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Callable | None = None, whole: bool = True
+    ) -> None:
+        """``replace``, without listing the table again."""
         spark = rows.sparkSession
         with Draft(spark, self.path) as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
             if verify:
                 verify(_read(spark, [draft.path], rows.schema))
-            return _read(spark, [self.adopt(spark, draft)], rows.schema)
-
-    def adopt(self, spark: SparkSession, draft: Draft, subfolder: str = "") -> str:
-        """Make a written draft, or one of its folders, the newest generation, and return where that is."""
-        stored = _generations(spark, self.path)
-        number = int(stored[-1].rpartition("-")[2]) + 1 if stored else 0
-        self._own.append(draft.publish(f"{self.path}/generation-{number:010d}", subfolder))
-        if len(self._own) > 2:
-            self._own.popleft().remove()
-        return self._own[-1].path
+            if whole:
+                self.adopt(spark, draft)
+                return
+            root = _root(spark, self.path)
+            known = set(folders.names_in(spark, root, "*=*"))
+            for name in folders.names_in(spark, draft.path, "*=*"):
+                home = f"{root}/{name}"
+                self._add_generation(draft, name, home, _root(spark, home) if name in known else home)
+
+    def adopt(self, spark: SparkSession, draft: Draft) -> str:
+        """Make a written draft the table's newest generation, and return where that is."""
+        return self._add_generation(draft, "", self.path, _root(spark, self.path))
+
+    def _add_generation(self, draft: Draft, subfolder: str, home: str, newest: str) -> str:
+        number = 0 if newest == home else int(newest.rpartition("-")[2]) + 1
+        own = self._own[home]
+        own.append(draft.publish(f"{home}/generation-{number:010d}", subfolder))
+        if len(own) > 2:
+            own.popleft().remove()
+        return own[-1].path
 
 
 class UpsertTable:
@@ -130,13 +184,13 @@ class UpsertTable:
     """
 
     def __init__(self, path: str, schema: StructType, shard: Column) -> None:
-        """``shard`` is an integer that follows from a row's key, such as a day number or a hash bucket."""
+        """``shard`` is an integer that follows from a row's key, such as an hour's number or a hash bucket."""
         self.path, self.schema, self._shard = path, schema, shard
-        self._shards: dict[str, SnapshotTable] = {}
+        self._table = SnapshotTable(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows; none before the first merge."""
-        return _read(spark, [generations[-1] for generations in _all_generations(spark, self.path)], self.schema)
+        return self._table.read(spark, self.schema)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the shards that ``changes`` touch by ``combine(their rows, changes)``.
@@ -144,36 +198,44 @@ class UpsertTable:
         ``changes`` hold one row per key, and combining them a second time must have no further effect.
         """
         spark = changes.sparkSession
-        if not folders.names_in(spark, self.path, "shard=*"):
+        if not (known := set(folders.names_in(spark, self.path, "shard=*"))):
+            if _entries(spark, self.path):
+                raise LayoutError(f"{self.path} holds a table without shards, so nothing can be merged into it")
             self._replace_shards(changes)
             return
         with cached(changes):
-            touched = changes.agg(F.collect_set(self._shard)).first()[0]
-            stored = [folder for shard in touched for folder in _generations(spark, f"{self.path}/shard={shard}")[-1:]]
-            if touched:
+            if touched := {f"shard={shard}" for shard in changes.agg(F.collect_set(self._shard)).first()[0]}:
+                stored = [_root(spark, f"{self.path}/{name}") for name in touched & known]
                 self._replace_shards(combine(_read(spark, stored, self.schema), changes))
 
     def _replace_shards(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
         # Rebalancing gives each shard a few full files, and splits a busy shard over several tasks.
         placed = rows.select(*self.schema.names, self._shard.alias("shard")).hint("rebalance", "shard")
-        with Draft(spark, self.path) as draft:
-            placed.write.partitionBy("shard").parquet(draft.path)
-            for name in folders.names_in(spark, draft.path, "shard=*"):
-                self._shards.setdefault(name, SnapshotTable(f"{self.path}/{name}")).adopt(spark, draft, name)
+        self._table.write(placed, ["shard"], whole=False)
+
+
+def _root(spark: SparkSession, home: str) -> str:
+    """The newest generation of a table or partition, or the folder itself if it was never replaced."""
+    return "/".join([home, *folders.names_in(spark, home, _GENERATION)[-1:]])
+
+
+def _current(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """The folder with a table's current partitions, and the newest generation of each that was replaced alone."""
+    root = _root(spark, path)
+    generations = folders.names_in(spark, root, f"*=*/{_GENERATION}")
+    return root, {name.partition("/")[0]: f"{root}/{name}" for name in generations}
 
 
-def _generations(spark: SparkSession, path: str) -> list[str]:
-    return [f"{path}/{name}" for name in folders.names_in(spark, path, "generation-[0-9]*")]
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    return folders.names_in(spark, folder, "[^_.]*")
 
 
-def _all_generations(spark: SparkSession, path: str) -> list[list[str]]:
-    """The generations, oldest first, of each shard of a table, or of the table itself if it has no shards."""
-    homes = [f"{path}/{name}" for name in folders.names_in(spark, path, "shard=*")] or [path]
-    return [generations for home in homes if (generations := _generations(spark, home))]
+def _read_if_there(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_table(spark, path, schema) if folders.exists(spark, path) else _read(spark, [], schema)
 
 
-def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, paths: Sequence[str], schema: StructType | None, root: str | None = None) -> DataFrame:
     if not paths:
         return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    reader = spark.read if root is None or paths == [root] else spark.read.option("basePath", root)
+    return reader.parquet(*paths) if schema is None else reader.schema(schema).parquet(*paths).select(*schema.names)

@@ -1,7 +1,8 @@
 """Topics of keyed records, on Kafka or in a folder. Both hand out the columns of ``schemas.RECORD``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import parse_qsl
 
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tickloom import schemas
+from tickloom.functions.clock import SECOND
 from tickloom.sources import folders
 from tickloom.sources.batches import Batch
-from tickloom.sources.tables import AppendTable, read_table, stream_table
+from tickloom.sources.tables import read_table, stream_table
 
 # Spark's increasing ids keep a row's position within its task in this many low bits.
 _ROW_BITS = 33
+_WRITTEN_AT = "_metadata.file_modification_time"
+# The name under which a subscriber of a folder reports the newest file of each batch.
+_TAKEN = "taken"
 
 
 class Topic(Protocol):
@@ -33,8 +38,8 @@ class Topic(Protocol):
     def publish(self, records: DataFrame, batch: Batch, order: str | None = None) -> None:
         """Send ``record_key`` and ``record_value``; each key's records by the unique number ``order``."""
 
-    def backlog(self, spark: SparkSession, progress: Mapping, checkpoint: str) -> int:
-        """How many records a subscriber has yet to read, given the source's entry in its last progress."""
+    def backlog(self, spark: SparkSession, progress: Sequence[Mapping]) -> int:
+        """How many records a subscriber has yet to read, given its recent progress reports, oldest first."""
 
 
 @dataclass(frozen=True)
@@ -82,9 +87,10 @@ class KafkaTopic:
         """Send one batch, at least once: a replayed batch is sent again."""
         to_kafka_rows(records, order).write.format("kafka").options(**self.write_options()).save()
 
-    def backlog(self, spark: SparkSession, progress: Mapping, checkpoint: str) -> int:
+    def backlog(self, spark: SparkSession, progress: Sequence[Mapping]) -> int:
         """The offsets between the subscriber's last batch and the newest that the broker reported."""
-        newest, read = ((progress.get(mark) or {}).get(self.name, {}) for mark in ("latestOffset", "endOffset"))
+        source = progress[-1]["sources"][0]
+        newest, read = ((source.get(mark) or {}).get(self.name, {}) for mark in ("latestOffset", "endOffset"))
         return sum(offset - read.get(partition, 0) for partition, offset in newest.items())
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: str) -> DataFrame:
@@ -121,6 +127,8 @@ class FolderTopic:
     """Further options of the file source, such as ``maxBytesPerTrigger``."""
     partitions: int = 64
     """Ordered records are spread over this many partition ids, by key."""
+    spreading: bool | None = None
+    """Whether readers share the records out over all cores; see ``spread``."""
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
@@ -130,12 +138,13 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records published so far."""
-        return spread(self._files(spark), self.path, "record_offset")
+        return self._spread(self._files(spark))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All records as a stream, which goes on past files that were removed before it read them."""
         records = stream_table(spark, self.path, schemas.RECORD, ignoreMissingFiles="true", **self.options)
-        return spread(records, self.path, "record_offset")
+        observed = records.select("*", F.unix_millis(_WRITTEN_AT).alias("written_ms"))
+        return self._spread(observed.observe(_TAKEN, F.max("written_ms").alias("written_ms")).drop("written_ms"))
 
     def subscribe_at_end(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The records beyond the offsets that were the newest at the first start; a restart skips no more."""
@@ -156,14 +165,18 @@ class FolderTopic:
         """Add one batch, exactly once; subscribers see all of it or none.
 
         With ``order``, that column becomes the offset and the files follow it, so a busy key keeps
-        its order while many tasks write it.
+        its order while many tasks write it. Otherwise offsets go on from the topic's last delivery,
+        whoever made that. There must be one publisher at a time.
         """
+        spark = records.sparkSession
+        deliveries = folders.names_in(spark, self.path, "delivery=*")
+        serial = int(deliveries[-1].removeprefix("delivery=").partition("-")[0]) + 1 if deliveries else 1
         if order:
             records = records.orderBy(order)
             partition, offset = F.pmod(F.hash("record_key"), F.lit(self.partitions)), F.col(order)
         else:
             row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-            partition, offset = F.spark_partition_id(), row_in_task + (batch.number << _ROW_BITS)
+            partition, offset = F.spark_partition_id(), row_in_task + (serial << _ROW_BITS)
         placed = records.select(
             offset.alias("record_offset"),
             partition.cast("bigint").alias("partition_id"),
@@ -172,17 +185,26 @@ class FolderTopic:
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
         )
-        AppendTable(self.path, schemas.RECORD).append(placed, batch)
-
-    def backlog(self, spark: SparkSession, progress: Mapping, checkpoint: str) -> int:
-        """The records in files that none of the subscriber's finished batches has taken."""
-        last_taken = (progress.get("endOffset") or {}).get("logOffset")
-        if last_taken is None:
-            return self._files(spark).count()
-        taken = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
-        taken = taken.where(F.col("batchId") <= last_taken).select(_file_name("path"))
-        sizes = self._files(spark).select(_file_name("_metadata.file_path")).groupBy("file").count()
-        return sizes.join(taken, "file", "left_anti").agg(F.sum("count")).first()[0] or 0
+        replayed = any(delivery.partition("-")[2] == batch.name for delivery in deliveries)
+        with folders.Draft(spark, self.path) as draft:
+            # Even a replayed batch is computed, because that is what moves a stream's state on.
+            name = f"{serial:010d}-{batch.name}"
+            placed.withColumn("delivery", F.lit(name)).write.partitionBy("delivery").parquet(draft.path)
+            for delivery in [] if replayed else folders.names_in(spark, draft.path, "delivery=*"):
+                draft.publish(f"{self.path}/{delivery}", delivery)
+
+    def backlog(self, spark: SparkSession, progress: Sequence[Mapping]) -> int:
+        """The records in files newer than the last that the subscriber took. No other file is opened.
+
+        A subscriber takes files oldest first. One that took none lately had read all when it last looked.
+        """
+        taken = [batch.get("observedMetrics", {}).get(_TAKEN, {}).get("written_ms") for batch in progress]
+        looked = datetime.fromisoformat(progress[-1]["timestamp"]).timestamp() * SECOND
+        newest = F.timestamp_millis(F.lit(max(filter(None, taken), default=int(looked))))
+        return self._files(spark).where(F.col(_WRITTEN_AT) > newest).count()
+
+    def _spread(self, records: DataFrame) -> DataFrame:
+        return spread(records, self.path, "record_offset", self.spreading)
 
     def _files(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
@@ -193,28 +215,27 @@ def open_topic(address: str) -> KafkaTopic | FolderTopic:
     place, _, query = address.partition("?")
     options = dict(parse_qsl(query))
     if not place.startswith("kafka://"):
-        return FolderTopic(place, options)
+        spreading = {"true": True, "false": False, None: None}[options.pop("spread", None)]
+        return FolderTopic(place, options, spreading=spreading)
     servers, _, name = place.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"Expected kafka://servers/topic, got {place}")
     return KafkaTopic(servers, name, options)
 
 
-def spread(messages: DataFrame, path: str, serial: str) -> DataFrame:
-    """Share out the ``messages`` of the files at ``path``, if those would leave a quarter of the cores idle.
+def spread(messages: DataFrame, path: str, serial: str, wanted: bool | None = None) -> DataFrame:
+    """Share out the ``messages`` of the files at ``path`` over all cores. Decoding costs far more than this shuffle.
 
-    Decoding costs far more than this shuffle. Large inputs are left where they are.
+    Unless ``wanted`` says so either way, it is done if the files now there would leave a quarter of the cores idle.
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(path)
-    return messages.repartition(cores, run_of(serial)) if files.rdd.getNumPartitions() <= 0.75 * cores else messages
+    if wanted is None:
+        files = spark.read.schema(messages.schema).option("recursiveFileLookup", "true").parquet(path)
+        wanted = files.rdd.getNumPartitions() <= 0.75 * cores
+    return messages.repartition(cores, run_of(serial)) if wanted else messages
 
 
 def run_of(serial: str) -> Column:
     """A key that spreads numbered messages evenly but keeps neighbours together, so that they still aggregate well."""
     return F.shiftright(serial, 8)
-
-
-def _file_name(uri: str) -> Column:
-    return F.regexp_replace(uri, r"^\w+:/+", "").alias("file")

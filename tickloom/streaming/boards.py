@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampType
 
 from tickloom import schemas
-from tickloom.functions.clock import DAY, period_number
+from tickloom.functions.clock import HOUR, period_number
 from tickloom.jobs.incremental import IncrementalBars
 from tickloom.operators import marts
 from tickloom.operators.messages import parse_metrics
@@ -39,7 +39,7 @@ def movers_board(
 
     def write(rows: DataFrame, batch: Batch) -> None:
         remembered.merge(latest(rows), lambda stored, arrived: latest(stored.unionByName(arrived)))
-        board.replace(marts.top_movers(remembered.read(rows.sparkSession), lookback))
+        board.write(marts.top_movers(remembered.read(rows.sparkSession), lookback))
 
     return TableOutput(Output(metrics, write), lambda spark: board.read(spark, marts.top_movers(metrics).schema))
 
@@ -62,10 +62,10 @@ def live_heatmap(trades: DataFrame, path: str, buckets: int = 4) -> TableOutput:
 def live_bars(trades: DataFrame, path: str) -> TableOutput:
     """Keep the hourly bars current from a stream of stored trades, however late those are.
 
-    The table is the only state: each batch is merged into the days that it touches, and only once.
+    The table is the only state: each batch is merged into the hours that it touches, and only once.
     """
     bars = IncrementalBars(path)
-    output = Output(trades, lambda rows, batch: bars.merge(rows, batch.name))
+    output = Output(trades, bars.merge)
     return TableOutput(output, lambda spark: bars.read(spark).drop("origin"))
 
 
@@ -112,7 +112,7 @@ def _newer_of(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _versioned_metrics(path: str) -> UpsertTable:
-    return UpsertTable(path, _VERSIONED_METRIC, period_number("unix_millis(window_end)", DAY))
+    return UpsertTable(path, _VERSIONED_METRIC, period_number("unix_millis(window_end)", HOUR))
 
 
 def _bucket(buckets: int) -> Column:

@@ -1,7 +1,8 @@
 """Turning spiking windows into notifications, with a pause per symbol between two of them."""
 
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,29 +13,35 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.staging import sound_windows
 from tickloom.session import ship_with_tasks
+from tickloom.sources.batches import BY_WINDOW_DATE
 from tickloom.streaming.outputs import TableOutput, appending
 
 ship_with_tasks(__name__)
 
 _NOTIFICATION = "symbol string, end_us bigint, change double, suppressed_before bigint"
-_WAIT = "notified_us bigint, suppressed_us array<bigint>"
+_WAIT = "notified_us array<bigint>, seen_us array<bigint>, suppressed bigint"
 
 
 def notifications(
-    metrics: DataFrame, path: str, threshold: float = SPIKE_THRESHOLD_PCT, cooldown_seconds: int = 300
+    metrics: DataFrame,
+    path: str,
+    threshold: float = SPIKE_THRESHOLD_PCT,
+    cooldown_seconds: int = 300,
+    memory_seconds: int = 86_400,
 ) -> TableOutput:
     """Append to an outbox each symbol's first spike, then each that ends a cooldown after the last one sent.
 
     Only spikes leave the JVM, and each task merges its repeats of a window before the shuffle. A symbol's
-    state is its last notification and the few windows suppressed since. A spike that arrives after
-    a later one was notified is stale, and is ignored.
+    state is its spikes of the last ``memory_seconds``. A spike that arrives out of order is sent if no
+    notification lies within a cooldown of it. Otherwise, or if it is older than the state, it counts
+    as suppressed in the next notification.
     """
     spikes = (
         sound_windows(metrics)
         .where(F.abs("price_change_pct") > threshold)
         .selectExpr("symbol", "unix_micros(window_end) as end_us", "price_change_pct as change")
     )
-    notify = partial(_notify, cooldown_seconds * 1_000_000)
+    notify = partial(_notify, cooldown_seconds * 1_000_000, memory_seconds * 1_000_000)
     outbox = (
         spikes.mapInPandas(_merge_repeats, spikes.schema)
         .groupBy("symbol")
@@ -42,7 +49,7 @@ def notifications(
         .withColumn("window_end", F.timestamp_micros("end_us"))
         .selectExpr("symbol", "window_end", "change as price_change_pct", "suppressed_before")
     )
-    return appending(outbox, path)
+    return appending(outbox, path, BY_WINDOW_DATE)
 
 
 def _strongest_per_window(*chunks: pd.DataFrame) -> pd.DataFrame:
@@ -58,17 +65,26 @@ def _merge_repeats(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _strongest_per_window(*merged)
 
 
-def _notify(cooldown_us: int, key: tuple, chunks: Iterator[pd.DataFrame], wait: GroupState) -> Iterator[pd.DataFrame]:
-    notified, suppressed = (wait.get[0], set(wait.get[1])) if wait.exists else (None, set())
-    # Merged chunk by chunk, a batch takes memory for its distinct windows only.
-    spikes = reduce(_strongest_per_window, map(_strongest_per_window, chunks))
-    sent = []
-    for end, change in zip(spikes["end_us"].tolist(), spikes["change"].tolist()):
-        if notified is None or end - notified >= cooldown_us:
-            sent.append((key[0], end, change, len(suppressed)))
-            notified, suppressed = end, set()
-        elif end > notified:
-            suppressed.add(end)
-    wait.update((notified, sorted(suppressed)))
+def _notify(
+    cooldown_us: int, memory_us: int, key: tuple, chunks: Iterator[pd.DataFrame], wait: GroupState
+) -> Iterator[pd.DataFrame]:
+    notified, seen, suppressed = wait.get if wait.exists else ([], [], 0)
+    notified, spikes = list(notified), _strongest_per_window(*map(_strongest_per_window, chunks))
+    spikes = spikes[~spikes["end_us"].isin(seen)]
+    ends, changes = spikes["end_us"].to_numpy(), spikes["change"].to_numpy()
+    sent, counted = [], 0
+    place = int(np.searchsorted(ends, seen[-1] - memory_us)) if seen else 0
+    while place < len(ends):
+        end = int(ends[place])
+        nearest = bisect_right(notified, end - cooldown_us)
+        if nearest == len(notified) or notified[nearest] >= end + cooldown_us:
+            sent.append((key[0], end, changes[place], suppressed + place - counted))
+            notified.insert(nearest, end)
+            suppressed, counted = 0, place + 1
+        place = max(place + 1, int(np.searchsorted(ends, notified[nearest] + cooldown_us)))
+    seen = np.union1d(np.array(seen, np.int64), ends)
+    oldest = int(seen[-1]) - memory_us
+    remembered = notified[bisect_right(notified, oldest - cooldown_us) :]
+    wait.update((remembered, seen[seen >= oldest].tolist(), suppressed + len(ends) - counted))
     if sent:
         yield pd.DataFrame(sent, columns=["symbol", "end_us", "change", "suppressed_before"])

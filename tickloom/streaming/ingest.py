@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from tickloom import schemas
 from tickloom.operators.messages import encode_trade, normalize_frames
 from tickloom.session import cached
-from tickloom.sources.batches import AppendTarget, Batch
+from tickloom.sources.batches import AppendTarget, Batch, Dating
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.outputs import Output
@@ -21,7 +21,7 @@ REJECTED_FRAME = schemas.extended(schemas.FRAME, reason=StringType())
 
 def rejected_frames_table(path: str) -> AppendTable:
     """The table of frames that were no trades, each with its reason."""
-    return AppendTable(path, REJECTED_FRAME)
+    return AppendTable(path, REJECTED_FRAME, Dating("received_date", "unix_millis(received_at)"))
 
 
 def ingest_frames(frames: DataFrame, topic: Topic, rejects: AppendTarget) -> Output:

@@ -9,7 +9,7 @@ from tickloom import schemas
 from tickloom.operators.messages import encode_metric, parse_trades
 from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.session import cached
-from tickloom.sources.batches import AppendTarget, Batch
+from tickloom.sources.batches import BY_TRADE_DATE, BY_WINDOW_DATE, AppendTarget, Batch
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
 from tickloom.streaming.outputs import Output, await_outputs
@@ -19,12 +19,12 @@ PREVIEW_ROWS = 20
 
 def trades_table(path: str) -> AppendTable:
     """The table of stored trades."""
-    return AppendTable(path, schemas.STORED_TRADE, dated=True)
+    return AppendTable(path, schemas.STORED_TRADE, BY_TRADE_DATE)
 
 
 def metrics_table(path: str) -> AppendTable:
     """The table of closed windows."""
-    return AppendTable(path, schemas.METRIC)
+    return AppendTable(path, schemas.METRIC, BY_WINDOW_DATE)
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,9 @@ class MarketStream:
     updates: Topic | None = None
     """Gets a window as keyed JSON whenever a batch changes it."""
     preview: bool = False
-    """Whether to print some of each batch's changed windows."""
+    """Whether to print each batch's changed windows."""
+    preview_rows: int | None = PREVIEW_ROWS
+    """How many of them to print, as a table. None prints them all, as lines of JSON."""
     windowing: Windowing = Windowing()
     from_newest: bool = False
     """Whether a first start skips the records that are already on the topic."""
@@ -97,4 +99,11 @@ class MarketStream:
             # Counting computes the whole batch, as its state needs; showing would stop after a few rows.
             if changed.count():
                 self._publish(changed, batch)
-                changed.show(PREVIEW_ROWS, truncate=False)
+                self._print(changed)
+
+    def _print(self, changed: DataFrame) -> None:
+        if self.preview_rows is not None:
+            changed.show(self.preview_rows, truncate=False)
+            return
+        for (line,) in changed.select(encode_metric()["record_value"]).toLocalIterator():
+            print(line)

@@ -22,9 +22,9 @@ _STATUS = """output string, state string, message string, last_batch bigint, inp
 
 
 def live_tail(
-    spark: SparkSession, source: Topic, copy_to: Topic | None = None, every_seconds: int = 15
+    spark: SparkSession, source: Topic, copy_to: Topic | None = None, every_seconds: int = 15, from_newest: bool = True
 ) -> MarketStream:
-    """A job that joins a trade topic at its newest offsets and prints the windows that each batch changes.
+    """A job that joins a trade topic at its newest offsets and prints all the windows that each batch changes.
 
     It has a fresh checkpoint, so it neither resumes nor disturbs the main job. With ``copy_to``,
     every interim version goes to that topic instead of the console.
@@ -34,7 +34,8 @@ def live_tail(
         new_run_folder(spark),
         updates=copy_to,
         preview=copy_to is None,
-        from_newest=True,
+        preview_rows=None,
+        from_newest=from_newest,
         updates_every_seconds=every_seconds,
     )
 
@@ -92,5 +93,5 @@ def _status(spark: SparkSession, job: MarketStream, name: str, query: StreamingQ
         "late_rows_dropped": sum(
             state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
         ),
-        "backlog_records": job.source.backlog(spark, json.loads(last.json)["sources"][0], job.checkpoint_of(name)),
+        "backlog_records": job.source.backlog(spark, [json.loads(batch.json) for batch in batches]),
     }

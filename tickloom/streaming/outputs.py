@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import is_local, session_settings, shuffle_tasks
 from tickloom.sources import folders
-from tickloom.sources.batches import Batch
+from tickloom.sources.batches import Batch, Dating
 from tickloom.sources.tables import AppendTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -74,9 +74,9 @@ class TableOutput(NamedTuple):
     read: Callable[[SparkSession], DataFrame]
 
 
-def appending(rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> TableOutput:
+def appending(rows: DataFrame, path: str, dating: Dating, settings: Mapping[str, str] | None = None) -> TableOutput:
     """Append each row of a stream once to a table at ``path``."""
-    table = AppendTable(path, rows.schema)
+    table = AppendTable(path, rows.schema, dating)
     return TableOutput(Output(rows, table.append, settings=settings or {}), table.read)
 
 

@@ -5,20 +5,19 @@ Every function takes a subscription to the trade topic and the table's path, and
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom import schemas
-from tickloom.functions.clock import HOUR, MINUTE, SECOND, as_timestamp, period_start
-from tickloom.functions.prices import direction, sentiment
+from tickloom.functions.clock import HOUR, MINUTE, SECOND, as_timestamp
+from tickloom.functions.prices import direction
 from tickloom.operators.alerts import SPIKE_THRESHOLD_PCT
 from tickloom.operators.candles import BAR_INPUTS, PRICES, VWAP, candle_figures
 from tickloom.operators.messages import parse_trades
 from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.operators.staging import sound_trades
-from tickloom.session import cached
-from tickloom.sources.batches import Batch
+from tickloom.sources.batches import BY_TRADE_DATE, BY_WINDOW_DATE, Batch, Dating
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming.outputs import Output, TableOutput, appending
+from tickloom.streaming.tagging import VwapTagger
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 # State that has a row for each trade can outgrow the executors' memory while a stream catches up.
@@ -30,11 +29,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A price within this share of the VWAP differs from it by rounding alone.
-NEUTRAL_TOLERANCE = 1e-12
-_TAGGED_TRADE = """partition_id bigint, record_offset bigint, symbol string, price double,
-                   window_end timestamp, vwap double, signal string"""
-
 
 def spike_alerts(
     records: DataFrame, path: str, threshold: float = SPIKE_THRESHOLD_PCT, windowing: Windowing = Windowing()
@@ -46,7 +40,7 @@ def spike_alerts(
         .withColumn("direction", direction("0", "price_change_pct"))
         .select("symbol", "window_end", "price_change_pct", "vwap", "direction")
     )
-    return appending(alerts, path)
+    return appending(alerts, path, BY_WINDOW_DATE)
 
 
 def hourly_candles(records: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
@@ -64,21 +58,31 @@ def hourly_candles(records: DataFrame, path: str, lateness_seconds: int = 30) ->
         .withColumns({"hour": F.col("window.start"), "vwap": F.expr(VWAP)})
         .select("symbol", "hour", *PRICES, "volume", "vwap", "trade_count", "active_minutes")
     )
-    return appending(candles, path)
+    return appending(candles, path, Dating("trade_date", "unix_millis(hour)"))
 
 
 def distinct_trades(records: DataFrame, path: str, lateness_seconds: int = 30) -> TableOutput:
-    """Each trade once, however often the producer's retries sent it within the allowed lateness."""
-    distinct = (
+    """Each trade once, however often the producer's retries sent it within the allowed lateness.
+
+    Unlike ``dropDuplicates``, an aggregate merges the copies in each task before the shuffle. A stream's clock stands
+    still during a batch and its replays, so a trade is new if it was first seen at the time of this batch.
+    """
+    sightings = (
         parse_trades(records)
         .where("symbol is not null and event_time is not null")
         # The first watermark is the epoch itself, at which a trade would already count as late.
         .select(*schemas.TRADE.names, F.expr("event_ts + interval 1 millisecond").alias("seen_until"))
         .withWatermark("seen_until", f"{lateness_seconds} seconds")
-        .dropDuplicates()
-        .drop("seen_until")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*schemas.TRADE.names, "seen_until")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return appending(distinct, path, _STATE_ON_DISK)
+    table = AppendTable(path, schemas.TRADE, BY_TRADE_DATE)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        table.append(rows.where("is_new"), batch)
+
+    return TableOutput(Output(sightings, write, "update", _STATE_ON_DISK), table.read)
 
 
 def silent_symbols(
@@ -100,41 +104,17 @@ def silent_symbols(
             f"timestamp_millis(last_ms + {silence_seconds * SECOND}) as silent_at",
         )
     )
-    return appending(warnings, path, _MERGE_SESSIONS_BEFORE_SHUFFLE)
+    return appending(warnings, path, Dating("silent_date", "unix_millis(silent_at)"), _MERGE_SESSIONS_BEFORE_SHUFFLE)
 
 
 def trades_vs_vwap(records: DataFrame, path: str, windowing: Windowing = Windowing()) -> TableOutput:
-    """Tag each trade as it arrives against the VWAP of its symbol's window that has just ended.
+    """Tag each trade against the VWAP of its symbol's window that has just ended.
 
-    A join of two streams would hold trades back until the watermark closed that window. Instead, each
-    window is stretched by one slide, over the very trades that it benchmarks. These add nothing to
-    its totals, but make the aggregation emit it in the same batch, where a plain join finishes the job.
+    A trade is appended when the watermark closes that window, so its tag does not depend on how trades are batched.
+    Readers also see the newest trades, tagged against their windows as those stand.
     """
-    slide = windowing.slide_seconds
-    stretched = Windowing(windowing.length_seconds + slide, slide, windowing.lateness_seconds)
-    sound = _priced_events(records).withWatermark("event_ts", windowing.lateness)
-    benchmarks = (
-        sound.withColumn("window", stretched.windows("event_ts"))
-        .withColumn("quantity", F.expr(f"if(event_time < unix_millis(window.end) - {slide * SECOND}, quantity, null)"))
-        .groupBy("symbol", "window")
-        .agg(F.expr("sum(price * quantity) / sum(quantity)").alias("vwap"))
-        .selectExpr("symbol", f"timestamp_millis(unix_millis(window.end) - {slide * SECOND}) as window_end", "vwap")
-    )
-    length = windowing.length_seconds * SECOND
-    last_end = F.timestamp_millis(period_start(f"unix_millis(event_ts) - {length}", slide * SECOND) + length)
-    arrivals = sound.select("partition_id", "record_offset", "symbol", "price", last_end.alias("window_end"))
-    table = AppendTable(path, StructType.fromDDL(_TAGGED_TRADE))
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            # Counting fills the cache, or both sides of the join would set out to compute the batch.
-            if not rows.count():
-                return
-            windows = rows.where("vwap is not null").select(*benchmarks.columns)
-            tagged = rows.where("price is not null").drop("vwap").join(windows, ["symbol", "window_end"])
-            table.append(tagged.withColumn("signal", sentiment("price", "vwap", NEUTRAL_TOLERANCE)), batch)
-
-    return TableOutput(Output(arrivals.unionByName(benchmarks, allowMissingColumns=True), write, "update"), table.read)
+    tagger = VwapTagger(path, windowing)
+    return TableOutput(Output(_priced_events(records), tagger.add), tagger.read)
 
 
 def _priced_events(records: DataFrame) -> DataFrame:
