@@ -73,17 +73,17 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes
     items = _items(benchmark, window)
     scales = [_Scale(row.item_scale) for row in items.select("item_scale").distinct().collect()] or [_Scale(window)]
     wanted = (
-        _fingerprints(items, ["item_id", "item_scale", "needed"], scales)
+        _fingerprints(items, ["item_id", "item_scale", "needed"], scales, window)
         .where("scale = item_scale")
         .selectExpr("scale", "fingerprint", "item_id", "needed", "lead as item_lead", "context as item_context")
         .distinct()
     )
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "item_context")) + 16 * F.size("item_context") + 100
     texts = computed(docs.select(document_key().alias("doc"), "text"), words=_words())
-    found = _fingerprints(texts.withColumn("n_words", F.size("words").cast("long")), ["doc", "n_words"], scales)
+    found = _fingerprints(texts.withColumn("n_words", F.size("words").cast("long")), ["doc", "n_words"], scales, window)
     hits = found.join(broadcast_if_small(wanted, row_bytes, broadcast_bytes), ["scale", "fingerprint"], "left")
     # A document's first row stays even without a hit, so that clean documents are reported from the same pass.
-    return _per_document(_extended(hits.where("needed is not null or is_first")))
+    return _per_document(_extended(hits.where("needed is not null or is_first"), window))
 
 
 def _items(benchmark: DataFrame, window: int) -> DataFrame:
@@ -95,8 +95,8 @@ def _items(benchmark: DataFrame, window: int) -> DataFrame:
     return items.withColumns({"needed": F.least(length, F.lit(window)), "item_scale": F.coalesce(*halves)})
 
 
-def _fingerprints(texts: DataFrame, keys: list[str], scales: list[_Scale]) -> DataFrame:
-    """A row per fingerprint, or one without any. Its ``context`` is the words that its windows can reach.
+def _fingerprints(texts: DataFrame, keys: list[str], scales: list[_Scale], window: int) -> DataFrame:
+    """A row per fingerprint, or one without any. Its ``context`` is the words of every window around it.
 
     The k-gram starts at word ``at`` of the text, which is word ``lead`` of the context.
     """
@@ -110,36 +110,29 @@ def _fingerprints(texts: DataFrame, keys: list[str], scales: list[_Scale]) -> Da
         for scale in scales
     ]
     rows = hashed.select("*", F.inline(F.array(*winnowed))).select("*", F.posexplode_outer("places").alias("nth", "at"))
-    return rows.withColumn("lead", F.expr("least(at, scale - gram)")).selectExpr(
+    return rows.withColumn("lead", F.expr(f"least(at, {window} - gram)")).selectExpr(
         *keys,
         "scale",
-        "gram",
         "at",
         "lead",
         "coalesce(nth, 0) = 0 as is_first",
         "if(at is null, null, xxhash64(slice(hashes, at + 1, gram))) as fingerprint",
-        "slice(words, at - lead + 1, lead + scale) as context",
+        f"slice(words, at - lead + 1, lead + {window}) as context",
     )
 
 
-def _extended(hits: DataFrame) -> DataFrame:
+def _extended(hits: DataFrame, window: int) -> DataFrame:
     """Add ``hit``: the places of the equal words around the k-gram's start, if they are enough for a window."""
 
-    def run_of_equal(offsets: Column) -> Column:
+    def run_of_equal(offsets: range) -> Column:
         def equal(offset: Column) -> Column:
             same = F.get("context", F.col("lead") + offset) == F.get("item_context", F.col("item_lead") + offset)
             return F.coalesce(same, F.lit(False))
 
-        return F.array_position(F.array_append(F.transform(offsets, equal), False), False) - 1
+        return F.array_position(F.array_append(F.transform(F.lit(list(offsets)), equal), False), False) - 1
 
-    reach, at = F.col("scale"), F.col("at")
-    runs = computed(
-        hits,
-        before=run_of_equal(F.sequence(F.lit(-1), -reach, F.lit(-1))),
-        after=run_of_equal(F.sequence(F.lit(0), reach - 1)),
-    )
-    places = F.sequence(at - F.col("before"), at + F.col("after") - 1)
-    return runs.withColumn("hit", F.when(F.expr("before + after >= needed"), places))
+    runs = computed(hits, before=run_of_equal(range(-1, -window - 1, -1)), after=run_of_equal(range(window)))
+    return runs.withColumn("hit", F.expr("if(before + after >= needed, sequence(at - before, at + after - 1), null)"))
 
 
 def _per_document(hits: DataFrame) -> DataFrame:
