@@ -20,7 +20,8 @@ JUNK = [
 
 
 def test_counts_by_hand(spark):
-    rows = [(1, "a b c a b c a\n \n#é<\r\n \n#é<\r\n#é<"), (2, "x x x x"), (3, None), (None, " \t"), (4, "a\xa0b"), (4, "a\xa0b")]
+    rows = [(1, "a b c a b c a\n \n#é<\r\n \n#é<\r\n#é<"), (2, "x x x x"), (3, None), (None, " \t")]
+    rows += [(4, "a\xa0b")] * 2
     assert_rows(
         score_quality(documents(spark, rows)).select(*COUNTS, "kept", "char_distance"),
         [
@@ -35,7 +36,8 @@ def test_counts_by_hand(spark):
 
 def test_counts_of_awkward_texts_match_sql(spark, tmp_path):
     half = " ".join(f"w{number}" for number in range(50)) + " " + " ".join(f"r{number % 25}" for number in range(50))
-    texts = [None, "", "😀 😀\x0b😀\x0c😀\u2028😀", prose(1, 49), prose(1, 50), half, half[3:], prose(2, 50_000), "a b\n" * 9000]
+    texts = [None, "", "😀 😀\x0b😀\x0c😀\u2028😀", prose(1, 49), prose(1, 50), half, half[3:]]
+    texts += [prose(2, 50_000), "a b\n" * 9000]
     folder = write_corpus(tmp_path, texts)
     assert_rows(queries.quality_report(spark, folder).select(COUNTS), sql_rows(queries.QUALITY_COUNTS_SQL, folder))
 
@@ -64,6 +66,11 @@ def test_references_apply_to_other_documents_of_their_language_only(spark):
     assert_rows(scores.select("doc_id", "kept", F.isnull("word_distance")), expected)
 
 
+def test_documents_without_a_language_are_judged_by_their_characters_alone(spark):
+    docs = documents(spark, CLEAN + JUNK).withColumn("lang", F.lit(None).cast("string"))
+    assert_rows(drop_low_quality(docs).select("doc_id", "text"), [*CLEAN, JUNK[2]])
+
+
 def test_jensen_shannon_distance(spark):
     rows = [([2, 0], 2, [1.0, 0.0]), ([0, 3], 3, [1.0, 0.0]), ([1, 1], 2, [1.0, 0.0]), ([0, 0], 0, [1.0, 0.0])]
     table = spark.createDataFrame(rows, "counts array<int>, total int, shares array<double>")

@@ -53,7 +53,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """For each ``lang`` in which enough texts pass the guards: ``char_shares``, ``common`` and ``word_shares``.
 
     Junk in ``docs`` does little harm: copies count once, a class's share is its median over the texts, and every text
-    weighs the same in the shares of words. A null language is a language of its own.
+    weighs the same in the shares of words. Texts without a language get a reference for characters only.
     """
     with workspace(docs.sparkSession) as space:
         return checkpointed(_references(space, space.store(_profiles(docs, rules)), rules))
@@ -133,7 +133,8 @@ def _judged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _references(space: Workspace, profiles: DataFrame, rules: QualityRules) -> DataFrame:
     texts = profiles.where(~_base_failed(rules)).where("n_words > 0").withColumn("digest", F.col("doc.digest"))
-    return _char_references(texts, rules).join(_word_references(space, texts, rules), "lang")
+    words = _word_references(space, texts.where("lang != ''"), rules)
+    return _char_references(texts, rules).join(words, "lang", "left")
 
 
 def _char_references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
@@ -172,7 +173,7 @@ def _word_references(space: Workspace, profiles: DataFrame, rules: QualityRules)
 
 
 def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """All that the references and the verdicts need to know of each text. Every short word has a space on both sides."""
+    """All that references and verdicts need to know of each text. Every short word has a space on both sides."""
     rows = docs.select(document_key().alias("doc"), text_or_empty("lang").alias("lang"), text_or_empty().alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     rows = computed(rows, lines=lines, spaced=_replaced(F.col("text"), WHITE_SPACE.replace(" ", ""), " "))
