@@ -62,7 +62,8 @@ def write_corpus(folder: Path, texts: list[str | None], items: Iterable[tuple] =
 
 def write_table(folder: Path, name: str, columns: list[tuple[str, str]], rows: Iterable[tuple]) -> None:
     schema = pa.schema(columns)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / f"{name}.parquet")
 
 
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:

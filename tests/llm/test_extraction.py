@@ -28,7 +28,8 @@ def unmarked_page(seed: int) -> tuple[str, str]:
     blocks = [prose(seed * 100 + number, 40) for number in range(dice.randint(2, 6))]
     menu = "".join(f"<li><a href='/{number}'>Section {number}</a>" for number in range(dice.randint(3, 6)))
     notice = "<div class=q1>We are closed on Sundays.</div>" * (seed % 3 == 0)
-    remarks = "".join(f"<div><h4>Guest</h4><p>{prose(-number, 30)}</div>" for number in range(40 * (seed == 7) + seed % 3))
+    guests = range(40 * (seed == 7) + seed % 3)
+    remarks = "".join(f"<div><h4>Guest</h4><p>{prose(-number, 30)}</div>" for number in guests)
     story = "".join(f"<p>{block}</p>" for block in blocks) + "<div class=q4>Like this story? Tell a friend.</div>"
     about = f"<div class=q5><p>{prose(1, 300)}</div>"
     markup = f"<ul>{menu}</ul>{notice}<div class=q2>{story}</div><div class=q3>{remarks}</div>{about}"
@@ -63,11 +64,12 @@ def test_matching_loses_no_text_of_the_page(known, markup):
 @pytest.mark.parametrize(
     "markup, text",
     [
-        ("<title>T</title><script>a='</p>'</script><p>a &amp;\n <B>b</B>c &#233;&lt;p><!-- <p>x --><P>1 < 2", "a & bc é<p>\n1 < 2"),
-        ("<nav>Home</nav><article><h1>T</h1><p title='a>b'>x<aside>ad</aside><p>y<br>z</article><footer>c", "T\nx\ny\nz"),
-        ("<article><header><h1>T</h1><p>by me</header><p>x<section id=comments><p>First, and by far the longest!", "T\nx"),
-        ("<article><p>Long enough<span hidden class=x>no</span><button>Share</button><article>reply</article>", "Long enough"),
-        ("<form><div class=cookie-bar>We use cookies a lot</div><div><h1>T</h1><p>x</p><form>Mail?</form></div></form>", "T\nx"),
+        ("<title>T</title><script>a='</p>'</script><!-- <p>x --><P>1 < 2", "1 < 2"),
+        ("<p>a &amp;\n <B>b</B>c &#233;&lt;p><P>d", "a & bc é<p>\nd"),
+        ("<nav>Up</nav><article><h1>T</h1><p title='a>b'>x<aside>ad</aside><p>y<br>z</article><footer>c", "T\nx\ny\nz"),
+        ("<article><header><h1>T</h1><p>by me</header><p>x<section id=comments><p>By far the longest text!", "T\nx"),
+        ("<article><p>A story<span hidden>no</span><button>Share</button><article>reply</article>", "A story"),
+        ("<form><div class=cookie-bar>Cookies!</div><div><h1>T</h1><p>x</p><form>Mail?</form></div></form>", "T\nx"),
         ("<div class='ad'>Buy</div><article></article><footer>c</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         (f"a&#{'9' * 9000};<a href=\"never closed", "a\ufffd"),

@@ -59,7 +59,8 @@ def test_dropping_keeps_all_columns_and_only_documents_with_a_line_left(spark):
     docs = documents(spark, [(1, "one\ntwo"), (2, "two\n\none"), (3, "two\nthree"), (4, None)])
     result = drop_repeated_lines(docs)
     assert result.columns == docs.columns
-    assert_rows(result.select("doc_id", "text", "row"), [(1, "one\ntwo", "extra"), (3, "three", "extra"), (4, None, "extra")])
+    expected = [(1, "one\ntwo", "extra"), (3, "three", "extra"), (4, None, "extra")]
+    assert_rows(result.select("doc_id", "text", "row"), expected)
 
 
 def test_no_documents(spark):

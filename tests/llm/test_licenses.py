@@ -9,7 +9,8 @@ BSD = [
     "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
-    "3. No name may be used to endorse or promote products derived from this software without specific prior permission.",
+    "3. No name may be used to endorse or promote products derived from this software "
+    "without specific prior permission.",
     'THIS SOFTWARE IS PROVIDED BY EXAMPLE INC. AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.',
 ]
 MIT = [
@@ -50,7 +51,8 @@ def test_own_sentences_and_rules_with_null_and_repeated_ids(spark):
     sentences = {"ours": "house licen[s]e", "free": "no rights are claimed"}
     rules = [LicenseRule("House", "public_domain", ("ours", "free"))]
     docs = documents(spark, [(None, "House licence. Hello there. No rights are claimed. Warranty void.")] * 2)
-    assert_rows(scan_licenses(docs, sentences, rules), [(None, ["House"], "public_domain", ["ours", "free", "unknown"])] * 2)
+    expected = (None, ["House"], "public_domain", ["ours", "free", "unknown"])
+    assert_rows(scan_licenses(docs, sentences, rules), [expected] * 2)
 
 
 def test_the_corpus_is_scanned_without_python_or_a_shuffle(spark, small_capture):

@@ -1,6 +1,7 @@
 import corpus_pipeline
 from tests.compare import assert_rows, dicts_of
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import edited, prose, write_corpus
+from tests.test_recovery import losing_intermediate_data
 from tickloom.llm.queries import table
 
 ITEM = prose(99, 20)
@@ -29,5 +30,14 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
     assert_rows(packed, corpus_pipeline.packing(spark, docs, folder))
 
 
+def test_near_duplicates_are_found_although_intermediate_data_keeps_vanishing(spark, tmp_path):
+    docs = table(spark, write_corpus(tmp_path, [prose(1), edited(prose(1), 0, 1), prose(3)]), "documents")
+    with losing_intermediate_data(spark) as lost:
+        kept = [stage(spark, docs, "") for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_dedup)]
+    assert lost
+    for result in kept:
+        assert_rows(result.select("doc_id"), [(0,), (2,)])
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

@@ -60,7 +60,8 @@ def test_a_random_tree_survives_quoting_and_rewrapping(spark):
 
 def test_odd_rows(spark):
     long_text = prose(1, 30_000)
-    rows = [(None, 0, "user", "Hello there")] * 2 + [(None, None, None, "> hello, there\nUndated"), (1, 0, "user", None)]
+    rows = [(None, 0, "user", "Hello there")] * 2 + [(None, None, None, "> hello, there\nUndated")]
+    rows += [(1, 0, "user", None)]
     rows += [(2, 0, "user", "> From the future\nEarly"), (2, 1, "user", "From the future"), (2, 1, "user", "Tie")]
     rows += [(3, 0, "user", long_text), (3, 1, "user", f"{'>' * 20_000} {long_text[-200:]}\nDeep")]
     expected = [("Undated", "Hello there", 1, 1), ("Deep", long_text, 1, 1)]

@@ -46,8 +46,11 @@ def infer_wrappers(pages: DataFrame, group_pages: int = 5000) -> DataFrame:
         return markups.map(lambda markup: to_json(read_page(markup)))
 
     groups = max(math.ceil(pages.count() / group_pages), 1)
-    wrappers = pages.select(url_host(text_or_empty("url")).alias("host"), skeleton(text_or_empty("html")).alias("wrapper"))
-    wrappers = wrappers.distinct().select("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)).alias("group"), "wrapper")
+    wrappers = (
+        pages.select(url_host(text_or_empty("url")).alias("host"), skeleton(text_or_empty("html")).alias("wrapper"))
+        .distinct()
+        .select("host", F.pmod(F.xxhash64("wrapper"), F.lit(groups)).alias("group"), "wrapper")
+    )
     while True:
         in_order = wrappers.repartition("host", "group").sortWithinPartitions("host", "group", "wrapper")
         wrappers = in_order.mapInPandas(_align_groups, in_order.schema)

@@ -18,7 +18,7 @@ UNKNOWN = "unknown"
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
 # A sentence without one of these stems is not about a licence.
-LEGAL_STEMS = ("licen", "copyright", "rights", "permission", "warrant", "redistribut", "liable", "under", "public domain")
+LEGAL_STEMS = "licen copyright rights permission warrant redistribut liable under".split()
 
 
 class LicenseRule(NamedTuple):
@@ -100,10 +100,11 @@ KNOWN_SENTENCES = {
     **{f"grants_{key}": rf"(?:{_GRANT}|\bspdx license identifier )(?:{name})\b" for key, (_, name) in _NAMED.items()},
 }
 
+_BSD_TERMS = ("bsd_permission", "bsd_source", "bsd_binary")
 # Earlier rules take their sentences first, so a licence stands before those whose sentences it includes.
 LICENSE_RULES = (
-    LicenseRule("BSD-3-Clause", "permissive", ("bsd_permission", "bsd_source", "bsd_binary", "bsd_endorsement", "as_is")),
-    LicenseRule("BSD-2-Clause", "permissive", ("bsd_permission", "bsd_source", "bsd_binary", "as_is")),
+    LicenseRule("BSD-3-Clause", "permissive", (*_BSD_TERMS, "bsd_endorsement", "as_is")),
+    LicenseRule("BSD-2-Clause", "permissive", (*_BSD_TERMS, "as_is")),
     LicenseRule("MIT", "permissive", ("mit_permission", "mit_notice", "as_is")),
     LicenseRule("MIT-0", "permissive", ("mit_permission", "as_is")),
     LicenseRule("ISC", "permissive", ("isc_permission", "as_is")),

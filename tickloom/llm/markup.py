@@ -48,7 +48,7 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MAY_MARK = re.compile("class|id|role|style", re.IGNORECASE)
+_MAY_MARK = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile("(?<![A-Za-z0-9])[0-9]+|[0-9]{3,}")

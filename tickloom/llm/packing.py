@@ -57,11 +57,12 @@ def pack(counts: DataFrame, lengths: SequenceLengths = SequenceLengths(), shard_
 
     The ``length`` tokens from ``start`` of the document go to ``offset`` in the sequence ``sequence_id``, which is
     padded to ``capacity``. A document whose count is null or not positive gets one row of length 0 in no sequence.
-    Repeated rows are one document. Equally long pieces are placed by id, with null ids last, so the result does not
-    depend on the order or partitioning of the rows.
+    Repeated rows are one document. Equally long pieces are placed by their id as text, nulls last, so the result does
+    not depend on the order or partitioning of the rows.
     """
     longest, n_tokens = max(lengths.capacities), F.col("n_tokens")
-    docs = checkpointed(counts.select("doc_id", F.greatest(n_tokens, F.lit(0)).cast("long").alias("n_tokens")).distinct())
+    size = F.greatest(n_tokens, F.lit(0)).cast("long")
+    docs = checkpointed(counts.select("doc_id", size.alias("n_tokens")).distinct())
     shards = math.ceil((docs.agg(F.sum(F.ceil(n_tokens / longest))).first()[0] or 1) / shard_pieces)
     starts = F.explode(F.sequence(F.lit(0), n_tokens - 1, F.lit(longest)))
     pieces = docs.where(n_tokens > 0).select("*", starts.alias("start"))
@@ -73,8 +74,9 @@ def pack(counts: DataFrame, lengths: SequenceLengths = SequenceLengths(), shard_
         ids = [number * shards + int(key[0]) for number in numbers]
         return rows.assign(sequence_id=ids, offset=offsets, capacity=capacities)
 
+    shard = F.pmod(F.xxhash64("*"), F.lit(shards))
     # As text, ids of any size and null ids pass through pandas unchanged.
-    dealt = pieces.withColumns({"shard": F.pmod(F.xxhash64("*"), F.lit(shards)), "doc_id": F.col("doc_id").cast("string")})
+    dealt = pieces.withColumns({"shard": shard, "doc_id": F.col("doc_id").cast("string")})
     schema = StructType.fromDDL("doc_id string, start long, length long, sequence_id long, offset long, capacity long")
     placed = dealt.groupBy("shard").applyInPandas(pack_shard, schema)
     placed = placed.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

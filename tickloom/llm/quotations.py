@@ -68,7 +68,8 @@ def format_chats(threads: DataFrame, part_messages: int = 256) -> DataFrame:
 
 def _parsed(messages: DataFrame) -> DataFrame:
     """Each message's own ``text``, and the ``level``, ``hash`` and ``chars`` of the passages it writes or quotes."""
-    passages = _lines(messages).groupBy("node", "role", "passage", "level").agg(_joined("line_no", "body").alias("text"))
+    lines = _lines(messages)
+    passages = lines.groupBy("node", "role", "passage", "level").agg(_joined("line_no", "body").alias("text"))
     units = F.array_distinct(F.transform(F.array_prepend(F.split("text", _SENTENCE_END), F.col("text")), _normalised))
     hashed = F.transform(
         F.array_remove(units, ""),
@@ -82,7 +83,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _lines(messages: DataFrame) -> DataFrame:
-    """The lines with their quote ``level`` and ``body``. A ``passage`` ends where the level changes or a line is blank."""
+    """The lines with their quote ``level`` and ``body``. A ``passage`` ends at a new level or a blank line."""
     in_order = Window.partitionBy("node").orderBy("line_no")
     lines = messages.select("node", "role", F.posexplode(F.split("text", "\r?\n")).alias("line_no", "line"))
     lines = computed(lines, marks=F.regexp_extract("line", r"^[ \t>]*>", 0))

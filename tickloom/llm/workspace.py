@@ -1,14 +1,14 @@
 """Intermediate tables of an operator, kept where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import session_settings
-from tickloom.sources.folders import OwnFolder, new_run_folder
+from tickloom.sources.folders import scratch
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -21,28 +21,18 @@ _STEP_SETTINGS = {
 }
 
 
-class Workspace:
+class Workspace(NamedTuple):
     """A fresh folder under ``spark.checkpoint.dir``."""
 
-    def __init__(self, path: str) -> None:
-        self._paths = (f"{path}/step-{number}" for number in count())
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now. What is returned has no lineage, and Spark knows its true size."""
-        path = next(self._paths)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    store: Callable[[DataFrame], DataFrame]
+    """Computes rows now. What it returns has no lineage, and Spark knows its true size."""
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace that is removed after the block. Checkpoint whatever must outlast it."""
-    folder = OwnFolder(spark, new_run_folder(spark))
-    try:
-        with session_settings(spark, _STEP_SETTINGS):
-            yield Workspace(folder.path)
-    finally:
-        folder.remove()
+    with scratch(spark) as store, session_settings(spark, _STEP_SETTINGS):
+        yield Workspace(store)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTES) -> DataFrame:

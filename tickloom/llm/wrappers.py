@@ -140,8 +140,10 @@ def _grouped(runs: list[list[Node]], units: set[tuple[str, ...]]) -> list[Node]:
     while start < len(runs):
         unit = next((unit for size in _GROUP_SIZES if (unit := labels[start : start + size]) in units), ())
         members = [node for run in runs[start : start + max(len(unit), 1)] for node in run]
-        in_page = any(member.in_page for member in members)
-        nodes.extend([Node(GROUP, " ".join(unit), seen=members[0].seen, children=members, in_page=in_page)] if unit else members)
+        if unit:
+            in_page = any(member.in_page for member in members)
+            members = [Node(GROUP, " ".join(unit), seen=members[0].seen, children=members, in_page=in_page)]
+        nodes.extend(members)
         start += max(len(unit), 1)
     return nodes
 
