@@ -110,7 +110,7 @@ def test_returns_that_are_constant_in_the_common_minutes_correlate_with_nothing(
 @pytest.mark.parametrize("noise", [1e-8, 1e-9, 1e-3])
 def test_correlations_of_steadily_drifting_returns_match_numpy_across_midnight(spark, noise):
     shared, own = np.random.default_rng(0).normal(0, noise, (2, 40))
-    walks = [walk(symbol, returns, DAY - 900) for symbol, returns in [("A", 0.01 + shared), ("B", 0.01 + shared + own / 3)]]
+    walks = walk("A", 0.01 + shared, DAY - 900), walk("B", 0.01 + shared + own / 3, DAY - 900)
     prices = np.array([[row["price"] for row in rows] for rows in walks])
     expected = round(float(np.corrcoef(np.log(prices[:, 1:] / prices[:, :-1]))[0, 1]), 6)
     for block_days in (1, 10_000):

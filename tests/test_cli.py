@@ -8,6 +8,7 @@ import pytest
 from tests.builders import Inbox, frame, payload, trade
 from tickloom import schemas
 from tickloom.cli import main
+from tickloom.sources.catalog import create_namespace
 from tickloom.sources.topics import FolderTopic
 
 
@@ -66,6 +67,19 @@ def test_upkeep_commands_and_sql_with_the_trades_behind_a_connector(spark, tickl
     assert tickloom("superseded --table @clean")[1] == [f"{tmp_path}/clean/generation-0000000000"]
 
 
+def test_the_warehouse_commands_work_on_catalog_names(spark, tickloom, tmp_path):
+    for name in ("cli_raw", "cli_models"):
+        create_namespace(spark, name, str(tmp_path / name))
+    Inbox(tmp_path / "topic").send(trade(1), trade(1), trade(90_000))
+    stored, house = "--trades catalog:cli_raw.raw_trades --metrics catalog:cli_raw.raw_metrics", "--raw cli_raw"
+    tickloom(f"stream --source @topic {stored} --checkpoint @run --catch-up")
+    for command in ("publish", "repair", "expire --before 2025-03-10", "publish"):
+        assert tickloom(f"{command} {house} --models cli_models")[0] == 0
+    bars = tickloom("answer ohlcv --marts catalog:cli_models --symbol ab")[1]
+    assert [json.loads(bar)["trade_count"] for bar in bars] == [1, 1]
+    assert spark.table("cli_models.stg_trades").count() == 1
+
+
 def test_a_refresh_without_its_source_says_so_and_fails(tickloom, caplog):
     assert tickloom("refresh --trades @absent --metrics @absent --marts @marts") == (1, [])
     assert "no table of trades" in caplog.text

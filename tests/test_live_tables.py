@@ -92,8 +92,8 @@ def test_trades_are_tagged_at_once_against_windows_of_earlier_batches(follow_tra
 
 @pytest.mark.parametrize("cuts", [(), (3,), (1, 2, 3, 4, 5)])
 def test_tags_do_not_depend_on_how_trades_out_of_order_are_batched(spark, follow_trades, tmp_path, cuts):
-    trades = [trade(10, 10.0), trade(31, 12.0), trade(31, 5.0, symbol="CD"), trade(29, 20.0), trade(29, 4.0, symbol="CD")]
-    trades += [trade(1000, symbol="CLOCK")]
+    trades = [trade(10, 10.0), trade(31, 12.0), trade(31, 5.0, symbol="CD"), trade(29, 20.0)]
+    trades += [trade(29, 4.0, symbol="CD"), trade(1000, symbol="CLOCK")]
     batches = [trades[start:end] for start, end in pairwise([0, *cuts, len(trades)])]
     tagged = follow_trades(signals.trades_vs_vwap, *batches)
     assert_rows(tagged.select("symbol", "vwap", "signal"), [("AB", 15.0, "bearish"), ("CD", 4.0, "bullish")])

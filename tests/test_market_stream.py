@@ -66,8 +66,20 @@ def test_every_frame_is_either_published_or_rejected(spark, awkward_capture, tmp
     assert_rows(handled, captures.table(spark, awkward_capture, "exchange_frames").select("frame_id"))
 
 
-def test_open_windows_survive_restarts_and_closed_ones_stay_closed(spark, inbox, job_with, tmp_path):
+def test_with_decoding_once_only_the_trades_output_parses_records(spark, inbox, job_with, tmp_path):
+    tables = {"trades": trades_table(str(tmp_path / "trades")), "metrics": metrics_table(str(tmp_path / "metrics"))}
+    inbox.send(trade(1))
+    queries = job_with(**tables, updates=FolderTopic(str(tmp_path / "updates")), decode_once=True).start(spark, True)
+    await_outputs(queries)
+    sources = {name: query.recentProgress[0].sources[0] for name, query in queries.items()}
+    assert [name for name, source in sources.items() if inbox.path in source.description] == ["trades"]
+    assert [source.numInputRows for source in sources.values()] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("decode_once", [False, True])
+def test_open_windows_survive_restarts_and_closed_ones_stay_closed(spark, inbox, job_with, tmp_path, decode_once):
     job = job_with(
+        decode_once=decode_once,
         trades=trades_table(str(tmp_path / "trades")),
         metrics=metrics_table(str(tmp_path / "metrics")),
         updates=FolderTopic(str(tmp_path / "updates")),

@@ -54,8 +54,8 @@ def test_another_session_sees_loads_in_views_at_once_and_in_marts_after_a_refres
 
 
 def test_a_repair_that_dies_with_its_table_emptied_loses_nothing(spark, house, monkeypatch):
-    replace = CatalogTable.replace
-    house.load(builders.trades(spark, [trade(10, 7.0)] * 2), builders.windows(spark, [window(30), window(30, vwap=1.0)]))
+    replace, versions = CatalogTable.replace, [window(30), window(30, vwap=1.0)]
+    house.load(builders.trades(spark, [trade(10, 7.0)] * 2), builders.windows(spark, versions))
     interrupted(monkeypatch, "replace", lambda: house.repair(spark), lambda table, rows: replace(table, rows.limit(0)))
     with pytest.raises(refresh.RefreshError, match="interrupted"):
         house.refresh(spark)

@@ -40,7 +40,7 @@ def test_the_ticker_covers_24_clock_hours(run):
 
 def test_hourly_movers_rank_by_size_then_code_point_and_stop_at_ten(run):
     closes = {"a": 11.0, "Z": 9.0, **dict.fromkeys("BCDEFGHIJ", 10.0)}
-    rows = [trade(second, price, symbol=name) for name, close in closes.items() for second, price in [(0, 10.0), (1, close)]]
+    rows = [trade(0, 10.0, symbol=name) for name in closes] + [trade(1, closes[name], symbol=name) for name in closes]
     expected = [(at(0), 1, "Z", 10.0, 9.0, -10.0, "DOWN"), (at(0), 2, "a", 10.0, 11.0, 10.0, "UP")]
     expected += [(at(0), place, name, 10.0, 10.0, 0.0, "FLAT") for place, name in enumerate("BCDEFGHI", 3)]
     assert_rows(run("hourly_top_movers", raw_trades=rows + UNSOUND), expected)
@@ -125,7 +125,8 @@ def test_an_alert_is_scored_by_the_window_exactly_five_minutes_later(run):
 def test_a_signal_is_scored_by_the_window_exactly_a_minute_later(run):
     closes = {0: 200.0, 60: 400.0, 120: 100.0, 180: 100.0, 30: 50.0, 90: 0.0}
     expected = [("AB", "bullish", 2, 1, 1, 12.5), ("AB", "neutral", 1, 0, 0, 0.0)]
-    assert_rows(run("vwap_signal_backtest", raw_metrics=[window(end, last=last) for end, last in closes.items()]), expected)
+    rows = [window(end, last=last) for end, last in closes.items()]
+    assert_rows(run("vwap_signal_backtest", raw_metrics=rows), expected)
 
 
 def test_a_return_belongs_to_the_day_of_its_later_minute(run):
@@ -161,7 +162,8 @@ def test_latest_windows_rank_by_their_own_rounded_change(run):
     rows = [window(60, symbol=name, price_change_pct=change) for name, change in changes.items()]
     rows += [window(30, symbol="D", price_change_pct=9.0), window(90, symbol="D", vwap=0.0)]
     movers = run("latest_window_movers", raw_metrics=rows).select("row_no", "symbol", "price_change_pct", "direction")
-    assert_rows(movers, [(1, "C", -0.0001, "DOWN"), (2, "b", 0.0001, "UP"), (3, "D", 0.0, "FLAT"), (4, "A", None, "FLAT")])
+    expected = [(1, "C", -0.0001, "DOWN"), (2, "b", 0.0001, "UP"), (3, "D", 0.0, "FLAT"), (4, "A", None, "FLAT")]
+    assert_rows(movers, expected)
 
 
 def test_a_repeated_window_takes_two_of_the_five_ranks(run):

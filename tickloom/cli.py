@@ -92,6 +92,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         preview=args.preview,
         windowing=Windowing(**_given(args, "length_seconds", "slide_seconds", "lateness_seconds")),
         from_newest=args.from_newest,
+        decode_once=args.decode_once,
         **_given(args, "trades_every_seconds", "metrics_every_seconds", "updates_every_seconds"),
     )
     queries = job.start(spark, args.catch_up)
@@ -261,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = command("ingest", _ingest, "frames", "topic", "rejects", "checkpoint")
-    ingest.add_argument("--max-batch-bytes", metavar="SIZE", help="like 1g; bounds what one task sends of a busy symbol")
+    ingest.add_argument("--max-batch-bytes", metavar="SIZE", help="like 1g; bounds what one task has to send")
     stream = command("stream", _stream, "source", "checkpoint")
     tail = command("tail", _tail, "source")
     tail.add_argument("--from-oldest", action="store_true", help="start with what is on the topic already")
@@ -279,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(f"--{setting}-seconds", type=int, metavar="N", help=f"the windows' {setting}")
     stream.add_argument("--status-every", type=int, default=300, help="seconds between status reports (300)")
     stream.add_argument("--preview", action="store_true", help="print some of the changed windows")
+    stream.add_argument("--decode-once", action="store_true", help="compute the windows from the stored trades")
     stream.add_argument("--from-newest", action="store_true", help="skip what is on the topic at the first start")
 
     command("refresh", _refresh, "trades", "metrics", "marts")
@@ -296,7 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "raw", "models")
     command("repair", _repair, "raw", "models")
     expire = command("expire", _expire, "raw", "models")
-    expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE", help="the first day to keep")
+    expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="DATE", help="the first day kept")
 
     compact = command("compact", _compact, "trades", "target")
     compact.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="the first day to compact")

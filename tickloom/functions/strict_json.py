@@ -72,7 +72,8 @@ def field_types(text: Column) -> Column:
             kind = kind.when(entry["value"].startswith(initial), name)
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), kind.otherwise("number").alias("type"))
 
-    return F.transform(F.map_entries(F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string, string>")), typed)
+    values = F.from_json(F.regexp_replace(text, _STRING, '"s$1"'), "map<string, string>")
+    return F.transform(F.map_entries(values), typed)
 
 
 def _ready_for_a_field(text: Column) -> Column:

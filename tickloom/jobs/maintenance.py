@@ -30,7 +30,7 @@ def compact_trades(
     """
     require_apart(spark, source, target)
     whole = not (since or until)
-    trades = read_table(spark, source, schemas.STORED_TRADE) if whole else _days(read_table(spark, source), since, until)
+    trades = read_table(spark, source, schemas.STORED_TRADE) if whole else _days(spark, source, since, until)
     distinct = BY_TRADE_DATE.gathered(trades.groupBy(*trades.columns).agg(F.count("*").alias("copies")))
 
     def verify(written: DataFrame) -> None:
@@ -125,8 +125,9 @@ def quarantine_records(records: DataFrame, target: str) -> tuple[DataFrame, Data
     )
 
 
-def _days(trades: DataFrame, since: date | None, until: date | None) -> DataFrame:
+def _days(spark: SparkSession, source: str, since: date | None, until: date | None) -> DataFrame:
     """Where the table is partitioned by date, no other day's files are opened."""
+    trades = read_table(spark, source)
     day = F.col("trade_date") if "trade_date" in trades.columns else utc_date("trade_time")
     return trades.where((day >= (since or date.min)) & (day < until if until else F.lit(True))).to(schemas.STORED_TRADE)
 

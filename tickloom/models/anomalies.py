@@ -40,7 +40,7 @@ def detect_unusual_windows(metrics: DataFrame, threshold: float = UNUSUAL_SCORE,
         .withColumn("determinant", F.expr("1 + 2 * ab * ac * bc - ab * ab - ac * ac - bc * bc"))
         .where((F.col("windows") >= min_windows) & (F.col("determinant") >= _LEAST_DETERMINANT))
     )
-    # Written out, the fit is broadcast by its true size; and if it is too large for that, Spark can split a busy symbol.
+    # Written out, the fit is broadcast by its true size. If it is too large for that, Spark can split a busy symbol.
     return (
         features.join(written_out(fitted), "symbol")
         .withColumns({x: F.expr(f"({x} - mean_{x}) / spread_{x}") for x in "abc"})

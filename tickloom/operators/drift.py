@@ -11,19 +11,21 @@ DECLARED_TYPES = {field.name: _JSON_TYPES[field.dataType.simpleString()] for fie
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """For each top-level ``field`` and ``json_type``: the type declared, how many records have it, and from when to when.
+    """For each top-level ``field`` and ``json_type``: the type declared, its records, and their span of time.
 
     Declared fields that an object lacks have the type ``missing``. A value that is no complete object is ``unreadable``
     and has no field. Records are first counted by their shape, of which there are few, and only shapes are taken apart.
     """
     text = F.make_valid_utf8(F.col("record_value").cast("string"))
-    typed = with_decoded(records, text, schemas.columns(), {"fields": F.when(F.isnotnull("message"), field_types(text))})
+    fields = F.when(F.isnotnull("message"), field_types(text))
+    typed = with_decoded(records, text, schemas.columns(), {"fields": fields})
     shapes = typed.groupBy("fields").agg(
         F.count("*").alias("record_count"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last")
     )
     last_first = F.reverse("fields")
     place = F.array_position(last_first["name"], F.col("field")).cast("int")
-    json_type = F.when(F.isnull("fields"), "unreadable").when(place == 0, "missing").otherwise(last_first[place - 1]["type"])
+    found = last_first[place - 1]["type"]
+    json_type = F.when(F.isnull("fields"), "unreadable").when(place == 0, "missing").otherwise(found)
     declared = F.map_from_arrays(F.lit(list(DECLARED_TYPES)), F.lit(list(DECLARED_TYPES.values())))
     return (
         shapes.withColumn("field", F.explode_outer(F.array_union("fields.name", F.lit(list(DECLARED_TYPES)))))

@@ -20,7 +20,8 @@ def market_index(trades: DataFrame, stray_factor: float = 2.0) -> DataFrame:
     """
 
     def with_hour_before(hours: DataFrame, by_time: WindowSpec) -> DataFrame:
-        return hours.withColumns({f"{name}_before": F.lag(name).over(by_time) for name in ("start_ms", "vwap", "turnover")})
+        names = ("start_ms", "vwap", "turnover")
+        return hours.withColumns({f"{name}_before": F.lag(name).over(by_time) for name in names})
 
     turnover = F.sum(F.expr("price * quantity"))
     figures = turnover.alias("turnover"), (turnover / F.sum("quantity")).alias("vwap")

@@ -29,7 +29,8 @@ def hourly_totals(staged_trades: DataFrame) -> DataFrame:
 def hourly_summaries(trades: DataFrame) -> DataFrame:
     """``hourly_totals`` of stored trades, plus a ``row_count`` that includes those with bad amounts."""
     is_sound = F.expr(STAGED_TRADES.condition)
-    amounts = {"volume": "quantity", "turnover": "price * quantity", "low": "price", "high": "price", "price_total": "price"}
+    amounts = {"volume": "quantity", "turnover": "price * quantity"}
+    amounts |= dict.fromkeys(("low", "high", "price_total"), "price")
     singles = trades.select(
         "symbol",
         F.timestamp_millis(period_start("trade_time", HOUR)).alias("hour"),

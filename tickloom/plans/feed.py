@@ -96,7 +96,7 @@ PUBLISHED_WINDOWS_SQL = f"select symbol as record_key, * from {sql.sliding_metri
 
 def stream_all_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job with all three outputs, and count per symbol what each of them received."""
-    job = _whole_job(spark, data_dir)
+    job = _whole_job(spark, data_dir, decode_once=True)
     job.run(spark, catch_up=True)
     published = _published_windows(spark, job.updates, "window_end", "trade_count")
     return monitoring.output_counts(job.trades.read(spark), job.metrics.read(spark), published)
@@ -188,7 +188,7 @@ def _ingest(spark: SparkSession, data_dir: str) -> FolderTopic:
     return topic
 
 
-def _whole_job(spark: SparkSession, data_dir: str, **settings: int) -> MarketStream:
+def _whole_job(spark: SparkSession, data_dir: str, **settings: int | bool) -> MarketStream:
     run = new_run_folder(spark)
     return MarketStream(
         _trade_topic(data_dir),

@@ -101,8 +101,8 @@ REPAIR_SQL = f"""
          kept as (select * from raw_metrics stored
                   qualify row_number() over (partition by symbol, window_end order by {sql.MOST_COMPLETE_FIRST}) = 1),
          inserted as (select computed.*
-                      from {sql.sliding_metrics("trades", "event_time, ingested_at nulls first, price nulls first")} computed
-                      anti join kept using (symbol, window_end) where symbol is not null),
+                      from {sql.sliding_metrics("trades", "event_time, ingested_at nulls first, price nulls first")}
+                      computed anti join kept using (symbol, window_end) where symbol is not null),
          repaired as (select * from kept union all by name select * from inserted)
     select symbol, count_if(kind = 'trade')::bigint as trade_rows,
            (count_if(kind = 'raw trade') - trade_rows)::bigint as trades_removed,
@@ -127,11 +127,12 @@ def expire_old_trades(spark: SparkSession, data_dir: str, cutoffs: tuple[date, .
     for cutoff in cutoffs:
         house.expire(spark, cutoff)
     house.refresh(spark)
+    bars, cells = house.model(spark, refresh.BARS), house.model(spark, refresh.HEATMAP)
     figures = _sums_by_symbol(
         house.summaries.read(spark).selectExpr("symbol", "row_count as rows_expired"),
         house.trades.read(spark).selectExpr("symbol", "1 as rows_kept"),
-        house.model(spark, refresh.BARS).selectExpr("symbol", "1 as bar_count", "trade_count as trade_total", "turnover"),
-        house.model(spark, refresh.HEATMAP).selectExpr("symbol", "1 as cell_count", "avg_price"),
+        bars.selectExpr("symbol", "1 as bar_count", "trade_count as trade_total", "turnover"),
+        cells.selectExpr("symbol", "1 as cell_count", "avg_price"),
     )
     return figures.selectExpr(
         *("symbol", "rows_expired", "rows_kept", "bar_count", "cell_count", "trade_total"),

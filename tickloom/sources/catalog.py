@@ -57,8 +57,8 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame, only_their_dates: bool = False) -> DataFrame:
         """Make ``rows`` the content of the table, or of the dates that they have, and return the table."""
-        mode = "dynamic" if only_their_dates else "static"
-        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": mode} if self.dating else {}):
+        mode = {"spark.sql.sources.partitionOverwriteMode": "dynamic" if only_their_dates else "static"}
+        with session_settings(rows.sparkSession, mode if self.dating else {}):
             self._insert(rows, overwrite=True)
         return self.read(rows.sparkSession)
 

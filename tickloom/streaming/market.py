@@ -1,20 +1,24 @@
 """The main streaming job: one trade topic feeds the trades table, the metrics table and the metric topic."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from tickloom import schemas
 from tickloom.operators.messages import encode_metric, parse_trades
 from tickloom.operators.metrics import METRIC_INPUTS, Windowing, live_metrics
 from tickloom.session import cached
+from tickloom.sources import folders
 from tickloom.sources.batches import BY_TRADE_DATE, BY_WINDOW_DATE, AppendTarget, Batch
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import AppendTable, stream_table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.outputs import Output, await_outputs
 
 PREVIEW_ROWS = 20
+# A stored trade with its place on the topic, which breaks ties between the first or last trades of a window.
+_PLACED_TRADE = schemas.extended(schemas.STORED_TRADE, partition_id=LongType(), record_offset=LongType())
 
 
 def trades_table(path: str) -> AppendTable:
@@ -46,6 +50,11 @@ class MarketStream:
     windowing: Windowing = Windowing()
     from_newest: bool = False
     """Whether a first start skips the records that are already on the topic."""
+    decode_once: bool = False
+    """Whether the windows follow the trades table, so that only that table's output decodes the topic.
+
+    That saves most of their work, but they see a trade only once it is stored. The table must be this job's own folder.
+    """
     trades_every_seconds: int = 30
     metrics_every_seconds: int = 30
     updates_every_seconds: int = 15
@@ -56,6 +65,8 @@ class MarketStream:
         try:
             for name, (output, every_seconds) in self._outputs(spark).items():
                 started[name] = output.start(self.checkpoint_of(name), None if catch_up else every_seconds)
+                if catch_up and self.decode_once and name == "trades":
+                    started[name].awaitTermination()
         except BaseException:
             for query in started.values():
                 query.stop()
@@ -75,11 +86,17 @@ class MarketStream:
             records = self.source.subscribe_at_end(spark, self.checkpoint)
         else:
             records = self.source.subscribe(spark)
-        windows = live_metrics(parse_trades(records, *METRIC_INPUTS), self.windowing)
-        outputs = {}
-        if self.trades:
-            stored = parse_trades(records).select(*schemas.STORED_TRADE.names)
-            outputs["trades"] = Output(stored, self.trades.append), self.trades_every_seconds
+        target, schema, typed = self.trades, schemas.STORED_TRADE, parse_trades(records, *METRIC_INPUTS)
+        if self.decode_once:
+            if not isinstance(target, AppendTable):
+                raise ValueError("Decoding once needs a trades table in a folder")
+            target, schema = replace(target, schema=_PLACED_TRADE), _PLACED_TRADE
+            folders.make_folder(spark, target.path)
+            typed = stream_table(spark, target.path, schema, self.checkpoint)
+        windows, outputs = live_metrics(typed, self.windowing), {}
+        if target:
+            stored = parse_trades(records).select(*schema.names)
+            outputs["trades"] = Output(stored, target.append), self.trades_every_seconds
         if self.metrics:
             outputs["metrics"] = Output(windows, self.metrics.append), self.metrics_every_seconds
         if self.updates or self.preview:
