@@ -71,7 +71,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _unsettled(space: Workspace, followers: DataFrame, to_leaders: DataFrame) -> DataFrame:
-    """The followers in buckets where one is unlike the leader. Those of one ``family`` are connected already."""
+    """Each follower's ``seats`` in buckets where one is unlike the leader. A ``family`` is connected already."""
     matches = to_leaders.groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("matched"))
     judged = space.store(
         followers.where("size > 2")
@@ -85,7 +85,8 @@ def _unsettled(space: Workspace, followers: DataFrame, to_leaders: DataFrame) ->
         )
     )
     open_buckets = space.store(judged.where("outsider").select("bucket").distinct())
-    return judged.join(open_buckets, "bucket") if not open_buckets.isEmpty() else judged.limit(0)
+    seats = F.collect_list(F.struct("bucket", "tiles", "outsider")).alias("seats")
+    return space.store(judged.join(open_buckets, "bucket").groupBy("id", "family").agg(seats))
 
 
 def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -100,7 +101,12 @@ def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of an outsider and a bucket-mate that the bitmaps do not prove dissimilar."""
+    """The pairs of an outsider and a bucket-mate that the bitmaps do not prove dissimilar.
+
+    Two members may meet in many buckets. Only the first of those gives the pair.
+    """
+    outside = F.filter("seats", lambda seat: seat["outsider"])["bucket"]
+    members = members.withColumns({"buckets": F.col("seats.bucket"), "outside": outside}).select("*", F.inline("seats"))
     outsiders = members.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     mates = members.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     differing_bits = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITY_WORDS)
@@ -109,6 +115,7 @@ def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("x.bucket = y.bucket and x.tile = y.tile and x.family != y.family and (x.id < y.id or not y.outsider)")
         & (F.expr("abs(x.elements - y.elements)") <= allowed)
         & (F.expr(differing_bits) <= allowed)
+        & F.expr("x.bucket = array_min(array_intersect(x.outside, y.buckets) || array_intersect(y.outside, x.buckets))")
     )
     pairs = outsiders.alias("x").join(mates.alias("y").hint("merge"), condition)
-    return pairs.selectExpr("least(x.id, y.id) as a", "greatest(x.id, y.id) as b").distinct()
+    return pairs.selectExpr("least(x.id, y.id) as a", "greatest(x.id, y.id) as b")
