@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.workspace import Workspace
+from tickloom.llm.workspace import Workspace, broadcast_if_small
 
 _TILE_MEMBERS = 128
 _PARITY_WORDS = [f"parity_{number}" for number in range(32)]
@@ -31,14 +31,19 @@ class Similarity:
     max_difference: float
 
 
-def shared_buckets(space: Workspace, signatures: DataFrame) -> DataFrame:
+def shared_buckets(
+    space: Workspace, signatures: DataFrame, plausible: Callable[[Column, Column], Column] | None = None
+) -> DataFrame:
     """From ``id`` and its ``buckets``: ``bucket``, ``id``, ``size`` and ``leader`` for buckets of two or more.
 
     The leader is the member with the most bucket-mates over all its buckets, which lies at the centre of its group.
+    With ``plausible``, a test on the ``sketch`` of two members, those that met in a small bucket by chance leave it.
     """
-    entries = signatures.select("id", F.explode("buckets").alias("bucket"))
+    entries = signatures.select("id", *(["sketch"] if plausible else []), F.explode("buckets").alias("bucket"))
     sizes = space.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = space.store(entries.join(sizes.hint("shuffle_hash"), "bucket"))
+    members = space.store(entries.join(broadcast_if_small(sizes, F.lit(40)), "bucket"))
+    if plausible:
+        members = space.store(_with_plausible_mate(members, plausible))
     leaders = space.store(
         members.groupBy("id")
         .agg((-F.sum("size")).alias("rank"), F.collect_list("bucket").alias("buckets"))
@@ -62,6 +67,13 @@ def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, simil
     return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
 
 
+def _with_plausible_mate(members: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
+    is_small = F.col("size") <= _TILE_MEMBERS
+    small = members.where(is_small)
+    mates = F.expr("x.bucket = y.bucket and x.id != y.id") & plausible(F.col("x.sketch"), F.col("y.sketch"))
+    return small.alias("x").join(small.alias("y"), mates, "semi").union(members.where(~is_small)).drop("sketch")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(texts.selectExpr(f"id as {end}", f"text as text_{end}"), end)

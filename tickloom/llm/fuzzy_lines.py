@@ -5,7 +5,10 @@ exact Jaccard similarity decides, and union-find joins the links into components
 line stays, by ``doc_id`` and line number. All of it runs as built-in Spark expressions.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +16,13 @@ from pyspark.sql import functions as F
 from tickloom.llm.buckets import Similarity, shared_buckets, verified_links
 from tickloom.llm.columns import WHITE_SPACE, computed, document_key, indices, let, text_or_empty
 from tickloom.llm.forest import union_find
-from tickloom.llm.workspace import Workspace, workspace
+from tickloom.llm.workspace import Workspace, broadcast_if_small, workspace
 from tickloom.sources.folders import checkpointed
 
 # Hashing several shingles in one row spreads the cost of finding and updating the line's minima.
 _SHINGLES_PER_ROW = 16
+_SKETCH_LANES = 32
+_SKETCH_MISS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -54,86 +59,84 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    keyed = docs.select(document_key().alias("doc"), "text")
     with workspace(docs.sparkSession) as space:
-        kept = checkpointed(_kept_lines(space, keyed, matching))
-    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    rows = computed(
-        rows.join(kept.hint("shuffle_hash"), "doc", "left"),
-        lines=F.split(text_or_empty("row.text"), "\n"),
-        staying=F.coalesce("kept", F.array()),
-    )
-    lines = F.col("lines")
-    rows = computed(rows, blank=F.filter(indices(F.size(lines)), lambda at: _trimmed(lines[at]) == ""))
-    text = F.array_join(F.transform(F.sort_array(F.concat("staying", "blank")), lambda at: lines[at]), "\n")
-    n_lines = (F.size(lines) - F.size("blank")).cast("long")
+        removed = checkpointed(_removed_lines(space, _lines(docs), matching))
+    removed = broadcast_if_small(removed, 4 * F.size("removed") + 100)
+    rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(removed, "doc", "left")
+    rows, lines = computed(rows, lines=F.split(text_or_empty("row.text"), "\n")), F.col("lines")
+    remaining = F.transform(F.array_except(indices(F.size(lines)), "removed"), lambda at: lines[at])
     return rows.select(
         "row",
-        F.when(F.isnotnull("row.text"), text).alias("text"),
-        n_lines.alias("n_lines"),
-        (n_lines - F.size("staying")).alias("n_removed"),
+        F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(remaining, "\n")).alias("text"),
+        F.size(F.filter(lines, lambda line: _trimmed(line) != "")).cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size("removed")).cast("long").alias("n_removed"),
     )
 
 
-def _kept_lines(space: Workspace, docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``doc``, the numbers of its lines that come first in their component."""
-    lines = space.store(_distinct_lines(docs, matching).withColumn("id", F.monotonically_increasing_id()))
-    members = shared_buckets(space, lines)
-    suspects = space.store(_with_text(lines.join(members, "id", "semi"), docs))
-    roots = union_find(space, verified_links(space, members, suspects, _jaccard(matching)))
-    firsts = (
-        suspects.join(roots.toDF("id", "root"), "id", "left")
-        .groupBy(F.coalesce("root", "id"))
-        .agg(F.min("place").alias("place"))
-    )
-    places = lines.join(suspects, "id", "anti").select("place.*").union(firsts.select("place.*"))
-    return places.groupBy("doc").agg(F.collect_list("line_no").alias("kept"))
-
-
-def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The first ``place`` and the ``buckets`` of every distinct line, told apart by a 128-bit hash."""
-    lines = docs.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = computed(lines, units=_code_units(F.col("line"))).where(F.length("units") > 0)
-    lines = computed(lines, high=F.xxhash64("units"), low=F.xxhash64(F.lit(1), "units"))
-    count = matching.bands * matching.rows
-    minima = [f"min_{number}" for number in range(count)]
-    doc_fields = docs.schema["doc"].dataType.names
-    keys = [*doc_fields, "line_no", "high", "low"]
-    signatures = _min_hashes(lines, keys, minima, matching.shingle_chars)
-    bands = [F.xxhash64(F.lit(band), *minima[band :: matching.bands]) for band in range(matching.bands)]
-    place = F.struct(F.struct(*doc_fields).alias("doc"), "line_no")
-    return (
-        signatures.select("high", "low", place.alias("place"), F.array(*bands).alias("buckets"))
-        .groupBy("high", "low")
-        .agg(F.min("place").alias("place"), F.first("buckets").alias("buckets"))
-        .drop("high", "low")
-    )
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``place`` and a 128-bit hash in ``high`` and ``low``."""
+    lines = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(F.split("text", "\n")))
+    lines = lines.selectExpr("struct(doc, pos as line_no) as place", "col as line").where(_trimmed(F.col("line")) != "")
+    return computed(lines, high=F.xxhash64("line"), low=F.xxhash64(F.lit(1), "line"))
+
 
+def _removed_lines(space: Workspace, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Per ``doc``, the numbers of its lines that do not come first in their component.
 
-def _min_hashes(lines: DataFrame, keys: list[str], names: list[str], shingle_chars: int) -> DataFrame:
-    """One MinHash per name, from a single hash of each shingle.
+    Most lines have neither a copy nor a candidate. Only the others are looked up again, and only candidates are read.
+    """
+    distinct = space.store(_signatures(lines, matching).withColumn("id", F.monotonically_increasing_id()))
+    members = shared_buckets(space, distinct, _sketches_agree(matching))
+    candidates = broadcast_if_small(members.select("id", F.lit(True).alias("candidate")).distinct(), F.lit(40))
+    contested = distinct.join(candidates, "id", "left").where("candidate or copies > 1")
+    contested = broadcast_if_small(space.store(contested.select("high", "low", "id", "candidate")), F.lit(80))
+    uses = lines.join(contested, ["high", "low"])
+    uses = space.store(uses.selectExpr("id", "place", "if(candidate, line, null) as text"))
+    firsts = space.store(uses.groupBy("id").agg(F.min("place").alias("place"), F.first("text").alias("text")))
+    roots = union_find(space, verified_links(space, members, firsts.where("text is not null"), _jaccard(matching)))
+    rooted = firsts.join(roots.toDF("id", "root"), "id", "left")
+    kept = rooted.groupBy(F.coalesce("root", "id")).agg(F.min("place").alias("place"))
+    return uses.join(kept, "place", "anti").groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
+
+
+def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each distinct line's number of ``copies``, its ``buckets``, and a ``sketch`` with two bits of each MinHash.
 
     Each ordering of the shingles is their hash XOR a constant. The constants are evenly spaced, so this is
     one-permutation hashing in which an empty bin borrows from the nearest filled one.
     """
-    units = F.col("units")
-    lines = computed(lines, last=_last_start(units, shingle_chars))
+    units, chars, count = F.col("units"), matching.shingle_chars, matching.bands * matching.rows
+    lines = computed(computed(lines, units=_code_units(F.col("line"))), last=_last_start(units, chars))
     starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW)))
     hashes = {
-        f"hash_{step}": _shingle_hash(units, F.least(F.col("start") + 2 * step, "last"), shingle_chars)
+        f"hash_{step}": _shingle_hash(units, F.least(F.col("start") + 2 * step, "last"), chars)
         for step in range(_SHINGLES_PER_ROW)
     }
-    hashed = lines.select(*keys, "units", "last", starts.alias("start")).withColumns(hashes)
-    masks = [number * 2**64 // len(names) - 2**63 for number in range(len(names))]
-    least = [F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes)) for mask in masks]
-    return hashed.groupBy(*keys).agg(*(F.min(value).alias(name) for value, name in zip(least, names)))
+    masks = {f"min_{number}": number * 2**64 // count - 2**63 for number in range(count)}
+    names = list(masks)
+    minima = [F.min(F.least(*(F.col(one).bitwiseXOR(masks[name]) for one in hashes))).alias(name) for name in names]
+    bands = [F.xxhash64(F.lit(band), *names[band :: matching.bands]) for band in range(matching.bands)]
+    sketch = " | ".join(f"shiftleft({name} & 3, {2 * lane})" for lane, name in enumerate(names[:_SKETCH_LANES]))
+    return (
+        lines.select("high", "low", "units", "last", starts.alias("start"))
+        .withColumns(hashes)
+        .groupBy("high", "low")
+        .agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
+        .select("high", "low", "copies", F.array(*bands).alias("buckets"), F.expr(sketch).alias("sketch"))
+    )
+
+
+def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column]:
+    """A test on two sketches that a pair at the threshold fails with a probability below ``_SKETCH_MISS``."""
+    lanes, differs = min(matching.bands * matching.rows, _SKETCH_LANES), 0.75 * (1 - matching.threshold)
+    at_most = accumulate(math.comb(lanes, n) * differs**n * (1 - differs) ** (lanes - n) for n in range(lanes + 1))
+    allowed = next(n for n, chance in enumerate(at_most) if chance > 1 - _SKETCH_MISS)
 
+    def agree(one: Column, other: Column) -> Column:
+        flipped = one.bitwiseXOR(other)
+        return F.bit_count(flipped.bitwiseOR(F.shiftright(flipped, 1)).bitwiseAND(0x5555555555555555)) <= allowed
 
-def _with_text(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("id", "place")).alias("wanted"))
-    found = computed(docs.join(wanted.hint("shuffle_hash"), "doc"), lines=F.split("text", "\n"))
-    texts = F.transform("wanted", lambda line: line.withField("text", F.col("lines")[line["place"]["line_no"]]))
-    return found.select(F.inline(texts)).dropDuplicates(["id"])
+    return agree
 
 
 def _jaccard(matching: LineMatching) -> Similarity:
