@@ -12,7 +12,7 @@ from tickloom.llm import queries
 from tickloom.llm.encoders import Vocabulary
 from tickloom.llm.token_counts import Chunking, count_tokens
 
-FRAGMENTS = [*"ab1.é漢😀\n\t\xa0\x85\x1c\u180e\u0301'", " ", " ", " ", "  ", "'ll", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"ab1.é漢😀\n\t\xa0\x85\x1c\u180e\u0301',   ", "  ", "'ll", "'s", "the", " été", "<|endoftext|>"]
 
 
 def whole_text_counter(vocabulary: Vocabulary):
@@ -30,7 +30,9 @@ def vocabulary():
     return Vocabulary.load(queries.TOKENIZER_FILE)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
+)
 def test_spliced_counts_equal_those_of_the_whole_text(spark, name):
     dice, vocabulary = random.Random(0), Vocabulary.load(name)
     texts = ["".join(dice.choices(FRAGMENTS, k=dice.randint(1, 900))) for _ in range(150)]
@@ -42,7 +44,8 @@ def test_spliced_counts_equal_those_of_the_whole_text(spark, name):
     assert chunks[150] > 50 and chunks[151] == 1
 
 
-def test_remembered_words_give_the_librarys_count(vocabulary):
+def test_equivalent_ranks_give_the_librarys_count(vocabulary):
+    assert vocabulary.ranks == Vocabulary.load("byte_bpe_50k.tiktoken").ranks
     encoder, count = vocabulary.encoder(), whole_text_counter(vocabulary)
 
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join))

@@ -4,9 +4,9 @@ import base64
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import batched
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -22,10 +22,12 @@ ship_with_tasks(__name__)
 
 # How byte-level BPE splits a text into the pieces that it then encodes one by one.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# That pattern always ends a piece before a space that follows anything but white space.
-_BETWEEN_WORDS = re.compile(r"(?= )(?<=\S)")
-_REMEMBERED_CHARS = 8_000_000
-_WORDS_PER_CALL = 1000
+# The rank encoder can overflow its stack on longer texts.
+_MAX_RANKED_CHARS = 200_000
+_BEYOND_LATIN = re.compile(r"[^\x00-\u017f]")
+# Byte-level vocabularies spell the bytes that are not printable as the characters from U+0100 on.
+_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SPELLED_BYTES = {0x100 + number: byte for number, byte in enumerate(_UNPRINTABLE_BYTES)}
 
 
 class Cuts(NamedTuple):
@@ -52,6 +54,7 @@ class Vocabulary:
 
     suffix: str
     content: bytes = field(repr=False)
+    ranks: dict[bytes, int] | None = field(default=None, repr=False)
     split_pattern: str = BYTE_LEVEL_PATTERN
 
     @classmethod
@@ -61,17 +64,22 @@ class Vocabulary:
         A relative name is looked up in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
         """
         path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name)
-        if path.suffix not in (".json", ".model", ".tiktoken"):
-            raise ValueError(f"{path} is no .json, .model or .tiktoken file.")
-        return cls(path.suffix, path.read_bytes(), split_pattern)
+        if path.suffix == ".model":
+            return cls(path.suffix, path.read_bytes())
+        if path.suffix == ".json":
+            return cls(path.suffix, content := path.read_bytes(), _equivalent_ranks(content))
+        if path.suffix == ".tiktoken":
+            lines = map(bytes.split, path.read_bytes().splitlines())
+            return cls(path.suffix, b"", {base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
+        raise ValueError(f"{path} is no .json, .model or .tiktoken file.")
 
     def encoder(self) -> Encoder:
         """A new encoder, for the use of one task."""
         if self.suffix == ".model":
             return _PieceEncoder(self.content)
         if self.suffix == ".tiktoken":
-            return _RankEncoder(self.content, self.split_pattern)
-        return (_WordwiseEncoder if _encodes_words_apart(json.loads(self.content)) else _JsonEncoder)(self.content)
+            return _RankEncoder(self.ranks, self.split_pattern)
+        return _ByteLevelEncoder(self.content, self.ranks) if self.ranks else _JsonEncoder(self.content)
 
 
 class _JsonEncoder:
@@ -79,41 +87,22 @@ class _JsonEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.margin = max((len(added.content) for added in self._tokenizer.get_added_tokens_decoder().values()), default=0)
+        self.added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.margin = max(map(len, self.added), default=0)
 
     def count(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
 
     def cuts(self, text: str) -> Cuts:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        firsts, spans = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist(), encoding.offsets
-        return Cuts([spans[token][0] for token in firsts], firsts, len(encoding))
-
-
-class _WordwiseEncoder(_JsonEncoder):
-    """For tokenizers that never look across a space: encodes only the words that it does not remember."""
-
-    def __init__(self, content: bytes) -> None:
-        super().__init__(content)
-        self._counts: dict[str, int] = {}
-        self._chars = 0
-
-    def count(self, text: str) -> int:
-        if self._chars > _REMEMBERED_CHARS:
-            self._counts, self._chars = {}, 0
-        words = _BETWEEN_WORDS.split(text) if text else []
-        for new in batched(set(words).difference(self._counts), _WORDS_PER_CALL):
-            owners = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False).word_ids
-            self._counts.update(zip(new, np.bincount(owners, minlength=len(new)).tolist()))
-            self._chars += sum(map(len, new))
-        return sum(map(self._counts.__getitem__, words))
+        firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1)).tolist()
+        return Cuts([encoding.token_to_chars(token)[0] for token in firsts], firsts, len(encoding))
 
 
 class _RankEncoder:
     margin = 0
 
-    def __init__(self, content: bytes, split_pattern: str) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str) -> None:
         self._encoding = tiktoken.Encoding("ranks", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={})
         self._pattern = regex.compile(split_pattern)
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
@@ -129,6 +118,27 @@ class _RankEncoder:
         return Cuts(offsets, np.searchsorted(token_ends, char_starts[offsets], "right").tolist(), len(token_ends))
 
 
+class _ByteLevelEncoder:
+    """A JSON tokenizer that hands a text to its equivalent rank encoder, which is five times faster, where it can.
+
+    That takes a text without added tokens, whose characters all versions of Unicode class alike.
+    """
+
+    def __init__(self, content: bytes, ranks: dict[bytes, int]) -> None:
+        self._general, self._ranked = _JsonEncoder(content), _RankEncoder(ranks, BYTE_LEVEL_PATTERN)
+        self.margin = self._general.margin
+
+    def count(self, text: str) -> int:
+        return self._suited(text).count(text)
+
+    def cuts(self, text: str) -> Cuts:
+        return self._suited(text).cuts(text)
+
+    def _suited(self, text: str) -> Encoder:
+        usual = len(text) <= _MAX_RANKED_CHARS and not any(added in text for added in self._general.added)
+        return self._ranked if usual and all(map(_is_settled, set(_BEYOND_LATIN.findall(text)))) else self._general
+
+
 class _PieceEncoder:
     margin = 0
     _SPACE = "▁"
@@ -145,19 +155,30 @@ class _PieceEncoder:
         encoded = self._model.encode(text, out_type="offset_mapping")
         pieces, spans = encoded["pieces"], encoded["offsets"]
         starts = () if self._spans_words else range(1, len(pieces))
-        firsts = [at for at in starts if pieces[at].startswith(self._SPACE) and not pieces[at - 1].endswith(self._SPACE)]
+        firsts = [at for at in starts if pieces[at][0] == self._SPACE != pieces[at - 1][-1]]
         return Cuts([spans[at][0] for at in firsts], firsts, len(pieces))
 
 
-def _encodes_words_apart(config: dict) -> bool:
-    """Whether a text's tokens are sure to be those of its words, each encoded alone with its leading space."""
-    splitter = config.get("pre_tokenizer") or {}
-    reaching = (
-        " " in added["content"] or added["lstrip"] or added["rstrip"] or added["single_word"]
-        for added in config.get("added_tokens", [])
-    )
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or config.get("normalizer") or any(reaching))
-    )
+def _equivalent_ranks(content: bytes) -> dict[bytes, int] | None:
+    """Ranks that encode exactly as a JSON tokenizer does; None unless it is plain byte-level BPE.
+
+    Merges join listed pairs, while ranks join any two tokens that spell a third. These are the same pairs if every
+    token is made by one merge and is its own encoding.
+    """
+    config, merges_of = json.loads(content), tokenizers.Tokenizer.from_buffer(content).model.tokenize
+    splitter, model = config.get("pre_tokenizer") or {}, config["model"]
+    options = config.get("normalizer"), config.get("post_processor"), splitter.get("add_prefix_space")
+    options += model.get("dropout"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
+    if any(options) or "merges" not in model or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex"):
+        return None
+    tokens = [token for token in model["vocab"] if len(token) == 1]
+    tokens += ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if len(set(tokens)) != 256 + len(model["merges"]) or any(len(merges_of(token)) != 1 for token in tokens):
+        return None
+    return {token.translate(_SPELLED_BYTES).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+
+
+def _is_settled(character: str) -> bool:
+    """Whether a character is assigned, and has been a letter, a number or neither since Unicode 3.2."""
+    now, then = unicodedata.category(character), unicodedata.ucd_3_2_0.category(character)
+    return now != "Cn" and (now[0] == then[0] or not {now[0], then[0]} & {"L", "N"})
