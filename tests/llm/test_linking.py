@@ -23,7 +23,7 @@ def test_a_hot_bucket_takes_one_link_per_member_and_loses_no_outsider(spark):
     rows += [(1000, "a b c d e f g h other own999"), (1001, "k l m n o p q r s t"), (1002, "k l m n o p q r s u")]
     texts = spark.createDataFrame(rows + [(1003, "0 1 2 3 4 5 6 7 8 9")], "id long, text string")
     with workspace(spark) as space:
-        members = shared_buckets(space, texts.select("id", F.array(F.lit(7)).alias("buckets")))
+        members = shared_buckets(space, texts.selectExpr("id", "1 as copies", "array(7) as buckets"))
         links = verified_links(space, members, texts, NINE_OF_TEN)
         assert_rows(links, [(number, 0) for number in range(1, 1000)] + [(999, 1000), (1001, 1002)])
 

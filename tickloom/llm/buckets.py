@@ -34,24 +34,25 @@ class Similarity:
 def shared_buckets(
     space: Workspace, signatures: DataFrame, plausible: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
-    """From ``id`` and its ``buckets``: ``bucket``, ``id``, ``size`` and ``leader`` for buckets of two or more.
+    """From ``id``, ``copies`` and ``buckets``: ``bucket``, ``id``, ``size`` and ``leader`` for buckets of two or more.
 
-    The leader is the member with the most bucket-mates over all its buckets, which lies at the centre of its group.
+    The leader is the member with the most bucket-mates over all its buckets, and then the most exact copies. That is
+    the likeliest original of a group, which is similar to more of the group than any edited copy is.
     With ``plausible``, a test on the ``sketch`` of two members, those that met in a small bucket by chance leave it.
     """
-    entries = signatures.select("id", *(["sketch"] if plausible else []), F.explode("buckets").alias("bucket"))
+    entries = signatures.select("id", "copies", *(["sketch"] if plausible else []), F.explode("buckets").alias("bucket"))
     sizes = space.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = space.store(entries.join(broadcast_if_small(sizes, F.lit(40)), "bucket"))
     if plausible:
         members = space.store(_with_plausible_mate(members, plausible))
     leaders = space.store(
-        members.groupBy("id")
-        .agg((-F.sum("size")).alias("rank"), F.collect_list("bucket").alias("buckets"))
-        .select("id", "rank", F.explode("buckets").alias("bucket"))
+        members.groupBy("id", "copies")
+        .agg(F.sum("size").alias("mates"), F.collect_list("bucket").alias("buckets"))
+        .select("id", "copies", "mates", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
-        .agg(F.min(F.struct("rank", "id"))["id"].alias("leader"))
+        .agg(F.max(F.struct("mates", "copies", -F.col("id"), "id"))["id"].alias("leader"))
     )
-    return space.store(members.join(leaders, "bucket"))
+    return space.store(members.drop("copies").join(leaders, "bucket"))
 
 
 def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

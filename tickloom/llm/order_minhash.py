@@ -136,7 +136,9 @@ def _sketched(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _components(space: Workspace, docs: DataFrame, sketched: DataFrame, method: OrderMinHash) -> DataFrame:
     """The ``root`` of each ``wording``. Only one document of each is searched, however many copies it has."""
-    distinct = sketched.groupBy("wording").agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets"))
+    distinct = sketched.groupBy("wording").agg(
+        F.min("doc").alias("doc"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
+    )
     wordings = space.store(distinct.withColumn("id", F.monotonically_increasing_id()))
     members = shared_buckets(space, wordings)
     wanted = wordings.join(members, "id", "semi").select("id", "doc")
