@@ -10,12 +10,12 @@ from tickloom.llm.forest import find_roots, union_find
 from tickloom.llm.workspace import workspace
 
 
-def _tokens(text):
-    return F.transform(F.split(text, " "), lambda token: F.xxhash64(token))
-
-
 # Texts of ten different tokens that share at least nine.
-NINE_OF_TEN = Similarity(lambda a, b: F.size(F.array_intersect(_tokens(a), _tokens(b))) >= 9, _tokens, 0.1)
+NINE_OF_TEN = Similarity(
+    lambda pairs: pairs.where("size(array_intersect(split(text_a, ' '), split(text_b, ' '))) >= 9"),
+    lambda texts: texts.withColumn("token", F.explode(F.split("text", " "))).withColumn("element", F.xxhash64("token")),
+    max_difference=0.1,
+)
 
 
 def test_a_hot_bucket_takes_one_link_per_member_and_loses_no_outsider(spark):
@@ -28,6 +28,13 @@ def test_a_hot_bucket_takes_one_link_per_member_and_loses_no_outsider(spark):
         assert_rows(links, [(number, 0) for number in range(1, 1000)] + [(999, 1000), (1001, 1002)])
 
 
+def test_the_member_in_most_buckets_leads_and_of_those_the_one_with_most_copies(spark):
+    rows = [(1, 1, [7, 8]), (2, 3, [7, 8]), (3, 9, [7, 9])]
+    with workspace(spark) as space:
+        members = shared_buckets(space, spark.createDataFrame(rows, "id long, copies long, buckets array<long>"))
+        assert_rows(members.select("bucket", "leader").distinct(), [(7, 2), (8, 2)])
+
+
 def test_union_find_matches_brute_force(spark):
     dice = random.Random(0)
     chain = dice.sample(range(80), 80)

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from tickloom.llm.workspace import Workspace, broadcast_if_small
 
 _TILE_MEMBERS = 128
-_PARITY_WORDS = [f"parity_{number}" for number in range(32)]
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
 class Similarity:
     """What makes two texts similar.
 
-    ``holds`` is the exact test. ``elements`` turns a text into a set of 64-bit hashes, such that the sets A and B of
-    similar texts differ in at most ``max_difference * (|A| + |B|)`` elements.
+    ``keep_similar`` is the exact test: it filters rows by their ``text_a`` and ``text_b``. ``elements`` turns ``id`` and
+    ``text`` into distinct rows of ``id`` and a 64-bit ``element``, such that the sets A and B of similar texts differ
+    in at most ``max_difference * (|A| + |B|)`` elements.
     """
 
-    holds: Callable[[Column, Column], Column]
-    elements: Callable[[Column], Column]
+    keep_similar: Callable[[DataFrame], DataFrame]
+    elements: Callable[[DataFrame], DataFrame]
     max_difference: float
 
 
@@ -63,8 +64,8 @@ def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, simil
     unsettled = _unsettled(space, followers, to_leaders)
     if unsettled.isEmpty():
         return to_leaders
-    parities = _parities(texts.join(unsettled, "id", "semi"), similarity)
-    candidates = _possible_pairs(space.store(unsettled.join(parities, "id")), similarity)
+    bitmaps = _bitmaps(texts.join(unsettled, "id", "semi"), similarity)
+    candidates = _possible_pairs(space.store(unsettled.join(bitmaps, "id")), similarity)
     return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
 
 
@@ -78,9 +79,7 @@ def _with_plausible_mate(members: DataFrame, plausible: Callable[[Column, Column
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     for end in "ab":
         pairs = pairs.join(texts.selectExpr(f"id as {end}", f"text as text_{end}"), end)
-    # As a filter, the test would move into the join and be evaluated there with its shared parts repeated.
-    verdict = F.explode(F.array(similarity.holds(F.col("text_a"), F.col("text_b"))))
-    return pairs.select("a", "b", verdict.alias("similar")).where("similar").drop("similar")
+    return similarity.keep_similar(pairs).select("a", "b")
 
 
 def _unsettled(space: Workspace, followers: DataFrame, to_leaders: DataFrame) -> DataFrame:
@@ -102,15 +101,13 @@ def _unsettled(space: Workspace, followers: DataFrame, to_leaders: DataFrame) ->
     return space.store(judged.join(open_buckets, "bucket").groupBy("id", "family").agg(seats))
 
 
-def _parities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A bitmap per text in which each element flips one bit. Two sets differ in no fewer elements than bits."""
-    word = F.shiftright("element", 6).bitwiseAND(len(_PARITY_WORDS) - 1)
+    word = F.shiftright("element", 6).bitwiseAND(_BITMAP_WORDS - 1)
     bit = F.expr("shiftleft(1L, cast(element & 63 as int))")
-    flips = texts.select("id", F.explode(similarity.elements(F.col("text"))).alias("element"))
-    return flips.groupBy("id").agg(
-        F.count("*").alias("elements"),
-        *(F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_PARITY_WORDS)),
-    )
+    bits = similarity.elements(texts).select("id", word.alias("word"), bit.alias("bit"))
+    words = (F.expr(f"bit_xor(if(word = {at}, bit, 0L))").alias(f"bits_{at}") for at in range(_BITMAP_WORDS))
+    return bits.groupBy("id").agg(F.count("*").alias("elements"), *words)
 
 
 def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,7 +119,8 @@ def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumns({"buckets": F.col("seats.bucket"), "outside": outside}).select("*", F.inline("seats"))
     outsiders = members.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     mates = members.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-    differing_bits = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _PARITY_WORDS)
+    # Doubles add up without overflow checks, which keeps the join's code small enough for the JVM to compile.
+    differing_bits = " + ".join(f"double(bit_count(x.bits_{at} ^ y.bits_{at}))" for at in range(_BITMAP_WORDS))
     allowed = F.ceil(F.expr("x.elements + y.elements") * similarity.max_difference)
     condition = (
         F.expr("x.bucket = y.bucket and x.tile = y.tile and x.family != y.family and (x.id < y.id or not y.outsider)")

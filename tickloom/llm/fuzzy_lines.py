@@ -8,7 +8,9 @@ line stays, by ``doc_id`` and line number. All of it runs as built-in Spark expr
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,15 @@ from tickloom.llm.buckets import Similarity, shared_buckets, verified_links
 from tickloom.llm.columns import WHITE_SPACE, computed, document_key, indices, let, text_or_empty
 from tickloom.llm.forest import union_find
 from tickloom.llm.workspace import Workspace, broadcast_if_small, workspace
+from tickloom.session import session_settings
 from tickloom.sources.folders import checkpointed
 
 # Hashing several shingles in one row spreads the cost of finding and updating the line's minima.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _SKETCH_LANES = 32
 _SKETCH_MISS = 1e-4
+# The JVM lower-cases text that is not ASCII faster than ICU does.
+_PLAIN_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    with workspace(docs.sparkSession) as space:
+    with workspace(docs.sparkSession) as space, session_settings(docs.sparkSession, _PLAIN_CASE_MAPPING):
         removed = checkpointed(_removed_lines(space, _lines(docs), matching))
     removed = broadcast_if_small(removed, 4 * F.size("removed") + 100)
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(removed, "doc", "left")
@@ -68,7 +73,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return rows.select(
         "row",
         F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(remaining, "\n")).alias("text"),
-        F.size(F.filter(lines, lambda line: _trimmed(line) != "")).cast("long").alias("n_lines"),
+        F.size(F.filter(lines, _is_filled)).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("removed")).cast("long").alias("n_removed"),
     )
 
@@ -76,7 +81,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``place`` and a 128-bit hash in ``high`` and ``low``."""
     lines = docs.select(document_key().alias("doc"), "text").select("doc", F.posexplode(F.split("text", "\n")))
-    lines = lines.selectExpr("struct(doc, pos as line_no) as place", "col as line").where(_trimmed(F.col("line")) != "")
+    lines = lines.selectExpr("struct(doc, pos as line_no) as place", "col as line").where(_is_filled(F.col("line")))
     return computed(lines, high=F.xxhash64("line"), low=F.xxhash64(F.lit(1), "line"))
 
 
@@ -102,17 +107,17 @@ def _removed_lines(space: Workspace, lines: DataFrame, matching: LineMatching) -
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's number of ``copies``, its ``buckets``, and a ``sketch`` with two bits of each MinHash.
 
-    Each ordering of the shingles is their hash XOR a constant. The constants are evenly spaced, so this is
+    Each ordering of the shingles is their 32-bit hash XOR a constant. The constants are evenly spaced, so this is
     one-permutation hashing in which an empty bin borrows from the nearest filled one.
     """
     units, chars, count = F.col("units"), matching.shingle_chars, matching.bands * matching.rows
     lines = computed(computed(lines, units=_code_units(F.col("line"))), last=_last_start(units, chars))
     starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW)))
     hashes = {
-        f"hash_{step}": _shingle_hash(units, F.least(F.col("start") + 2 * step, "last"), chars)
+        f"hash_{step}": F.shiftright(_shingle_hash(units, F.least(F.col("start") + 2 * step, "last"), chars), 32)
         for step in range(_SHINGLES_PER_ROW)
     }
-    masks = {f"min_{number}": number * 2**64 // count - 2**63 for number in range(count)}
+    masks = {f"min_{number}": number * 2**32 // count - 2**31 for number in range(count)}
     names = list(masks)
     minima = [F.min(F.least(*(F.col(one).bitwiseXOR(masks[name]) for one in hashes))).alias(name) for name in names]
     bands = [F.xxhash64(F.lit(band), *names[band :: matching.bands]) for band in range(matching.bands)]
@@ -140,26 +145,35 @@ def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column
 
 
 def _jaccard(matching: LineMatching) -> Similarity:
-    def shingles(line: Column) -> Column:
+    chars = matching.shingle_chars
+
+    def shingles(line: str) -> Column:
         def hashes(units: Column) -> Column:
-            starts = F.sequence(F.lit(1), _last_start(units, matching.shingle_chars), F.lit(2))
-            return F.transform(starts, lambda start: _shingle_hash(units, start, matching.shingle_chars))
+            starts = F.sequence(F.lit(1), _last_start(units, chars), F.lit(2))
+            return F.transform(starts, lambda start: _shingle_hash(units, start, chars))
+
+        return let(_code_units(F.col(line)), hashes)
+
+    def keep_similar(pairs: DataFrame) -> DataFrame:
+        # Apart from the lambdas, which Spark interprets, the operations on sets are compiled.
+        pairs = computed(pairs, one=shingles("text_a"), other=shingles("text_b"))
+        jaccard = F.size(F.array_intersect("one", "other")) / F.size(F.array_union("one", "other"))
+        return computed(pairs, jaccard=jaccard).where(F.col("jaccard") >= matching.threshold)
 
-        return F.array_distinct(let(_code_units(line), hashes))
+    def elements(texts: DataFrame) -> DataFrame:
+        return computed(texts, hashes=shingles("text")).selectExpr("id", "explode(array_distinct(hashes)) as element")
 
-    def holds(one: Column, other: Column) -> Column:
-        def enough(sets: Column) -> Column:
-            total = F.size(sets[0]) + F.size(sets[1])
-            shared = F.size(F.array_intersect(sets[0], sets[1]))
-            return let(shared, lambda count: count / (total - count) >= matching.threshold)
+    return Similarity(keep_similar, elements, (1 - matching.threshold) / (1 + matching.threshold))
 
-        return let(F.array(shingles(one), shingles(other)), enough)
 
-    return Similarity(holds, shingles, (1 - matching.threshold) / (1 + matching.threshold))
+def _is_filled(line: Column) -> Column:
+    """Whether a line is not blank. Trimming walks through a whole line, so its first byte is asked first."""
+    return (line >= "!") | (F.btrim(line, F.lit(WHITE_SPACE)) != "")
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    is_trim = (line >= "!") & ~reduce(or_, map(line.endswith, WHITE_SPACE))
+    return F.when(is_trim, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def _code_units(line: Column) -> Column:

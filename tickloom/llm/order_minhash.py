@@ -157,11 +157,16 @@ def _edit_similarity(method: OrderMinHash) -> Similarity:
     def labelled(texts: pd.Series) -> pd.Series:
         return texts.map(lambda words: method.labelled_kmers(words).view(np.int64))
 
-    return Similarity(
-        holds=lambda one, other: similar(_hashes(_words(one)), _hashes(_words(other))),
-        elements=lambda text: labelled(_hashes(_words(text))),
-        max_difference=1 - method.threshold,
-    )
+    def hashed(name: str) -> Column:
+        return _hashes(_words(F.col(name)))
+
+    def keep_similar(pairs: DataFrame) -> DataFrame:
+        return computed(pairs, similar=similar(hashed("text_a"), hashed("text_b"))).where("similar")
+
+    def elements(texts: DataFrame) -> DataFrame:
+        return texts.select("id", F.explode(labelled(hashed("text"))).alias("element"))
+
+    return Similarity(keep_similar, elements, 1 - method.threshold)
 
 
 def _words(text: Column) -> Column:
