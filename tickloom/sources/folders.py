@@ -130,6 +130,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of ``names_in``, without fetching the others."""
+    store, location = _locate(spark, f"{escaped(folder)}/{pattern}")
+    found = store.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
 def escaped(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

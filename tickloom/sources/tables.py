@@ -25,6 +25,8 @@ from tickloom.sources.connectors import connector_at
 from tickloom.sources.folders import Draft, OwnFolder
 
 _GENERATION = "generation-[0-9]*"
+# Marks a table in which single partitions get replaced. In any other, no partition has to be searched for generations.
+_BY_PARTITION = "_replaced_by_partition"
 
 
 class LayoutError(ValueError):
@@ -99,14 +101,14 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of one batch, creating the table if needed. A replay adds only the dates still missing."""
         spark, dates = rows.sparkSession, f"{self.dating.column}="
-        root, replaced = _current(spark, self.path)
+        root = _root(spark, self.path)
         if not all(name.startswith(dates) for name in _entries(spark, root)):
             raise LayoutError(f"{self.path} is not partitioned by {self.dating.column}, so nothing can be appended")
         with Draft(spark, self.path) as draft:
             # Even a replayed batch is computed, because that is what moves a stream's state on.
             self.dating.gathered(rows.select(*self.schema.names)).write.parquet(draft.path, None, self.dating.column)
             for name in folders.names_in(spark, draft.path, f"{dates}*"):
-                target = f"{replaced.get(name, f'{root}/{name}')}/batch-{batch.name}"
+                target = f"{_root(spark, f'{root}/{name}')}/batch-{batch.name}"
                 if not folders.exists(spark, target):
                     draft.publish(target, name)
 
@@ -114,7 +116,7 @@ class AppendTable:
         """The table's rows, or those of one batch; none before the first append."""
         if batch is None:
             return _read_if_there(spark, self.path, self.schema)
-        root, _ = _current(spark, self.path)
+        root = _root(spark, self.path)
         patterns = (f"{home}/batch-{batch.name}" for home in ("*=*", f"*=*/{_GENERATION}"))
         found = [f"{root}/{name}" for pattern in patterns for name in folders.names_in(spark, root, pattern)]
         return _read(spark, found, self.schema)
@@ -158,17 +160,17 @@ class SnapshotTable:
                 self.adopt(spark, draft)
                 return
             root = _root(spark, self.path)
-            known = set(folders.names_in(spark, root, "*=*"))
+            folders.make_folder(spark, f"{root}/{_BY_PARTITION}")
             for name in folders.names_in(spark, draft.path, "*=*"):
-                home = f"{root}/{name}"
-                self._add_generation(draft, name, home, _root(spark, home) if name in known else home)
+                self._add_generation(spark, draft, name, f"{root}/{name}")
 
     def adopt(self, spark: SparkSession, draft: Draft) -> str:
         """Make a written draft the table's newest generation, and return where that is."""
-        return self._add_generation(draft, "", self.path, _root(spark, self.path))
+        return self._add_generation(spark, draft, "", self.path)
 
-    def _add_generation(self, draft: Draft, subfolder: str, home: str, newest: str) -> str:
-        number = 0 if newest == home else int(newest.rpartition("-")[2]) + 1
+    def _add_generation(self, spark: SparkSession, draft: Draft, subfolder: str, home: str) -> str:
+        newest = folders.last_name_in(spark, home, _GENERATION)
+        number = int(newest.rpartition("-")[2]) + 1 if newest else 0
         own = self._own[home]
         own.append(draft.publish(f"{home}/generation-{number:010d}", subfolder))
         if len(own) > 2:
@@ -198,14 +200,15 @@ class UpsertTable:
         ``changes`` hold one row per key, and combining them a second time must have no further effect.
         """
         spark = changes.sparkSession
-        if not (known := set(folders.names_in(spark, self.path, "shard=*"))):
+        if not folders.last_name_in(spark, self.path, "shard=*"):
             if _entries(spark, self.path):
                 raise LayoutError(f"{self.path} holds a table without shards, so nothing can be merged into it")
             self._replace_shards(changes)
             return
         with cached(changes):
-            if touched := {f"shard={shard}" for shard in changes.agg(F.collect_set(self._shard)).first()[0]}:
-                stored = [_root(spark, f"{self.path}/{name}") for name in touched & known]
+            touched = [f"{self.path}/shard={shard}" for shard in changes.agg(F.collect_set(self._shard)).first()[0]]
+            if touched:
+                stored = [_root(spark, shard) for shard in touched if folders.exists(spark, shard)]
                 self._replace_shards(combine(_read(spark, stored, self.schema), changes))
 
     def _replace_shards(self, rows: DataFrame) -> None:
@@ -216,12 +219,15 @@ class UpsertTable:
 
 def _root(spark: SparkSession, home: str) -> str:
     """The newest generation of a table or partition, or the folder itself if it was never replaced."""
-    return "/".join([home, *folders.names_in(spark, home, _GENERATION)[-1:]])
+    newest = folders.last_name_in(spark, home, _GENERATION)
+    return f"{home}/{newest}" if newest else home
 
 
 def _current(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """The folder with a table's current partitions, and the newest generation of each that was replaced alone."""
     root = _root(spark, path)
+    if not folders.last_name_in(spark, root, f"{_BY_PARTITION}*"):
+        return root, {}
     generations = folders.names_in(spark, root, f"*=*/{_GENERATION}")
     return root, {name.partition("/")[0]: f"{root}/{name}" for name in generations}
 

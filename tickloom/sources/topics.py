@@ -169,8 +169,8 @@ class FolderTopic:
         whoever made that. There must be one publisher at a time.
         """
         spark = records.sparkSession
-        deliveries = folders.names_in(spark, self.path, "delivery=*")
-        serial = int(deliveries[-1].removeprefix("delivery=").partition("-")[0]) + 1 if deliveries else 1
+        last = folders.last_name_in(spark, self.path, "delivery=*")
+        serial = int(last.removeprefix("delivery=").partition("-")[0]) + 1 if last else 1
         if order:
             records = records.orderBy(order)
             partition, offset = F.pmod(F.hash("record_key"), F.lit(self.partitions)), F.col(order)
@@ -185,7 +185,7 @@ class FolderTopic:
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
         )
-        replayed = any(delivery.partition("-")[2] == batch.name for delivery in deliveries)
+        replayed = folders.last_name_in(spark, self.path, f"delivery={'?' * 10}-{folders.escaped(batch.name)}")
         with folders.Draft(spark, self.path) as draft:
             # Even a replayed batch is computed, because that is what moves a stream's state on.
             name = f"{serial:010d}-{batch.name}"
