@@ -1,12 +1,20 @@
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import components, documents, edited, prose
 from tickloom.llm.fuzzy_lines import LineMatching, dedupe_lines, drop_repeated_lines
 
 
+@pytest.fixture(params=[True, False], ids=["native", "numpy"])
+def matching(request):
+    return LineMatching(native=request.param)
+
+
 def brute_force(texts: list[str]) -> list[tuple]:
     lines = [(doc, line) for doc, text in enumerate(texts) for line in text.split("\n")]
     normal = [line.strip().lower() for _, line in lines]
@@ -19,16 +27,27 @@ def brute_force(texts: list[str]) -> list[tuple]:
     return results
 
 
-def test_families_of_lines_around_the_threshold_match_brute_force(spark):
+def test_families_of_lines_around_the_threshold_match_brute_force(spark, matching):
     dice, lines = random.Random(0), [prose(seed, 30 + seed) for seed in range(25)]
     for seed in range(375):
         lines.append(edited(dice.choice(lines[-150:] + lines[:1] * 150), seed, dice.randint(0, 3)))
     dice.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
-    assert_rows(dedupe_lines(documents(spark, enumerate(texts))), brute_force(texts))
+    assert_rows(dedupe_lines(documents(spark, enumerate(texts)), matching), brute_force(texts))
+
+
+@pytest.mark.parametrize("chars", [3, 8])
+def test_min_hashes_agree_as_often_as_the_shingles(spark, matching, chars):
+    shingles, bins = replace(matching, shingle_chars=chars).shingles, [f"bin_{number}" for number in range(24)]
+    pairs = [(line := prose(seed, 3 + seed % 20), edited(line, seed, 1)) for seed in range(400)]
+    lines = spark.createDataFrame([(line,) for pair in pairs for line in pair], "line string")
+    minima = dict(shingles.signatures(lines, ["line"], bins, minima=F.array(*bins)).select("line", "minima").collect())
+    agreement = np.mean([np.equal(minima[one], minima[other]) for one, other in pairs])
+    jaccard = shingles.with_jaccard(spark.createDataFrame(pairs, "text_a string, text_b string")).agg(F.avg("jaccard"))
+    assert agreement == pytest.approx(jaccard.first()[0], abs=0.02)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, matching):
     long_line = prose(1, 20_000)
     rows = [
         (1, "Menu\n\n  menu \r\nÜber uns 😀\n \n"),
@@ -41,7 +60,7 @@ def test_odd_rows(spark):
         (6, edited(long_line, 1, 100)),
     ]
     assert_rows(
-        dedupe_lines(documents(spark, rows)),
+        dedupe_lines(documents(spark, rows), matching),
         [
             (1, "Menu\n\nÜber uns 😀\n \n", 3, 1),
             (1, "Menu\n\nÜber uns 😀\n \n", 3, 1),
@@ -63,8 +82,8 @@ def test_dropping_keeps_all_columns_and_only_documents_with_a_line_left(spark):
     assert_rows(result.select("doc_id", "text", "row"), expected)
 
 
-def test_no_documents(spark):
-    assert dedupe_lines(documents(spark, [])).isEmpty()
+def test_no_documents(spark, matching):
+    assert dedupe_lines(documents(spark, []), matching).isEmpty()
 
 
 def test_settings_are_checked():

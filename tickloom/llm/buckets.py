@@ -13,18 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.workspace import Workspace, broadcast_if_small
+from tickloom.session import session_settings
 
 _TILE_MEMBERS = 128
 _BITMAP_WORDS = 32
+# The JVM only interprets a longer method, such as a whole stage with the bitmap test. Spark can split it instead.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
 class Similarity:
     """What makes two texts similar.
 
-    ``keep_similar`` is the exact test: it filters rows by their ``text_a`` and ``text_b``. ``elements`` turns ``id`` and
-    ``text`` into distinct rows of ``id`` and a 64-bit ``element``, such that the sets A and B of similar texts differ
-    in at most ``max_difference * (|A| + |B|)`` elements.
+    ``keep_similar`` is the exact test: it filters rows by their ``text_a`` and ``text_b``. ``elements`` turns ``id``
+    and ``text`` into distinct rows of ``id`` and a 64-bit ``element``, such that the sets A and B of similar texts
+    differ in at most ``max_difference * (|A| + |B|)`` elements.
     """
 
     keep_similar: Callable[[DataFrame], DataFrame]
@@ -66,7 +69,8 @@ def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, simil
         return to_leaders
     bitmaps = _bitmaps(texts.join(unsettled, "id", "semi"), similarity)
     candidates = _possible_pairs(space.store(unsettled.join(bitmaps, "id")), similarity)
-    return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
+    with session_settings(members.sparkSession, _COMPILABLE_METHODS):
+        return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
 
 
 def _with_plausible_mate(members: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
@@ -119,7 +123,7 @@ def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumns({"buckets": F.col("seats.bucket"), "outside": outside}).select("*", F.inline("seats"))
     outsiders = members.where("outsider").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     mates = members.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-    # Doubles add up without overflow checks, which keeps the join's code small enough for the JVM to compile.
+    # Doubles add up without checks for overflow.
     differing_bits = " + ".join(f"double(bit_count(x.bits_{at} ^ y.bits_{at}))" for at in range(_BITMAP_WORDS))
     allowed = F.ceil(F.expr("x.elements + y.elements") * similarity.max_difference)
     condition = (

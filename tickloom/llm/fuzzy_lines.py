@@ -2,28 +2,25 @@
 
 Lines are compared trimmed and lower-cased, as sets of character shingles. MinHash bands propose candidates, their
 exact Jaccard similarity decides, and union-find joins the links into components. Of each component only the first
-line stays, by ``doc_id`` and line number. All of it runs as built-in Spark expressions.
+line stays, by ``doc_id`` and line number. By default, all of it runs as built-in Spark expressions.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.buckets import Similarity, shared_buckets, verified_links
-from tickloom.llm.columns import WHITE_SPACE, computed, document_key, indices, let, text_or_empty
+from tickloom.llm.columns import WHITE_SPACE, computed, document_key, indices, text_or_empty
 from tickloom.llm.forest import union_find
+from tickloom.llm.shingles import ArrayShingles, NativeShingles, Shingles
 from tickloom.llm.workspace import Workspace, broadcast_if_small, workspace
 from tickloom.session import session_settings
 from tickloom.sources.folders import checkpointed
 
-# Hashing several shingles in one row spreads the cost of finding and updating the line's minima.
-_SHINGLES_PER_ROW = 32
 _SKETCH_LANES = 32
 _SKETCH_MISS = 1e-4
 # The JVM lower-cases text that is not ASCII faster than ICU does.
@@ -34,19 +31,25 @@ _PLAIN_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 class LineMatching:
     """When two lines are near copies, and how they are searched.
 
-    A character is a UTF-16 code unit, and a line shorter than a shingle is one shingle. A pair of similarity s is
-    found with probability ``1 - (1 - s ** rows) ** bands``: by default 0.997 at 0.8 and 0.99997 at 0.9.
+    A pair of similarity s is found with probability ``1 - (1 - s ** rows) ** bands``: by default 0.997 at 0.8 and
+    0.99997 at 0.9. Unless ``native``, shingles are hashed by NumPy, which needs Python in the tasks but less CPU time.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
     bands: int = 8
     rows: int = 3
+    native: bool = True
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
             raise ValueError("The threshold must lie in (0, 1], and the other settings must be positive.")
 
+    @property
+    def shingles(self) -> Shingles:
+        """What hashes and compares the lines."""
+        return (NativeShingles if self.native else ArrayShingles)(self.shingle_chars)
+
 
 def dedupe_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, the ``text`` that remains, ``n_lines`` and ``n_removed``.
@@ -105,30 +108,11 @@ def _removed_lines(space: Workspace, lines: DataFrame, matching: LineMatching) -
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's number of ``copies``, its ``buckets``, and a ``sketch`` with two bits of each MinHash.
-
-    Each ordering of the shingles is their 32-bit hash XOR a constant. The constants are evenly spaced, so this is
-    one-permutation hashing in which an empty bin borrows from the nearest filled one.
-    """
-    units, chars, count = F.col("units"), matching.shingle_chars, matching.bands * matching.rows
-    lines = computed(computed(lines, units=_code_units(F.col("line"))), last=_last_start(units, chars))
-    starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW)))
-    hashes = {
-        f"hash_{step}": F.shiftright(_shingle_hash(units, F.least(F.col("start") + 2 * step, "last"), chars), 32)
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    masks = {f"min_{number}": number * 2**32 // count - 2**31 for number in range(count)}
-    names = list(masks)
-    minima = [F.min(F.least(*(F.col(one).bitwiseXOR(masks[name]) for one in hashes))).alias(name) for name in names]
-    bands = [F.xxhash64(F.lit(band), *names[band :: matching.bands]) for band in range(matching.bands)]
-    sketch = " | ".join(f"shiftleft({name} & 3, {2 * lane})" for lane, name in enumerate(names[:_SKETCH_LANES]))
-    return (
-        lines.select("high", "low", "units", "last", starts.alias("start"))
-        .withColumns(hashes)
-        .groupBy("high", "low")
-        .agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
-        .select("high", "low", "copies", F.array(*bands).alias("buckets"), F.expr(sketch).alias("sketch"))
-    )
+    """Each distinct line's number of ``copies``, its ``buckets``, and a ``sketch`` with two bits of each MinHash."""
+    bins = [f"min_{number}" for number in range(matching.bands * matching.rows)]
+    bands = [F.xxhash64(F.lit(band), *bins[band :: matching.bands]) for band in range(matching.bands)]
+    sketch = " | ".join(f"shiftleft({name} & 3, {2 * lane})" for lane, name in enumerate(bins[:_SKETCH_LANES]))
+    return matching.shingles.signatures(lines, ["high", "low"], bins, buckets=F.array(*bands), sketch=F.expr(sketch))
 
 
 def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column]:
@@ -145,45 +129,12 @@ def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column
 
 
 def _jaccard(matching: LineMatching) -> Similarity:
-    chars = matching.shingle_chars
-
-    def shingles(line: str) -> Column:
-        def hashes(units: Column) -> Column:
-            starts = F.sequence(F.lit(1), _last_start(units, chars), F.lit(2))
-            return F.transform(starts, lambda start: _shingle_hash(units, start, chars))
-
-        return let(_code_units(F.col(line)), hashes)
-
     def keep_similar(pairs: DataFrame) -> DataFrame:
-        # Apart from the lambdas, which Spark interprets, the operations on sets are compiled.
-        pairs = computed(pairs, one=shingles("text_a"), other=shingles("text_b"))
-        jaccard = F.size(F.array_intersect("one", "other")) / F.size(F.array_union("one", "other"))
-        return computed(pairs, jaccard=jaccard).where(F.col("jaccard") >= matching.threshold)
-
-    def elements(texts: DataFrame) -> DataFrame:
-        return computed(texts, hashes=shingles("text")).selectExpr("id", "explode(array_distinct(hashes)) as element")
+        return matching.shingles.with_jaccard(pairs).where(F.col("jaccard") >= matching.threshold)
 
-    return Similarity(keep_similar, elements, (1 - matching.threshold) / (1 + matching.threshold))
+    return Similarity(keep_similar, matching.shingles.elements, (1 - matching.threshold) / (1 + matching.threshold))
 
 
 def _is_filled(line: Column) -> Column:
     """Whether a line is not blank. Trimming walks through a whole line, so its first byte is asked first."""
     return (line >= "!") | (F.btrim(line, F.lit(WHITE_SPACE)) != "")
-
-
-def _trimmed(line: Column) -> Column:
-    is_trim = (line >= "!") & ~reduce(or_, map(line.endswith, WHITE_SPACE))
-    return F.when(is_trim, line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
-
-
-def _code_units(line: Column) -> Column:
-    """The normalised line at two bytes a character, so that cutting out a shingle takes constant time."""
-    return F.encode(F.lower(_trimmed(line)), "UTF-16BE")
-
-
-def _last_start(units: Column, shingle_chars: int) -> Column:
-    return F.greatest(F.length(units) - 2 * shingle_chars + 1, F.lit(1))
-
-
-def _shingle_hash(units: Column, start: Column, shingle_chars: int) -> Column:
-    return F.xxhash64(F.substring(units, start, F.lit(2 * shingle_chars)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.decontamination import benchmark_overlap
 from tickloom.llm.encoders import Vocabulary
 from tickloom.llm.extraction import extract_text
-from tickloom.llm.fuzzy_lines import dedupe_lines
+from tickloom.llm.fuzzy_lines import LineMatching, dedupe_lines
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.order_minhash import near_duplicate_classes
 from tickloom.llm.packing import pack
@@ -143,7 +143,7 @@ GROUP BY ALL
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that the corpus already has, exactly or nearly."""
-    return dedupe_lines(table(spark, data_dir, "documents"))
+    return dedupe_lines(table(spark, data_dir, "documents"), LineMatching(native=False))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
