@@ -27,20 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def captures_folder():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the captures sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_capture(data_dir):
-    return f"{data_dir}/sf0.01"
+def small_capture(captures_folder):
+    return f"{captures_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_capture(data_dir):
-    return f"{data_dir}/sf0.1"
+def large_capture(captures_folder):
+    return f"{captures_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")
