@@ -74,7 +74,7 @@ def test_matching_loses_no_text_of_the_page(known, markup):
         ("<div>" * 5000 + "deep", "deep"),
         (f"a&#{'9' * 9000};<a href=\"never closed", "a\ufffd"),
     ],
-    ids=range(8),
+    ids=lambda value: value[:20],
 )
 def test_single_pages(markup, text):
     assert main_text(markup) == text

@@ -38,7 +38,7 @@ _TAG_BONUS = {"article": 4, "main": 2}
 _HEADLINE_BONUS = 2
 
 
-def infer_wrappers(pages: DataFrame, group_pages: int = 5000) -> DataFrame:
+def infer_wrappers(pages: DataFrame, group_pages: int = 500) -> DataFrame:
     """The ``wrapper`` of each ``host``, as JSON, from all its pages. Pages that read the same count once."""
 
     @F.pandas_udf("string")
