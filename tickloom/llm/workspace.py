@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     # Split the hot keys of a join even where that costs the next operation another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers hold several copies of a batch, and keep the memory that their largest one took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # The tables hold hashes and distinct texts, on which building a dictionary is wasted.
     "parquet.enable.dictionary": "false",
 }
