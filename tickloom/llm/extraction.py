@@ -92,7 +92,7 @@ def main_text(markup: str, wrapper: Node | None = None) -> str:
     """The main text of one page."""
     page = read_page(markup)
     page = align(wrapper, page) if wrapper else page
-    region = _survey(page).region
+    region = _weigh(page).region
     if region is None:
         return ""
     slots = list(_content_slots(region, region is not page, region.repeated))
@@ -121,7 +121,7 @@ def _align_all(stored: Iterable[str]) -> str:
     return to_json(wrapper)
 
 
-class _Survey(NamedTuple):
+class _Weighed(NamedTuple):
     """A node's prose, weighted by nearness; whether it has a headline; and its likeliest article with its score."""
 
     prose: float = 0.0
@@ -130,13 +130,13 @@ class _Survey(NamedTuple):
     region: Node | None = None
 
 
-def _survey(node: Node) -> _Survey:
+def _weigh(node: Node) -> _Weighed:
     if node.tag == TEXT:
-        return _Survey(max(node.chars - node.link_chars, 1) * (_CONSTANT_WEIGHT if _is_constant(node) else 1))
-    prose, headline, best = 0.0, node.tag == "h1", _Survey()
+        return _Weighed(max(node.chars - node.link_chars, 1) * (_CONSTANT_WEIGHT if _is_constant(node) else 1))
+    prose, headline, best = 0.0, node.tag == "h1", _Weighed()
     for child in node.children:
         if not _is_furniture(child):
-            found = _survey(child)
+            found = _weigh(child)
             flows = child.tag in FLOW or child.tag in (TEXT, GROUP)
             prose += found.prose * (1 if flows else _NESTED_WEIGHT)
             headline = headline or flows and found.headline
@@ -145,8 +145,8 @@ def _survey(node: Node) -> _Survey:
         bonus = (1 if node.repeated else _TAG_BONUS.get(node.tag, 1)) * (_HEADLINE_BONUS if headline else 1)
         score = bonus * prose / node.seen
         if score > best.score or node.tag == "article" and best.region:
-            best = _Survey(score=max(score, best.score), region=node)
-    return _Survey(prose, headline, best.score, best.region)
+            best = _Weighed(score=max(score, best.score), region=node)
+    return _Weighed(prose, headline, best.score, best.region)
 
 
 def _content_slots(node: Node, in_article: bool, repeated: bool) -> Iterator[tuple[Node, bool]]:
