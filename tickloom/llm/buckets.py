@@ -44,7 +44,8 @@ def shared_buckets(
     the likeliest original of a group, which is similar to more of the group than any edited copy is.
     With ``plausible``, a test on the ``sketch`` of two members, those that met in a small bucket by chance leave it.
     """
-    entries = signatures.select("id", "copies", *(["sketch"] if plausible else []), F.explode("buckets").alias("bucket"))
+    sketch = ["sketch"] if plausible else []
+    entries = signatures.select("id", "copies", *sketch, F.explode("buckets").alias("bucket"))
     sizes = space.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = space.store(entries.join(broadcast_if_small(sizes, F.lit(40)), "bucket"))
     if plausible:
