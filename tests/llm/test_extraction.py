@@ -109,3 +109,19 @@ def test_the_corpus_gives_the_blocks_of_its_article_elements(spark, small_captur
 
 def test_no_pages(spark):
     assert extract_text(pages(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "block, text",
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2><span id="Social_history">Social history</span></h2>', "Social history"),
+        ('<pre><code>x = 1 <span class="token comment"># start</span></code></pre>', "x = 1 # start"),
+        ('<table><thead><tr class="header"><th>Year</th></tr></thead><tr><td>1999</td></tr></table>', "Year\n1999"),
+        ('<div class="box has-sidebar category-social">An aside of the author</div>', "An aside of the author"),
+    ],
+)
+def test_article_text_stays_where_its_names_only_sound_like_furniture(block, text):
+    furniture = '<p class="ad">Buy</p><h2 class="share">Share</h2><pre><span hidden>Copy</span></pre>'
+    page = f"<article><h1>Title</h1><p>{prose(1)}</p>{block}{furniture}<div id='comments'>First!</div></article>"
+    assert main_text(page) == f"Title\n{prose(1)}\n{text}"

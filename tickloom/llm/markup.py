@@ -50,6 +50,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MAY_MARK = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names that say what an element has or is about, not what it is, such as "has-sidebar" and "tag-social".
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag|topic)[-_]\S*", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _SERIAL_NUMBER = re.compile("(?<![A-Za-z0-9])[0-9]+|[0-9]{3,}")
 _ENDLESS_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -90,7 +92,7 @@ class _Reader:
             self._flush()
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_by
-        elif tag not in _VOID and not attributes.endswith("/") and (tag in _CONTROLS or _marks(attributes)[1]):
+        elif tag not in _VOID and not attributes.endswith("/") and (tag in _CONTROLS or self._read(tag, attributes)[1]):
             self._muted_by, self._muted_depth = tag, 1
         elif tag == "a":
             self._in_link = True
@@ -118,13 +120,23 @@ class _Reader:
             self._close()
         node = parent = self._open[-1][1]
         if len(self._open) < _MAX_DEPTH:
-            name, furniture = _marks(attributes)
+            name, furniture = self._read(tag, attributes)
             furniture = furniture or tag in FURNITURE
             node = Node(tag, tag + name + "!" * furniture, furniture=furniture, in_page=True)
             parent.children.append(node)
         self._open.append((tag, node))
         self._open_tags[tag] += 1
 
+    def _read(self, tag: str, attributes: str) -> tuple[str, bool]:
+        """``_marks`` in context: classes in listings and table heads are styles, and a heading's id is its text."""
+        if not attributes or not _MAY_MARK.search(attributes):
+            return "", False
+        if tag in ("thead", "th") or self._open_tags["pre"] or self._open_tags["thead"]:
+            return _marks(attributes, ("role",))
+        if tag in HEADINGS or self._open[-1][0] in HEADINGS:
+            return _marks(attributes, ("class", "role"))
+        return _marks(attributes, ("class", "id", "role"))
+
     def _close(self) -> str:
         tag, node = self._open.pop()
         self._open_tags[tag] -= 1
@@ -143,12 +155,11 @@ class _Reader:
         self._pieces, self._link_chars = [], 0
 
 
-def _marks(attributes: str) -> tuple[str, bool]:
-    """An element's first class or its id, without serial numbers, and whether it is hidden or named as furniture."""
-    if not attributes or not _MAY_MARK.search(attributes):
-        return "", False
+def _marks(attributes: str, naming: tuple[str, ...]) -> tuple[str, bool]:
+    """The first name in the ``naming`` attributes, less serial numbers, and whether it is hidden or furniture."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join((values.get("class", ""), values.get("id", "").rstrip(string.digits), values.get("role", "")))
+    values["id"] = values.get("id", "").rstrip(string.digits)
+    names = _QUALIFIER.sub("", " ".join(values.get(key, "") for key in naming))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     furniture = not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names))
     name = _SERIAL_NUMBER.sub("", "".join(names.split()[:1]))
