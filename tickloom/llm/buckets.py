@@ -9,7 +9,7 @@ end up connected.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.workspace import Workspace, broadcast_if_small
@@ -51,9 +51,7 @@ def shared_buckets(
     if plausible:
         members = space.store(_with_plausible_mate(members, plausible))
     leaders = space.store(
-        members.groupBy("id", "copies")
-        .agg(F.sum("size").alias("mates"), F.collect_list("bucket").alias("buckets"))
-        .select("id", "copies", "mates", F.explode("buckets").alias("bucket"))
+        members.withColumn("mates", F.sum("size").over(Window.partitionBy("id")))
         .groupBy("bucket")
         .agg(F.max(F.struct("mates", "copies", -F.col("id"), "id"))["id"].alias("leader"))
     )
