@@ -104,7 +104,15 @@ def _removed_lines(space: Workspace, lines: DataFrame, matching: LineMatching) -
     roots = union_find(space, verified_links(space, members, firsts.where("text is not null"), _jaccard(matching)))
     rooted = firsts.join(roots.toDF("id", "root"), "id", "left")
     kept = rooted.groupBy(F.coalesce("root", "id")).agg(F.min("place").alias("place"))
-    return uses.join(kept, "place", "anti").groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed"))
+    return _all_but(uses, kept)
+
+
+def _all_but(uses: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per ``doc``, the numbers of the places that are used and not kept, as ``removed``."""
+    places = uses.selectExpr("place.*", "false as kept").union(kept.selectExpr("place.*", "true"))
+    removed = F.expr("array_except(collect_set(line_no), collect_set(if(kept, line_no, null))) as removed")
+    # Spark sorts to collect sets, and sorts much faster by a leading number than by a struct.
+    return places.groupBy("doc.digest", "doc").agg(removed).where("size(removed) > 0").select("doc", "removed")
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
