@@ -8,6 +8,7 @@ line stays, by ``doc_id`` and line number. By default, all of it runs as built-i
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -137,9 +138,7 @@ def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column
 
 
 def _jaccard(matching: LineMatching) -> Similarity:
-    def keep_similar(pairs: DataFrame) -> DataFrame:
-        return matching.shingles.with_jaccard(pairs).where(F.col("jaccard") >= matching.threshold)
-
+    keep_similar = partial(matching.shingles.with_jaccard, at_least=matching.threshold)
     return Similarity(keep_similar, matching.shingles.elements, (1 - matching.threshold) / (1 + matching.threshold))
 
 

@@ -35,8 +35,8 @@ class Shingles(Protocol):
     def signatures(self, lines: DataFrame, keys: Sequence[str], bins: Sequence[str], **derived: Column) -> DataFrame:
         """For the ``keys`` of each distinct ``line``: its ``copies``, and columns made of its MinHashes ``bins``."""
 
-    def with_jaccard(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``jaccard`` similarity of ``text_a`` and ``text_b``."""
+    def with_jaccard(self, pairs: DataFrame, at_least: float = 0.0) -> DataFrame:
+        """The pairs whose ``text_a`` and ``text_b`` are ``at_least`` so similar, with their ``jaccard`` similarity."""
 
     def elements(self, texts: DataFrame) -> DataFrame:
         """A row of ``id`` and ``element`` for each distinct shingle of ``text``."""
@@ -68,10 +68,16 @@ class NativeShingles:
             .drop(*bins)
         )
 
-    def with_jaccard(self, pairs: DataFrame) -> DataFrame:
-        """The operations on sets stand apart from the lambdas, so that Spark compiles them."""
+    def with_jaccard(self, pairs: DataFrame, at_least: float = 0.0) -> DataFrame:
+        """The size of the union bounds the similarity, which spares most dissimilar pairs the intersection.
+
+        The operations on sets stand apart from the lambdas, so that Spark compiles them.
+        """
         pairs = computed(pairs, one=self._hashes("text_a"), other=self._hashes("text_b"))
-        return computed(pairs, jaccard=F.expr("size(array_intersect(one, other)) / size(array_union(one, other))"))
+        pairs = computed(pairs, either=F.size(F.array_union("one", "other")))
+        pairs = pairs.where(F.expr("(size(one) + size(other) - either) / either") >= at_least)
+        pairs = computed(pairs, jaccard=F.expr("size(array_intersect(one, other)) / either"))
+        return pairs.where(F.col("jaccard") >= at_least)
 
     def elements(self, texts: DataFrame) -> DataFrame:
         hashed = computed(texts, hashes=self._hashes("text"))
@@ -106,7 +112,7 @@ class ArrayShingles:
         hashed = lines.select(*keys, minima("line").alias("minima")).select(*keys, "minima.*")
         return hashed.withColumns(derived).groupBy(*keys, *derived).agg(F.count("*").alias("copies"))
 
-    def with_jaccard(self, pairs: DataFrame) -> DataFrame:
+    def with_jaccard(self, pairs: DataFrame, at_least: float = 0.0) -> DataFrame:
         def of_hashes(one: np.ndarray, other: np.ndarray) -> float:
             either = len(_distinct(np.concatenate((one, other))))
             return (len(one) + len(other) - either) / either
@@ -115,7 +121,7 @@ class ArrayShingles:
         def jaccard(ones: pd.Series, others: pd.Series) -> pd.Series:
             return pd.Series(map(of_hashes, self._sets(ones), self._sets(others)), dtype=float)
 
-        return computed(pairs, jaccard=jaccard("text_a", "text_b"))
+        return computed(pairs, jaccard=jaccard("text_a", "text_b")).where(F.col("jaccard") >= at_least)
 
     def elements(self, texts: DataFrame) -> DataFrame:
         @F.pandas_udf("array<long>")
