@@ -12,13 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.workspace import Workspace, broadcast_if_small
+from tickloom.llm.workspace import COMPILABLE_METHODS, Workspace, broadcast_if_small
 from tickloom.session import session_settings
 
 _TILE_MEMBERS = 128
 _BITMAP_WORDS = 32
-# The JVM only interprets a longer method, such as a whole stage with the bitmap test. Spark can split it instead.
-_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,7 @@ def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, simil
         return to_leaders
     bitmaps = _bitmaps(texts.join(unsettled, "id", "semi"), similarity)
     candidates = _possible_pairs(space.store(unsettled.join(bitmaps, "id")), similarity)
-    with session_settings(members.sparkSession, _COMPILABLE_METHODS):
+    with session_settings(members.sparkSession, COMPILABLE_METHODS):
         return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
 
 

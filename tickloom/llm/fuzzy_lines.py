@@ -18,7 +18,7 @@ from tickloom.llm.buckets import Similarity, shared_buckets, verified_links
 from tickloom.llm.columns import WHITE_SPACE, computed, document_key, indices, text_or_empty
 from tickloom.llm.forest import union_find
 from tickloom.llm.shingles import ArrayShingles, NativeShingles, Shingles
-from tickloom.llm.workspace import Workspace, broadcast_if_small, workspace
+from tickloom.llm.workspace import COMPILABLE_METHODS, Workspace, broadcast_if_small, workspace
 from tickloom.session import session_settings
 from tickloom.sources.folders import checkpointed
 
@@ -68,7 +68,8 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 
 
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    with workspace(docs.sparkSession) as space, session_settings(docs.sparkSession, _PLAIN_CASE_MAPPING):
+    spark = docs.sparkSession
+    with workspace(spark) as space, session_settings(spark, _PLAIN_CASE_MAPPING | COMPILABLE_METHODS):
         removed = checkpointed(_removed_lines(space, _lines(docs), matching))
     removed = broadcast_if_small(removed, 4 * F.size("removed") + 100)
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(removed, "doc", "left")

@@ -22,8 +22,9 @@ from tickloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Hashing several shingles in one row spreads the cost of finding and updating the line's minima.
+# Hashing several shingles in one row spreads the cost of finding and updating the line's minima. A power of two.
 _SHINGLES_PER_ROW = 32
+_BIN_WIDTH = 2**32
 # So many lines make arrays that stay in the processor's cache.
 _LINES_PER_ARRAY = 128
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -49,24 +50,32 @@ class NativeShingles:
     chars: int
 
     def signatures(self, lines: DataFrame, keys: Sequence[str], bins: Sequence[str], **derived: Column) -> DataFrame:
-        """The least of the hashes XOR a bin's start is the least in that bin, or else in the nearest filled one."""
-        units = F.col("units")
-        lines = computed(computed(lines, units=_code_units(F.col("line"))), last=self._last_start(units))
-        starts = F.explode(F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW)))
-        hashes = {
-            f"hash_{step}": F.shiftright(self._hash(units, F.least(F.col("start") + 2 * step, "last")), 32)
-            for step in range(_SHINGLES_PER_ROW)
-        }
-        masks = {name: number * 2**32 // len(bins) - 2**31 for number, name in enumerate(bins)}
-        minima = [F.min(F.least(*(F.col(one).bitwiseXOR(masks[name]) for one in hashes))).alias(name) for name in bins]
-        return (
+        """A hash XOR a bin's start is below the bin's width only if it lies in that bin.
+
+        Each minimum starts from that width, so hashes of other bins never move it, and the processor's branch
+        prediction is nearly always right.
+        """
+        units, last = F.col("units"), F.col("last")
+        lines = computed(lines, units=F.coalesce(_code_units(F.col("line")), F.lit(b"")))
+        lines = computed(lines, last=self._last_start(units))
+        starts = F.explode(F.sequence(F.lit(1), last, F.lit(2 * _SHINGLES_PER_ROW)))
+
+        def spread_over_bins(at: Column) -> Column:
+            scaled = F.shiftright(F.shiftrightunsigned(self._hash(units, at), 16) * len(bins), 16)
+            return F.when(at <= last, scaled).otherwise(len(bins) * _BIN_WIDTH)
+
+        def least_in(number: int) -> Column:
+            offsets = ", ".join(f"{name} ^ {number * _BIN_WIDTH}L" for name in hashes)
+            return F.expr(f"nullif(min(least({_BIN_WIDTH}, {offsets})), {_BIN_WIDTH})")
+
+        hashes = {f"hash_{n}": spread_over_bins(F.col("start").bitwiseOR(2 * n)) for n in range(_SHINGLES_PER_ROW)}
+        minima = (
             lines.select(*keys, "units", "last", starts.alias("start"))
             .withColumns(hashes)
             .groupBy(*keys)
-            .agg(F.count_if(F.col("start") == 1).alias("copies"), *minima)
-            .withColumns(derived)
-            .drop(*bins)
+            .agg(F.expr("count_if(start = 1) as copies"), *(least_in(n).alias(name) for n, name in enumerate(bins)))
         )
+        return _without_empty_bins(minima, bins).withColumns(derived).drop(*bins)
 
     def with_jaccard(self, pairs: DataFrame, at_least: float = 0.0) -> DataFrame:
         """The size of the union bounds the similarity, which spares most dissimilar pairs the intersection.
@@ -162,6 +171,14 @@ class ArrayShingles:
         return hashes[within_a_line], lengths - self.chars + 1
 
 
+def _without_empty_bins(minima: DataFrame, bins: Sequence[str]) -> DataFrame:
+    """Let each null bin borrow from the next filled one, going round. Every step looks twice as far as the last."""
+    for step in range((len(bins) - 1).bit_length()):
+        further = [*bins[2**step :], *bins[: 2**step]]
+        minima = minima.withColumns({name: F.coalesce(name, lender) for name, lender in zip(bins, further)})
+    return minima
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]

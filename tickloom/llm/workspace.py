@@ -11,6 +11,8 @@ from tickloom.session import session_settings
 from tickloom.sources.folders import scratch
 
 BROADCAST_BYTES = 32 * 2**20
+# The JVM only interprets a longer method, such as a whole stage over many columns. Spark can split it instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _STEP_SETTINGS = {
     # Once a step's table is written, no recovery needs that step's shuffle files.
