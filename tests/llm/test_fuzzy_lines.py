@@ -1,5 +1,6 @@
 import random
 from dataclasses import replace
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -36,6 +37,17 @@ def test_families_of_lines_around_the_threshold_match_brute_force(spark, matchin
     assert_rows(dedupe_lines(documents(spark, enumerate(texts)), matching), brute_force(texts))
 
 
+def test_short_lines_at_the_threshold_are_found_about_as_often_as_by_brute_force(spark, matching):
+    # Made-up lines of random letters, each followed by a copy without the last fifth of its shingles.
+    dice = random.Random(0)
+    lines = ["".join(dice.choices(ascii_lowercase, k=chars)) for chars in (12, 17, 22, 27, 30) for _ in range(160)]
+    texts = [f"{line}\n{line[: -((len(line) - 7) // 5)]}" for line in lines]
+    expected = brute_force(texts)
+    assert all(removed == 1 for *_, removed in expected)
+    found = set(map(tuple, dedupe_lines(documents(spark, enumerate(texts)), matching).collect()))
+    assert len(found.intersection(expected)) >= 0.99 * len(expected)
+
+
 @pytest.mark.parametrize("chars", [3, 8])
 def test_min_hashes_agree_as_often_as_the_shingles(spark, matching, chars):
     shingles, bins = replace(matching, shingle_chars=chars).shingles, [f"bin_{number}" for number in range(24)]

@@ -32,8 +32,9 @@ _PLAIN_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 class LineMatching:
     """When two lines are near copies, and how they are searched.
 
-    A pair of similarity s is found with probability ``1 - (1 - s ** rows) ** bands``: by default 0.997 at 0.8 and
-    0.99997 at 0.9. Unless ``native``, shingles are hashed by NumPy, which needs Python in the tasks but less CPU time.
+    A pair of similarity s is found with probability about ``1 - (1 - s ** rows) ** bands``: by default 0.997 at 0.8
+    and 0.99997 at 0.9. For lines of a handful of shingles, of which two may share a bin, it is about 0.995 at 0.8.
+    Unless ``native``, shingles are hashed by NumPy, which needs Python in the tasks but less CPU time.
     """
 
     threshold: float = 0.8

@@ -2,12 +2,13 @@
 
 Lines are trimmed and lower-cased. A character is a UTF-16 code unit, and a line shorter than a shingle is one shingle.
 Both ways hash each shingle once, and take the least hash in each of several bins, an empty bin borrowing from a filled
-one (one-permutation hashing; Li, Owen and Zhang, 2012).
+one (one-permutation hashing; Li, Owen and Zhang, 2012). Each bin has its own order of lenders (Shrivastava, 2017).
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from itertools import batched
 from operator import or_
 from typing import Protocol
@@ -113,9 +114,11 @@ class ArrayShingles:
     chars: int
 
     def signatures(self, lines: DataFrame, keys: Sequence[str], bins: Sequence[str], **derived: Column) -> DataFrame:
+        lenders = np.array(_lenders(len(bins)))
+
         @F.pandas_udf(", ".join(f"{name} long" for name in bins))
         def minima(texts: pd.Series) -> pd.DataFrame:
-            tables = [self._minima(some, len(bins)) for some in batched(texts, _LINES_PER_ARRAY)]
+            tables = [self._minima(some, lenders) for some in batched(texts, _LINES_PER_ARRAY)]
             return pd.DataFrame(np.concatenate(tables).view(np.int64), columns=bins)
 
         hashed = lines.select(*keys, minima("line").alias("minima")).select(*keys, "minima.*")
@@ -139,14 +142,15 @@ class ArrayShingles:
 
         return texts.select("id", F.explode(sets("text")).alias("element"))
 
-    def _minima(self, lines: Sequence[str], bins: int) -> np.ndarray:
+    def _minima(self, lines: Sequence[str], lenders: np.ndarray) -> np.ndarray:
+        bins = len(lenders)
         hashes, counts = self._hashes(lines)
         slots = np.repeat(np.arange(len(lines)) * bins, counts) + ((hashes >> 32) * bins >> 32).view(np.int64)
         empty = np.iinfo(np.uint64).max
         table = np.full((len(lines), bins), empty, np.uint64)
         np.minimum.at(table.reshape(-1), slots, hashes)
-        filled = np.where(np.tile(table, 2) == empty, 0, np.arange(2 * bins))
-        return np.take_along_axis(table, np.maximum.accumulate(filled, axis=1)[:, bins:] % bins, axis=1)
+        first_filled = (table != empty)[:, lenders].argmax(axis=2)
+        return np.take_along_axis(table, lenders[np.arange(bins), first_filled], axis=1)
 
     def _sets(self, lines: Iterable[str]) -> Iterator[np.ndarray]:
         for some in batched(lines, _LINES_PER_ARRAY):
@@ -172,11 +176,20 @@ class ArrayShingles:
 
 
 def _without_empty_bins(minima: DataFrame, bins: Sequence[str]) -> DataFrame:
-    """Let each null bin borrow from the next filled one, going round. Every step looks twice as far as the last."""
-    for step in range((len(bins) - 1).bit_length()):
-        further = [*bins[2**step :], *bins[: 2**step]]
-        minima = minima.withColumns({name: F.coalesce(name, lender) for name, lender in zip(bins, further)})
-    return minima
+    """Let each null bin borrow from the first of its lenders that is filled."""
+    orders = ([bins[lender] for lender in order] for order in _lenders(len(bins)))
+    return minima.withColumns({name: F.coalesce(*order) for name, order in zip(bins, orders)})
+
+
+def _lenders(bins: int) -> list[list[int]]:
+    """For each bin: itself, and then the others in a fixed pseudo-random order.
+
+    With one order for all, a single shingle of a short line would fill a long run of bins, and spoil every band.
+    """
+    return [
+        sorted(range(bins), key=lambda lender: (lender != own, sha256(f"{own} {lender}".encode()).digest()))
+        for own in range(bins)
+    ]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
