@@ -1,7 +1,7 @@
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, physical_plan, prose
 from tickloom.llm import queries
-from tickloom.llm.licenses import LicenseRule, scan_licenses
+from tickloom.llm.licenses import KNOWN_SENTENCES, LEGAL_STEMS, LicenseRule, scan_licenses
 
 # The sentences of the BSD and MIT licences, shortened, with a made-up holder.
 BSD = [
@@ -55,6 +55,31 @@ def test_own_sentences_and_rules_with_null_and_repeated_ids(spark):
     assert_rows(scan_licenses(docs, sentences, rules), [expected] * 2)
 
 
+def test_every_known_sentence_has_a_legal_stem():
+    assert [name for name, pattern in KNOWN_SENTENCES.items() if not any(stem in pattern for stem in LEGAL_STEMS)] == []
+
+
+def test_known_sentences_that_speak_of_no_rights_are_matched(spark):
+    texts = [
+        "This is free and unencumbered software released into the public\n# domain.",
+        "\n".join([*MIT[:2], 'The software is provided "as is".']),
+        "You should have received a copy of the GNU GPL.",
+    ]
+    expected = [
+        (0, ["Unlicense"], "public_domain", ["unlicense_release"]),
+        (1, ["MIT"], "permissive", ["mit_permission", "mit_notice", "as_is"]),
+        (2, [], "unknown", ["gnu_copy"]),
+    ]
+    assert_rows(scan_licenses(documents(spark, enumerate(texts))), expected)
+
+
+def test_own_sentences_need_no_legal_word(spark):
+    # This licence is made up for the test.
+    docs = documents(spark, [(1, "Hello there. Do as you please!"), (2, "Hello there."), (3, None)])
+    result = scan_licenses(docs, {"free": "do as you (?:like|please)"}, [LicenseRule("Free", "permissive", ("free",))])
+    assert_rows(result, [(1, ["Free"], "permissive", ["free"]), (2, [], "none", []), (3, [], "none", [])])
+
+
 def test_the_corpus_is_scanned_without_python_or_a_shuffle(spark, small_capture):
     report = queries.license_report(spark, small_capture)
     assert "Python" not in physical_plan(report) and "Exchange" not in physical_plan(report)

@@ -17,8 +17,8 @@ from tickloom.llm.columns import computed, let, text_or_empty
 UNKNOWN = "unknown"
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
-# A sentence without one of these stems is not about a licence.
-LEGAL_STEMS = "licen copyright rights permission warrant redistribut liable under".split()
+# Whatever matches one of KNOWN_SENTENCES has one of these stems. None spans two words, since lines may wrap there.
+LEGAL_STEMS = "licen copyright rights permission warrant redistribut liable under software gnu".split()
 
 
 class LicenseRule(NamedTuple):
@@ -125,10 +125,12 @@ def scan_licenses(
 
     Both lists are in the order of the text, and a licence is listed once. Without a licence, the category is
     ``unknown`` if a sentence speaks of licences or rights, and ``none`` otherwise, as for null and empty texts.
-    Rows are scanned one by one, so null and repeated ids are passed through.
+    Rows are scanned one by one, so null and repeated ids are passed through. Patterns other than those of
+    ``KNOWN_SENTENCES`` need no legal word: with them, every sentence is matched, which takes longer.
     """
+    may_match = _is_legal if set(sentences.values()) <= set(KNOWN_SENTENCES.values()) else F.isnotnull
     lowered = computed(docs.select("doc_id", "text"), lowered=F.lower(text_or_empty()))
-    legal = F.when(_is_legal(F.col("lowered")), F.filter(F.split("lowered", _SENTENCE_END), _is_legal))
+    legal = F.when(may_match(F.col("lowered")), F.filter(F.split("lowered", _SENTENCE_END), may_match))
     identified = F.transform(legal, lambda sentence: let(_normalised(sentence), lambda it: _identifiers(it, sentences)))
     rows = computed(lowered, sentence_ids=F.coalesce(F.flatten(identified), F.array()))
     rows = computed(rows, matched=_matched_rules(F.col("sentence_ids"), rules))
