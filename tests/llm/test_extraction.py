@@ -90,6 +90,18 @@ def test_the_wrapper_finds_articles_that_no_markup_names(spark):
     assert_rows(infer_wrappers(pages(spark, rows[19::-1]).repartition(7), group_pages=4), wrappers)
 
 
+def test_a_template_on_one_percent_of_a_host_has_its_wrapper(spark):
+    site = [unmarked_page(seed) for seed in range(2000)]
+    site[:20] = [(markup.replace("class=q", "class=other-q"), text) for markup, text in site[:20]]
+    rows = pages(spark, [(number, f"http://site.test/{number}", markup) for number, (markup, _) in enumerate(site)])
+    assert_rows(extract_text(rows).drop("url"), [(number, text) for number, (_, text) in enumerate(site)])
+
+
+def test_templates_met_in_different_orders_keep_their_counts_together():
+    news, blog = read_page("<div class=news>a</div>"), read_page("<div class=blog>b</div>")
+    assert [part.seen for part in align(align(news, blog), align(blog, news)).children] == [2, 2]
+
+
 def test_odd_rows(spark):
     blocks = [f"Block {number}" for number in range(20_000)]
     rows = [(1, None, None), (2, "http://a.test", ""), (None, None, "plain"), (3, "http://b.test", "<p>".join(blocks))]

@@ -8,6 +8,7 @@ is then matched against its host's wrapper, and gives up the texts in those slot
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import batched, groupby
 from typing import NamedTuple
 
@@ -26,8 +27,8 @@ from tickloom.sources.folders import checkpointed
 ship_with_tasks(__name__)
 
 _MERGED_AT_ONCE = 64
-# Parts on a smaller share of the pages leave the wrapper, which bounds its size. Their pages are judged on their own.
-_RARE_SHARE = 0.02
+# A part that a whole host has only once tells no more than its own page does, so the finished wrapper leaves it out.
+_SHARED_FROM = 2
 # A text belongs to the template once it has been the same this often, the page at hand included.
 _CONSTANT_FROM = 6
 _CONSTANT_WEIGHT = 0.05
@@ -45,6 +46,10 @@ def infer_wrappers(pages: DataFrame, group_pages: int = 500) -> DataFrame:
     def skeleton(markups: pd.Series) -> pd.Series:
         return markups.map(lambda markup: to_json(read_page(markup)))
 
+    @F.pandas_udf("string")
+    def shared_parts(stored: pd.Series) -> pd.Series:
+        return stored.map(lambda wrapper: to_json(without_rare_parts(from_json(wrapper), _SHARED_FROM)))
+
     groups = max(math.ceil(pages.count() / group_pages), 1)
     wrappers = (
         pages.select(url_host(text_or_empty("url")).alias("host"), skeleton(text_or_empty("html")).alias("wrapper"))
@@ -59,7 +64,7 @@ def infer_wrappers(pages: DataFrame, group_pages: int = 500) -> DataFrame:
         wrappers = wrappers.withColumn("group", F.floor(F.col("group") / _MERGED_AT_ONCE))
         groups = math.ceil(groups / _MERGED_AT_ONCE)
     with workspace(pages.sparkSession):
-        return checkpointed(wrappers.drop("group"))
+        return checkpointed(wrappers.select("host", shared_parts("wrapper").alias("wrapper")))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -112,13 +117,7 @@ def _align_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _align_all(stored: Iterable[str]) -> str:
-    wrappers = map(from_json, stored)
-    wrapper = next(wrappers)
-    for others in batched(wrappers, _MERGED_AT_ONCE):
-        for other in others:
-            wrapper = align(wrapper, other)
-        wrapper = without_rare_parts(wrapper, _RARE_SHARE * wrapper.seen)
-    return to_json(wrapper)
+    return to_json(reduce(align, map(from_json, stored)))
 
 
 class _Weighed(NamedTuple):

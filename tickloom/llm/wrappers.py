@@ -6,7 +6,7 @@ optional. Wrappers are trees, so that no group spans half an element.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import groupby
 from operator import attrgetter
@@ -98,7 +98,7 @@ def _align_siblings(ones: list[Node], others: list[Node]) -> list[Node]:
     if units := {*_repeating_units(left), *_repeating_units(right)}:
         left, right = _runs(_grouped(left, units)), _runs(_grouped(right, units))
     aligned = []
-    for one, other in _paired(left, right):
+    for one, other in _reunited(_paired(left, right)):
         if len(one) == len(other):
             aligned.extend(map(align, one, other))
         else:
@@ -148,6 +148,24 @@ def _grouped(runs: list[list[Node]], units: set[tuple[str, ...]]) -> list[Node]:
     return nodes
 
 
+def _reunited(pairs: Iterable[tuple[list[Node], list[Node]]]) -> list[tuple[list[Node], list[Node]]]:
+    """The pairs, with a named optional part matched even where the two sides have it in different places.
+
+    The parts of different templates stand in the order in which they were met, which would split their counts.
+    """
+    joined, unmatched = [], {}
+    for one, other in pairs:
+        node = (one or other)[0]
+        if not (one and other) and node.label != node.tag:
+            at, twin = unmatched.pop((node.label, not one), (None, None))
+            if twin and (twin.optional or node.optional):
+                joined[at] = joined[at][0] or one, joined[at][1] or other
+                continue
+            unmatched[node.label, bool(one)] = len(joined), node
+        joined.append((one, other))
+    return joined
+
+
 def _paired(left: list[list[Node]], right: list[list[Node]]) -> Iterator[tuple[list[Node], list[Node]]]:
     """The runs along a longest common subsequence of their labels, each unmatched one paired with an empty run.
 
