@@ -57,6 +57,17 @@ def test_junk_goes_even_when_its_copies_outnumber_the_clean_texts(spark):
     assert_rows(result.select("doc_id", "text"), CLEAN + CLEAN[:1])
 
 
+def test_short_texts_without_common_words_go_and_clean_ones_stay(spark):
+    def keywords(seed: int, count: int) -> str:
+        return " ".join([word for word in prose(seed, 200).split() if len(word) > 5][:count])
+
+    # Made-up texts in which common words are just over a quarter, and made-up lists with at most one of them.
+    references = fit_references(documents(spark, [(n, f"{prose(n, 150)} {keywords(n + 50, 45)}") for n in range(30)]))
+    clean = [(seed, f"{prose(seed, 40)} {keywords(seed + 500, 10)}") for seed in range(100, 200)]
+    lists = [(count, keywords(count, count)) for count in range(50, 70)] + [(70, f"the {keywords(70, 49)}")]
+    assert_rows(drop_low_quality(documents(spark, clean + lists), references).select("doc_id", "text"), clean)
+
+
 def test_references_apply_to_other_documents_of_their_language_only(spark):
     references = fit_references(documents(spark, CLEAN))
     assert references.first().common[:3] == ["the", "of", "and"]

@@ -36,6 +36,8 @@ class QualityRules:
 
     For n words, ``noise / n`` is added to the square of each limit. The word histogram has a bin for each of the
     ``common_words`` commonest words of at most ``short_word_chars`` characters, and one for all other words.
+    The limit for words also holds with the common ones pooled in one bin. Chance moves one bin far less than many, so
+    there the noise is divided by ``common_words``, and even a short text cannot do without them.
     """
 
     min_words: int = 50
@@ -114,14 +116,18 @@ def _judged(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         return (F.octet_length("short_words") - F.octet_length(others)) / (F.octet_length(word) + 2)
 
     rows = computed(profiles, found=F.transform("common", uses), base_failed=_base_failed(rules))
-    word_counts = F.array_append("found", n_words - _total(F.col("found")))
+    n_common, other_share = _total(F.col("found")), F.element_at("word_shares", -1)
+    word_counts = F.array_append("found", n_words - n_common)
+    pooled_counts, pooled_shares = F.array(n_common, n_words - n_common), F.array(1 - other_share, other_share)
     rows = computed(
         rows,
         char_distance=jensen_shannon_distance(F.col("char_counts"), F.col("word_chars"), F.col("char_shares")),
         word_distance=jensen_shannon_distance(word_counts, n_words, F.col("word_shares")),
+        pooled_distance=jensen_shannon_distance(pooled_counts, n_words, pooled_shares),
     )
     usual_chars = within("char_distance", rules.max_char_distance, rules.char_noise)
     usual_words = within("word_distance", rules.max_word_distance, rules.word_noise)
+    usual_words &= within("pooled_distance", rules.max_word_distance, rules.word_noise / max(rules.common_words, 1))
     return rows.select(
         *("doc", "lang", "n_words", "word_chars"),
         F.col("char_counts")[list(CHARACTER_CLASSES).index("symbol")].alias("n_symbols"),
