@@ -4,6 +4,7 @@ import textwrap
 from tests.compare import assert_rows, dicts_of
 from tests.llm.corpus import frame, prose
 from tickloom.llm.quotations import format_chats, link_replies
+from tickloom.session import session_settings
 
 
 def messages(spark, rows):
@@ -43,6 +44,37 @@ def test_a_thread_by_hand(spark):
     assert_rows(chats.where("part = 1").select("chat"), [(chat,)])
 
 
+def test_a_passage_written_twice_is_traced_by_the_rest_of_the_quotation(spark):
+    # These mails are made up for the test. Each stands with the turn of its parent.
+    mails = [
+        ("Is it open?", None),
+        ("Yes.\n> Is it open?", 0),
+        ("Is it free? I have no cash.\n> Yes.\n>> Is it open?", 1),
+        ("Yes.\n> Is it free? I have no cash.\n>> Yes.", 2),
+        ("Is it far?\n> Yes.\n>> Is it free? I have no cash.", 3),
+        ("Yes.\n> Is it far?", 4),
+        ("No.\n> Is it free? I have no cash.", 2),
+        ("Good to know.\n> Yes.\n>> Is it free?", 3),
+        ("Until when?\n> Yes.\n>> Is it open?", 1),
+        ("Yes.\n> Yes.", 5),
+        ("Take the bus from the station.\n\nOr walk.", None),
+        ("Take the bus from the station.", None),
+        ("I will walk.\n> Take the bus from the station.\n>\n> Or walk.", 10),
+    ]
+    rows = dicts_of(link_replies(messages(spark, [(1, turn, "user", text) for turn, (text, _) in enumerate(mails)])))
+    turns = {row["message_id"]: row["turn"] for row in rows}
+    parents = {row["turn"]: turns.get(row["parent_id"]) for row in rows}
+    assert parents == {turn: parent for turn, (_, parent) in enumerate(mails)}
+
+
+def test_a_long_chat_of_one_repeated_passage_keeps_its_order_across_blocks(spark):
+    # This chat is made up for the test.
+    rows = [(1, turn, "user", "Continue.\n> Continue.") for turn in range(40)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        threads = link_replies(messages(spark, rows))
+    assert_rows(threads.select("turn", "depth", "position"), [(turn, turn, turn) for turn in range(40)])
+
+
 def test_a_random_tree_survives_quoting_and_rewrapping(spark):
     dice, texts = random.Random(0), [prose(seed, 25) for seed in range(120)]
     mails, parents, depths = [texts[0]], ["-"], [0]

@@ -23,8 +23,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``conv_id`` is the list or board within which messages may quote each other, and ``turn`` the order of posting.
     A message replies to the earlier one of which it quotes the most, at the shallowest level that can be traced; ties
-    go to the later one. A passage written several times is traced to its first author. A message that quotes nothing
-    known starts a thread. Lines in fenced code are never quotations.
+    go to the one whose own quotations fit the deeper levels best, and then to the later one. A passage written several
+    times is traced to its first author, its latest earlier one, and the latest that wrote it in answer to the text
+    quoted one level deeper. A message that quotes nothing known starts a thread. Lines in fenced code are never
+    quotations.
 
     Added are ``message_id``, ``parent_id``, ``thread_id`` (the id of its first message), ``depth``, and ``position``,
     which counts from 0 through the thread by depth and then by turn, so that every reply follows its parent.
@@ -101,19 +103,48 @@ def _lines(messages: DataFrame) -> DataFrame:
 
 
 def _parents(space: Workspace, parsed: DataFrame) -> DataFrame:
-    units = parsed.select("node", F.inline("units")).withColumn("passage", F.struct("node.conv_id", "hash"))
-    authors = space.store(units.where("level = 0").groupBy("passage").agg(F.min("node").alias("parent")))
+    """Each candidate is credited with all that it shares with the quotation, whoever else wrote the same."""
+    units = parsed.select("node", F.inline("units"))
+    quoted = _candidates(space, units).join(units, "node").where("level >= top")
     return (
-        units.where("level > 0")
-        .join(authors, "passage")
-        .where("parent < node")
-        .groupBy("node", "parent", "level")
-        .agg(F.sum("chars").alias("chars"))
+        quoted.withColumn("level", F.col("level") - F.col("top"))
+        .join(units.selectExpr("node as parent", "level", "hash"), ["parent", "level", "hash"], "semi")
+        .groupBy("node", "parent")
+        .agg(F.expr("sum(if(level = 0, chars, 0)) as written"), F.sum("chars").alias("shared"))
         .groupBy("node")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "parent"))["parent"].alias("parent"))
+        .agg(F.max(F.struct("written", "shared", "parent"))["parent"].alias("parent"))
     )
 
 
+def _candidates(space: Workspace, units: DataFrame) -> DataFrame:
+    """Each possible ``parent`` of a ``node``, at the shallowest level that can be traced, as ``top``."""
+    units = units.withColumn("passage", F.struct("node.conv_id", "hash"))
+    authors = units.where("level = 0").groupBy("passage").agg(F.min("node").alias("parent"), F.count("*").alias("n"))
+    uses = space.store(units.join(space.store(authors), "passage"))
+    repeated = uses.where("n > 1").select("node", "level", "passage")
+    deeper = units.where("level > 0").selectExpr("node", "level - 1 as level", "hash as answers")
+    keyed = repeated.join(deeper, ["node", "level"]).unionByName(repeated, allowMissingColumns=True)
+    latest = _latest_authors(space, keyed.select(F.struct("passage", "answers").alias("key"), "node", "level"))
+    traced = uses.select(*latest.columns).union(latest).where("level > 0 and parent < node").distinct()
+    top = F.min("level").over(Window.partitionBy("node"))
+    return traced.withColumn("top", top).where("level = top").drop("level")
+
+
+def _latest_authors(space: Workspace, uses: DataFrame) -> DataFrame:
+    """The ``node`` and ``level`` of each use, and as ``parent`` the last earlier node with its ``key`` at level 0.
+
+    The uses are cut into sorted blocks, and only the last author of each block is carried on to the later ones.
+    """
+    ranged = space.store(uses).repartitionByRange("key", "node")
+    blocks = space.store(ranged.withColumn("block", F.spark_partition_id()))
+    author, earlier = F.max(F.expr("if(level = 0, node, null)")), Window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.max("last").over(earlier.partitionBy("key").orderBy("block")).alias("carried")
+    carries = blocks.groupBy("key", "block").agg(author.alias("last")).select("key", "block", carried)
+    # A message that writes what it quotes is not its own source, so its quotations come first.
+    in_block = author.over(earlier.partitionBy("key", "block").orderBy("node", F.desc("level")))
+    return blocks.join(carries, ["key", "block"]).select("node", "level", F.nvl(in_block, "carried").alias("parent"))
+
+
 def _numbered(space: Workspace, messages: DataFrame) -> DataFrame:
     """Add ``position``. Threads are cut into sorted blocks, and only the sizes of the blocks meet in one task."""
     ranged = space.store(messages).repartitionByRange("root", "depth", "node")
