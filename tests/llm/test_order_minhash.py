@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +66,23 @@ def test_classes_match_brute_force(spark):
     assert_rows(near_duplicate_classes(documents(spark, enumerate(texts))), expected)
 
 
+@pytest.mark.parametrize("shared, own, other", [(6, 0, 1), (7, 0, 1), (8, 1, 1), (8, 0, 2), (10, 1, 2), (12, 2, 2)])
+def test_tiny_texts_at_the_threshold_share_a_sketch_as_often_as_long_ones(shared, own, other):
+    method, texts = OrderMinHash(), np.random.default_rng(0).integers(2**62, size=(2000, shared + own + other))
+    pairs = [(words[: shared + own], np.delete(words, range(shared, shared + own))) for words in texts]
+    assert method.similar(*pairs[0])
+    assert np.mean([np.isin(method.sketch(one), method.sketch(two)).any() for one, two in pairs]) > 0.997
+
+
+def test_classes_of_tiny_texts_match_brute_force(spark):
+    stems = [[f"w{seed}x{at}" for at in range(6 + seed % 6)] for seed in range(60)]
+    words = [stem + ending for stem in stems for ending in ([], ["one"], ["two"])]
+    kmers = [[tuple(text[at : at + 5]) for at in range(len(text) - 4)] for text in words]
+    labels = components(len(words), lambda a, b: 5 * longest_common(kmers[a], kmers[b]) >= 2 * len(kmers[a] + kmers[b]))
+    classes = near_duplicate_classes(documents(spark, enumerate(map(" ".join, words))))
+    assert_rows(classes.select("doc_id", "class_id"), list(enumerate(labels)))
+
+
 def test_odd_rows(spark):
     long_text, first, second = prose(1, 60_000), prose(2), prose(3)
     rows = [(1, None), (2, ""), (3, "!!!"), (4, "???"), (5, "Two words"), (5, "Two words"), (None, "two, WORDS")]

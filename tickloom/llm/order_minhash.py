@@ -37,7 +37,8 @@ class OrderMinHash:
 
     The edit similarity of sequences of n and m k-mers is ``1 - d / (n + m)``, where d insertions and deletions turn
     one into the other. Texts of similarity s agree in one sketch with probability about
-    ``(s / (2 - s)) ** sampled``, so the defaults find 0.999 of the pairs that lie right at the threshold.
+    ``(s / (2 - s)) ** sampled``, so the defaults find 0.999 of the pairs that lie right at the threshold. Short
+    texts agree less often than that, and get more sketches to make up for it.
     """
 
     threshold: float = 0.8
@@ -67,22 +68,28 @@ class OrderMinHash:
         earlier[order] = np.arange(len(kmers)) - np.searchsorted(ordered, ordered)
         return _mixed(kmers + earlier * _GOLDEN)
 
+    def sketch_counts(self, kmers: int) -> dict[int, int]:
+        """How many sketches of each sample size a text of so many k-mers needs.
+
+        A near duplicate may share fewer k-mers than ``sampled``, and then agrees only in samples that small. And since
+        samples are drawn without replacement, the fewer k-mers are shared, the more often one holds an unshared one.
+        """
+        jaccard = self.threshold / (2 - self.threshold)
+        fewest, usual, counts = max(math.ceil(round(jaccard * kmers, 6)), 1), jaccard**self.sampled, {}
+        for size in range(min(fewest, self.sampled), min(kmers, self.sampled) + 1):
+            shared = max(size, fewest)
+            agrees = math.prod((shared - drawn) / (shared / jaccard - drawn) for drawn in range(size))
+            factor = math.log1p(-usual) / math.log1p(-agrees) if agrees < usual else 1
+            counts[size] = int(self.sketches * factor)
+        return counts
+
     def sketch(self, words: np.ndarray) -> np.ndarray:
         """One hash for each sketch: that of its sampled k-mers, in the order of the text. None without words."""
         labelled = self.labelled_kmers(words)
         if not len(labelled):
             return labelled
-        sampled = min(self.sampled, len(labelled))
-        orderings = _mixed(np.arange(1, self.sketches + 1, dtype=np.uint64) * _GOLDEN) | 1
-        step = max(_MATRIX_CELLS // len(labelled), 1)
-        places = [
-            np.sort(np.argpartition(orderings[first : first + step, None] * labelled, sampled - 1)[:, :sampled])
-            for first in range(0, self.sketches, step)
-        ]
-        hashes = orderings
-        for kmers in labelled[np.concatenate(places)].T:
-            hashes = hashes * _GOLDEN + kmers
-        return hashes
+        counts = self.sketch_counts(len(labelled))
+        return np.concatenate([_sample_hashes(labelled, size, count) for size, count in counts.items()])
 
     def similar(self, words: np.ndarray, other_words: np.ndarray) -> bool:
         """Whether the edit similarity of two documents reaches the threshold."""
@@ -177,6 +184,19 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _sample_hashes(labelled: np.ndarray, sampled: int, sketches: int) -> np.ndarray:
+    orderings = _mixed(np.arange(1, sketches + 1, dtype=np.uint64) * _GOLDEN) | 1
+    step = max(_MATRIX_CELLS // len(labelled), 1)
+    places = [
+        np.sort(np.argpartition(orderings[first : first + step, None] * labelled, sampled - 1)[:, :sampled])
+        for first in range(0, sketches, step)
+    ]
+    hashes = orderings
+    for kmers in labelled[np.concatenate(places)].T:
+        hashes = hashes * _GOLDEN + kmers
+    return hashes
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> 30) * _MIX_1
     values = (values ^ values >> 27) * _MIX_2
