@@ -12,6 +12,7 @@ from tickloom.operators.history import mart_versions
 from tickloom.operators.messages import encode_metric, validate_trades
 from tickloom.operators.metrics import Windowing, sliding_metrics
 from tickloom.operators.staging import most_complete
+from tickloom.session import unsorted_writes
 from tickloom.sources.batches import BY_TRADE_DATE, BY_WINDOW_DATE, Batch
 from tickloom.sources.tables import AppendTable, SnapshotTable, read_table, replace_table, require_apart
 from tickloom.sources.topics import Topic
@@ -50,7 +51,8 @@ def dedupe_metrics(spark: SparkSession, source: str, target: str) -> DataFrame:
     require_apart(spark, source, target)
     versions = read_table(spark, source, schemas.METRIC).groupBy(*schemas.METRIC.names).count()
     windows = BY_WINDOW_DATE.gathered(most_complete(versions, copies=F.sum("count"), versions=F.count("*")))
-    return SnapshotTable(target).replace(windows, [BY_WINDOW_DATE.column]).drop(BY_WINDOW_DATE.column)
+    with unsorted_writes(spark):
+        return SnapshotTable(target).replace(windows, [BY_WINDOW_DATE.column]).drop(BY_WINDOW_DATE.column)
 
 
 def write_mart_history(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Creating a session, and working politely within one that someone else created."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Every open file has a buffer, so a task that meets still more partitions sorts the rest of its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_unsorted_blocks: dict[SparkSession, tuple[int, ExitStack]] = {}
+_unsorted_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tickloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +65,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task streams its rows into one file per partition, instead of holding them all to sort them.
+
+    The setting must not change under a running write, so of overlapping blocks only the last to end puts it back.
+    """
+    with _unsorted_lock:
+        blocks, setting = _unsorted_blocks.get(spark, (0, ExitStack()))
+        if not blocks:
+            setting.enter_context(session_settings(spark, _OPEN_FILES))
+        _unsorted_blocks[spark] = blocks + 1, setting
+    try:
+        yield
+    finally:
+        with _unsorted_lock:
+            blocks, _ = _unsorted_blocks.pop(spark)
+            if blocks > 1:
+                _unsorted_blocks[spark] = blocks - 1, setting
+            else:
+                setting.close()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost partitions are recomputed from their lineage."""

@@ -6,13 +6,14 @@ create itself.
 
 import re
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.session import session_settings
+from tickloom.session import session_settings, unsorted_writes
 from tickloom.sources.batches import Batch, Dating
 
 PREFIX = "catalog:"
@@ -82,7 +83,8 @@ class CatalogTable:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         spark, rows = rows.sparkSession, self.dating.gathered(rows) if self.dating else rows
         self._create(spark, rows.schema)
-        rows.select(*spark.table(self.name).columns).write.insertInto(self._owned(spark), overwrite)
+        with unsorted_writes(spark) if self.dating else nullcontext():
+            rows.select(*spark.table(self.name).columns).write.insertInto(self._owned(spark), overwrite)
 
     def _create(self, spark: SparkSession, schema: StructType) -> None:
         if not self.exists(spark):

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import cached
+from tickloom.session import cached, unsorted_writes
 from tickloom.sources import folders
 from tickloom.sources.batches import Batch, Dating
 from tickloom.sources.catalog import catalog_table_at
@@ -104,7 +104,7 @@ class AppendTable:
         root = _root(spark, self.path)
         if not all(name.startswith(dates) for name in _entries(spark, root)):
             raise LayoutError(f"{self.path} is not partitioned by {self.dating.column}, so nothing can be appended")
-        with Draft(spark, self.path) as draft:
+        with Draft(spark, self.path) as draft, unsorted_writes(spark):
             # Even a replayed batch is computed, because that is what moves a stream's state on.
             self.dating.gathered(rows.select(*self.schema.names)).write.parquet(draft.path, None, self.dating.column)
             for name in folders.names_in(spark, draft.path, f"{dates}*"):
