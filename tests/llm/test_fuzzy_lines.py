@@ -1,4 +1,5 @@
 import random
+import re
 from dataclasses import replace
 from string import ascii_lowercase
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpus import components, documents, edited, prose
 from tickloom.llm.fuzzy_lines import LineMatching, dedupe_lines, drop_repeated_lines
+from tickloom.session import session_settings
 
 
 @pytest.fixture(params=[True, False], ids=["native", "numpy"])
@@ -59,6 +61,13 @@ def test_min_hashes_agree_as_often_as_the_shingles(spark, matching, chars):
     assert agreement == pytest.approx(jaccard.first()[0], abs=0.02)
 
 
+def test_signatures_need_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    lines, bins = spark.range(3).selectExpr("id", "string(id) as line"), [f"bin_{number}" for number in range(24)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        LineMatching().shingles.signatures(lines, ["id"], bins, digest=F.xxhash64(*bins)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_odd_rows(spark, matching):
     long_line = prose(1, 20_000)
     rows = [

@@ -17,6 +17,8 @@ from tickloom.session import session_settings
 
 _TILE_MEMBERS = 128
 _BITMAP_WORDS = 32
+# An aggregate first tries a small map, which so many groups fill at once. From then on every look into it is wasted.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,8 @@ def shared_buckets(
     """
     sketch = ["sketch"] if plausible else []
     entries = signatures.select("id", "copies", *sketch, F.explode("buckets").alias("bucket"))
-    sizes = space.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    with session_settings(signatures.sparkSession, _MANY_GROUPS):
+        sizes = space.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = space.store(entries.join(broadcast_if_small(sizes, F.lit(40)), "bucket"))
     if plausible:
         members = space.store(_with_plausible_mate(members, plausible))
@@ -65,7 +68,8 @@ def verified_links(space: Workspace, members: DataFrame, texts: DataFrame, simil
     if unsettled.isEmpty():
         return to_leaders
     bitmaps = _bitmaps(texts.join(unsettled, "id", "semi"), similarity)
-    candidates = _possible_pairs(space.store(unsettled.join(bitmaps, "id")), similarity)
+    with session_settings(members.sparkSession, _MANY_GROUPS):
+        candidates = _possible_pairs(space.store(unsettled.join(bitmaps, "id")), similarity)
     with session_settings(members.sparkSession, COMPILABLE_METHODS):
         return to_leaders.union(space.store(_verified(candidates, texts, similarity)))
 
@@ -97,18 +101,22 @@ def _unsettled(space: Workspace, followers: DataFrame, to_leaders: DataFrame) ->
             F.coalesce(~F.array_contains("matched", F.col("leader")), F.lit(True)).alias("outsider"),
         )
     )
-    open_buckets = space.store(judged.where("outsider").select("bucket").distinct())
+    is_open = F.expr("bool_or(outsider) and min(family) < max(family) as is_open")
+    open_buckets = space.store(judged.groupBy("bucket").agg(is_open).where("is_open").select("bucket"))
     seats = F.collect_list(F.struct("bucket", "tiles", "outsider")).alias("seats")
     return space.store(judged.join(open_buckets, "bucket").groupBy("id", "family").agg(seats))
 
 
 def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A bitmap per text in which each element flips one bit. Two sets differ in no fewer elements than bits."""
+    """A bitmap per text in which each element flips one bit. Two sets differ in no fewer elements than bits.
+
+    The words are folded as rows and only then become columns, so that an element updates one word instead of all.
+    """
     word = F.shiftright("element", 6).bitwiseAND(_BITMAP_WORDS - 1)
-    bit = F.expr("shiftleft(1L, cast(element & 63 as int))")
-    bits = similarity.elements(texts).select("id", word.alias("word"), bit.alias("bit"))
-    words = (F.expr(f"bit_xor(if(word = {at}, bit, 0L))").alias(f"bits_{at}") for at in range(_BITMAP_WORDS))
-    return bits.groupBy("id").agg(F.count("*").alias("elements"), *words)
+    bits = F.expr("bit_xor(shiftleft(1L, cast(element & 63 as int))) as bits")
+    folded = similarity.elements(texts).groupBy("id", word.alias("word")).agg(F.count("*").alias("elements"), bits)
+    words = (F.expr(f"bit_xor(if(word = {at}, bits, 0L))").alias(f"bits_{at}") for at in range(_BITMAP_WORDS))
+    return folded.groupBy("id").agg(F.sum("elements").alias("elements"), *words)
 
 
 def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:

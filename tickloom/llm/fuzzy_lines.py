@@ -97,8 +97,9 @@ def _removed_lines(space: Workspace, lines: DataFrame, matching: LineMatching) -
     Most lines have neither a copy nor a candidate. Only the others are looked up again, and only candidates are read.
     """
     distinct = space.store(_signatures(lines, matching).withColumn("id", F.monotonically_increasing_id()))
-    members = shared_buckets(space, distinct, _sketches_agree(matching))
-    candidates = broadcast_if_small(members.select("id", F.lit(True).alias("candidate")).distinct(), F.lit(40))
+    members = shared_buckets(space, distinct.withColumn("buckets", F.array("bands.*")), _sketches_agree(matching))
+    candidates = space.store(members.select("id").distinct())
+    candidates = broadcast_if_small(candidates.withColumn("candidate", F.lit(True)), F.lit(40))
     contested = distinct.join(candidates, "id", "left").where("candidate or copies > 1")
     contested = broadcast_if_small(space.store(contested.select("high", "low", "id", "candidate")), F.lit(80))
     uses = lines.join(contested, ["high", "low"])
@@ -119,11 +120,14 @@ def _all_but(uses: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's number of ``copies``, its ``buckets``, and a ``sketch`` with two bits of each MinHash."""
+    """Each distinct line's number of ``copies``, its bucket in all ``bands``, and a ``sketch`` of its MinHashes.
+
+    The sketch has two bits of each. The bands are a struct, which Parquet stores without an array's bookkeeping.
+    """
     bins = [f"min_{number}" for number in range(matching.bands * matching.rows)]
     bands = [F.xxhash64(F.lit(band), *bins[band :: matching.bands]) for band in range(matching.bands)]
     sketch = " | ".join(f"shiftleft({name} & 3, {2 * lane})" for lane, name in enumerate(bins[:_SKETCH_LANES]))
-    return matching.shingles.signatures(lines, ["high", "low"], bins, buckets=F.array(*bands), sketch=F.expr(sketch))
+    return matching.shingles.signatures(lines, ["high", "low"], bins, bands=F.struct(*bands), sketch=F.expr(sketch))
 
 
 def _sketches_agree(matching: LineMatching) -> Callable[[Column, Column], Column]:

@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 # Hashing several shingles in one row spreads the cost of finding and updating the line's minima. A power of two.
 _SHINGLES_PER_ROW = 32
 _BIN_WIDTH = 2**32
+_BINS_PER_STEP = 8
 # So many lines make arrays that stay in the processor's cache.
 _LINES_PER_ARRAY = 128
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -176,9 +177,16 @@ class ArrayShingles:
 
 
 def _without_empty_bins(minima: DataFrame, bins: Sequence[str]) -> DataFrame:
-    """Let each null bin borrow from the first of its lenders that is filled."""
-    orders = ([bins[lender] for lender in order] for order in _lenders(len(bins)))
-    return minima.withColumns({name: F.coalesce(*order) for name, order in zip(bins, orders)})
+    """Let each null bin borrow from the first of its lenders that is filled.
+
+    Every bin names all the others. In a single step, that is more code than the JVM compiles as one method.
+    """
+    own = [f"own_{name}" for name in bins]
+    minima = computed(minima, **dict(zip(own, map(F.col, bins)))).drop(*bins)
+    filled = (F.expr(f"coalesce({', '.join(own[lender] for lender in order)})") for order in _lenders(len(bins)))
+    for some in batched(zip(bins, filled), _BINS_PER_STEP):
+        minima = computed(minima, **dict(some))
+    return minima.drop(*own)
 
 
 def _lenders(bins: int) -> list[list[int]]:
